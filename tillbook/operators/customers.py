@@ -1,0 +1,76 @@
+"""What the extract knows about customers beyond their latest row: their past, and their doubles."""
+
+import string
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.model import Table
+from tillbook.operators.frames import lookup
+from tillbook.operators.graph import component_roots
+from tillbook.operators.merge import last_per_key
+from tillbook.operators.normalize import versions
+from tillbook.scratch import materialize
+
+# An address on more accounts than this is a placeholder, such as a till's default, not a person's.
+MAX_ADDRESS_HOLDERS = 20
+
+
+def history(rows: DataFrame, table: Table) -> DataFrame:
+    """The periods over which each key kept the same attributes, from dated typed ``rows``.
+
+    A key's state on a day is what that day's load would store. ``valid_to`` is exclusive, and null
+    for the current period. The windows see one row per day, however many rows a key has.
+    """
+    daily = last_per_key(
+        versions(rows, table, load_order="sale_date").drop("n_rows"),
+        [table.key, "sale_date"],
+        ["first_line_no"],
+    )
+    by_day = Window.partitionBy(table.key).orderBy("sale_date")
+    state = F.struct(*table.attributes)
+    return (
+        daily.withColumn("same", state.eqNullSafe(F.lag(state).over(by_day)))
+        .where("NOT same")
+        .select(
+            table.key,
+            F.row_number().over(by_day).alias("period_no"),
+            F.col("sale_date").alias("valid_from"),
+            F.lead("sale_date").over(by_day).alias("valid_to"),
+            *table.attributes,
+        )
+    )
+
+
+def duplicate_groups(rows: DataFrame, max_holders: int = MAX_ADDRESS_HOLDERS) -> DataFrame:
+    """Group the customers that share an email address, directly or through other accounts.
+
+    Addresses match whatever their ASCII case and the spaces around them. Each holder is linked to
+    the address's lowest holder only, so n holders make n links and not n * n.
+    """
+    address = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
+    held = materialize(
+        rows.where("customer_id IS NOT NULL")
+        .select("customer_id", address.alias("address"))
+        .distinct()
+    )
+    holders = held.where("address <> ''")
+    shared = (
+        holders.groupBy("address")
+        .agg(F.count("*").alias("n_holders"), F.min("customer_id").alias("first_holder"))
+        .where(F.col("n_holders").between(2, max_holders))
+    )
+    links = lookup(holders, shared, ["address"], "inner").select("customer_id", "first_holder")
+    members = component_roots(links)
+    sizes = members.groupBy("root").agg(F.expr("count(*) + 1 AS group_size"))
+    linked = lookup(members, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
+    return (
+        held.select("customer_id")
+        .distinct()
+        .join(linked.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .selectExpr(
+            "customer_id",
+            "coalesce(root, customer_id) AS group_id",
+            "coalesce(group_size, 1) AS group_size",
+        )
+    )
