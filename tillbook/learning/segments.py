@@ -36,7 +36,9 @@ def segment_customers(sales: DataFrame, n_segments: int = 5, seed: int = 0) -> D
         .sortWithinPartitions("customer_id")
         .select("features")
     )
-    model = KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(dealt)
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+    model = k_means.fit(dealt)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")

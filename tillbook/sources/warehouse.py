@@ -15,6 +15,12 @@ log = logging.getLogger(__name__)
 class Target(Protocol):
     """Where a load delivers: a ``Warehouse`` or a ``Database``."""
 
+    def exists(self) -> bool:
+        """Whether all four tables exist."""
+
+    def create(self) -> None:
+        """Create those of the four tables that don't exist yet."""
+
     def upsert(self, table: Table, updates: DataFrame) -> None:
         """Apply the updates to one table, all or none of them."""
 
