@@ -108,7 +108,6 @@ class _Maker(random.Random):
         row = {name: self.value(name) for name in SOURCE_COLUMNS}
         time = self.choice(["", "", " 00:00:00", "T23:59:59"])
         row["sale_date"] = f"{self.choice(DIRTY_DAYS if dirty else CLEAN_DAYS)}{time}"
-        row["brand"] = self.choice(["only", "NA", None])
         if dirty:
             name = self.choice(SOURCE_COLUMNS)
             row[name] = self.maybe("x" * 256, 0.7) if FIELDS[name].data_type == TEXT else None
@@ -121,7 +120,7 @@ class _Maker(random.Random):
                     {"sale_id": 1, "item_total": Decimal(HUGE_AMOUNTS[0])},
                 ]
             )
-        return row
+        return row | {"brand": self.choice(["only", "NA", None])}
 
     def moment(self) -> datetime:
         return datetime(2025, 6, self.randint(14, 21), 2) + timedelta(seconds=self.randint(-1, 1))
@@ -138,6 +137,7 @@ class _Maker(random.Random):
         rows = {}
         for _ in range(N_IDS[table.key]):
             row = {name: self.value(name) for name in table.columns}
+            row[table.key] = self.id(table.key, spread=self.choice([1, 1, 2]))
             if "sale_date" in row:
                 row["sale_date"] = self.choice([*CLEAN_DAYS, date(2024, 2, 1), date(1500, 1, 31)])
             if row.get("signup_date"):
@@ -182,8 +182,9 @@ class _Maker(random.Random):
     def delete_requests(self) -> list[dict]:
         keys = ("customer_id", "product_id", "sale_id")
         return [
-            {"request_id": self.randrange(30), **{k: self.maybe(self.id(k), 0.35) for k in keys}}
-            for _ in range(60)
+            {"request_id": self.randrange(50)}
+            | {key: self.maybe(self.id(key, spread=2), 0.35) for key in keys}
+            for _ in range(120)
         ]
 
     def key_changes(self) -> list[dict]:

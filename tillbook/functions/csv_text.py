@@ -4,17 +4,14 @@
 empty fields. Delivered files differ in layout, and checking them needs the number of fields.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tillbook.functions.values import quoted
 
 # One field and the comma after it. Possessive quantifiers keep long fields from backtracking.
 _FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def split_fields(name: str) -> Column:
-    """The fields of a CSV line, with enclosing quotes removed and doubled quotes made single.
+def split_fields_sql(name: str) -> str:
+    """SQL: the fields of a CSV line, with enclosing quotes removed and doubled quotes made single.
 
     A stray or unclosed quote is an ordinary character.
     """
@@ -22,9 +19,7 @@ def split_fields(name: str) -> Column:
     unquoted = """IF(startswith(field, '"') AND endswith(field, '"') AND field <> '"',
                      replace(substring(field, 2, length(field) - 2), '""', '"'),
                      field)"""
-    return F.expr(
-        f"""IF(contains({line}, '"'),
-               transform(regexp_extract_all({line} || ',', r'{_FIELD_PATTERN}'),
-                         field -> {unquoted}),
-               split({line}, ','))"""
-    )
+    return f"""IF(contains({line}, '"'),
+                  transform(regexp_extract_all({line} || ',', r'{_FIELD_PATTERN}'),
+                            field -> {unquoted}),
+                  split({line}, ','))"""

@@ -28,8 +28,12 @@ def unparsed_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
 def has_fault(rows: DataFrame, columns: Sequence[str] = LOADED_COLUMNS) -> Column:
     """Whether a row has a fault in any of the columns. Never null."""
     unparsed = unparsed_columns(rows, columns)
-    tests = " OR ".join(_refused_sql(FIELDS[name], name in unparsed) for name in columns)
-    return F.expr(f"({tests}) IS TRUE")
+    tests = [_refused_sql(FIELDS[name], name in unparsed) for name in columns]
+    if all(FIELDS[name].data_type == DATE for name in unparsed):
+        return F.expr(f"({' OR '.join(tests)}) IS TRUE")
+    # With the numbers to parse as well, whole-stage code generation would make one method too large
+    # for the JVM to compile. A higher-order function has Spark generate many small ones instead.
+    return F.expr(f"exists(array({', '.join(tests)}), refused -> refused IS TRUE)")
 
 
 def list_faults(rows: DataFrame, columns: Sequence[str] = LOADED_COLUMNS) -> Column:
@@ -45,10 +49,8 @@ def list_faults(rows: DataFrame, columns: Sequence[str] = LOADED_COLUMNS) -> Col
 
 def count_unconvertible(rows: DataFrame, columns: Sequence[str] = LOADED_COLUMNS) -> Column:
     """How many of a row's values are unreadable or overflow their type."""
-    failures = [
-        f"int({_unconvertible_sql(FIELDS[name])})" for name in unparsed_columns(rows, columns)
-    ]
-    return F.expr(" + ".join(failures) or "0")
+    tests = [_unconvertible_sql(FIELDS[name]) for name in unparsed_columns(rows, columns)]
+    return F.expr(f"size(filter(array({', '.join(tests) or 'false'}), failed -> failed))")
 
 
 def _unconvertible_sql(field: Field) -> str:

@@ -5,6 +5,8 @@ expressions are SQL text because they are applied to dozens of columns at once,
 the JVM per column builds a plan much faster than one call per operator.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,6 +86,20 @@ def unless_marker_sql(name: str) -> str:
     return f"IF({quoted(name)} IN ({_MARKER_LIST}), NULL, {quoted(name)})"
 
 
+def fingerprint_sql(name: str) -> str:
+    """SQL: a 64-bit hash of a value of any type, or null for null.
+
+    Aggregates over hashes keep state of a fixed size and stay in generated code, however long the
+    texts are. Two given values share a hash with a chance of 2**-64.
+    """
+    return f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
+
+
+def ascii_lower(text: str | Column) -> Column:
+    """The text with A to Z lowered and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def parse_day(name: str) -> Column:
     """The calendar day of ISO date or date-time text. No time zone applies."""
     return F.expr(parse_sql(name, T.DateType()))

@@ -5,9 +5,10 @@ them gives the model trained on all the others, so every labelled product gets a
 leave-one-out prediction from a single pass of training.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.values import ascii_lower
 from tillbook.operators.frames import lookup
 from tillbook.scratch import materialize
 
@@ -20,10 +21,8 @@ _ANY = "*"
 
 def predict_categories(products: DataFrame) -> DataFrame:
     """Add ``predicted_category``, which is null only if no other product has a category."""
-    features = (
-        products.select("product_id", "category", _features().alias("features"))
-        .selectExpr("*", "size(features) - 1 AS n_features", "explode(features) AS feature")
-        .drop("features")
+    features = materialize(_with_features(products)).selectExpr(
+        "product_id", "category", "size(features) - 1 AS n_features", "explode(features) AS feature"
     )
     counts = materialize(
         features.where("category IS NOT NULL")
@@ -31,10 +30,10 @@ def predict_categories(products: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     # A feature that a category never showed adds nothing to the evidence, so only pairs that occur
-    # are joined. Terms are summed as decimals, which makes the sum independent of row order.
-    term = f"""CAST(IF(feature = '{_ANY}',
-                       ln(others) - n_features * ln(others + {2 * SMOOTHING}),
-                       ln(1 + others / {SMOOTHING})) AS DECIMAL(18, 6))"""
+    # are joined. Terms are whole millionths, which makes their sum independent of row order.
+    term = f"""bigint(1e6 * IF(feature = '{_ANY}',
+                               ln(others) - n_features * ln(others + {2 * SMOOTHING}D),
+                               ln(1 + others / {SMOOTHING}D)))"""
     best = (
         lookup(features, counts, ["feature"], "inner")
         .withColumn("others", F.expr("n - int(candidate <=> category)"))
@@ -64,13 +63,17 @@ def fill_categories(predicted: DataFrame) -> DataFrame:
     ).drop("predicted_category")
 
 
-def _features() -> Column:
-    """The distinct words of the name, its last word, and the size, color and price band.
+def _with_features(products: DataFrame) -> DataFrame:
+    """The distinct words of each name, its last word, and the size, color and price band.
 
     The last word counts once more because it is usually the garment.
     """
-    words = r"regexp_extract_all(lower(coalesce(product_name, '')), r'[\p{L}\p{N}]+', 0)"
+    words = r"regexp_extract_all(coalesce(product_name, ''), r'[\p{L}\p{N}]+', 0)"
     band = f"floor({PRICE_BANDS_PER_DOUBLING} * log2(coalesce(catalog_price, cost_price)))"
-    others = f"""array('{_ANY}', 'last:' || try_element_at({words}, -1), 'size:' || size,
+    others = f"""array('{_ANY}', 'last:' || try_element_at(words, -1), 'size:' || size,
                        'color:' || color, 'price:' || {band})"""
-    return F.expr(f"array_union({words}, array_compact({others}))")
+    return (
+        products.withColumn("product_name", ascii_lower("product_name"))
+        .withColumn("words", F.expr(words))
+        .selectExpr("product_id", "category", f"array_union(words, array_compact({others})) AS features")
+    )

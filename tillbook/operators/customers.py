@@ -1,10 +1,9 @@
 """What the extract knows about customers beyond their latest row: their past, and their doubles."""
 
-import string
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.values import ascii_lower
 from tillbook.model import Table
 from tillbook.operators.frames import lookup
 from tillbook.operators.graph import component_roots
@@ -48,7 +47,7 @@ def duplicate_groups(rows: DataFrame, max_holders: int = MAX_ADDRESS_HOLDERS) ->
     Addresses match whatever their ASCII case and the spaces around them. Each holder is linked to
     the address's lowest holder only, so n holders make n links and not n * n.
     """
-    address = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
+    address = ascii_lower(F.trim("email"))
     held = materialize(
         rows.where("customer_id IS NOT NULL")
         .select("customer_id", address.alias("address"))

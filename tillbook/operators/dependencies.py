@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import percent_of
-from tillbook.functions.values import quoted
+from tillbook.functions.values import fingerprint_sql, quoted
 from tillbook.operators.frames import aggregate_rows, literal_rows, rows_from, union_all
 from tillbook.scratch import materialize
 
@@ -32,50 +32,43 @@ def dependency_violations(
     )
 
 
-def dependency_counts(rows: DataFrame, determinants: Sequence[str]) -> DataFrame:
+def dependency_counts(
+    rows: DataFrame, determinants: Sequence[str], count_tested: bool = False
+) -> DataFrame:
     """Test every determinant against every other column, in one scan and one large shuffle.
 
-    ``n_groups`` counts the determinant's values, ``n_tested`` those that have the dependent on two
-    rows or more, and ``n_violating`` those that have two different values of it.
-
-    A group has two values if the least and greatest of their 64-bit hashes differ. That keeps a
-    group's state small and of fixed size however long the texts are. It cannot invent a conflict,
-    and it misses one with a chance of 2**-64.
+    ``n_groups`` counts the determinant's values, and ``n_violating`` those that occur with two
+    values of the dependent, which shows in their least and greatest hash. On request, ``n_tested``
+    counts those that could have: the ones with the dependent on two rows or more.
     """
-    places = range(len(rows.columns))
+    tests = {"n_violating": "min({0}) < max({0})"}
+    if count_tested:
+        tests["n_tested"] = "count({0}) > 1"
+    hashes = {name: f"_h{i}" for i, name in enumerate(rows.columns)}
     values = ", ".join(f"string({quoted(name)})" for name in determinants)
+    outcomes = [f"{sql.format(h)} AS {test}{h}" for h in hashes.values() for test, sql in tests.items()]
     groups = (
-        rows.selectExpr(
-            f"array({values}) AS values",
-            *(
-                f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})) AS h{i}"
-                for i, name in enumerate(rows.columns)
-            ),
-        )
-        .selectExpr("posexplode(values) AS (place, value)", *(f"h{i}" for i in places))
+        rows.selectExpr("*", *(f"{fingerprint_sql(name)} AS {h}" for name, h in hashes.items()))
+        .selectExpr(f"posexplode(array({values})) AS (place, value)", *hashes.values())
         .where("value IS NOT NULL")
         .groupBy("place", "value")
-        .agg(*(F.expr(f"IF(count(h{i}) > 1, min(h{i}) < max(h{i}), NULL) AS c{i}") for i in places))
+        .agg(*map(F.expr, outcomes))
     )
     measures = {
-        name: {
-            "n_groups": "count(*)",
-            "n_tested": f"count(c{i})",
-            "n_violating": f"count_if(c{i})",
-        }
-        for i, name in enumerate(rows.columns)
+        name: {"n_groups": "count(*)"} | {test: f"count_if({test}{h})" for test in tests}
+        for name, h in hashes.items()
     }
     counts = aggregate_rows(groups, measures, label="dependent", by=["place"])
-    numbers = {name: {"place": str(place)} for place, name in enumerate(determinants)}
+    places = {name: {"place": str(place)} for place, name in enumerate(determinants)}
     pairs = (
-        literal_rows(rows.sparkSession, numbers, "determinant")
-        .select("*", rows_from(dict.fromkeys(rows.columns, {}), "dependent"))
+        literal_rows(rows.sparkSession, places, "determinant")
+        .select("*", rows_from({name: {} for name in rows.columns}, "dependent"))
         .where("determinant <> dependent")
     )
     return (
         pairs.join(counts, ["place", "dependent"], "left")
         .fillna(0)
-        .select("determinant", "dependent", "n_groups", "n_tested", "n_violating")
+        .select("determinant", "dependent", "n_groups", *tests)
     )
 
 

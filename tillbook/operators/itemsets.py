@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.frames import lookup
 from tillbook.scratch import materialize, materialize_counting
+from tillbook.session import shuffle_partitions
 
 # A basket with more products is large. It is also the most that one task pairs with the others.
 LARGE_BASKET = 64
@@ -27,25 +28,23 @@ class Baskets:
     """The distinct products of each sale in a table of lines."""
 
     def __init__(self, lines: DataFrame, large_basket: int = LARGE_BASKET):
-        members = lines.select("sale_id", "product_id").distinct()
-        sizes = members.groupBy("sale_id").agg(
-            F.count("*").alias("size"), F.min("product_id").alias("first_product")
+        members = materialize(lines.select("sale_id", "product_id").distinct())
+        sizes, self.count = materialize_counting(
+            members.groupBy("sale_id").agg(F.count("*").alias("size")), F.lit(True)
         )
+        large = sizes.where(f"size > {large_basket}")
         largest_first = [F.desc("size"), F.asc("sale_id")]
-        bits = (
-            sizes.where(f"size > {large_basket}")
-            .orderBy(*largest_first)
+        places = (
+            large.orderBy(*largest_first)
             .limit(_MASK_BITS)
             .select("sale_id", F.row_number().over(Window.orderBy(*largest_first)).alias("place"))
         )
-        described = sizes.join(bits, "sale_id", "left").selectExpr(
+        described = materialize(large.join(places, "sale_id", "left"))
+        self._members = lookup(members, described, ["sale_id"]).selectExpr(
             "sale_id",
-            "first_product",
+            "product_id",
             "coalesce(shiftleft(1L, place - 1), 0) AS bit",
-            f"int(ceil(size / {large_basket})) AS n_chunks",
-        )
-        self._members, self.count = materialize_counting(
-            lookup(members, described, ["sale_id"], "inner"), F.expr("product_id = first_product")
+            f"coalesce(int(ceil(size / {large_basket})), 1) AS n_chunks",
         )
 
     def product_counts(self) -> DataFrame:
@@ -80,7 +79,8 @@ def _extend(found: DataFrame, products: list[str], min_baskets: int) -> DataFram
     """Join the frequent sets of a basket that differ only in their last product.
 
     One side is dealt into the basket's chunks and the other is copied to each, so the work of a
-    large basket is shared between tasks.
+    large basket is shared between tasks. Their number is fixed, because Spark would choose it by
+    the size of the input, and the work is in the output.
     """
     *prefix, last, added = products
     left = found.withColumn("chunk", F.expr(f"pmod(hash({last}), n_chunks)"))
@@ -91,8 +91,10 @@ def _extend(found: DataFrame, products: list[str], min_baskets: int) -> DataFram
         "mask AS added_mask",
         "explode(sequence(0, n_chunks - 1)) AS chunk",
     )
+    keys = ["sale_id", *prefix, "chunk"]
     return (
-        left.join(right, ["sale_id", *prefix, "chunk"])
+        left.repartition(shuffle_partitions(found.sparkSession), *keys)
+        .join(right, keys)
         .where(f"{last} < {added}")
         .selectExpr("sale_id", "bit", "n_chunks", *products, "mask & added_mask AS mask")
         .where(f"bit = 0 OR bit_count(mask & (bit - 1)) >= {min_baskets - 1}")

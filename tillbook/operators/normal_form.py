@@ -38,7 +38,7 @@ def dependency_strengths(rows: DataFrame, counts: DataFrame) -> DataFrame:
     strength = f"""IF(n_tested >= {MIN_TESTED_GROUPS} AND match_chance < 1,
                       greatest(0, 1 - n_violating / n_tested / (1 - match_chance)), NULL)"""
     return (
-        dependency_counts(rows, rows.columns)
+        dependency_counts(rows, rows.columns, count_tested=True)
         .join(chances, "dependent")
         .selectExpr("determinant", "dependent", "n_tested", f"{strength} AS strength")
     )
@@ -65,11 +65,16 @@ def propose_tables(
     keys = _candidate_keys(schema, columns, held)
     unique = [key for key in keys if _is_nearly_unique(columns[key])]
     row_key = unique[0] if unique else SURROGATE_KEY
-    entity_keys = [key for key in keys if key not in unique]
+    candidates = [key for key in keys if key not in unique]
+    holds = {name: _holds(name, candidates, columns, held) for name in schema.names if name != row_key}
+    entity_keys = {key for on_column in holds.values() for key in _best_holders(on_column)}
     owners = {
-        name: _owner(name, entity_keys, columns, held) or row_key
-        for name in schema.names
-        if name != row_key
+        name: min(
+            (key for key in on_column if key in entity_keys),
+            key=lambda key: columns[key].n_distinct,
+            default=row_key,
+        )
+        for name, on_column in holds.items()
     }
     table_keys = {row_key, *owners.values()}
 
@@ -109,13 +114,16 @@ def _candidate_keys(schema: T.StructType, columns: Mapping[str, Row], held: Held
     return keys
 
 
-def _owner(name: str, keys: list[str], columns: Mapping[str, Row], held: Held) -> str | None:
-    """The coarsest of the keys that determine the column best. Only a finer key can own a key."""
-    holds = {
+def _holds(name: str, keys: list[str], columns: Mapping[str, Row], held: Held) -> dict[str, float]:
+    """The strength of each key that determines the column. Only a finer key can hold a key."""
+    return {
         key: held[key, name]
         for key in keys
         if (key, name) in held
         and (name not in keys or columns[key].n_distinct > columns[name].n_distinct)
     }
-    best = [key for key in holds if holds[key] >= max(holds.values()) - STRENGTH_TIE]
-    return min(best, key=lambda key: columns[key].n_distinct, default=None)
+
+
+def _best_holders(holds: Mapping[str, float]) -> list[str]:
+    """The keys that explain a column as well as any. A key that never does earns no table."""
+    return [key for key in holds if holds[key] >= max(holds.values()) - STRENGTH_TIE]

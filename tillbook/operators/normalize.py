@@ -82,11 +82,12 @@ def _with_load(columns: list[str], load_order: str | None) -> list[str]:
 def denormalize(tables: Tables) -> DataFrame:
     """One row per line with the columns of its parents, null where a parent is absent.
 
-    Customers join the sales before the lines do: there are fewer sales to shuffle.
+    Customers join the sales before the lines do, as there are fewer sales to shuffle. Products come
+    last, as the table most likely to be small enough to need no shuffle.
     """
     sales = lookup(tables["sales"], tables["customers"], ["customer_id"])
-    lines = lookup(tables["sale_items"], tables["products"], ["product_id"])
-    return lookup(lines, sales, ["sale_id"]).selectExpr(*JOINED_COLUMNS)
+    lines = lookup(tables["sale_items"], sales, ["sale_id"])
+    return lookup(lines, tables["products"], ["product_id"]).selectExpr(*JOINED_COLUMNS)
 
 
 def sale_totals(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import percent_of
-from tillbook.functions.values import missing_sql, quoted
+from tillbook.functions.values import fingerprint_sql, missing_sql, quoted
 from tillbook.model import SOURCE_COLUMNS, TABLES
 from tillbook.operators.frames import aggregate_rows, literal_rows, union_labelled
 from tillbook.operators.ranking import numbered
@@ -27,8 +27,12 @@ def shape(rows: DataFrame) -> DataFrame:
 
 
 def first_rows(rows: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows by ``line_no``."""
-    return rows.orderBy("line_no").limit(n)
+    """The first ``n`` rows by ``line_no``.
+
+    The numbers are found in that column alone, so the scan for the rows can skip almost all data.
+    """
+    firsts = [row.line_no for row in rows.select("line_no").orderBy("line_no").take(n)]
+    return rows.where(F.col("line_no").isin(firsts)).orderBy("line_no").limit(n)
 
 
 def column_info(rows: DataFrame) -> DataFrame:
@@ -178,20 +182,21 @@ def equality_rate(rows: DataFrame, left: str, right: str) -> DataFrame:
 def column_verdicts(rows: DataFrame, twins: Mapping[str, str] | None = None) -> DataFrame:
     """Whether each column is 'constant', a 'duplicate' of its suspected twin, or one to 'keep'.
 
-    One value beside nulls is constant; nulls alone are not. Comparing the least value with the
+    One value beside nulls is constant; nulls alone are not. Comparing the least hash with the
     greatest tells this without a distinct count, and so without a shuffle.
     """
-    facts = {}
-    for name in rows.columns:
+    hashes, facts = [], {}
+    for i, name in enumerate(rows.columns):
         twin = (twins or {}).get(name)
+        hashes.append(f"{fingerprint_sql(name)} AS _h{i}")
         facts[name] = {
-            "constant": f"min({quoted(name)}) = max({quoted(name)})",
+            "constant": f"min(_h{i}) = max(_h{i})",
             "n_equal": _count_equal_sql(name, twin) if twin else "bigint(NULL)",
             "n_rows": "count(*)",
         }
     verdict = """CASE WHEN constant THEN 'constant'
                       WHEN n_equal = n_rows AND n_rows > 0 THEN 'duplicate' ELSE 'keep' END"""
-    return aggregate_rows(rows, facts).select(
+    return aggregate_rows(rows.selectExpr("*", *hashes), facts).select(
         "column_name",
         F.expr(verdict).alias("verdict"),
         percent_of("n_equal", "n_rows").alias("equal_pct"),

@@ -8,7 +8,7 @@ fields than its header is malformed; one with fewer is short, and the fields it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_text import split_fields
+from tillbook.functions.csv_text import split_fields_sql
 from tillbook.functions.values import TEXT_TYPES, narrowest_type
 from tillbook.model import SOURCE_COLUMNS
 from tillbook.operators.conform import null_markers
@@ -29,25 +29,15 @@ class Deliveries:
             "size(names) AS n_columns",
             f"transform({_SOURCE_NAMES}, name -> int(array_position(names, name)) - 1) AS places",
         )
-        # A generator is evaluated once per line. A plain column would be copied into every filter
-        # that Spark pushes down, and the line split again for each field that the filter reads.
-        self._lines = (
-            lookup(lines, layouts, ["file_name"], "inner")
-            .where("line_no <> header_line_no")
-            .withColumn("fields", F.explode(F.array(split_fields("line_text"))))
-        )
-        self._records = self._lines.where("line_text <> ''").withColumn(
-            "malformed", F.expr("size(fields) > n_columns")
-        )
+        self._lines = lookup(lines, layouts, ["file_name"], "inner").where("line_no <> header_line_no")
 
     def all_records(self) -> DataFrame:
         """Every record with its ``line_text``, ``malformed`` and the source fields as written."""
-        return self._records.selectExpr(
-            "line_no",
-            "file_name",
-            "line_text",
-            "malformed",
-            *(f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(SOURCE_COLUMNS)),
+        bound = {name: f"get(fields, places[{i}])" for i, name in enumerate(SOURCE_COLUMNS)}
+        return (
+            self._split(malformed="size(fields) > n_columns", **bound)
+            .where("line_text <> ''")
+            .selectExpr("line_no", "file_name", "line_text", "malformed", *SOURCE_COLUMNS)
         )
 
     def well_formed(self) -> DataFrame:
@@ -60,20 +50,24 @@ class Deliveries:
 
     def malformed(self) -> DataFrame:
         """The malformed records, unparsed."""
-        return self._records.where("malformed").selectExpr(
-            "file_name", "line_no", "line_text", "size(fields) AS n_fields", "n_columns"
+        return (
+            self._split(n_fields="size(fields)")
+            .where("n_fields > n_columns")
+            .select("file_name", "line_no", "line_text", "n_fields", "n_columns")
         )
 
     def file_shapes(self) -> DataFrame:
         """Per file: how its header departs from the source fields, and its records' shapes."""
         shapes = {
             "n_records": "line_text <> ''",
-            "n_short": "line_text <> '' AND size(fields) < n_columns",
-            "n_malformed": "size(fields) > n_columns",
+            "n_short": "line_text <> '' AND n_fields < n_columns",
+            "n_malformed": "n_fields > n_columns",
             "n_empty": "line_text = ''",
         }
-        counts = self._lines.groupBy("file_name").agg(
-            *(F.expr(f"count_if({test}) AS {name}") for name, test in shapes.items())
+        counts = (
+            self._split(n_fields="size(fields)")
+            .groupBy("file_name")
+            .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in shapes.items()))
         )
         return self.headers.join(counts, "file_name", "left").selectExpr(
             "file_name",
@@ -86,8 +80,8 @@ class Deliveries:
     def inferred_types(self) -> DataFrame:
         """Per file and header field: the narrowest type that holds all its values."""
         seen = (
-            self._records.where("NOT malformed")
-            .select("file_name", F.posexplode("fields").alias("place", "value"))
+            self._split(values="IF(size(fields) <= n_columns, fields, NULL)")
+            .select("file_name", F.posexplode("values").alias("place", "value"))
             .select("file_name", "place", narrowest_type("value").alias("type_no"))
             .groupBy("file_name", "place")
             .agg(F.expr("max(type_no) AS type_no"), F.expr("count_if(type_no > 0) AS non_null"))
@@ -105,10 +99,23 @@ class Deliveries:
             )
         )
 
+    def _split(self, **columns: str) -> DataFrame:
+        """The lines after the headers, with columns given as SQL over each line's ``fields``.
+
+        They come out of a generator, which splits a line once. Plain columns would be copied into
+        the filters that Spark pushes down, splitting it again for every field, and would make a
+        generated method too large for the JVM to compile.
+        """
+        outputs = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
+        split = f"array({split_fields_sql('line_text')})"
+        return self._lines.selectExpr(
+            "*", f"inline(transform({split}, fields -> named_struct({outputs})))"
+        )
+
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line number and the ``names`` on that line."""
     firsts = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
     )
-    return firsts.select("file_name", "header_line_no", split_fields("header").alias("names"))
+    return firsts.selectExpr("file_name", "header_line_no", f"{split_fields_sql('header')} AS names")

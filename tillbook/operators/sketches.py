@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.values import quoted
+from tillbook.functions.values import fingerprint_sql, quoted
 from tillbook.operators.frames import aggregate_rows, row_count, rows_from
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
@@ -17,14 +17,13 @@ QUANTILE_ACCURACY = 5000
 
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     """Each column's exact number of values and a HyperLogLog estimate of the distinct ones."""
-    measures = {}
-    for name in rows.columns:
-        value = f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        measures[name] = {
-            "non_null": f"count({quoted(name)})",
-            "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS}))",
-        }
-    return aggregate_rows(rows, measures)
+    hashes = rows.selectExpr(*(f"{fingerprint_sql(n)} AS {quoted(n)}" for n in rows.columns))
+    estimate = f"hll_sketch_estimate(hll_sketch_agg({{}}, {SKETCH_BITS}))"
+    measures = {
+        name: {"non_null": f"count({quoted(name)})", "approx_distinct": estimate.format(quoted(name))}
+        for name in rows.columns
+    }
+    return aggregate_rows(hashes, measures)
 
 
 def approx_quantiles(rows: DataFrame, percentiles: Sequence[int]) -> DataFrame:

@@ -7,6 +7,7 @@ extract, and a retry sees the same rows.
 import logging
 import time
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from typing import TypeVar
 
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from tillbook.days import as_day
 from tillbook.model import TABLES, Tables
+from tillbook.operators.conform import typed
 from tillbook.operators.constraints import row_counts
 from tillbook.operators.frames import literal_rows, union_all, union_labelled
 from tillbook.operators.merge import side_by_side
 from tillbook.plans.daily_load import LoadPlan, plan_load
+from tillbook.scratch import materialize
 from tillbook.sources.extract import Extract
 from tillbook.sources.json_stage import JsonStage
 from tillbook.sources.warehouse import Warehouse
@@ -43,7 +46,9 @@ def load_step(
     spark: SparkSession, day: str | date, stage_dir: str, warehouse: Warehouse
 ) -> DataFrame:
     """Validate and load the staged day. Returns the run report, one row per table."""
-    plan = plan_load(JsonStage(spark, stage_dir, day).read())
+    staged = JsonStage(spark, stage_dir, day).read()
+    # A load reads its rows a dozen times, so the JSON is parsed once, into a columnar copy.
+    plan = plan_load(replace(staged, rows=materialize(typed(staged.rows.drop("order_note")))))
     before = warehouse.read()
     plan.apply(warehouse)
     return _run_report(spark, plan, before, warehouse.read())

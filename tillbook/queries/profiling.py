@@ -122,7 +122,7 @@ def customer_dependency_violations(spark: SparkSession, data_dir: str) -> DataFr
 def dependency_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns each candidate entity key determines, and for what share of its values."""
     counts = dependencies.dependency_counts(_fields(spark, data_dir), ENTITY_KEY_CANDIDATES)
-    return counts.drop("n_tested").selectExpr(
+    return counts.selectExpr(
         "*", "n_violating = 0 AS holds", "1 - try_divide(n_violating, n_groups) AS strength"
     )
 

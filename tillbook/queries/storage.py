@@ -10,9 +10,10 @@ from tillbook.operators.conform import good_rows, on_days
 from tillbook.operators.normalize import denormalize, table_updates
 from tillbook.operators.reconcile import with_line_totals
 from tillbook.queries.common import DEFAULT_DAY, output_folder
+from tillbook.session import shuffle_partitions
 from tillbook.sources import dataset
 from tillbook.sources.flat_csv import write_csv
-from tillbook.sources.layouts import BucketedTable, SalesByDate, shuffle_partitions
+from tillbook.sources.layouts import BucketedTable, SalesByDate
 
 
 def date_partitioned_layout(

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.operators.merge import last_per_key, upsert
@@ -59,7 +60,9 @@ class KeyedTable:
     def write_draft(self, rows: DataFrame) -> str:
         """Write rows to a folder that readers don't see yet."""
         draft = self.revisions.draft()
-        rows.to(self.schema).write.parquet(draft)
+        # Column metadata reaches the files only on an alias; the optimizer drops it elsewhere.
+        described = [F.col(f.name).alias(f.name, metadata=f.metadata) for f in self.schema]
+        rows.to(self.schema).select(described).write.parquet(draft)
         return draft
 
     def read_folder(self, folder: str) -> DataFrame:

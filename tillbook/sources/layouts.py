@@ -2,12 +2,13 @@
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.model import SALES, ForeignKey, Table, table_schema
 from tillbook.operators.merge import side_by_side, upsert
 from tillbook.scratch import materialize
+from tillbook.session import shuffle_partitions
 from tillbook.sources import files
 from tillbook.sources.revisions import Revisions
 
@@ -140,10 +141,5 @@ class BucketedTable:
         skewed = f"max(count) > {MAX_BUCKET_SKEW} * sum(count) / {self.n_buckets}"
         return plain if sizes.selectExpr(skewed).first()[0] else self.read()
 
-    def _bucket(self):
+    def _bucket(self) -> Column:
         return F.pmod(F.hash(self.column), F.lit(self.n_buckets))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of shuffle partitions that the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
