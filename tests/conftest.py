@@ -8,6 +8,9 @@ import pytest
 from tests.odd_dataset import odd_tables, write_dataset
 from tillbook.session import build_session
 
+# Tests run thousands of tiny plans once each, too briefly for the optimizing compiler to pay off.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run thousands of tiny plans once each, so they are done before C2 could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

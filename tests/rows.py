@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillbook.model import FIELDS, MONEY, SOURCE_COLUMNS, TABLES, Tables, table_schema
 from tillbook.sources.dataset import EXTRACT_SCHEMA
+from tillbook.sources.flat_csv import CsvSource
 
 DAY = date(2025, 6, 16)
 NEXT_DAY = date(2025, 6, 17)
@@ -40,7 +41,9 @@ def arrow_table(rows: Sequence[dict | tuple], schema: T.StructType) -> pa.Table:
     return pa.Table.from_pylist([_with_decimals(row) for row in records], to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Sequence[dict | tuple], schema: T.StructType | str) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Sequence[dict | tuple], schema: T.StructType | str
+) -> DataFrame:
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
@@ -58,7 +61,9 @@ def extract_of(spark: SparkSession, *lines: dict) -> DataFrame:
 
 
 def tables_of(spark: SparkSession, **rows: Sequence[dict | tuple]) -> Tables:
-    return {table.name: frame(spark, rows.get(table.name, []), table_schema(table)) for table in TABLES}
+    return {
+        table.name: frame(spark, rows.get(table.name, []), table_schema(table)) for table in TABLES
+    }
 
 
 def write_lines(path: Path, lines: Sequence[dict], header: Sequence[str] = SOURCE_COLUMNS) -> str:
@@ -71,6 +76,10 @@ def write_lines(path: Path, lines: Sequence[dict], header: Sequence[str] = SOURC
     return str(path)
 
 
+def csv_of(folder: Path, *lines: dict) -> CsvSource:
+    return CsvSource(write_lines(folder / "sales.csv", lines))
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last."""
     found = (rows.select(*columns) if columns else rows).collect()

@@ -19,7 +19,8 @@ def test_chains_of_any_length_end_and_circles_do_not(spark):
     rng = random.Random(1)
     links = {old: old + 1 for old in range(300)}
     links |= {old: 1000 + (old + 1) % 16 for old in range(1000, 1016)}
-    links |= {old: rng.choice([5, 1003, old - 1, rng.randrange(2000, 2200)]) for old in range(2000, 2150)}
+    for old in range(2000, 2150):
+        links[old] = rng.choice([5, 1003, old - 1, rng.randrange(2000, 2200)])
 
     def walk(start):
         seen, at = set(), start
@@ -74,8 +75,8 @@ def test_a_basket_with_the_whole_catalog_counts_without_being_expanded(spark):
 
 def test_medians_across_blocks(spark):
     rng = random.Random(4)
-    groups = {key: [rng.randint(-50, 50) for _ in range(size)] for key, size in enumerate([1, 2, 9, 500])}
-    rows = frame(spark, [(key, v) for key, values in groups.items() for v in values], "g int, v int")
+    groups = {size: [rng.randint(-50, 50) for _ in range(size)] for size in (1, 2, 9, 500)}
+    rows = frame(spark, [(g, v) for g, values in groups.items() for v in values], "g int, v int")
     assert rows_of(lower_medians(rows, ["g"], "v", block_width=7)) == [
         (key, median_low(values), len(values)) for key, values in groups.items()
     ]

@@ -29,7 +29,8 @@ def source(tmp_path):
 def test_load_verify_and_export(spark, run, source, tmp_path):
     target = ("--warehouse", tmp_path / "tables")
     status, (report,) = run("ingest-day", "20250616", "--source", source, *target)
-    assert (status, report["status"], report["rows_read"], report["rows_kept"]) == (0, "success", 3, 2)
+    assert (status, report["status"]) == (0, "success")
+    assert (report["rows_read"], report["rows_kept"]) == (3, 2)
     counts = {"customers": 1, "products": 1, "sales": 1, "sale_items": 2}
     assert report["rows_sent"] == counts
     assert run("verify", *target) == (0, [counts | {"orphaned_sales": 0}])
@@ -65,7 +66,9 @@ def test_a_missing_source_or_warehouse_fails(run, tmp_path):
     assert run("verify", *target) == (1, [])
 
 
-@pytest.mark.parametrize("days", [("ingest-day", "20250230"), ("ingest-range", "20250617", "20250616")])
+@pytest.mark.parametrize(
+    "days", [("ingest-day", "20250230"), ("ingest-range", "20250617", "20250616")]
+)
 def test_wrong_days_are_refused_before_spark_starts(monkeypatch, days):
     monkeypatch.setattr(cli, "build_session", pytest.fail)
     with pytest.raises(SystemExit) as stopped:

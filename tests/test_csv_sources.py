@@ -10,7 +10,7 @@ from tillbook.model import SOURCE_COLUMNS
 from tillbook.operators.conform import null_markers
 from tillbook.queries import deliveries, storage
 from tillbook.sources import dataset
-from tillbook.sources.flat_csv import read_csv_extract, write_csv
+from tillbook.sources.flat_csv import CsvSource, write_csv
 from tillbook.sources.inbox import read_inbox
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
@@ -19,23 +19,30 @@ SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.op
 def test_columns_are_bound_by_name(spark, tmp_path):
     header = ["till", *reversed(SOURCE_COLUMNS[:-1])]
     path = write_lines(tmp_path / "a.csv", [line(product_name=' a "b", c\\', till="7")], header)
-    rows = read_csv_extract(spark, path)
+    rows = CsvSource(path).read(spark)
     assert rows.columns == ["line_no", *SOURCE_COLUMNS]
     assert rows_of(rows, "item_id", "product_name", "order_note") == [("1", ' a "b", c\\', None)]
 
 
 def test_a_missing_source_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        read_csv_extract(spark, str(tmp_path / "absent.csv"))
+        CsvSource(str(tmp_path / "absent.csv")).read(spark)
     with pytest.raises(ValueError, match="item_id"):
-        read_csv_extract(spark, write_lines(tmp_path / "a.csv", [line()], SOURCE_COLUMNS[1:]))
+        CsvSource(write_lines(tmp_path / "a.csv", [line()], SOURCE_COLUMNS[1:])).read(spark)
+
+
+def test_dates_in_a_named_format_become_iso(spark, tmp_path):
+    dates = {"6/7/2025": "2025-07-06"} | {text: text for text in ("2025-06-16", "31/2/2025", "NA")}
+    path = write_lines(tmp_path / "a.csv", [line(sale_date=text) for text in dates])
+    rows = CsvSource(path, date_formats=("d/M/yyyy",)).read(spark)
+    assert [text for _, text in rows_of(rows, "line_no", "sale_date")] == list(dates.values())
 
 
 def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
     write_lines(tmp_path / "a.csv", [line()])
     write_lines(tmp_path / "b.csv", [line()], SOURCE_COLUMNS[::-1])
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv_extract(spark, str(tmp_path)).collect()
+        CsvSource(str(tmp_path)).read(spark).collect()
 
 
 @pytest.mark.parametrize("sizes", [{"a.csv": 400}, {"a 1.csv": 3, "b%.csv": 300, "c+é.csv": 70}])
@@ -44,7 +51,7 @@ def test_line_no_follows_file_order_across_splits(spark, configure, tmp_path, si
     ids = iter(range(1000))
     for name, size in sizes.items():
         write_lines(tmp_path / name, [line(item_id=next(ids)) for _ in range(size)])
-    rows = read_csv_extract(spark, str(tmp_path))
+    rows = CsvSource(str(tmp_path)).read(spark)
     assert rows.rdd.getNumPartitions() > 5
     in_line_order = dict(rows_of(rows, "line_no", "item_id"))
     assert list(in_line_order.values()) == [str(i) for i in range(sum(sizes.values()))]
@@ -53,7 +60,7 @@ def test_line_no_follows_file_order_across_splits(spark, configure, tmp_path, si
 def test_awkward_text_survives_writing_and_reading(spark, odd_data, tmp_path):
     extract = dataset.extract(spark, odd_data)
     write_csv(extract, str(tmp_path / "out"))
-    read = read_csv_extract(spark, str(tmp_path / "out"), multi_line=True)
+    read = CsvSource(str(tmp_path / "out"), multi_line=True).read(spark)
     as_text = extract.selectExpr("line_no", *(f"string({n}) AS {n}" for n in SOURCE_COLUMNS))
     assert rows_of(null_markers(read)) == rows_of(null_markers(as_text))
 
@@ -62,11 +69,13 @@ def test_inbox_lines_have_their_own_line_numbers(spark, configure, tmp_path):
     configure(SMALL_SPLITS)
     texts = [f"line {number}" if number % 7 else "" for number in range(1, 1500)]
     (tmp_path / "a b+%é.csv").write_bytes("\r\n".join(texts).encode("utf-8-sig"))
-    (tmp_path / "z.csv.gz").write_bytes(gzip.compress(b"x\ny\n"))
+    (tmp_path / "z.csv").mkdir()
+    (tmp_path / "z.csv" / "part-1.gz").write_bytes(gzip.compress(b"y\n"))
+    (tmp_path / "z.csv" / "part-0").write_bytes(b"x\n")
     assert rows_of(read_inbox(spark, str(tmp_path)), "file_name", "line_no", "line_text") == [
         *(("a b+%é.csv", number, text) for number, text in enumerate(texts, start=1)),
-        ("z.csv.gz", 1, "x"),
-        ("z.csv.gz", 2, "y"),
+        ("z.csv", 1, "x"),
+        ("z.csv", 2, "y"),
     ]
 
 

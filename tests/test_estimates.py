@@ -23,7 +23,8 @@ def roughly(exact: int):
 
 
 def test_distinct_counts(spark, data_dir):
-    exact = dict(rows_of(profiling.column_cardinality(spark, data_dir), "column_name", "n_distinct"))
+    cardinality = profiling.column_cardinality(spark, data_dir)
+    exact = dict(rows_of(cardinality, "column_name", "n_distinct"))
     filled = dict(rows_of(profiling.column_info(spark, data_dir), "column_name", "non_null"))
     assert rows_of(estimates.approx_column_cardinality(spark, data_dir)) == [
         (name, filled[name], roughly(exact[name])) for name in exact

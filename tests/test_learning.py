@@ -14,8 +14,8 @@ from tillbook.sources import dataset
 
 
 def predictions(spark, *products):
-    rows = tables_of(spark, products=products)["products"]
-    return [row[1] for row in rows_of(categories.predict_categories(rows), "product_id", "predicted_category")]
+    predicted = categories.predict_categories(tables_of(spark, products=products)["products"])
+    return [row.predicted_category for row in predicted.orderBy("product_id").collect()]
 
 
 def test_categories_are_predicted_well_and_gaps_are_filled(spark, shop_data, tmp_path):
@@ -37,7 +37,8 @@ def test_a_prediction_never_sees_the_products_own_label(spark):
 
 
 def test_only_the_sole_labelled_product_goes_without_a_prediction(spark):
-    assert predictions(spark, (1, "Cap", "Hats"), (2, None, None), (3, "", None)) == [None, "Hats", "Hats"]
+    products = [(1, "Cap", "Hats"), (2, None, None), (3, "", None)]
+    assert predictions(spark, *products) == [None, "Hats", "Hats"]
 
 
 @pytest.mark.parametrize("data", ["shop_data", "odd_data"])
@@ -53,7 +54,8 @@ def test_segments_are_tight_and_do_not_depend_on_layout(spark, request, tmp_path
     assert ((points - means[segment.astype(int) - 1]) ** 2).sum() <= 0.6 * (points**2).sum()
 
     described = spark.read.parquet(str(tmp_path / "segments"))
-    assert rows_of(described, "segment", "n_customers") == rows_of(result.groupBy("segment").count())
+    sizes = result.groupBy("segment").count()
+    assert rows_of(described, "segment", "n_customers") == rows_of(sizes)
     again = segments.segment_customers(dataset.stored(spark, data_dir, SALES).repartition(7))
     assert rows_of(again, *result.columns) == rows_of(result)
 
@@ -111,6 +113,7 @@ def test_planted_anomalies_stand_out_and_are_explained(spark):
 
 def test_mistyped_prices_rank_near_the_top(spark, shop_data):
     ranked = models.line_anomaly_scores(spark, shop_data)
-    places = rows_of(ranked.join(cleaning.price_outliers(spark, shop_data), "line_no", "semi"), "place")
+    outliers = cleaning.price_outliers(spark, shop_data)
+    places = rows_of(ranked.join(outliers, "line_no", "semi"), "place")
     assert places
     assert places[-1][0] <= 0.03 * ranked.count()

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.rows import DAY, final_plan, line, write_lines
+from tests.rows import DAY, csv_of, final_plan, line
 from tillbook.model import CUSTOMERS, PRODUCTS, SALE_ITEMS
 from tillbook.operators import reports
 from tillbook.operators.conform import checked, on_days
@@ -12,7 +12,6 @@ from tillbook.operators.frames import lookup
 from tillbook.operators.merge import upsert
 from tillbook.queries import deliveries, entities
 from tillbook.sources import dataset
-from tillbook.sources.flat_csv import read_csv_extract
 
 # HotSpot leaves a method with more bytecode than this to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
@@ -26,7 +25,8 @@ def test_a_day_filter_reaches_the_scan(spark, configure, shop_data):
 
 def test_cleaning_does_not_stop_column_pruning(spark, configure, shop_data):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    (read,) = re.findall(r"ReadSchema: struct<(.*)>", final_plan(entities.extract_customers(spark, shop_data)))
+    plan = final_plan(entities.extract_customers(spark, shop_data))
+    (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", read) == ["line_no", *CUSTOMERS.columns]
 
 
@@ -45,7 +45,9 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload"
+    )
     per_key = rows.groupBy("key").count()
     assert "skew=true" not in final_plan(rows.join(per_key, "key", "left"))
     assert "skew=true" in final_plan(lookup(rows, per_key, ["key"]))
@@ -53,14 +55,15 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure):
 
 def test_the_top_of_a_category_is_cut_before_the_shuffle(spark, shop_data):
     products, lines = (dataset.stored(spark, shop_data, table) for table in (PRODUCTS, SALE_ITEMS))
-    assert re.search(r"WindowGroupLimit.*Partial", final_plan(reports.top_products_by_margin(products, lines)))
+    plan = final_plan(reports.top_products_by_margin(products, lines))
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize("job", ["checked", "csv_scan", "conform_types"])
-def test_parsing_code_is_small_enough_to_be_compiled(spark, configure, shop_data, tmp_path, capsys, job):
+def test_parsing_code_can_be_compiled(spark, configure, shop_data, tmp_path, capsys, job):
     configure({"spark.sql.adaptive.enabled": "false"})
     if job == "checked":
-        rows = checked(on_days(read_csv_extract(spark, write_lines(tmp_path / "a.csv", [line()])), [DAY]))
+        rows = checked(on_days(csv_of(tmp_path, line()).read(spark), [DAY]))
     else:
         rows = getattr(deliveries, job)(spark, shop_data)
     rows.explain("codegen")

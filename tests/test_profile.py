@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.rows import extract_of, frame, line, rows_of, write_lines
+from tests.rows import csv_of, extract_of, frame, line, rows_of
 from tillbook.model import SOURCE_COLUMNS, TABLES
 from tillbook.operators import consistency, dependencies, normal_form, profile
 from tillbook.operators.conform import null_markers
@@ -72,9 +72,10 @@ def test_a_rise_of_exactly_ten_points_raises_no_alert(spark):
 
 def test_the_report_previews_describes_and_counts(spark, tmp_path):
     lines = [line(item_id=20 - place, brand="Only", quantity=place % 2) for place in range(20)]
-    profile_csv(spark, write_lines(tmp_path / "sales.csv", lines), str(tmp_path / "report"))
+    folder = tmp_path / "report"
+    profile_csv(spark, csv_of(tmp_path, *lines), str(folder))
     preview, columns, metrics = (
-        spark.read.parquet(str(tmp_path / "report" / part)) for part in ("preview", "columns", "metrics")
+        spark.read.parquet(str(folder / part)) for part in ("preview", "columns", "metrics")
     )
     assert [row.item_id for row in preview.collect()] == [20, 19, 18, 17, 16]
     described = {row.column_name: tuple(row)[1:] for row in columns.collect()}
@@ -88,8 +89,11 @@ def test_the_proposed_normal_form_is_the_sales_model(spark, data_root, scale):
     proposal = profiling.propose_normal_form(spark, str(data_root / scale)).collect()
     unplaced = {"gender", "brand", "discounted", "order_note"}
     assert {row.column_name for row in proposal if row.role == "constant"} == {"gender", "brand"}
-    assert {(row.table_name, row.column_name) for row in proposal if row.column_name not in unplaced} == {
-        (f"by_{table.key}", name) for table in TABLES for name in set(table.source_columns) - unplaced
+    placed = [row for row in proposal if row.column_name not in unplaced]
+    assert {(row.table_name, row.column_name) for row in placed} == {
+        (f"by_{table.key}", name)
+        for table in TABLES
+        for name in set(table.source_columns) - unplaced
     }
     assert {(row.table_name, row.parent_table) for row in proposal if row.parent_table} == {
         ("by_sale_id", "by_customer_id"),
@@ -110,7 +114,8 @@ def test_a_transitive_dependency_gets_a_table_of_its_own(spark):
     counts = profile.distinct_counts(rows)
     strengths = normal_form.dependency_strengths(rows, counts)
     proposal = normal_form.propose_tables(rows.schema, counts, strengths)
-    assert rows_of(proposal.where("role <> 'primary_key'"), "table_name", "column_name", "role") == [
+    placed = proposal.where("role <> 'primary_key'")
+    assert rows_of(placed, "table_name", "column_name", "role") == [
         ("by_row_id", "shop", "foreign_key"),
         ("by_row_id", "till", "attribute"),
         ("by_shop", "town", "foreign_key"),

@@ -8,8 +8,8 @@ import pytest
 
 from tests.rows import final_plan, frame, rows_of
 from tillbook.model import FOREIGN_KEYS, SALE_ITEMS, SALES, table_schema
-from tillbook.scratch import materialize, shared_folder
-from tillbook.sources import dataset
+from tillbook.scratch import materialize, shared_folder, temporary_steps
+from tillbook.sources import dataset, files
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.layouts import BucketedTable, SalesByDate
 
@@ -46,7 +46,7 @@ def test_upserts_are_merged_in_order_and_compacted(spark, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"])
     table.replace(frame(spark, [(1, "kept")], PAIRS))
-    failing = spark.range(9).selectExpr("id", "IF(id = 8, raise_error('disk full'), 'lost') AS value")
+    failing = spark.range(9).selectExpr("id", "IF(id = 8, raise_error('disk full'), 'x') AS value")
     for write in (table.replace, table.upsert):
         with pytest.raises(Exception, match="disk full"):
             write(failing)
@@ -109,6 +109,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_only_steps_made_inside_a_block_are_removed(spark):
+    kept = materialize(spark.range(3))
+    with temporary_steps(spark):
+        path, *_ = materialize(kept).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):

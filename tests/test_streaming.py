@@ -31,8 +31,8 @@ def arrivals(tmp_path):
 
 
 def arrive(folder, *lines):
-    number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(in_order(lines), dataset.EXTRACT_SCHEMA), folder / f"{number}.parquet")
+    path = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(in_order(lines), dataset.EXTRACT_SCHEMA), path)
 
 
 @pytest.mark.parametrize("name", MONITORS)

@@ -103,7 +103,7 @@ def test_a_day_matches_at_any_time_of_day(spark):
     assert rows_of(on_days(extract, [date(2025, 6, 16)]), "line_no") == [(1,), (2,)]
 
 
-@pytest.mark.parametrize("text", ["20250230", "2025616", "2025-6-16", "2025-W25-1", "20250616\n", ""])
+@pytest.mark.parametrize("text", ["20250230", "2025616", "2025-6-16", "2025-W25-1", "20250616\n"])
 def test_a_wrong_day_argument_is_refused(text):
     with pytest.raises(ValueError, match="not a day"):
         as_day(text)

@@ -60,12 +60,14 @@ def test_only_unblocked_requests_delete(spark, odd_data, stored, written, tmp_pa
     in_use |= {("products", row[2]) for row in before["sale_items"]}
     asked = defaultdict(set)
     for row in dataset.delete_requests(spark, odd_data).collect():
-        asked[row.request_id] |= {("customers", row.customer_id), ("products", row.product_id)} & found
+        keys = {("customers", row.customer_id), ("products", row.product_id)}
+        asked[row.request_id] |= keys & found
     deleted = set().union(*(keys for keys in asked.values() if not keys & in_use))
 
     assert deleted
     assert contents(written.read()) == {
-        name: [row for row in rows if (name, row[0]) not in deleted] for name, rows in before.items()
+        name: [row for row in rows if (name, row[0]) not in deleted]
+        for name, rows in before.items()
     }
     blocking = spark.read.parquet(str(tmp_path / "blocking_keys"))
     assert rows_of(blocking, "request_id", "table_name", "key_id") == sorted(
@@ -73,7 +75,7 @@ def test_only_unblocked_requests_delete(spark, odd_data, stored, written, tmp_pa
     )
 
 
-def test_a_cascade_reports_its_deletions_and_adds_no_orphan(spark, odd_data, stored, written, tmp_path):
+def test_a_cascade_takes_the_lines_and_reports(spark, odd_data, stored, written, tmp_path):
     integrity.delete_cascade(spark, odd_data, str(tmp_path))
     before, after = contents(stored), contents(written.read())
     sales = set(before["sales"]) - set(after["sales"])
@@ -90,7 +92,7 @@ def test_a_restricting_key_does_not_cascade(stored):
         referential.delete_with_children(stored, LINE_PRODUCT, stored["products"])
 
 
-def test_renumbering_keeps_other_columns_and_constraints(spark, odd_data, stored, written, tmp_path):
+def test_renumbering_changes_nothing_but_ids(spark, odd_data, stored, written, tmp_path):
     integrity.update_key_cascade(spark, odd_data, str(tmp_path))
     after = written.read()
     assert contents(after) != contents(stored)
@@ -157,7 +159,8 @@ def test_the_corrected_extract_differs_only_in_its_totals(spark, odd_data, tmp_p
     corrected = spark.read.parquet(str(tmp_path / "extract"))
     extract = dataset.extract(spark, odd_data)
     assert rows_of(corrected.drop("item_total")) == rows_of(extract.drop("item_total"))
-    assert rows_of(corrected, "line_no", "item_total") == rows_of(result, "line_no", "corrected_total")
+    expected = rows_of(result, "line_no", "corrected_total")
+    assert rows_of(corrected, "line_no", "item_total") == expected
     assert rows_of(correct_totals(corrected)) == rows_of(corrected)
 
 

@@ -26,10 +26,11 @@ from tillbook.plans.daily_load import load_days
 from tillbook.plans.first_load import first_load
 from tillbook.plans.profile_report import profile_csv
 from tillbook.queries.catalog import all_jobs
+from tillbook.scratch import temporary_steps
 from tillbook.session import build_session
 from tillbook.sources.database import Database
 from tillbook.sources.extract import Extract
-from tillbook.sources.flat_csv import read_csv_extract, write_csv
+from tillbook.sources.flat_csv import CsvSource, write_csv
 from tillbook.sources.inbox import read_inbox
 from tillbook.sources.warehouse import Target, Warehouse
 from tillbook.streaming.file_ingest import ingest_files
@@ -52,12 +53,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
-        return args.run(build_session(), args) or 0
+        spark = build_session()
+        with temporary_steps(spark):
+            return args.run(spark, args) or 0
     except Exception:
         log.exception("%s failed", args.command)
         return 1
 
 
+def _create_tables(spark: SparkSession, args: Args) -> None:
+    """Create the four empty tables. A database needs this before its first load."""
+    _target(spark, args).create()
+
+
 def _ingest_day(spark: SparkSession, args: Args) -> int:
     """Load one day of the CSV extract into the four tables."""
     return _load(spark, args, [args.day])
@@ -70,40 +78,34 @@ def _ingest_range(spark: SparkSession, args: Args) -> int:
 
 def _ingest_files(spark: SparkSession, args: Args) -> None:
     """Load the CSV files that have arrived in a folder since the last run."""
-    target = _target(spark, args)
-    target.create()
-    rejected = ingest_files(spark, args.inbox, target, args.progress, args.every)
+    rejected = ingest_files(spark, args.inbox, _target(spark, args), args.progress, args.every)
     print(json.dumps({"rejected_so_far": rejected.count()}))
 
 
 def _stage_day(spark: SparkSession, args: Args) -> None:
     """Nightly step 1: stage one day of the CSV extract as JSON."""
-    nightly.extract_step(spark, args.day, args.source, args.stage, args.multi_line)
+    nightly.extract_step(spark, args.day, _source(args), args.stage)
 
 
 def _load_stage(spark: SparkSession, args: Args) -> int:
     """Nightly step 2: load the staged day."""
-    warehouse = Warehouse(spark, args.warehouse)
-    return _print_run(nightly.load_step(spark, args.day, args.stage, warehouse))
+    return _print_run(nightly.load_step(spark, args.day, args.stage, _target(spark, args)))
 
 
 def _nightly(spark: SparkSession, args: Args) -> int:
     """Run both nightly steps, retrying each."""
-    warehouse = Warehouse(spark, args.warehouse)
-    return _print_run(
-        nightly.run_nightly(spark, args.day, args.source, args.stage, warehouse, args.multi_line)
-    )
+    target = _target(spark, args)
+    return _print_run(nightly.run_nightly(spark, args.day, _source(args), args.stage, target))
 
 
 def _normalize(spark: SparkSession, args: Args) -> None:
     """Fill the four tables from all good rows of the CSV extract."""
-    extract = read_csv_extract(spark, args.source, args.multi_line)
-    first_load(extract, Warehouse(spark, args.warehouse), args.rejected)
+    first_load(_source(args).read(spark), Warehouse(spark, args.warehouse), args.rejected)
 
 
 def _profile(spark: SparkSession, args: Args) -> None:
     """Write and show the exploratory profile of the CSV extract."""
-    report = profile_csv(spark, args.source, args.output, args.multi_line)
+    report = profile_csv(spark, _source(args), args.output)
     report.preview.show()
     report.columns.orderBy("column_position").show(ROWS_SHOWN, truncate=False)
     report.metrics.where("subject = 'extract'").drop("subject").show(truncate=False)
@@ -136,15 +138,17 @@ def _run_job(spark: SparkSession, args: Args) -> None:
 
 
 def _load(spark: SparkSession, args: Args, days: Sequence[date]) -> int:
-    extract = Extract.from_csv(spark, args.source, args.multi_line)
-    target = _target(spark, args)
-    target.create()
-    reports = load_days(extract, days, target)
+    extract = Extract.from_csv(spark, _source(args))
+    reports = load_days(extract, days, _target(spark, args))
     for report in reports:
         print(json.dumps(asdict(report), default=str))
     return int(any(report.status == FAILED for report in reports))
 
 
+def _source(args: Args) -> CsvSource:
+    return CsvSource(args.source, args.multi_line, tuple(args.date_format or ()))
+
+
 def _target(spark: SparkSession, args: Args) -> Target:
     if args.warehouse:
         return Warehouse(spark, args.warehouse)
@@ -183,6 +187,7 @@ _ARGUMENTS = {
     "last": {"type": _day, "help": "the last day to load"},
     "--source": {"required": True, "help": "the CSV extract: a file, a folder or a bucket URI"},
     "--multi-line": {"action": "store_true", "help": "quoted values may hold line breaks"},
+    "--date-format": {"action": "append", "help": "a date pattern besides ISO, such as d/M/yyyy"},
     "--warehouse": {"required": True, "help": "folder of the four Parquet tables"},
     "--stage": {"required": True, "help": "folder of the staged days"},
     "--inbox": {"required": True, "help": "folder in which CSV files arrive"},
@@ -191,15 +196,16 @@ _ARGUMENTS = {
     "--rejected": {"required": True, "help": "new folder for the bad rows"},
     "--output": {"required": True, "help": "new folder to write to"},
 }
-_SOURCE = ("--source", "--multi-line")
+_SOURCE = ("--source", "--multi-line", "--date-format")
 _TARGET = "--warehouse or --jdbc-url"
 _COMMANDS = {
+    "create-tables": (_create_tables, _TARGET),
     "ingest-day": (_ingest_day, "day", *_SOURCE, _TARGET),
     "ingest-range": (_ingest_range, "first", "last", *_SOURCE, _TARGET),
     "ingest-files": (_ingest_files, "--inbox", "--progress", "--every", _TARGET),
     "stage-day": (_stage_day, "day", *_SOURCE, "--stage"),
-    "load-stage": (_load_stage, "day", "--stage", "--warehouse"),
-    "nightly": (_nightly, "day", *_SOURCE, "--stage", "--warehouse"),
+    "load-stage": (_load_stage, "day", "--stage", _TARGET),
+    "nightly": (_nightly, "day", *_SOURCE, "--stage", _TARGET),
     "normalize": (_normalize, *_SOURCE, "--warehouse", "--rejected"),
     "profile": (_profile, *_SOURCE, "--output"),
     "check-files": (_check_files, "--inbox"),

@@ -6,6 +6,7 @@ the JVM per column builds a plan much faster than one call per operator.
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -105,6 +106,11 @@ def parse_day(name: str) -> Column:
     return F.expr(parse_sql(name, T.DateType()))
 
 
+def as_iso(name: str, formats: Sequence[str]) -> Column:
+    """Date text in one of the formats, rewritten as an ISO day. Other text stays as it is."""
+    return F.coalesce(*(F.try_to_date(name, pattern).cast("string") for pattern in formats), name)
+
+
 def parse_percent(name: str) -> Column:
     """Percentage text as a number on a 0 to 100 scale: '12.5%' and '12.5' both give 12.5."""
     text = f"replace({quoted(name)}, '%', '')"

@@ -16,7 +16,7 @@ from tillbook.scratch import materialize
 # Each trait is near 0 for an ordinary line and grows by about 1 for each step away from that.
 TRAITS = {
     "quantity": "quantity",
-    "price_for_product": "2 * log2(greatest(unit_price, 0.001) / median_price) + 0 * unit_price",
+    "price_for_product": "2 * log2(IF(unit_price <= 0, 0.001, unit_price) / median_price)",
     "discount_depth": "10 * try_divide(discount_applied, original_price)",
     "stated_discount": "(percent - 100 * try_divide(discount_applied, original_price)) / 2",
     "billed_total": "10 * try_divide(item_total - quantity * unit_price, abs(unit_price))",
@@ -38,9 +38,10 @@ def score_lines(rows: DataFrame) -> DataFrame:
         )
     )
     surprises = _surprises(binned)
-    strongest = F.greatest(
-        *(F.struct(bits.alias("bits"), F.lit(name).alias("trait")) for name, bits in surprises.items())
-    )
+    named = [
+        F.struct(bits.alias("bits"), F.lit(name).alias("trait")) for name, bits in surprises.items()
+    ]
+    strongest = F.greatest(*named)
     return binned.select(
         *_LINE_COLUMNS,
         F.round(sum(surprises.values()), 2).alias("score"),

@@ -75,5 +75,6 @@ def _with_features(products: DataFrame) -> DataFrame:
     return (
         products.withColumn("product_name", ascii_lower("product_name"))
         .withColumn("words", F.expr(words))
-        .selectExpr("product_id", "category", f"array_union(words, array_compact({others})) AS features")
+        .withColumn("features", F.expr(f"array_union(words, array_compact({others}))"))
+        .select("product_id", "category", "features")
     )

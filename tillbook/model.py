@@ -153,6 +153,7 @@ SOURCE_COLUMNS = (
     "item_total",
     "order_note",
 )
+DATE_COLUMNS = ("sale_date", "signup_date")
 
 # A line with the columns of its sale, that sale's customer and its product.
 JOINED_COLUMNS = (

@@ -46,7 +46,9 @@ def dependency_counts(
         tests["n_tested"] = "count({0}) > 1"
     hashes = {name: f"_h{i}" for i, name in enumerate(rows.columns)}
     values = ", ".join(f"string({quoted(name)})" for name in determinants)
-    outcomes = [f"{sql.format(h)} AS {test}{h}" for h in hashes.values() for test, sql in tests.items()]
+    outcomes = [
+        f"{sql.format(h)} AS {test}{h}" for h in hashes.values() for test, sql in tests.items()
+    ]
     groups = (
         rows.selectExpr("*", *(f"{fingerprint_sql(name)} AS {h}" for name, h in hashes.items()))
         .selectExpr(f"posexplode(array({values})) AS (place, value)", *hashes.values())

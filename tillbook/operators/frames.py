@@ -54,10 +54,12 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     or the result is. Joining on the keys' hash as well gives the join a partitioning of its own.
     Nothing is broadcast unless Spark finds it small enough.
     """
-    route = F.xxhash64(*keys)
+    types = dict(rows.dtypes)
+    same_typed = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys)
+    route = f"xxhash64({same_typed}) AS _route"
     return (
-        rows.withColumn("_route", route)
-        .join(other.withColumn("_route", route), [*keys, "_route"], how)
+        rows.selectExpr("*", route)
+        .join(other.selectExpr("*", route), [*keys, "_route"], how)
         .drop("_route")
     )
 

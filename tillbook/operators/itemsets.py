@@ -6,8 +6,8 @@ the largest baskets are counted without being expanded: each has one bit, each p
 of the large baskets that hold it, and a set is in as many as the AND of its masks has bits.
 
 That leaves finding the sets which occur in large baskets only. In the smallest of the baskets that
-hold such a set, each of its products is also in ``min_baskets - 1`` larger ones. Only those products
-of a large basket are paired up (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+hold such a set, each of its products is also in ``min_baskets - 1`` larger ones. Only those
+products of a large basket are paired up (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
 """
 
 from collections.abc import Iterator

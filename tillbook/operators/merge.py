@@ -56,16 +56,15 @@ def side_by_side(old: DataFrame, new: DataFrame, table: Table, how: str) -> Data
 
 def compare_states(before: Tables, after: Tables) -> DataFrame:
     """Per table: its rows ``n_before`` and ``n_after``, and the keys that differ, ``n_changed``."""
-    return union_labelled(
-        {
-            table.name: side_by_side(before[table.name], after[table.name], table, "full").selectExpr(
-                "count(old) AS n_before",
-                "count(new) AS n_after",
-                "count_if(NOT old <=> new) AS n_changed",
-            )
-            for table in TABLES
-        }
-    )
+
+    def counts(table: Table) -> DataFrame:
+        return side_by_side(before[table.name], after[table.name], table, "full").selectExpr(
+            "count(old) AS n_before",
+            "count(new) AS n_after",
+            "count_if(NOT old <=> new) AS n_changed",
+        )
+
+    return union_labelled({table.name: counts(table) for table in TABLES})
 
 
 def changed_keys(before: Tables, after: Tables) -> DataFrame:

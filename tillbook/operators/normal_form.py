@@ -66,7 +66,9 @@ def propose_tables(
     unique = [key for key in keys if _is_nearly_unique(columns[key])]
     row_key = unique[0] if unique else SURROGATE_KEY
     candidates = [key for key in keys if key not in unique]
-    holds = {name: _holds(name, candidates, columns, held) for name in schema.names if name != row_key}
+    holds = {
+        name: _holds(name, candidates, columns, held) for name in schema.names if name != row_key
+    }
     entity_keys = {key for on_column in holds.values() for key in _best_holders(on_column)}
     owners = {
         name: min(

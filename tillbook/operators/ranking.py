@@ -44,7 +44,8 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str = "place") -> D
     The blocks are range partitions. Their bounds come from a sample, so they are written down
     once and every later step sees the same ones.
     """
-    blocks = materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    blocks = materialize(ranged.withColumn("block", F.spark_partition_id()))
     return _running_totals(blocks.withColumn("n", F.lit(1)), [], order).selectExpr(
         *rows.columns, f"n_before + 1 AS {name}"
     )

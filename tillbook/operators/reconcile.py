@@ -55,8 +55,8 @@ def reconcile_lines(rows: DataFrame, sales: DataFrame, lines: DataFrame) -> Data
         ["line_no"],
     )
     differing = ", ".join(f"IF(source.{n} <=> stored.{n}, NULL, '{n}')" for n in attributes)
-    first, last = rows.selectExpr("min(sale_date)", "max(sale_date)").first()
-    covered = sales.where(F.col("sale_date").between(F.lit(first), F.lit(last))).selectExpr(
+    span = rows.selectExpr("struct(min(sale_date) AS first, max(sale_date) AS last)").scalar()
+    covered = sales.where(F.col("sale_date").between(span["first"], span["last"])).selectExpr(
         "sale_id", "true AS covered"
     )
     stored = lookup(lines, covered, ["sale_id"]).selectExpr(

@@ -29,7 +29,8 @@ class Deliveries:
             "size(names) AS n_columns",
             f"transform({_SOURCE_NAMES}, name -> int(array_position(names, name)) - 1) AS places",
         )
-        self._lines = lookup(lines, layouts, ["file_name"], "inner").where("line_no <> header_line_no")
+        matched = lookup(lines, layouts, ["file_name"], "inner")
+        self._lines = matched.where("line_no <> header_line_no")
 
     def all_records(self) -> DataFrame:
         """Every record with its ``line_text``, ``malformed`` and the source fields as written."""
@@ -118,4 +119,4 @@ def _headers(lines: DataFrame) -> DataFrame:
     firsts = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
     )
-    return firsts.selectExpr("file_name", "header_line_no", f"{split_fields_sql('header')} AS names")
+    return firsts.withColumn("names", F.expr(split_fields_sql("header"))).drop("header")

@@ -114,14 +114,15 @@ def judge_changes(tables: Tables, changes: DataFrame) -> DataFrame:
             for table in PARENT_TABLES
         }
     )
+    old, new = ["table_name", "old_id"], ["table_name", "new_id"]
     latest = latest_changes(changes)
     claims = (
-        latest.groupBy("table_name", "new_id")
+        latest.groupBy(new)
         .agg(F.count("*").alias("n_claims"))
-        .join(keys.toDF("table_name", "new_id", "taken"), ["table_name", "new_id"], "left")
+        .join(keys.toDF(*new, "taken"), new, "left")
     )
-    known = latest.join(keys.toDF("table_name", "old_id", "known"), ["table_name", "old_id"], "left")
-    facts = lookup(known, claims, ["table_name", "new_id"]).drop("old_id", "new_id")
+    known = latest.join(keys.toDF(*old, "known"), old, "left")
+    facts = lookup(known, claims, new).drop("old_id", "new_id")
     reason = """CASE WHEN n_claims IS NULL THEN 'superseded'
                      WHEN known IS NULL THEN 'unknown_old_id'
                      WHEN taken THEN 'new_id_taken'

@@ -18,10 +18,12 @@ QUANTILE_ACCURACY = 5000
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     """Each column's exact number of values and a HyperLogLog estimate of the distinct ones."""
     hashes = rows.selectExpr(*(f"{fingerprint_sql(n)} AS {quoted(n)}" for n in rows.columns))
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({{}}, {SKETCH_BITS}))"
     measures = {
-        name: {"non_null": f"count({quoted(name)})", "approx_distinct": estimate.format(quoted(name))}
-        for name in rows.columns
+        name: {
+            "non_null": f"count({column})",
+            "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg({column}, {SKETCH_BITS}))",
+        }
+        for name, column in zip(rows.columns, map(quoted, rows.columns), strict=True)
     }
     return aggregate_rows(hashes, measures)
 

@@ -12,19 +12,19 @@ from datetime import date
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.days import as_day
-from tillbook.model import TABLES, Tables
+from tillbook.model import TABLES, Table, Tables
 from tillbook.operators.conform import typed
 from tillbook.operators.constraints import row_counts
-from tillbook.operators.frames import literal_rows, union_all, union_labelled
+from tillbook.operators.frames import union_labelled
 from tillbook.operators.merge import side_by_side
-from tillbook.plans.daily_load import LoadPlan, plan_load
+from tillbook.plans.daily_load import DayReport, plan_load
 from tillbook.scratch import materialize
 from tillbook.sources.extract import Extract
+from tillbook.sources.flat_csv import CsvSource
 from tillbook.sources.json_stage import JsonStage
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Target
 
 log = logging.getLogger(__name__)
 
@@ -34,33 +34,28 @@ RETRY_WAIT_SECONDS = 300
 Result = TypeVar("Result")
 
 
-def extract_step(
-    spark: SparkSession, day: str | date, source: str, stage_dir: str, multi_line: bool = False
-) -> None:
-    """Stage the day's rows of the CSV extract at ``source``."""
+def extract_step(spark: SparkSession, day: str | date, source: CsvSource, stage_dir: str) -> None:
+    """Stage the day's rows of the CSV extract."""
     stage = JsonStage(spark, stage_dir, day)
-    stage.write(Extract.from_csv(spark, source, multi_line))
+    stage.write(Extract.from_csv(spark, source))
 
 
-def load_step(
-    spark: SparkSession, day: str | date, stage_dir: str, warehouse: Warehouse
-) -> DataFrame:
+def load_step(spark: SparkSession, day: str | date, stage_dir: str, target: Target) -> DataFrame:
     """Validate and load the staged day. Returns the run report, one row per table."""
     staged = JsonStage(spark, stage_dir, day).read()
     # A load reads its rows a dozen times, so the JSON is parsed once, into a columnar copy.
     plan = plan_load(replace(staged, rows=materialize(typed(staged.rows.drop("order_note")))))
-    before = warehouse.read()
-    plan.apply(warehouse)
-    return _run_report(spark, plan, before, warehouse.read())
+    before = materialize(_before_load(target.read(), plan.updates))
+    plan.apply(target)
+    return _run_report(plan.reports[0], before, target.read())
 
 
 def run_nightly(
     spark: SparkSession,
     day: str | date,
-    source: str,
+    source: CsvSource,
     stage_dir: str,
-    warehouse: Warehouse,
-    multi_line: bool = False,
+    target: Target,
     wait_seconds: float = RETRY_WAIT_SECONDS,
 ) -> DataFrame:
     """Run both steps, each with its own retries, for schedulers such as cron that don't retry.
@@ -68,8 +63,8 @@ def run_nightly(
     A refused day is an outcome and not an error: it is reported as 'failed' and not tried again.
     """
     day = as_day(day)
-    _retried(lambda: extract_step(spark, day, source, stage_dir, multi_line), wait_seconds)
-    return _retried(lambda: load_step(spark, day, stage_dir, warehouse), wait_seconds)
+    _retried(lambda: extract_step(spark, day, source, stage_dir), wait_seconds)
+    return _retried(lambda: load_step(spark, day, stage_dir, target), wait_seconds)
 
 
 def _retried(step: Callable[[], Result], wait_seconds: float) -> Result:
@@ -82,32 +77,27 @@ def _retried(step: Callable[[], Result], wait_seconds: float) -> Result:
     return step()
 
 
-def _run_report(spark: SparkSession, plan: LoadPlan, before: Tables, after: Tables) -> DataFrame:
-    """An upsert deletes nothing, so the growth of a table is the number of keys inserted."""
-    (report,) = plan.reports
-    sent = {name: {"rows_sent": f"{n}L"} for name, n in report.rows_sent.items()}
-    changed = {
-        table.name: side_by_side(before[table.name], plan.updates[table.name], table, "inner")
-        .where("NOT old <=> new")
-        .selectExpr("1L AS n_changed")
-        for table in TABLES
-    }
-    parts = [
-        literal_rows(spark, sent, "table_name"),
-        row_counts(before).withColumnRenamed("n", "rows_before"),
-        row_counts(after).withColumnRenamed("n", "rows_after"),
-        union_labelled(changed),
-    ]
-    return (
-        union_all(parts)
-        .groupBy("table_name")
-        .agg(
-            F.lit(report.status).alias("status"),
-            F.expr(f"{report.rows_read}L AS rows_read"),
-            F.expr(f"{report.rows_kept}L AS rows_kept"),
-            F.expr("sum(rows_sent) AS rows_sent"),
-            F.expr("sum(rows_after) - sum(rows_before) AS n_inserted"),
-            F.expr("count(n_changed) AS n_changed"),
-            F.expr("sum(rows_after) AS rows_after"),
+def _before_load(stored: Tables, updates: Tables) -> DataFrame:
+    """Per table: its rows, and how many of them the updates will change."""
+
+    def counts(table: Table) -> DataFrame:
+        return side_by_side(stored[table.name], updates[table.name], table, "left").selectExpr(
+            "count(*) AS rows_before", "count_if(new IS NOT NULL AND NOT old <=> new) AS n_changed"
         )
+
+    return union_labelled({table.name: counts(table) for table in TABLES})
+
+
+def _run_report(report: DayReport, before: DataFrame, after: Tables) -> DataFrame:
+    """An upsert deletes nothing, so the growth of a table is the number of keys inserted."""
+    sent = ", ".join(f"'{name}', {n}L" for name, n in report.rows_sent.items())
+    return before.join(row_counts(after), "table_name").selectExpr(
+        "table_name",
+        f"'{report.status}' AS status",
+        f"{report.rows_read}L AS rows_read",
+        f"{report.rows_kept}L AS rows_kept",
+        f"map({sent})[table_name] AS rows_sent",
+        "n - rows_before AS n_inserted",
+        "n_changed",
+        "n AS rows_after",
     )

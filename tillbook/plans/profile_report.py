@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import discount_flag_mismatch, is_amount_mismatch, percent_of
 from tillbook.functions.values import parse_percent
-from tillbook.model import DATE, FIELDS, SOURCE_COLUMNS
+from tillbook.model import DATE_COLUMNS, SOURCE_COLUMNS
 from tillbook.operators import profile
 from tillbook.operators.conform import typed
 from tillbook.operators.dependencies import dependency_violations
 from tillbook.operators.frames import literal_rows, union_all, union_labelled
 from tillbook.scratch import materialize, write_and_read
-from tillbook.sources.flat_csv import read_csv_extract
+from tillbook.sources.flat_csv import CsvSource
 
 
 @dataclass(frozen=True)
@@ -30,12 +30,9 @@ class ProfileReport:
     metrics: DataFrame
 
 
-def profile_csv(
-    spark: SparkSession, source: str, report_dir: str, multi_line: bool = False
-) -> ProfileReport:
-    """Profile the CSV extract at ``source``. The text is parsed once, into a columnar copy."""
-    not_dates = [name for name in SOURCE_COLUMNS if FIELDS[name].data_type != DATE]
-    rows = typed(read_csv_extract(spark, source, multi_line), not_dates)
+def profile_csv(spark: SparkSession, source: CsvSource, report_dir: str) -> ProfileReport:
+    """Profile a CSV extract, with dates as written. It is parsed once, into a columnar copy."""
+    rows = typed(source.read(spark), [name for name in SOURCE_COLUMNS if name not in DATE_COLUMNS])
     return write_profile(materialize(rows), report_dir)
 
 
@@ -64,7 +61,10 @@ def _describe_columns(fields: DataFrame) -> DataFrame:
 
 def _metrics(fields: DataFrame, columns: DataFrame) -> DataFrame:
     per_column = columns.selectExpr(
-        "column_name AS subject", "non_null", "n_rows - non_null AS missing", "n_distinct AS distinct"
+        "column_name AS subject",
+        "non_null",
+        "n_rows - non_null AS missing",
+        "n_distinct AS `distinct`",
     ).unpivot("subject", None, "metric", "n")
     sizes = columns.selectExpr(
         "max(n_rows) AS rows", "count(*) AS columns", "count_if(is_constant) AS constant_columns"

@@ -1,6 +1,6 @@
 """Ready-made jobs over a dataset folder (see ``tillbook.sources.dataset``).
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. None changes the dataset. A job
-that writes takes an ``output_dir`` that must be new; without one it takes a new folder under
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame. None changes the dataset. A
+job that writes takes an ``output_dir`` that must be new; without one it takes a new folder under
 ``spark.checkpoint.dir`` and logs its name.
 """

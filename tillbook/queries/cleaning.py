@@ -1,4 +1,4 @@
-"""Reading the extract's dates and percentages, and finding and fixing what is wrong with its rows."""
+"""Reading the extract's dates and percentages, and finding and fixing its wrong rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,7 +122,7 @@ def discount_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines priced over ten times above or below their product's median: likely typing errors."""
+    """The lines priced over ten times above or below their product's median: likely typos."""
     return consistency.price_outliers(dataset.extract(spark, data_dir)).select(
         "line_no", "item_id", "product_id", "unit_price", "median_price", "n_prices", "direction"
     )

@@ -25,7 +25,7 @@ def replay_load_runs(
 
 
 def split_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales spread over several days, and the amount that daily loads drop from their totals."""
+    """The sales spread over several days, and what daily loads drop from their totals."""
     return reconcile.split_sales(typed(dataset.extract(spark, data_dir)))
 
 

@@ -109,7 +109,7 @@ def update_key_cascade(
 
 
 def resolve_key_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow repeated renumberings to each old key's final id, and expose those that go in circles."""
+    """Follow repeated renumberings to each old key's final id, and expose circles."""
     changes = referential.requested_changes(dataset.key_changes(spark, data_dir))
     return follow_chains(referential.latest_changes(changes), scope=["table_name"])
 
@@ -147,5 +147,5 @@ def reconcile_lines_with_source(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def lossless_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column, the values that splitting the extract into four tables and rejoining them loses."""
+    """Per column, the values lost by splitting the extract into four tables and rejoining it."""
     return reconcile.lost_values(good_rows(dataset.extract(spark, data_dir)))

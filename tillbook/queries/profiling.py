@@ -59,7 +59,7 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's share of missing values by day against the week before, to spot a broken feed."""
+    """Each column's daily share of missing values against the week before, to spot broken feeds."""
     return profile.missing_rate_drift(dated_rows(_fields(spark, data_dir)), "sale_day")
 
 
@@ -128,7 +128,7 @@ def dependency_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smallest column combinations that nearly identify a row: candidates for a composite key."""
+    """The smallest column combinations that nearly identify a row: possible composite keys."""
     return dependencies.minimal_keys(
         typed(dataset.extract(spark, data_dir).select(*COMPOSITE_KEY_PARTS))
     )

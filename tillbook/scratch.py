@@ -6,10 +6,17 @@ Everything goes under the shared folder that the cluster names in ``spark.checkp
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.sources.files import locate
+
+_steps_to_remove: ContextVar[list[str] | None] = ContextVar("steps_to_remove", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -34,7 +41,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage, computes the rows once for all their readers, and gives the optimizer their
     true size, which it checks before it broadcasts them.
     """
-    return write_and_read(rows, new_folder(rows.sparkSession, "step"))
+    folder = new_folder(rows.sparkSession, "step")
+    written = write_and_read(rows, folder)
+    if (steps := _steps_to_remove.get()) is not None:
+        steps.append(folder)
+    return written
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``materialize`` made inside it, and no others.
+
+    Outside such a block they stay, because a DataFrame that was handed out may still read them.
+    """
+    steps: list[str] = []
+    token = _steps_to_remove.set(steps)
+    try:
+        yield
+    finally:
+        _steps_to_remove.reset(token)
+        for folder in steps:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
 
 
 def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:

@@ -6,14 +6,14 @@ Schemas are declared, so opening a table reads no data.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillbook.model import ID, TABLES, Table, Tables, source_fields, table_schema
+from tillbook.model import DATE_COLUMNS, ID, TABLES, Table, Tables, source_fields, table_schema
 
 # Numbers are typed and dates are still the file's text. line_no orders the rows.
 EXTRACT_SCHEMA = T.StructType(
     [
         T.StructField("line_no", ID),
         T.StructField("arrived_at", T.TimestampNTZType()),
-        *source_fields(as_text=("sale_date", "signup_date")),
+        *source_fields(as_text=DATE_COLUMNS),
     ]
 )
 CSV_LINES_SCHEMA = "line_no bigint, file_name string, line_text string"

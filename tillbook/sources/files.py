@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as a Hadoop object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -15,13 +15,13 @@ def _locate(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -29,13 +29,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
 
 
 def write_json(spark: SparkSession, path: str, values: Mapping[str, Any]) -> None:
     """Write a small JSON document to a new file. Dates and decimals become text."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(values, default=str).encode())
@@ -45,7 +45,7 @@ def write_json(spark: SparkSession, path: str, values: Mapping[str, Any]) -> Non
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a document written by ``write_json``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())

@@ -2,6 +2,9 @@
 
 Spark's CSV reader applies one header to all files. Deliveries differ in layout, so they are read as
 text, and ``operators.records`` binds each line by the header of its own file.
+
+A large file may come in pieces: as a folder of the file's name whose ``part-*`` files, in name
+order, make up its lines. Like a file, such a folder must be moved into the inbox complete.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,8 +13,9 @@ from pyspark.sql import functions as F
 from tillbook.operators.frames import lookup
 from tillbook.scratch import materialize
 
+_READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _LINE_COLUMNS = (
-    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    "_metadata.file_path AS path",
     "_metadata.file_block_start AS split_start",
     r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
 )
@@ -19,12 +23,12 @@ _LINE_COLUMNS = (
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """``line_no``, ``file_name`` and ``line_text`` of every line of the files in the folder."""
-    return number_lines(spark.read.text(folder, lineSep="\n").selectExpr(*_LINE_COLUMNS))
+    return number_lines(spark.read.text(folder, **_READ_OPTIONS).selectExpr(*_LINE_COLUMNS))
 
 
 def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they arrive. Give each micro-batch to ``number_lines``."""
-    return spark.readStream.text(folder, lineSep="\n").selectExpr(*_LINE_COLUMNS)
+    return spark.readStream.text(folder, **_READ_OPTIONS).selectExpr(*_LINE_COLUMNS)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -33,13 +37,16 @@ def number_lines(lines: DataFrame) -> DataFrame:
     A task numbers the lines of a split as it reads them, and the sizes of the earlier splits give
     the offset. The numbers are written down first, because another scan may split files otherwise.
     """
+    split = ["path", "split_start"]
     placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
-    through_split = F.sum("n").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = (
-        placed.groupBy("file_name", "split_start")
+    in_uri = "regexp_extract(path, '/([^/]+)(/part-[^/]*)?$', 1)"
+    through_split = F.sum("n").over(Window.partitionBy("file_name").orderBy(split))
+    splits = materialize(
+        placed.groupBy(split)
         .agg(F.count("*").alias("n"), F.max("place").alias("last_place"))
-        .select("file_name", "split_start", (through_split - F.col("last_place")).alias("shift"))
+        .withColumn("file_name", F.expr(f"url_decode(replace({in_uri}, '+', '%2B'))"))
+        .select(*split, "file_name", (through_split - F.col("last_place")).alias("shift"))
     )
-    return lookup(placed, materialize(shifts), ["file_name", "split_start"], "inner").selectExpr(
+    return lookup(placed, splits, split, "inner").selectExpr(
         "place + shift AS line_no", "file_name", "line_text"
     )

@@ -1,8 +1,7 @@
 """Jobs that follow the extract as its rows arrive.
 
 None has a watermark: late rows are what the nightly load misses, so here they count however late
-they come. State therefore grows with the keys seen. Run them with the RocksDB state store, which
-keeps it off the heap.
+they come. State therefore grows with the keys seen.
 
 Every job takes the stream of arriving rows, the folder for its progress and table, and optionally
 an interval to keep running at (see ``runner.run_batches``). It returns its table.
@@ -25,6 +24,8 @@ from tillbook.streaming.runner import run_appending, run_batches
 # The nightly load of a day starts at 02:00 on the next.
 LOAD_DELAY_HOURS = 26
 WATCHED_COLUMNS = ("email", "country")
+# The most copies of one row that can reach a single task.
+RESEND_SALTS = 1024
 
 _SIGHTING_KEYS = ["customer_id", "column_name"]
 _SIGHTING_SCHEMA = (
@@ -36,14 +37,17 @@ _SIGHTING_SCHEMA = (
 def drop_resends(arrivals: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Pass each distinct row once. A correction differs in some field, so it passes too.
 
-    The state holds a SHA-256 digest per row, not the row with its notes.
+    The state holds a SHA-256 digest per row, not the row with its notes. A stream drops duplicates
+    only after shuffling them, so a first pass spreads the copies of a row over many tasks.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    digest = F.expr(f"unhex(sha2(to_json(struct({', '.join(SOURCE_COLUMNS)})), 256))")
     fresh = (
-        null_markers(arrivals.selectExpr(*SOURCE_COLUMNS))
-        .withColumn("digest", digest)
+        null_markers(arrivals)
+        .withColumns({"digest": digest, "salt": F.expr(f"pmod(line_no, {RESEND_SALTS})")})
+        .drop("line_no", "arrived_at")
+        .dropDuplicates(["digest", "salt"])
         .dropDuplicates(["digest"])
-        .drop("digest")
+        .selectExpr(*SOURCE_COLUMNS)
     )
     return run_appending(fresh, folder, every)
 

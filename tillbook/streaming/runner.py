@@ -5,8 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook.scratch import temporary_steps
 from tillbook.sources.dataset import EXTRACT_SCHEMA
 
+# State never expires here, so unless the session says otherwise it is kept off the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_extract(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Extract rows as their Parquet files arrive in a folder, or come to match a glob."""
@@ -26,17 +35,31 @@ def run_batches(
     Without ``every`` this returns once everything that has arrived is done. With an interval, such
     as '1 minute', it runs until the query is stopped.
     """
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch))
-    _run(writer, folder, every)
+
+    def handle_and_tidy(batch: DataFrame, _batch_id: int) -> None:
+        with temporary_steps(rows.sparkSession):
+            handle(batch)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
+    _run(rows.sparkSession, writer, folder, every)
 
 
 def run_appending(rows: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Append the rows to a Parquet table exactly once, and return it. See ``run_batches``."""
     path = f"{folder}/table"
-    _run(rows.writeStream.format("parquet").option("path", path), folder, every)
+    _run(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), folder, every)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:
+    """A query copies the session's settings as it starts, so the defaults are unset right after."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{folder}/progress").start().awaitTermination()
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
+    try:
+        query = writer.option("checkpointLocation", f"{folder}/progress").start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+    query.awaitTermination()
