@@ -36,8 +36,8 @@ BAD_DATES = [
 ]
 ODD_NUMBERS = [
     *("2.0", " 2 ", "+3", "-0", "007", "3.", ".0", "2.5", "1.005", "-1.005", ".", "+", "1e3"),
-    *("1,5", "1 2", "\t2", "0x1", "1d", "٣", "99999999.994", "99999999.995", "2147483648", "9" * 45),
-    *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "1." + "0" * 45),
+    *("1,5", "1 2", "\t2", "0x1", "1d", "٣", "99999999.994", "99999999.995", "2147483648"),
+    *(str(2**63 - 1), str(2**63), str(-(2**63)), "9" * 45, "1." + "0" * 45),
 ]
 N_IDS = {"customer_id": 30, "product_id": 14, "sale_id": 70, "item_id": 400}
 

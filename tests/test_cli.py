@@ -45,6 +45,18 @@ def test_a_range_reports_each_day_and_fails_if_one_is_refused(run, source, tmp_p
     assert (status, [day["status"] for day in reports]) == (1, ["success", "no_data", "failed"])
 
 
+def test_the_faults_of_a_refused_day_are_listed(run, source, tmp_path):
+    expected = [{"day": "2025-06-18", "fault": "unit_price:unreadable", "count": 1}]
+    assert run("faults", "--source", source, "--rejected", tmp_path / "bad") == (0, expected)
+
+
+def test_the_whole_extract_is_profiled_and_normalized(run, source, tmp_path):
+    target = ("--warehouse", tmp_path / "tables")
+    assert run("profile", "--source", source, "--output", tmp_path / "report")[0] == 0
+    assert run("normalize", "--source", source, *target, "--rejected", tmp_path / "bad")[0] == 0
+    assert run("verify", *target)[1][0]["sale_items"] == 2
+
+
 def test_the_nightly_steps_run_as_separate_commands(run, source, tmp_path):
     stage = ("--stage", tmp_path / "stage")
     assert run("stage-day", "2025-06-18", "--source", source, *stage)[0] == 0
@@ -56,8 +68,8 @@ def test_delivered_files_are_checked_and_loaded(run, source, tmp_path):
     inbox = ("--inbox", tmp_path / "inbox")
     status, (shape,) = run("check-files", *inbox)
     assert (status, shape["file_name"], shape["n_records"]) == (0, "sales.csv", 3)
-    outcome = run("ingest-files", *inbox, "--progress", tmp_path / "p", "--warehouse", tmp_path / "t")
-    assert outcome == (0, [{"rejected_so_far": 1}])
+    folders = ("--progress", tmp_path / "progress", "--warehouse", tmp_path / "tables")
+    assert run("ingest-files", *inbox, *folders) == (0, [{"rejected_so_far": 1}])
 
 
 def test_a_missing_source_or_warehouse_fails(run, tmp_path):

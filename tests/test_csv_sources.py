@@ -31,6 +31,21 @@ def test_a_missing_source_or_column_is_an_error(spark, tmp_path):
         CsvSource(write_lines(tmp_path / "a.csv", [line()], SOURCE_COLUMNS[1:])).read(spark)
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_short_record_is_read_and_a_wide_one_is_an_error(spark, tmp_path, multi_line):
+    path = tmp_path / "a.csv"
+    path.write_text(",".join(SOURCE_COLUMNS) + '\n7,"' + "," * 40 + '"\n')
+    source = CsvSource(str(path), multi_line)
+    assert rows_of(source.read(spark), "item_id", "item_total") == [("7", None)]
+    path.write_text(path.read_text() + "," * len(SOURCE_COLUMNS))
+    with pytest.raises(Exception, match="more fields than the header"):
+        source.read(spark).select("item_id").collect()
+
+
+def test_records_can_be_counted(spark, tmp_path):
+    assert CsvSource(write_lines(tmp_path / "a.csv", [line()] * 3)).read(spark).count() == 3
+
+
 def test_dates_in_a_named_format_become_iso(spark, tmp_path):
     dates = {"6/7/2025": "2025-07-06"} | {text: text for text in ("2025-06-16", "31/2/2025", "NA")}
     path = write_lines(tmp_path / "a.csv", [line(sale_date=text) for text in dates])

@@ -6,7 +6,8 @@ from datetime import date
 
 import pytest
 
-from tests.rows import rows_of
+from tests.odd_dataset import write_dataset
+from tests.rows import DAY, NEXT_DAY, in_order, rows_of
 from tillbook.operators import sketches
 from tillbook.operators.conform import dated_rows
 from tillbook.queries import estimates, profiling
@@ -60,6 +61,17 @@ def test_rolling_customers(spark, data_dir):
     ]
 
 
+def test_a_day_is_added_without_the_rows_of_earlier_days(spark, tmp_path):
+    def run(day, customers, **options):
+        lines = in_order([{"sale_date": str(day), "customer_id": key} for key in customers])
+        data_dir = write_dataset(tmp_path / str(day), sales_extract=lines)
+        return estimates.approx_rolling_customers(spark, data_dir, str(tmp_path / "out"), **options)
+
+    run(DAY, [1, 2])
+    added = run(NEXT_DAY, [2, 3, 3], day=str(NEXT_DAY))
+    assert rows_of(added) == [(DAY, 2, 2, 2, 2), (NEXT_DAY, 3, 2, 3, 3)]
+
+
 def test_any_span_is_estimated_from_the_daily_sketches(spark):
     rows = spark.range(300_000).selectExpr(
         "date_add(DATE '2025-06-01', int(id % 3)) AS sale_day", "id DIV 2 AS customer_id"

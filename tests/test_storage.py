@@ -39,7 +39,7 @@ def test_upserts_are_merged_in_order_and_compacted(spark, tmp_path):
         expected |= updates
         assert rows_of(table.read()) == sorted(expected.items())
     assert len(table.revisions.current()) == 3
-    assert len(table.revisions.superseded()) == 8
+    assert len(table.revisions.superseded()) == 10
     assert table.read_folder(table.revisions.current()[-1]).count() == 2
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import extract_of, frame, line, rows_of
 from tillbook.days import as_day, day_range
-from tillbook.functions.csv_text import split_fields_sql
+from tillbook.functions.csv_text import count_fields_sql, split_fields_sql
 from tillbook.functions.values import MISSING_MARKERS, parse_percent, parse_sql, unless_marker_sql
 from tillbook.model import COUNT, DATE, ID, MONEY
 from tillbook.operators.conform import bad_rows, good_rows, on_days
@@ -76,6 +76,8 @@ def test_splitting_undoes_the_standard_csv_writer(spark, records):
         csv.writer(text, lineterminator="").writerow(record)
         expected[text.getvalue()] = record
     assert evaluate(spark, expected, F.expr(split_fields_sql("text"))) == expected
+    counts = evaluate(spark, expected, F.expr(count_fields_sql("text")))
+    assert counts == {text: len(record) for text, record in expected.items()}
 
 
 def test_a_very_long_quoted_field_is_split_whole(spark):

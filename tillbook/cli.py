@@ -10,13 +10,15 @@ import inspect
 import json
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.days import as_day, day_range
+from tillbook.operators.conform import bad_rows, with_day
 from tillbook.operators.constraints import load_checks
 from tillbook.operators.load_status import FAILED
 from tillbook.operators.normalize import denormalize
@@ -26,7 +28,7 @@ from tillbook.plans.daily_load import load_days
 from tillbook.plans.first_load import first_load
 from tillbook.plans.profile_report import profile_csv
 from tillbook.queries.catalog import all_jobs
-from tillbook.scratch import temporary_steps
+from tillbook.scratch import temporary_steps, write_and_read
 from tillbook.session import build_session
 from tillbook.sources.database import Database
 from tillbook.sources.extract import Extract
@@ -56,13 +58,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark = build_session()
         with temporary_steps(spark):
             return args.run(spark, args) or 0
+    except (AnalysisException, SparkRuntimeException, OSError, ValueError) as error:
+        log.error("%s failed: %s", args.command, error)
     except Exception:
         log.exception("%s failed", args.command)
-        return 1
+    return 1
 
 
 def _create_tables(spark: SparkSession, args: Args) -> None:
-    """Create the four empty tables. A database needs this before its first load."""
+    """Create the four tables, empty, with their declared types and keys."""
     _target(spark, args).create()
 
 
@@ -111,6 +115,13 @@ def _profile(spark: SparkSession, args: Args) -> None:
     report.metrics.where("subject = 'extract'").drop("subject").show(truncate=False)
 
 
+def _faults(spark: SparkSession, args: Args) -> None:
+    """Write the bad rows of the CSV extract with their faults, and count the faults by day."""
+    rejected = write_and_read(bad_rows(_source(args).read(spark)), args.rejected)
+    faults = with_day(rejected).selectExpr("string(sale_day) AS day", "explode(faults) AS fault")
+    _print_rows(faults.groupBy("day", "fault").count().orderBy("day", "fault"))
+
+
 def _check_files(spark: SparkSession, args: Args) -> None:
     """Check the header and record shapes of each CSV file in a folder."""
     _print_rows(Deliveries(read_inbox(spark, args.inbox)).file_shapes().orderBy("file_name"))
@@ -129,7 +140,7 @@ def _export(spark: SparkSession, args: Args) -> None:
 
 
 def _run_job(spark: SparkSession, args: Args) -> None:
-    options = {name: getattr(args, name) for name in _job_options(args.job)}
+    options = {option.name: getattr(args, option.name) for option in _job_options(args.job)}
     result = args.job(spark, args.data_dir, **options)
     if args.result:
         result.write.parquet(args.result)
@@ -196,6 +207,7 @@ _ARGUMENTS = {
     "--rejected": {"required": True, "help": "new folder for the bad rows"},
     "--output": {"required": True, "help": "new folder to write to"},
 }
+_OPTION_TYPES = {str: str, str | None: str, int: int, int | None: int, float: float}
 _SOURCE = ("--source", "--multi-line", "--date-format")
 _TARGET = "--warehouse or --jdbc-url"
 _COMMANDS = {
@@ -208,6 +220,7 @@ _COMMANDS = {
     "nightly": (_nightly, "day", *_SOURCE, "--stage", _TARGET),
     "normalize": (_normalize, *_SOURCE, "--warehouse", "--rejected"),
     "profile": (_profile, *_SOURCE, "--output"),
+    "faults": (_faults, *_SOURCE, "--rejected"),
     "check-files": (_check_files, "--inbox"),
     "verify": (_verify, _TARGET),
     "export": (_export, _TARGET, "--output"),
@@ -239,15 +252,13 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         command.set_defaults(run=_run_job, job=job)
         command.add_argument("data_dir", help="the dataset folder")
         command.add_argument("--result", help="new folder for the result; else its top is shown")
-        for option, default in _job_options(job).items():
-            kind = str if default is None else type(default)
-            command.add_argument(f"--{option.replace('_', '-')}", type=kind, default=default)
-
-
-def _job_options(job) -> dict:
-    """The job's optional parameters that can be given as text, with their defaults."""
-    return {
-        name: parameter.default
-        for name, parameter in inspect.signature(job).parameters.items()
-        if name == "output_dir" or isinstance(parameter.default, str | int | float)
-    }
+        for option in _job_options(job):
+            flag = f"--{option.name.replace('_', '-')}"
+            kind = _OPTION_TYPES[option.annotation]
+            command.add_argument(flag, type=kind, default=option.default)
+
+
+def _job_options(job: Callable) -> list[inspect.Parameter]:
+    """The job's parameters after the dataset folder that can be given as text."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return [parameter for parameter in parameters if parameter.annotation in _OPTION_TYPES]

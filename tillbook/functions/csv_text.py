@@ -23,3 +23,11 @@ def split_fields_sql(name: str) -> str:
                   transform(regexp_extract_all({line} || ',', r'{_FIELD_PATTERN}'),
                             field -> {unquoted}),
                   split({line}, ','))"""
+
+
+def count_fields_sql(name: str) -> str:
+    """SQL: the number of fields in a CSV line. Cheaper than splitting it."""
+    line = quoted(name)
+    return f"""IF(contains({line}, '"'),
+                  regexp_count({line} || ',', r'{_FIELD_PATTERN}'),
+                  octet_length({line}) - octet_length(replace({line}, ',', '')) + 1)"""

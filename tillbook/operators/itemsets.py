@@ -21,6 +21,7 @@ from tillbook.session import shuffle_partitions
 
 # A basket with more products is large. It is also the most that one task pairs with the others.
 LARGE_BASKET = 64
+# So many of the largest baskets get a bit. The rest are counted like any other, in chunks.
 _MASK_BITS = 63
 
 

@@ -8,7 +8,7 @@ fields than its header is malformed; one with fewer is short, and the fields it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_text import split_fields_sql
+from tillbook.functions.csv_text import count_fields_sql, split_fields_sql
 from tillbook.functions.values import TEXT_TYPES, narrowest_type
 from tillbook.model import SOURCE_COLUMNS
 from tillbook.operators.conform import null_markers
@@ -51,11 +51,7 @@ class Deliveries:
 
     def malformed(self) -> DataFrame:
         """The malformed records, unparsed."""
-        return (
-            self._split(n_fields="size(fields)")
-            .where("n_fields > n_columns")
-            .select("file_name", "line_no", "line_text", "n_fields", "n_columns")
-        )
+        return self._sized().where("n_fields > n_columns")
 
     def file_shapes(self) -> DataFrame:
         """Per file: how its header departs from the source fields, and its records' shapes."""
@@ -66,7 +62,7 @@ class Deliveries:
             "n_empty": "line_text = ''",
         }
         counts = (
-            self._split(n_fields="size(fields)")
+            self._sized()
             .groupBy("file_name")
             .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in shapes.items()))
         )
@@ -100,6 +96,10 @@ class Deliveries:
             )
         )
 
+    def _sized(self) -> DataFrame:
+        n_fields = f"{count_fields_sql('line_text')} AS n_fields"
+        return self._lines.selectExpr("file_name", "line_no", "line_text", n_fields, "n_columns")
+
     def _split(self, **columns: str) -> DataFrame:
         """The lines after the headers, with columns given as SQL over each line's ``fields``.
 

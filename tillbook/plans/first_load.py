@@ -6,6 +6,7 @@ from tillbook.model import LOADED_COLUMNS
 from tillbook.operators.conform import bad_rows, good_rows
 from tillbook.operators.normalize import normalize
 from tillbook.scratch import materialize
+from tillbook.session import concurrently
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -15,7 +16,10 @@ def first_load(extract: DataFrame, warehouse: Warehouse, rejected_path: str) ->
     Unlike a daily load, this sets bad rows aside, with their faults, and goes on. The tables are
     published only after their keys, required columns and foreign keys have been checked.
     """
-    warehouse.create()
-    bad_rows(extract).write.parquet(rejected_path)
-    rows = materialize(good_rows(extract.selectExpr("line_no", *LOADED_COLUMNS)))
+    rows, *_ = concurrently(
+        extract.sparkSession,
+        lambda: materialize(good_rows(extract.selectExpr("line_no", *LOADED_COLUMNS))),
+        lambda: bad_rows(extract).write.parquet(rejected_path),
+        warehouse.create,
+    )
     warehouse.replace_checked(normalize(rows))

@@ -10,9 +10,11 @@ from tillbook.functions.values import parse_percent
 from tillbook.model import DATE_COLUMNS, SOURCE_COLUMNS
 from tillbook.operators import profile
 from tillbook.operators.conform import typed
+from tillbook.operators.constraints import row_counts
 from tillbook.operators.dependencies import dependency_violations
-from tillbook.operators.frames import literal_rows, union_all, union_labelled
+from tillbook.operators.frames import literal_rows
 from tillbook.scratch import materialize, write_and_read
+from tillbook.session import concurrently
 from tillbook.sources.flat_csv import CsvSource
 
 
@@ -39,12 +41,14 @@ def profile_csv(spark: SparkSession, source: CsvSource, report_dir: str) -> Prof
 def write_profile(rows: DataFrame, report_dir: str) -> ProfileReport:
     """Profile extract rows whose numbers are typed and whose markers are null."""
     fields = rows.selectExpr(*SOURCE_COLUMNS)
-    columns = write_and_read(_describe_columns(fields), f"{report_dir}/columns")
-    return ProfileReport(
-        preview=write_and_read(profile.first_rows(rows), f"{report_dir}/preview"),
-        columns=columns,
-        metrics=write_and_read(_metrics(fields, columns), f"{report_dir}/metrics"),
+    preview, columns, findings = concurrently(
+        rows.sparkSession,
+        lambda: write_and_read(profile.first_rows(rows), f"{report_dir}/preview"),
+        lambda: write_and_read(_describe_columns(fields), f"{report_dir}/columns"),
+        lambda: materialize(_findings(fields)),
     )
+    metrics = write_and_read(_metrics(columns, findings), f"{report_dir}/metrics")
+    return ProfileReport(preview, columns, metrics)
 
 
 def _describe_columns(fields: DataFrame) -> DataFrame:
@@ -59,22 +63,14 @@ def _describe_columns(fields: DataFrame) -> DataFrame:
     )
 
 
-def _metrics(fields: DataFrame, columns: DataFrame) -> DataFrame:
-    per_column = columns.selectExpr(
-        "column_name AS subject",
-        "non_null",
-        "n_rows - non_null AS missing",
-        "n_distinct AS `distinct`",
-    ).unpivot("subject", None, "metric", "n")
-    sizes = columns.selectExpr(
-        "max(n_rows) AS rows", "count(*) AS columns", "count_if(is_constant) AS constant_columns"
-    )
+def _findings(fields: DataFrame) -> DataFrame:
+    """``metric`` and ``n`` for what only shows when columns are looked at together."""
     row_checks = fields.agg(
         F.expr("count_if(original_price = catalog_price) AS equal_prices"),
         F.count_if(is_amount_mismatch()).alias("amount_mismatches"),
         F.count(discount_flag_mismatch(parse_percent("discount_percent"))).alias("flag_mismatches"),
     )
-    findings = {
+    groups = {
         "unstable_products": dependency_violations(
             fields, "product_id", {"product_name": "n_names", "category": "n_categories"}
         ),
@@ -83,14 +79,22 @@ def _metrics(fields: DataFrame, columns: DataFrame) -> DataFrame:
         ),
         "channel_pairs": fields.select("channel", "channel_campaigns").distinct(),
     }
-    counted = {name: rows.selectExpr("count(*) AS n") for name, rows in findings.items()}
-    whole = union_all(
-        [
-            sizes.unpivot([], None, "metric", "n"),
-            row_checks.unpivot([], None, "metric", "n"),
-            union_labelled(counted, "metric"),
-        ]
-    ).withColumn("subject", F.lit("extract"))
+    return row_checks.unpivot([], None, "metric", "n").union(row_counts(groups))
+
+
+def _metrics(columns: DataFrame, findings: DataFrame) -> DataFrame:
+    per_column = columns.selectExpr(
+        "column_name AS subject",
+        "non_null",
+        "n_rows - non_null AS missing",
+        "n_distinct AS `distinct`",
+    ).unpivot("subject", None, "metric", "n")
+    sizes = columns.selectExpr(
+        "max(n_rows) AS rows", "count(*) AS columns", "count_if(is_constant) AS constant_columns"
+    )
+    whole = sizes.unpivot([], None, "metric", "n").union(findings)
     counts_rows = ~F.col("metric").isin("columns", "constant_columns")
     pct = F.when(counts_rows, percent_of("n", sizes.select("rows").scalar()))
-    return per_column.unionByName(whole).select("metric", "subject", "n", pct.alias("pct"))
+    return per_column.unionByName(whole.withColumn("subject", F.lit("extract"))).select(
+        "metric", "subject", "n", pct.alias("pct")
+    )

@@ -10,6 +10,7 @@ from tillbook.operators import consistency, profile
 from tillbook.operators.conform import bad_rows, good_rows, null_markers, on_days, typed, with_day
 from tillbook.queries.common import DEFAULT_DAY, output_folder, report
 from tillbook.scratch import materialize, write_and_read
+from tillbook.session import concurrently
 from tillbook.sources import dataset
 
 
@@ -79,8 +80,12 @@ def quarantine_bad_rows(
     """Write the good rows typed and the bad ones unchanged, and list each bad row's faults."""
     folder = output_folder(spark, output_dir)
     extract = dataset.extract(spark, data_dir)
-    good_rows(extract).write.parquet(f"{folder}/good")
-    return with_day(write_and_read(bad_rows(extract), f"{folder}/rejected")).selectExpr(
+    rejected, _ = concurrently(
+        spark,
+        lambda: write_and_read(bad_rows(extract), f"{folder}/rejected"),
+        lambda: good_rows(extract).write.parquet(f"{folder}/good"),
+    )
+    return with_day(rejected).selectExpr(
         "line_no",
         "item_id",
         "sale_day",

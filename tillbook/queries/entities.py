@@ -8,6 +8,7 @@ from tillbook.operators import normalize
 from tillbook.operators.conform import bad_rows, good_rows, typed
 from tillbook.operators.merge import upsert_with_actions
 from tillbook.queries.common import output_folder
+from tillbook.session import concurrently
 from tillbook.sources import dataset
 from tillbook.sources.keyed_table import KeyedTable
 
@@ -90,9 +91,11 @@ def _merge_extract(
     """Write one table merged with the extract. Rows with a fault in its columns go aside."""
     folder = output_folder(spark, output_dir)
     extract = dataset.extract(spark, data_dir)
-    bad_rows(extract, table.source_columns).write.parquet(f"{folder}/rejected")
+    rejected = bad_rows(extract, table.source_columns)
     updates = normalize.table_updates(good_rows(extract, table.source_columns), table, load_order)
     merged = upsert_with_actions(dataset.stored(spark, data_dir, table), updates, table)
     written = KeyedTable(spark, f"{folder}/tables/{table.name}", merged.schema, [table.key])
-    written.replace(merged)
+    concurrently(
+        spark, lambda: rejected.write.parquet(f"{folder}/rejected"), lambda: written.replace(merged)
+    )
     return written.read()

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.days import as_day
 from tillbook.model import MONEY_SUM, SOURCE_COLUMNS
 from tillbook.operators import sketches
-from tillbook.operators.conform import null_markers, with_day
+from tillbook.operators.conform import null_markers, on_days, with_day
 from tillbook.queries.common import output_folder
 from tillbook.sources import dataset
 from tillbook.sources.keyed_table import KeyedTable
@@ -42,13 +43,16 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: str | None = None
 ) -> DataFrame:
     """Estimated distinct customers per day, over four weeks and to date.
 
-    They come from a written table of one sketch per day. To add a day, upsert its sketch.
+    They come from a written table of one sketch per day. Given the ``output_dir`` of an earlier
+    run and a ``day``, only that day of the extract is read and added to the table.
     """
-    daily = sketches.daily_sketches(with_day(dataset.extract(spark, data_dir)), "customer_id")
+    extract = dataset.extract(spark, data_dir)
+    rows = on_days(extract, [as_day(day)]) if day else extract
+    daily = sketches.daily_sketches(with_day(rows), "customer_id")
     folder = f"{output_folder(spark, output_dir)}/daily_sketches"
     table = KeyedTable(spark, folder, daily.schema, ["sale_day"])
     table.upsert(daily)

@@ -10,7 +10,6 @@ from tillbook.operators.conform import good_rows, on_days
 from tillbook.operators.normalize import denormalize, table_updates
 from tillbook.operators.reconcile import with_line_totals
 from tillbook.queries.common import DEFAULT_DAY, output_folder
-from tillbook.session import shuffle_partitions
 from tillbook.sources import dataset
 from tillbook.sources.flat_csv import write_csv
 from tillbook.sources.layouts import BucketedTable, SalesByDate
@@ -48,9 +47,9 @@ def key_bucketed_layout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_buckets: int | None = None
 ) -> DataFrame:
     """Store sales and lines bucketed alike by sale, and total each sale from the written copies."""
-    sales, lines = BucketedTable.for_foreign_key(
-        spark, output_folder(spark, output_dir), LINE_SALE, n_buckets or shuffle_partitions(spark)
-    )
+    folder = output_folder(spark, output_dir)
+    n_buckets = n_buckets or buckets_for(dataset.stored(spark, data_dir, LINE_SALE.child))
+    sales, lines = BucketedTable.for_foreign_key(spark, folder, LINE_SALE, n_buckets)
     for copy in (sales, lines):
         copy.write(dataset.stored(spark, data_dir, copy.table))
     return with_line_totals(

@@ -48,10 +48,17 @@ class KeyedTable:
     def upsert(self, updates: DataFrame) -> None:
         """Add or overwrite rows, one per key. Repeating an upsert changes nothing."""
         n_current = len(self.revisions.current())
-        if 0 < n_current <= self.max_pending:
-            self.revisions.publish(self.write_draft(updates), whole=False)
-        else:
-            self.replace(upsert(self.read(), updates, self.keys))
+        if n_current == 0:
+            self.replace(updates if self.start is None else upsert(self.start, updates, self.keys))
+            return
+        self.revisions.publish(self.write_draft(updates), whole=False)
+        if n_current > self.max_pending:
+            self.replace(self.read())
+
+    def create(self) -> None:
+        """Write the table as it starts out, unless it has been written already."""
+        if not self.revisions.current():
+            self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

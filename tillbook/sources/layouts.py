@@ -12,6 +12,7 @@ from tillbook.session import shuffle_partitions
 from tillbook.sources import files
 from tillbook.sources.revisions import Revisions
 
+ROWS_PER_BUCKET = 5_000_000
 # A bucket this many times the size of the mean one is too much for the one task that would read it.
 MAX_BUCKET_SKEW = 2
 
@@ -21,6 +22,7 @@ class SalesByDate:
 
     An upsert writes the dates it touches as a new revision, and each date is read from the latest
     revision that has it. A sale that moves therefore leaves one date and joins the other at once.
+    ``replace(read())`` folds many revisions back into one.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -143,3 +145,9 @@ class BucketedTable:
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(self.column), F.lit(self.n_buckets))
+
+
+def buckets_for(rows: DataFrame) -> int:
+    """Enough buckets to keep each a fair load for one task, and to give every core one."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, rows.count() // ROWS_PER_BUCKET)

@@ -1,12 +1,14 @@
 """The four normalized tables as Parquet under one folder."""
 
 import logging
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import TABLES, Table, Tables, table_schema
 from tillbook.operators.constraints import require_constraints
+from tillbook.session import concurrently
 from tillbook.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -42,6 +44,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, start: Tables | None = None):
+        self.spark = spark
         self.tables = {
             table.name: KeyedTable(
                 spark,
@@ -59,9 +62,7 @@ class Warehouse:
 
     def create(self) -> None:
         """Write the tables that don't exist yet, with their declared types and constraints."""
-        for table in self.tables.values():
-            if not table.revisions.current():
-                table.replace(table.read())
+        concurrently(self.spark, *(table.create for table in self.tables.values()))
 
     def read(self) -> Tables:
         """The four tables as they are now."""
@@ -72,20 +73,18 @@ class Warehouse:
         self.tables[table.name].upsert(updates)
 
     def replace(self, tables: Tables) -> None:
-        """Replace the given tables. None is published before all are written."""
-        self._publish(self._write_drafts(tables))
+        """Replace the given tables. They are published in the given order once all are written."""
+        writes = [partial(self.tables[name].write_draft, rows) for name, rows in tables.items()]
+        self._publish(dict(zip(tables, concurrently(self.spark, *writes), strict=True)))
 
     def replace_checked(self, tables: Tables) -> None:
-        """Replace all four tables, unless what was written breaks a declared constraint."""
-        drafts = self._write_drafts(tables)
+        """Replace all four tables, parents first, unless what was written breaks a constraint."""
+        drafts = {name: table.write_draft(tables[name]) for name, table in self.tables.items()}
         require_constraints(
-            {name: self.tables[name].read_folder(draft) for name, draft in drafts.items()}
+            {name: table.read_folder(drafts[name]) for name, table in self.tables.items()}
         )
         self._publish(drafts)
 
-    def _write_drafts(self, tables: Tables) -> dict[str, str]:
-        return {name: self.tables[name].write_draft(rows) for name, rows in tables.items()}
-
     def _publish(self, drafts: dict[str, str]) -> None:
         for name, draft in drafts.items():
             self.tables[name].revisions.publish(draft, whole=True)
