@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from tests.rows import extract_of, frame, line, rows_of
 from tillbook.days import as_day, day_range
 from tillbook.functions.csv_text import count_fields_sql, split_fields_sql
-from tillbook.functions.values import MISSING_MARKERS, parse_percent, parse_sql, unless_marker_sql
+from tillbook.functions.values import (
+    MISSING_MARKERS,
+    format_day,
+    parse_percent,
+    parse_sql,
+    unless_marker_sql,
+)
 from tillbook.model import COUNT, DATE, ID, MONEY
 from tillbook.operators.conform import bad_rows, good_rows, on_days
 
@@ -57,6 +63,13 @@ def test_text_is_read_strictly_and_never_raises(spark, configure, data_type, exp
     assert evaluate(spark, expected, F.expr(parse_sql("text", data_type))) == expected
 
 
+def test_a_day_that_the_time_zone_skipped_is_formatted_as_it_is(spark, configure):
+    configure({"spark.sql.session.timeZone": "Pacific/Apia"})
+    day = spark.sql("SELECT DATE '2011-12-30' AS day")
+    formatted = day.select(format_day("day"), format_day("day", separator=""))
+    assert formatted.first() == ("2011-12-30", "20111230")
+
+
 def test_percentages(spark):
     expected = {"12.50%": 12.5, "12.5 %": 12.5, "-3": -3.0, "150%": 150.0, "%": None, "10,0%": None}
     assert evaluate(spark, expected, parse_percent("text")) == expected

@@ -41,9 +41,6 @@ DATE_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\
 NUMBER_PATTERN = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++) *+\z"
 WHOLE_NUMBER_PATTERN = r"^ *+[+-]?+(?:\d++\.?+0*+|\.0++) *+\z"
 
-ISO_DAY = "yyyy-MM-dd"
-COMPACT_DAY = "yyyyMMdd"
-
 # What text can be read as, from the narrowest type to the widest.
 TEXT_TYPES = ("empty", "integer", "float", "text")
 
@@ -106,6 +103,11 @@ def parse_day(name: str) -> Column:
     return F.expr(parse_sql(name, T.DateType()))
 
 
+def format_day(name: str, separator: str = "-") -> Column:
+    """A date as year, month and day. Unlike ``date_format``, it goes through no time zone."""
+    return F.replace(F.col(name).cast("string"), F.lit("-"), F.lit(separator))
+
+
 def as_iso(name: str, formats: Sequence[str]) -> Column:
     """Date text in one of the formats, rewritten as an ISO day. Other text stays as it is."""
     return F.coalesce(*(F.try_to_date(name, pattern).cast("string") for pattern in formats), name)

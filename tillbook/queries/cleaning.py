@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.days import as_day
-from tillbook.functions.values import COMPACT_DAY, ISO_DAY, parse_day, parse_percent, parse_status
+from tillbook.functions.values import format_day, parse_day, parse_percent, parse_status
 from tillbook.model import SALES, SOURCE_COLUMNS
 from tillbook.operators import consistency, profile
 from tillbook.operators.conform import bad_rows, good_rows, null_markers, on_days, typed, with_day
@@ -28,8 +28,8 @@ def normalize_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "line_no",
             "sale_day",
-            F.date_format("sale_day", ISO_DAY).alias("sale_iso"),
-            F.date_format("sale_day", COMPACT_DAY).alias("day_key"),
+            format_day("sale_day").alias("sale_iso"),
+            format_day("sale_day", separator="").alias("day_key"),
             parse_status("sale_date", F.col("sale_day")).alias("sale_status"),
             "signup_day",
             parse_status("signup_date", F.col("signup_day")).alias("signup_status"),
@@ -42,8 +42,8 @@ def format_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.stored(spark, data_dir, SALES).select(
         "sale_id",
         "sale_date",
-        F.date_format("sale_date", ISO_DAY).alias("sale_iso"),
-        F.date_format("sale_date", COMPACT_DAY).alias("day_key"),
+        format_day("sale_date").alias("sale_iso"),
+        format_day("sale_date", separator="").alias("day_key"),
     )
 
 

@@ -12,7 +12,7 @@ from tillbook.operators.reconcile import with_line_totals
 from tillbook.queries.common import DEFAULT_DAY, output_folder
 from tillbook.sources import dataset
 from tillbook.sources.flat_csv import write_csv
-from tillbook.sources.layouts import BucketedTable, SalesByDate
+from tillbook.sources.layouts import BucketedTable, SalesByDate, buckets_for
 
 
 def date_partitioned_layout(
