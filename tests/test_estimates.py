@@ -62,9 +62,9 @@ def test_rolling_customers(spark, data_dir):
 
 
 def test_a_day_is_added_without_the_rows_of_earlier_days(spark, tmp_path):
-    def run(day, customers, **options):
-        lines = in_order([{"sale_date": str(day), "customer_id": key} for key in customers])
-        data_dir = write_dataset(tmp_path / str(day), sales_extract=lines)
+    def run(sold_on, customers, **options):
+        lines = in_order([{"sale_date": str(sold_on), "customer_id": key} for key in customers])
+        data_dir = write_dataset(tmp_path / str(sold_on), sales_extract=lines)
         return estimates.approx_rolling_customers(spark, data_dir, str(tmp_path / "out"), **options)
 
     run(DAY, [1, 2])

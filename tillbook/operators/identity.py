@@ -1,4 +1,4 @@
-"""What the extract knows about customers beyond their latest row: their past, and their doubles."""
+"""What the extract knows about an id beyond its latest row: its past, and its doubles."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

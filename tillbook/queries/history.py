@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.model import CUSTOMERS
-from tillbook.operators import customers, reconcile, run_log
+from tillbook.model import CUSTOMERS, PRODUCTS, Table
+from tillbook.operators import identity, reconcile, run_log
 from tillbook.operators.conform import good_rows, null_markers, typed
 from tillbook.queries.common import output_folder
 from tillbook.scratch import write_and_read
@@ -33,11 +33,22 @@ def customer_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each customer's history as dated periods of unchanged attributes."""
-    rows = good_rows(dataset.extract(spark, data_dir), [*CUSTOMERS.columns, "sale_date"])
-    periods = customers.history(rows, CUSTOMERS)
-    return write_and_read(periods, f"{output_folder(spark, output_dir)}/customer_history")
+    return _write_history(spark, data_dir, output_dir, CUSTOMERS)
+
+
+def product_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each product's history as dated periods, which shows when its prices changed."""
+    return _write_history(spark, data_dir, output_dir, PRODUCTS)
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer ids that belong to one person because they share email addresses."""
-    return customers.duplicate_groups(null_markers(dataset.extract(spark, data_dir)))
+    return identity.duplicate_groups(null_markers(dataset.extract(spark, data_dir)))
+
+
+def _write_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None, table: Table
+) -> DataFrame:
+    rows = good_rows(dataset.extract(spark, data_dir), [*table.columns, "sale_date"])
+    path = f"{output_folder(spark, output_dir)}/{table.name}_history"
+    return write_and_read(identity.history(rows, table), path)

@@ -3,7 +3,6 @@
 Everything goes under the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.session import is_local
 from tillbook.sources.files import locate
 
 _steps_to_remove: ContextVar[list[str] | None] = ContextVar("steps_to_remove", default=None)
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()

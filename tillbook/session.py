@@ -15,6 +15,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+MIN_PARTITIONS = 8
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -23,9 +24,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tillbook").config(map=chosen).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of shuffle partitions that the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of shuffle partitions that the session names, or else one per core."""
+    named = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(named) if named else max(MIN_PARTITIONS, spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.scratch import temporary_steps
+from tillbook.session import shuffle_partitions
 from tillbook.sources.dataset import EXTRACT_SCHEMA
 
-# State never expires here, so unless the session says otherwise it is kept off the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_extract(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -54,12 +49,22 @@ def run_appending(rows: DataFrame, folder: str, every: str | None = None) -> Dat
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:
     """A query copies the session's settings as it starts, so the defaults are unset right after."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = _state_defaults(spark)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         query = writer.option("checkpointLocation", f"{folder}/progress").start()
     finally:
         for name in unset:
             spark.conf.unset(name)
     query.awaitTermination()
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """State never expires here, so it is kept off the heap. Each partition has one store."""
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
