@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }

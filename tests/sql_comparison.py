@@ -30,8 +30,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     expected = sorted((tuple(row[place] for place in places) for row in fetched), key=_exact_part)
     actual = sorted(map(tuple, result.collect()), key=_exact_part)
     for found, wanted in zip(actual, expected):
-        assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
-    assert len(actual) == len(expected)
+        same = found == wanted or all(map(_close, found, wanted))
+        assert same, f"{found} != {wanted} in {data_dir}"
+    assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)} in {data_dir}"
 
 
 def _exact_part(row: tuple) -> str:

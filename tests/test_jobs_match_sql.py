@@ -1,31 +1,37 @@
 """Every job that SQL can state returns what DuckDB computes, on shop, odd and empty data."""
 
+from functools import partial
+
 import pytest
 
 from tests.sql_comparison import assert_matches_sql
 from tillbook.queries.catalog import all_jobs
 from tillbook.queries.plain_sql import sql_statements
+from tillbook.session import concurrently
 
 JOBS = all_jobs()
 STATEMENTS = sql_statements()
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("data", ["shop_data", "odd_data", "empty_data"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
+def check(spark, name: str, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, data_dir, STATEMENTS[name])
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(spark, shop_data, odd_data, empty_data, name):
+    datasets = (shop_data, odd_data, empty_data)
+    concurrently(spark, *(partial(check, spark, name, data_dir) for data_dir in datasets))
+
+
 @pytest.mark.parametrize(
     "name", ["ingest_report", "ingest_date_range", "quarantine_bad_rows", "not_null_violations"]
 )
 def test_job_matches_its_sql_with_an_unreadable_date(spark, unreadable_data, name):
-    assert_matches_sql(JOBS[name](spark, unreadable_data), unreadable_data, STATEMENTS[name])
+    check(spark, name, unreadable_data)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))

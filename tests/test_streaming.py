@@ -47,6 +47,14 @@ def test_shuffled_batches_and_a_restart_give_the_whole_result(spark, odd_data, a
     assert_matches_sql(result, odd_data, sql_statements()[name])
 
 
+def test_state_is_kept_in_rocksdb_and_the_session_is_left_as_it_was(spark, arrivals):
+    settings = spark.conf.getAll
+    arrive(arrivals, line())
+    monitors.keep_daily_quality(stream_extract(spark, str(arrivals)), str(arrivals.parent / "job"))
+    assert "RocksDB" in (arrivals.parent / "job" / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == settings
+
+
 def test_an_alert_is_raised_at_once_and_revised_by_a_late_row(spark, arrivals):
     def alerts_after(line_no, country):
         arrive(arrivals, line(line_no=line_no, country=country))

@@ -12,8 +12,10 @@ from datetime import date
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.days import as_day
+from tillbook.functions.faults import has_fault
 from tillbook.model import TABLES, Table, Tables
 from tillbook.operators.conform import typed
 from tillbook.operators.constraints import row_counts
@@ -43,8 +45,10 @@ def extract_step(spark: SparkSession, day: str | date, source: CsvSource, stage_
 def load_step(spark: SparkSession, day: str | date, stage_dir: str, target: Target) -> DataFrame:
     """Validate and load the staged day. Returns the run report, one row per table."""
     staged = JsonStage(spark, stage_dir, day).read()
+    # The stage knows of faults that typing has hidden. It may also have been edited since.
+    rows = staged.rows.withColumn("is_bad", F.col("is_bad") | has_fault(staged.rows))
     # A load reads its rows a dozen times, so the JSON is parsed once, into a columnar copy.
-    plan = plan_load(replace(staged, rows=materialize(typed(staged.rows.drop("order_note")))))
+    plan = plan_load(replace(staged, rows=materialize(typed(rows.drop("order_note")))))
     before = materialize(_before_load(target.read(), plan.updates))
     plan.apply(target)
     return _run_report(plan.reports[0], before, target.read())

@@ -1,6 +1,8 @@
 """Starting the streams. Each keeps its progress and its output under one folder of its own."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,6 +12,7 @@ from tillbook.session import shuffle_partitions
 from tillbook.sources.dataset import EXTRACT_SCHEMA
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
 
 def stream_extract(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -47,24 +50,29 @@ def run_appending(rows: DataFrame, folder: str, every: str | None = None) -> Dat
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:
-    """A query copies the session's settings as it starts, so the defaults are unset right after."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    defaults = _state_defaults(spark)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
+    with _state_defaults(spark):
         query = writer.option("checkpointLocation", f"{folder}/progress").start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     query.awaitTermination()
 
 
-def _state_defaults(spark: SparkSession) -> dict[str, str]:
-    """State never expires here, so it is kept off the heap. Each partition has one store."""
-    return {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset, for as long as a starting query takes to copy it.
+
+    State never expires here, so it is kept off the heap. Each partition has one store.
+    """
+    with _starting:
+        defaults = {
+            "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
