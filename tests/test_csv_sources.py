@@ -84,11 +84,13 @@ def test_inbox_lines_have_their_own_line_numbers(spark, configure, tmp_path):
     configure(SMALL_SPLITS)
     texts = [f"line {number}" if number % 7 else "" for number in range(1, 1500)]
     (tmp_path / "a b+%é.csv").write_bytes("\r\n".join(texts).encode("utf-8-sig"))
+    (tmp_path / "part-7.csv").write_text("whole")
     (tmp_path / "z.csv").mkdir()
     (tmp_path / "z.csv" / "part-1.gz").write_bytes(gzip.compress(b"y\n"))
     (tmp_path / "z.csv" / "part-0").write_bytes(b"x\n")
     assert rows_of(read_inbox(spark, str(tmp_path)), "file_name", "line_no", "line_text") == [
         *(("a b+%é.csv", number, text) for number, text in enumerate(texts, start=1)),
+        ("part-7.csv", 1, "whole"),
         ("z.csv", 1, "x"),
         ("z.csv", 2, "y"),
     ]

@@ -1,4 +1,4 @@
-"""The models, judged on data they have not seen and on patterns planted for them."""
+"""The models, assessed on data they have not seen and on patterns planted for them."""
 
 import json
 from datetime import date

@@ -1,5 +1,8 @@
 """The streams give the same result however rows are batched, and lose nothing over a restart."""
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -55,6 +58,19 @@ def test_state_is_kept_in_rocksdb_and_the_session_is_left_as_it_was(spark, arriv
     assert spark.conf.getAll == settings
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, arrivals):
+    def count_rows():
+        stream = stream_extract(spark, str(arrivals))
+        return monitors.keep_daily_quality(stream, str(arrivals.parent / "job")).first().n_rows
+
+    arrive(arrivals, line())
+    assert count_rows() == 1
+    arrive(arrivals, line())
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(arrivals / "1.parquet", (a_year_ago, a_year_ago))
+    assert count_rows() == 2
+
+
 def test_an_alert_is_raised_at_once_and_revised_by_a_late_row(spark, arrivals):
     def alerts_after(line_no, country):
         arrive(arrivals, line(line_no=line_no, country=country))

@@ -106,7 +106,7 @@ def test_each_refused_change_has_its_reason(spark):
     tables = tables_of(spark, customers=[(key,) for key in range(1, 6)], sales=[(1, DAY, 1)])
     asked = [(1, 1, 10), (2, 1, 11), (3, 2, 3), (4, 3, 12), (5, 9, 12), (6, 4, 4), (7, 5, 10)]
     changes = referential.requested_changes(frame(spark, asked, dataset.KEY_CHANGES_SCHEMA))
-    assert rows_of(referential.judge_changes(tables, changes), "change_id", "reason") == [
+    assert rows_of(referential.assess_changes(tables, changes), "change_id", "reason") == [
         (1, "superseded"),
         (2, None),
         (3, "new_id_taken"),

@@ -32,7 +32,7 @@ def dependency_strengths(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """The ``strength`` of every column's hold on every other, given their ``distinct_counts``.
 
     1 means that no group has a conflict, and 0 that groups agree no more than random rows would.
-    It is null where there is too little to judge by, or the dependent has only one value.
+    It is null where there is too little to go by, or the dependent has only one value.
     """
     chances = counts.selectExpr("column_name AS dependent", "match_chance")
     strength = f"""IF(n_tested >= {MIN_TESTED_GROUPS} AND match_chance < 1,

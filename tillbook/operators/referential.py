@@ -18,13 +18,13 @@ from tillbook.operators.merge import last_per_key
 RESTRICTING_KEYS = tuple(key for key in FOREIGN_KEYS if key.on_delete == "restrict")
 
 
-def judge_delete_keys(tables: Tables, requests: DataFrame) -> DataFrame:
+def assess_delete_keys(tables: Tables, requests: DataFrame) -> DataFrame:
     """Each request's distinct keys in restricted tables, with ``found`` and ``blocked``.
 
     A key is blocked if it is stored and a child row still holds it.
     """
 
-    def judged(foreign_key: ForeignKey) -> DataFrame:
+    def assessed(foreign_key: ForeignKey) -> DataFrame:
         key = foreign_key.column
         in_use = tables[foreign_key.child.name].selectExpr(key, "true AS blocked").distinct()
         stored = (
@@ -37,13 +37,13 @@ def judge_delete_keys(tables: Tables, requests: DataFrame) -> DataFrame:
             "request_id", f"{key} AS key_id", "found IS TRUE AS found", "blocked IS TRUE AS blocked"
         )
 
-    return union_labelled({key.parent.name: judged(key) for key in RESTRICTING_KEYS})
+    return union_labelled({key.parent.name: assessed(key) for key in RESTRICTING_KEYS})
 
 
-def request_outcomes(judged: DataFrame) -> DataFrame:
+def request_outcomes(assessed: DataFrame) -> DataFrame:
     """One row per request. A single blocked key refuses the whole request."""
     return (
-        judged.groupBy("request_id")
+        assessed.groupBy("request_id")
         .agg(
             F.count("*").alias("n_keys"),
             F.count_if("found").alias("n_found"),
@@ -57,10 +57,10 @@ def request_outcomes(judged: DataFrame) -> DataFrame:
     )
 
 
-def delete_unblocked(tables: Tables, judged: DataFrame) -> Tables:
+def delete_unblocked(tables: Tables, assessed: DataFrame) -> Tables:
     """The restricted tables without the keys of requests that nothing blocks."""
-    refused = judged.where("blocked").select("request_id").distinct()
-    doomed = lookup(judged.where("found AND NOT blocked"), refused, ["request_id"], "left_anti")
+    refused = assessed.where("blocked").select("request_id").distinct()
+    doomed = lookup(assessed.where("found AND NOT blocked"), refused, ["request_id"], "left_anti")
     return {
         key.parent.name: tables[key.parent.name].join(
             doomed.where(f"table_name = '{key.parent.name}'")
@@ -103,10 +103,10 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return last_per_key(changes, ["table_name", "old_id"], ["change_id"])
 
 
-def judge_changes(tables: Tables, changes: DataFrame) -> DataFrame:
+def assess_changes(tables: Tables, changes: DataFrame) -> DataFrame:
     """Every change with the ``reason`` why it cannot be applied, null if it can.
 
-    All changes are judged against the tables as given, so they don't chain.
+    All changes are assessed against the tables as given, so they don't chain.
     """
     keys = union_labelled(
         {

@@ -68,10 +68,10 @@ def delete_restrict(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = warehouse_over_stored(spark, data_dir, folder)
     tables = warehouse.read()
     requests = dataset.delete_requests(spark, data_dir)
-    judged = materialize(referential.judge_delete_keys(tables, requests))
-    warehouse.replace(referential.delete_unblocked(tables, judged))
-    judged.where("blocked").drop("found", "blocked").write.parquet(f"{folder}/blocking_keys")
-    return referential.request_outcomes(judged)
+    assessed = materialize(referential.assess_delete_keys(tables, requests))
+    warehouse.replace(referential.delete_unblocked(tables, assessed))
+    assessed.where("blocked").drop("found", "blocked").write.parquet(f"{folder}/blocking_keys")
+    return referential.request_outcomes(assessed)
 
 
 def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,9 +101,9 @@ def update_key_cascade(
     warehouse = warehouse_over_stored(spark, data_dir, folder)
     tables = warehouse.read()
     changes = referential.requested_changes(dataset.key_changes(spark, data_dir))
-    judged = materialize(referential.judge_changes(tables, changes))
-    judged.where("reason IS NOT NULL").write.parquet(f"{folder}/refused_changes")
-    applied = judged.where("reason IS NULL")
+    assessed = materialize(referential.assess_changes(tables, changes))
+    assessed.where("reason IS NOT NULL").write.parquet(f"{folder}/refused_changes")
+    applied = assessed.where("reason IS NULL")
     warehouse.replace(referential.change_keys(tables, applied))
     return referential.keys_with_origin(warehouse.read(), applied)
 

@@ -3,7 +3,7 @@ last_good AS (
     FROM load_runs WHERE status IN ('success', 'no_data')
     QUALIFY row_number() OVER (PARTITION BY load_day ORDER BY started_at DESC, run_id DESC) = 1
 ),
-judged AS (
+assessed AS (
     SELECT day, run_id, item_total, run_id IS NULL OR arrived_at > started_at AS unseen,
            CASE WHEN day NOT IN (SELECT r.load_day FROM load_runs r) THEN 'never_run'
                 WHEN run_id IS NULL THEN 'never_succeeded' ELSE 'late_rows' END AS reason
@@ -12,4 +12,4 @@ judged AS (
 SELECT day AS load_day, reason, run_id AS last_run_id, count(*) AS n_rows,
        count(*) FILTER (unseen) AS n_unseen,
        coalesce(sum(item_total) FILTER (unseen), 0)::DECIMAL(20, 2) AS unseen_amount
-FROM judged GROUP BY ALL HAVING n_unseen > 0
+FROM assessed GROUP BY ALL HAVING n_unseen > 0

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def locate(spark: SparkSession, path: str):
@@ -13,6 +14,11 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file. Spark's default skips those dated a week back."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)

@@ -3,15 +3,16 @@
 Spark's CSV reader applies one header to all files. Deliveries differ in layout, so they are read as
 text, and ``operators.records`` binds each line by the header of its own file.
 
-A large file may come in pieces: as a folder of the file's name whose ``part-*`` files, in name
-order, make up its lines. Like a file, such a folder must be moved into the inbox complete.
+A large file may come in pieces: as a folder of the file's name whose files, in name order, make up
+its lines. Like a file, such a folder must be moved into the inbox complete.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import lookup
 from tillbook.scratch import materialize
+from tillbook.sources.files import file_stream, locate
 
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _LINE_COLUMNS = (
@@ -23,30 +24,37 @@ _LINE_COLUMNS = (
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """``line_no``, ``file_name`` and ``line_text`` of every line of the files in the folder."""
-    return number_lines(spark.read.text(folder, **_READ_OPTIONS).selectExpr(*_LINE_COLUMNS))
+    return number_lines(spark.read.text(folder, **_READ_OPTIONS).selectExpr(*_LINE_COLUMNS), folder)
 
 
 def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they arrive. Give each micro-batch to ``number_lines``."""
-    return spark.readStream.text(folder, **_READ_OPTIONS).selectExpr(*_LINE_COLUMNS)
+    return file_stream(spark).text(folder, **_READ_OPTIONS).selectExpr(*_LINE_COLUMNS)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 1, however many tasks read the file.
+def number_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Number the lines of each file in ``folder`` from 1, however many tasks read the file.
 
     A task numbers the lines of a split as it reads them, and the sizes of the earlier splits give
     the offset. The numbers are written down first, because another scan may split files otherwise.
     """
     split = ["path", "split_start"]
     placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
-    in_uri = "regexp_extract(path, '/([^/]+)(/part-[^/]*)?$', 1)"
     through_split = F.sum("n").over(Window.partitionBy("file_name").orderBy(split))
     splits = materialize(
         placed.groupBy(split)
         .agg(F.count("*").alias("n"), F.max("place").alias("last_place"))
-        .withColumn("file_name", F.expr(f"url_decode(replace({in_uri}, '+', '%2B'))"))
+        .withColumn("file_name", _name_in(lines.sparkSession, folder))
         .select(*split, "file_name", (through_split - F.col("last_place")).alias("shift"))
     )
     return lookup(placed, splits, split, "inner").selectExpr(
         "place + shift AS line_no", "file_name", "line_text"
     )
+
+
+def _name_in(spark: SparkSession, folder: str) -> Column:
+    """The entry of ``folder`` that the URI in ``path`` is, or lies in."""
+    file_system, location = locate(spark, folder)
+    depth = file_system.makeQualified(location).depth()
+    encoded = f"split_part(parse_url(path, 'PATH'), '/', {depth + 2})"
+    return F.expr(f"url_decode(replace({encoded}, '+', '%2B'))")

@@ -29,7 +29,7 @@ def ingest_files(
     rejected = KeyedTable(spark, f"{folder}/rejected", _REJECTED_SCHEMA, ["file_name", "line_no"])
 
     def load(batch: DataFrame) -> None:
-        records = materialize(_judged_records(number_lines(batch)))
+        records = materialize(_assessed_records(number_lines(batch, inbox)))
         rejected.upsert(records.where("reason IS NOT NULL").select(rejected.schema.names))
         upsert_tables(target, normalize(records.where("reason IS NULL"), load_order="file_name"))
 
@@ -37,7 +37,7 @@ def ingest_files(
     return rejected.read()
 
 
-def _judged_records(lines: DataFrame) -> DataFrame:
+def _assessed_records(lines: DataFrame) -> DataFrame:
     """The typed records. One that cannot be loaded also has a ``reason`` and its ``line_text``."""
     records = Deliveries(lines).all_records()
     reason = F.when(F.col("malformed"), "malformed").when(

@@ -24,7 +24,7 @@ from tillbook.streaming.runner import run_appending, run_batches
 # The nightly load of a day starts at 02:00 on the next.
 LOAD_DELAY_HOURS = 26
 WATCHED_COLUMNS = ("email", "country")
-# The most copies of one row that can reach a single task.
+# The copies of one row are first split into this many groups.
 RESEND_SALTS = 1024
 
 _SIGHTING_KEYS = ["customer_id", "column_name"]
@@ -43,7 +43,7 @@ def drop_resends(arrivals: DataFrame, folder: str, every: str | None = None) ->
     digest = F.expr(f"unhex(sha2(to_json(struct({', '.join(SOURCE_COLUMNS)})), 256))")
     fresh = (
         null_markers(arrivals)
-        .withColumns({"digest": digest, "salt": F.expr(f"pmod(line_no, {RESEND_SALTS})")})
+        .withColumns({"digest": digest, "salt": F.expr(f"pmod(hash(line_no), {RESEND_SALTS})")})
         .drop("line_no", "arrived_at")
         .dropDuplicates(["digest", "salt"])
         .dropDuplicates(["digest"])

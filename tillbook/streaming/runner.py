@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook.scratch import temporary_steps
 from tillbook.session import shuffle_partitions
 from tillbook.sources.dataset import EXTRACT_SCHEMA
+from tillbook.sources.files import file_stream
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _starting = threading.Lock()
@@ -17,7 +18,7 @@ _starting = threading.Lock()
 
 def stream_extract(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Extract rows as their Parquet files arrive in a folder, or come to match a glob."""
-    reader = spark.readStream.schema(EXTRACT_SCHEMA)
+    reader = file_stream(spark).schema(EXTRACT_SCHEMA)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
