@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.values import quoted
 
+# A key's rows are dealt over this many salts: one for each bit of a long.
+_N_SALTS = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, by column name. A column that a frame lacks is null."""
@@ -64,6 +67,49 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     )
 
 
+def salted_lookup(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Equi-join that deals each key's ``rows`` over many tasks, by the hash of ``spread_by``.
+
+    A row of ``other`` is copied only to the salts that its key's rows use, so rare keys cost no
+    copies. Adaptive execution can still split a salt. ``rows`` is read twice.
+    """
+    salted = _salted(rows, spread_by)
+    copies = _per_salt(salted.groupBy(*keys).agg(_salts_used()).join(other, list(keys)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Sequence[str],
+    spread_by: str,
+    having: str = "true",
+) -> DataFrame:
+    """Add its group's SQL aggregates to each row, keeping the groups that meet ``having``.
+
+    Unlike a window, this never brings a group together: it is aggregated before the shuffle and
+    joined back as in ``salted_lookup``. Rows with a null key are dropped.
+    """
+    salted = _salted(rows, spread_by)
+    groups = salted.groupBy(*keys).agg(_salts_used(), *map(F.expr, totals)).where(having)
+    return salted.join(_per_salt(groups), [*keys, "_salt"]).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_N_SALTS)))
+
+
+def _salts_used() -> Column:
+    return F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")
+
+
+def _per_salt(groups: DataFrame) -> DataFrame:
+    used = f"filter(sequence(0, {_N_SALTS - 1}), salt -> bit_get(_salts, salt) = 1)"
+    return groups.withColumn("_salt", F.explode_outer(F.expr(used))).drop("_salts")
+
+
 def row_count(rows: DataFrame) -> Column:
     """The number of rows, as a scalar subquery."""
     return rows.select(F.count("*")).scalar()

@@ -5,7 +5,7 @@ Everything goes under the shared folder that the cluster names in ``spark.checkp
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -35,14 +35,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillbook/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write the rows to the shared folder, with any Parquet writer options, and read them back.
 
     This cuts lineage, computes the rows once for all their readers, and gives the optimizer their
     true size, which it checks before it broadcasts them.
     """
     folder = new_folder(rows.sparkSession, "step")
-    written = write_and_read(rows, folder)
+    written = write_and_read(rows, folder, options)
     if (steps := _steps_to_remove.get()) is not None:
         steps.append(folder)
     return written
@@ -72,7 +72,9 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     return written, observation.get["n"]
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(
+    rows: DataFrame, path: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write the rows as Parquet to a path that must not exist yet, and return the written copy."""
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
