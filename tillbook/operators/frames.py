@@ -68,16 +68,22 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_lookup(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join that deals each key's ``rows`` over many tasks, by the hash of ``spread_by``.
 
     A row of ``other`` is copied only to the salts that its key's rows use, so rare keys cost no
-    copies. Adaptive execution can still split a salt. ``rows`` is read twice.
+    copies. Adaptive execution can still split a salt. ``rows`` is read twice, unless
+    ``keys_from`` is a cheaper table with the same keys and ``spread_by``.
     """
-    salted = _salted(rows, spread_by)
-    copies = _per_salt(salted.groupBy(*keys).agg(_salts_used()).join(other, list(keys)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    used = _salted(rows if keys_from is None else keys_from, spread_by)
+    copies = _per_salt(used.groupBy(*keys).agg(_salts_used()).join(other, list(keys)))
+    return _salted(rows, spread_by).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(
