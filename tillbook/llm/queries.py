@@ -4,17 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.exact_dedup import exact_duplicates
+from tillbook.llm.html_extraction import extract_main_text
+from tillbook.llm.jaccard_join import similar_components
 from tillbook.llm.mixing import plan_mix
 from tillbook.llm.packing import pack_documents
+from tillbook.llm.quality import QualityModel, fit_quality_model, score_quality
 from tillbook.llm.secret_scan import PATTERNS, scan_secrets
+from tillbook.llm.substring_dedup import remove_repeats
 from tillbook.llm.token_files import read_token_files, write_token_files
 from tillbook.llm.tokens import TextEncoder, vocabulary_file
+from tillbook.llm.vector_search import top_inner_products
 from tillbook.scratch import new_folder
 
 VOCABULARY = "word_bpe_49k.json"
 FILE_END_ID = 1
 PACKING_END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
+JUNK, TOXIC, GOOD = 0, 1, 2
+MIN_PROBABILITY = 0.5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +72,48 @@ def token_file_index(
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the words taken into a mix as large as the corpus, at three epochs at most."""
     return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group under a Jaccard similarity of 0.8 or more on five-word shingles."""
+    return similar_components(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 50: the five with the highest inner products."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what goes, and a digest of what stays, when 100-byte repeats are removed."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its main text."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """Learn three grades from ``labels``: junk, well written but toxic, and good."""
+    grade = (
+        F.when(F.col("quality") == 0, JUNK)
+        .when(F.col("toxic") == 1, TOXIC)
+        .when(F.col("quality") == 1, GOOD)
+    )
+    ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    return fit_quality_model(read_table(spark, data_dir, "documents"), ratings)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its expected grade, its chance of being good, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_quality(docs, quality_model(spark, data_dir), min_grade=GOOD)
+    return scores.withColumn("keep", F.col("tail_probability") >= MIN_PROBABILITY)
