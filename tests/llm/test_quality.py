@@ -15,7 +15,8 @@ RATINGS = "doc_id long, grade int"
 def graded_text(n: int) -> str:
     """Made-up text that gets worse with ``n % 4``, from grade 5 down to grade 1."""
     text = prose(n, 40 + n % 50)
-    return [f"{text} theorem", text, f"buy now {text}", f"buy now {text}".replace(" ", "!! ")][n % 4]
+    spam = f"buy now {text}"
+    return [f"{text} theorem", text, spam, spam.replace(" ", "!! ")][n % 4]
 
 
 def grade_of(n: int) -> int:
@@ -42,6 +43,7 @@ def test_held_out_grades_and_odd_rows(spark):
     rows = score_quality(docs, model, min_grade=3).collect()
     assert len(rows) == len(texts)
     assert all(1 <= row.expected_grade <= 5 and 0 <= row.tail_probability <= 1 for row in rows)
+    assert {row.expected_grade for row in rows if 800 <= row.doc_id < 804} == {1}
     held_out = [row for row in rows if 500 <= row.doc_id < 800]
     assert np.mean([abs(row.expected_grade - grade_of(row.doc_id)) for row in held_out]) < 0.2
     assert all((row.tail_probability > 0.5) == (grade_of(row.doc_id) >= 3) for row in held_out)

@@ -53,7 +53,8 @@ class QualityModel:
         """The expected grade, and the chance of ``min_grade`` or better."""
         if not len(self.grades):
             return None, 1.0
-        score = self.weights[text_features(text)].sum(dtype=np.float64)
+        features = text_features(text)
+        score = self.weights[features].sum(dtype=np.float64) if len(features) else -np.inf
         tails = np.concatenate([[1.0], _sigmoid(score - self.thresholds), [0.0]])
         expected = (tails[:-1] - tails[1:]) @ self.grades
         return float(expected), float(tails[self.grades.searchsorted(min_grade)])
@@ -112,11 +113,11 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_grade: float) -> DataFrame:
-    """Per row: ``doc_id``, ``expected_grade`` and the ``tail_probability`` of ``min_grade`` or more.
+    """Each row's ``expected_grade``, and the ``tail_probability`` from ``min_grade`` up.
 
-    Texts of any length are scored whole, without a shuffle. A null or empty text has no features,
-    so the thresholds alone decide. Repeated rows are each scored. Rows without an id and other
-    columns are ignored, and an empty table gives no rows.
+    Texts of any length are scored whole, without a shuffle. A null or blank text has the lowest
+    grade. Repeated rows are each scored. Rows without an id and other columns are ignored, and an
+    empty table gives no rows.
     """
     verdict = _verdict(docs.sparkSession, model, min_grade).alias("verdict")
     return identified(docs, verdict).select("doc_id", "verdict.*")
