@@ -72,8 +72,9 @@ def test_templates_tell_articles_from_unlabelled_furniture(spark):
     made = {n: (f"https://Shop.example/{n}", *unlabelled_page(n)) for n in range(24)}
     assert sum(alone(html) != text for _, html, text in made.values()) == len(made)
     long = prose(1, 200_000)
-    made |= {n: ("http://copies.example/", "<div><p>same<p>page", "same page") for n in range(30, 36)}
-    made |= {40: (None, f"<p>{long}", long), 41: ("http://shop.example", None, ""), 42: ("?", "", "")}
+    copy = "http://copies.example/", "<div><p>same<p>page", "same page"
+    made |= dict.fromkeys(range(30, 36), copy)
+    made |= {40: (None, f"<p>{long}", long), 41: ("//shop.example", None, ""), 42: ("?", "", "")}
     rows = [(n, *made[n][:2]) for n in (*made, 3)]
     pages = with_clashing_columns(spark.createDataFrame([*rows, (None, "u", "<p>no id")], SCHEMA))
 

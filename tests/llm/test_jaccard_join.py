@@ -38,7 +38,8 @@ def corpus() -> list[str | None]:
 def brute_force(texts) -> tuple[list[set], dict]:
     sets = []
     for text in texts:
-        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+        words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
         sets.append({tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))})
     sizes = {
         (a, b): (shared := len(sets[a] & sets[b]), len(sets[a]) + len(sets[b]) - shared)

@@ -11,11 +11,11 @@ from tests.llm.corpus import ODD_TEXTS, documents, no_documents, prose
 from tillbook.llm.substring_dedup import remove_repeats, segments_of
 from tillbook.llm.suffix_array import permuted_common_prefixes, suffix_array
 
-FEW_SYMBOLS = st.lists(st.sampled_from([b"\0", b"a", b"b", b"ab", b"aab" * 5, b"\xff"]), max_size=80)
+FEW_SYMBOLS = st.sampled_from([b"\0", b"a", b"b", b"ab", b"aab" * 5, b"\xff"])
 
 
 @settings(max_examples=400, deadline=None)
-@given((FEW_SYMBOLS.map(b"".join) | st.binary(max_size=200)).filter(len))
+@given((st.lists(FEW_SYMBOLS, max_size=80).map(b"".join) | st.binary(max_size=200)).filter(len))
 def test_suffixes_and_common_prefixes_equal_plain_sorting(data):
     expected = sorted(range(len(data)), key=lambda start: data[start:])
     suffixes = suffix_array(np.frombuffer(data, np.uint8))
@@ -26,6 +26,15 @@ def test_suffixes_and_common_prefixes_equal_plain_sorting(data):
     ]
 
 
+@pytest.mark.parametrize(("n_words", "times"), [(60_000, 1), (300, 40), (1, 20_000)])
+def test_large_texts_are_sorted(n_words, times):
+    data = np.frombuffer(prose(4, n_words).encode() * times, np.uint8)
+    suffixes = suffix_array(data)
+    next_rank = np.append(np.argsort(suffixes), -1)[suffixes + 1]
+    assert np.array_equal(np.sort(suffixes), np.arange(len(data)))
+    assert (np.diff(data[suffixes] * np.int64(len(data) + 1) + next_rank) > 0).all()
+
+
 def test_segments_of_a_periodic_text_stay_short():
     n_windows = np.concatenate([part[1] for part in segments_of(b"ab " * 100_000, 100, 32)])
     assert n_windows.sum() == 300_000 - 99 and n_windows.max() < 1200

@@ -12,8 +12,8 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 def clustered(n_points: int, width: int, spread: int) -> np.ndarray:
     rng = np.random.default_rng(width)
-    centres = rng.normal(0, 60, (25, width))
-    return np.floor(centres[rng.integers(0, 25, n_points)] + rng.normal(0, spread, (n_points, width)))
+    centres = rng.normal(0, 60, (25, width))[rng.integers(0, 25, n_points)]
+    return np.floor(rng.normal(centres, spread))
 
 
 def test_the_tree_nests_covers_and_separates():
@@ -47,7 +47,7 @@ def test_pruning_changes_no_result(width, spread, factor, most_scored):
 
 def test_blocks_of_odd_rows_equal_brute_force(spark):
     usable = dict(enumerate([*(clustered(300, 3, 1) / 9000).tolist(), [], [-0.5], [0.0] * 9000]))
-    unusable = [(400, None), (401, [None, 1.0]), (402, [math.nan]), (403, [math.inf]), (None, [9.0])]
+    unusable = [(400, None), (401, [None]), (402, [math.nan]), (403, [math.inf]), (None, [9.0])]
     rows = [*usable.items(), *usable.items(), *unusable]
     table = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     whole = {n: [math.floor(256 * x) for x in vector] for n, vector in usable.items()}

@@ -27,7 +27,7 @@ MIN_PAGES = 3
 # The share of a host's pages that a class must occur in, and of those, be in order in.
 MIN_SUPPORT = 0.75
 MIN_AGREEMENT = 0.9
-# A host whose varying prose is less than this share of its constant prose serves copies of one page.
+# A host whose varying prose is under this share of its constant prose serves copies of one page.
 MIN_VARIETY = 0.2
 # How much more prose counts inside an element that calls itself the article.
 ARTICLE_PRIOR = 4
@@ -97,7 +97,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
     token = ["host", "key", "class_id", "role"]
     sums = [F.sum(name).alias(name) for name in ("n", "held", "varying", "constant")]
-    host, of_class, of_role = (Window.partitionBy("host", *by) for by in ([], ["class_id"], ["role"]))
+    host = Window.partitionBy("host")
+    of_class, of_role = Window.partitionBy("host", "class_id"), Window.partitionBy("host", "role")
     agrees = F.col("usual.in_order") & (F.col("usual.n") >= MIN_AGREEMENT * F.col("n"))
     varied = F.sum("varying").over(host) > MIN_VARIETY * F.sum("constant").over(host)
     return (

@@ -173,7 +173,7 @@ class _Join:
 
 
 def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's size and digest, its ``prefix`` in the first order, and those in the ``others``."""
+    """Each set's size and digest, its ``prefix`` in the first order, and the ``others``."""
     n_words, ratio = similarity.n_words, similarity.ratio
     orders = ShingleOrders(texts, n_words, similarity.n_orders, similarity.counter_bits)
 

@@ -118,7 +118,7 @@ def pack_documents(
 
 
 def training_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids``, padded to its tier, and the ``boundaries`` of its pieces."""
+    """One row per sequence: its ``ids``, padded to its tier, and its pieces' ``boundaries``."""
     return (
         pieces.groupBy("sequence_id", "tier", "step_id", "device")
         .agg(F.expr("sort_array(collect_list(struct(offset, ids))) AS pieces"))

@@ -40,11 +40,11 @@ _WINDOWS_AT_ONCE = 64 * _MAX_SEGMENT_WINDOWS
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 100, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes``, the ``removed`` spans of UTF-8 bytes, and the bytes ``kept``.
+    """Per row: ``doc_id``, ``n_bytes``, the ``removed`` spans of UTF-8 bytes, and those ``kept``.
 
     A byte is removed if it lies in a window that also starts earlier: in a document with a smaller
     id, or further up in its own. Windows may overlap but never cross documents, and all are judged
-    on the input. A cut can fall inside a character; decode with ``errors="ignore"`` to drop its rest.
+    on the input. A cut can fall inside a character, so decode with ``errors="ignore"``.
 
     A null, empty or short text is left as it is, and texts of any length count whole. An id stands
     for one text: repeated rows are one document and are each reported. Rows without an id and other

@@ -31,7 +31,9 @@ BLOCKS = (
     "index_crc32 long, block binary, shard string"
 )
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>"
-_UNCODED = "shard int, before long, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
+_UNCODED = (
+    "shard int, before long, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
+)
 
 
 def write_token_files(
