@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame, rows_of
-from tillbook.operators.frames import union_all
+from tillbook.operators import itemsets
+from tillbook.operators.frames import salted_lookup, union_all, with_group_totals
 from tillbook.operators.graph import component_roots, follow_chains
 from tillbook.operators.itemsets import Baskets
 from tillbook.operators.ranking import lower_medians, numbered
@@ -45,8 +46,8 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark):
     assert rows_of(component_roots(frame(spark, edges, "a bigint, b bigint"))) == expected
 
 
-@pytest.mark.parametrize(("large_basket", "min_baskets"), [(64, 3), (7, 3), (2, 4), (7, 1)])
-def test_frequent_sets_are_exact_however_many_baskets_are_large(spark, large_basket, min_baskets):
+@pytest.mark.parametrize(("chunk_size", "min_baskets"), [(64, 3), (7, 9), (2, 4), (7, 1)])
+def test_frequent_sets_are_exact_however_many_baskets_are_deferred(spark, chunk_size, min_baskets):
     rng = random.Random(3)
     baskets = [rng.choices(range(25), k=rng.choice([1, 2, 3, 4, 5, 6, 14])) for _ in range(130)]
     baskets += [[*range(100, 110), extra] for extra in range(4)]
@@ -57,7 +58,7 @@ def test_frequent_sets_are_exact_however_many_baskets_are_large(spark, large_bas
         for products in combinations(sorted(set(basket)), size)
     )
     lines = [(sale, product) for sale, basket in enumerate(baskets) for product in basket]
-    mined = Baskets(frame(spark, lines, "sale_id bigint, product_id bigint"), large_basket)
+    mined = Baskets(frame(spark, lines, "sale_id bigint, product_id bigint"), chunk_size)
     assert mined.count == len(baskets)
     assert rows_of(union_all(mined.frequent_sets(min_baskets, max_size=4))) == sorted(
         (list(products), n) for products, n in counts.items() if n >= min_baskets
@@ -73,6 +74,34 @@ def test_a_basket_with_the_whole_catalog_counts_without_being_expanded(spark):
     assert rows_of(pairs.groupBy("n_baskets").count()) == [(3, n_products // 2)]
 
 
+def test_any_number_of_large_baskets_without_a_frequent_pair_gives_no_candidate(spark, monkeypatch):
+    extend, n_candidates = itemsets.extend_sets, []
+
+    def counting(found, products):
+        n_candidates.append(extend(found, products).count())
+        return extend(found, products)
+
+    monkeypatch.setattr(itemsets, "extend_sets", counting)
+    lines = spark.range(200 * 500).selectExpr(
+        "id AS product_id", "explode(array(-1 - id DIV 500, 2 * id, 2 * id + 1)) AS sale_id"
+    )
+    (pairs,) = Baskets(lines).frequent_sets(min_baskets=3, max_size=2)
+    assert (pairs.count(), n_candidates) == (0, [0])
+
+
+def test_salted_joins_spread_a_hot_key_and_lose_no_row(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(3000).selectExpr("id", "IF(id < 2000, 0, id DIV 2) AS key")
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n"))
+    expected = rows_of(rows.join(sizes, "key"), "id", "n")
+    for joined in (
+        salted_lookup(rows, sizes, ["key"], spread_by="id"),
+        with_group_totals(rows, ["key"], ["count(*) AS n"], spread_by="id"),
+    ):
+        assert rows_of(joined, "id", "n") == expected
+        assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 900
+
+
 def test_medians_across_blocks(spark):
     rng = random.Random(4)
     groups = {size: [rng.randint(-50, 50) for _ in range(size)] for size in (1, 2, 9, 500)}

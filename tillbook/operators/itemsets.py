@@ -2,81 +2,73 @@
 
 Sets grow one product at a time, and only from smaller sets that are frequent themselves. Even so,
 a basket of n frequent products holds n * n / 2 pairs, and one basket can hold the whole catalog. So
-the largest baskets are counted without being expanded: each has one bit, each product has the mask
-of the large baskets that hold it, and a set is in as many as the AND of its masks has bits.
+every product *defers* its largest baskets: it is not paired with anything there.
 
-That leaves finding the sets which occur in large baskets only. In the smallest of the baskets that
-hold such a set, each of its products is also in ``min_baskets - 1`` larger ones. Only those
-products of a large basket are paired up (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+No product defers as many baskets as a frequent set needs. So in the smallest basket that holds such
+a set, none of its products is deferred, and the set is found there (prefix filtering; Chaudhuri,
+Ganti and Kaushik, 2006). Its count is completed by looking it up in the deferred baskets.
 """
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import lookup
-from tillbook.scratch import materialize, materialize_counting
+from tillbook.operators.frames import lookup, with_group_totals
+from tillbook.scratch import materialize
 from tillbook.session import shuffle_partitions
 
-# A basket with more products is large. It is also the most that one task pairs with the others.
-LARGE_BASKET = 64
-# So many of the largest baskets get a bit. The rest are counted like any other, in chunks.
-_MASK_BITS = 63
+# The most products of one basket that one task pairs with the others.
+CHUNK_SIZE = 64
+# A best seller's baskets are first ranked in this many parts.
+_RANKING_SALTS = 1024
 
 
 class Baskets:
     """The distinct products of each sale in a table of lines."""
 
-    def __init__(self, lines: DataFrame, large_basket: int = LARGE_BASKET):
-        members = materialize(lines.select("sale_id", "product_id").distinct())
-        sizes, self.count = materialize_counting(
-            members.groupBy("sale_id").agg(F.count("*").alias("size")), F.lit(True)
-        )
-        large = sizes.where(f"size > {large_basket}")
-        largest_first = [F.desc("size"), F.asc("sale_id")]
-        places = (
-            large.orderBy(*largest_first)
-            .limit(_MASK_BITS)
-            .select("sale_id", F.row_number().over(Window.orderBy(*largest_first)).alias("place"))
-        )
-        described = materialize(large.join(places, "sale_id", "left"))
-        self._members = lookup(members, described, ["sale_id"]).selectExpr(
-            "sale_id",
-            "product_id",
-            "coalesce(shiftleft(1L, place - 1), 0) AS bit",
-            f"coalesce(int(ceil(size / {large_basket})), 1) AS n_chunks",
-        )
+    def __init__(self, lines: DataFrame, chunk_size: int = CHUNK_SIZE):
+        self._members = materialize(lines.select("sale_id", "product_id").distinct())
+        self._chunk_size = chunk_size
+        self.count = self._members.select("sale_id").distinct().count()
 
     def product_counts(self) -> DataFrame:
-        """Per product: the number of baskets that hold it, and the ``mask`` of the large ones."""
-        return self._members.groupBy("product_id").agg(
-            F.count("*").alias("n_baskets"), F.bit_or("bit").alias("mask")
-        )
+        """Per product: the number of baskets that hold it."""
+        return self._members.groupBy("product_id").agg(F.count("*").alias("n_baskets"))
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> Iterator[DataFrame]:
         """For each size from 2 up: the sorted ``products`` of each frequent set, ``n_baskets``."""
-        singles = self.product_counts().where(f"n_baskets >= {min_baskets}").drop("n_baskets")
+        members = self._frequent_members(min_baskets)
+        deferrals = materialize(_deferrals(members, min_baskets))
+        cuts = deferrals.selectExpr("product_id", "deferred[0] AS cut")
         found = (
-            lookup(self._members, singles, ["product_id"], "inner")
-            .where(f"bit = 0 OR bit_count(mask & (bit - 1)) >= {min_baskets - 1}")
-            .selectExpr("sale_id", "bit", "n_chunks", "product_id AS p1", "mask")
+            lookup(members, cuts, ["product_id"])
+            .where("cut IS NULL OR struct(size, sale_id) < cut")
+            .selectExpr(
+                "sale_id", f"int(ceil(size / {self._chunk_size})) AS n_chunks", "product_id AS p1"
+            )
         )
         for size in range(2, max_size + 1):
             products = [f"p{place}" for place in range(1, size + 1)]
-            candidates = _extend(materialize(found), products, min_baskets)
-            frequent = (
-                candidates.groupBy(*products)
-                .agg(F.expr("count_if(bit = 0) + bit_count(max(mask)) AS n_baskets"))
-                .where(f"n_baskets >= {min_baskets}")
-            )
+            candidates = extend_sets(materialize(found), products)
+            frequent = _frequent(candidates, products, members, deferrals, min_baskets)
             if size < max_size:
                 frequent = materialize(frequent)
                 found = lookup(candidates, frequent.select(products), products, "semi")
             yield frequent.select(F.array(*products).alias("products"), "n_baskets")
 
+    def _frequent_members(self, min_baskets: int) -> DataFrame:
+        """The frequent products of each basket, with their number as the basket's ``size``."""
+        counted = with_group_totals(
+            self._members, ["product_id"], ["count(*) AS n"], "sale_id", f"n >= {min_baskets}"
+        )
+        frequent = materialize(counted.drop("n"))
+        return materialize(
+            with_group_totals(frequent, ["sale_id"], ["count(*) AS size"], "product_id", "size > 1")
+        )
+
 
-def _extend(found: DataFrame, products: list[str], min_baskets: int) -> DataFrame:
+def extend_sets(found: DataFrame, products: list[str]) -> DataFrame:
     """Join the frequent sets of a basket that differ only in their last product.
 
     One side is dealt into the basket's chunks and the other is copied to each, so the work of a
@@ -86,17 +78,67 @@ def _extend(found: DataFrame, products: list[str], min_baskets: int) -> DataFram
     *prefix, last, added = products
     left = found.withColumn("chunk", F.expr(f"pmod(hash({last}), n_chunks)"))
     right = found.selectExpr(
-        "sale_id",
-        *prefix,
-        f"{last} AS {added}",
-        "mask AS added_mask",
-        "explode(sequence(0, n_chunks - 1)) AS chunk",
+        "sale_id", *prefix, f"{last} AS {added}", "explode(sequence(0, n_chunks - 1)) AS chunk"
     )
     keys = ["sale_id", *prefix, "chunk"]
     return (
         left.repartition(shuffle_partitions(found.sparkSession), *keys)
         .join(right, keys)
         .where(f"{last} < {added}")
-        .selectExpr("sale_id", "bit", "n_chunks", *products, "mask & added_mask AS mask")
-        .where(f"bit = 0 OR bit_count(mask & (bit - 1)) >= {min_baskets - 1}")
+        .select("sale_id", "n_chunks", *products)
+    )
+
+
+def _deferrals(members: DataFrame, min_baskets: int) -> DataFrame:
+    """Per product: the baskets that it has ``deferred``, smallest first.
+
+    Deferring a basket saves as many pairs as it has products, and costs each of the product's sets
+    one more lookup. So the n-th largest is deferred only if it has more than n products.
+    """
+
+    def place_among(*group) -> Column:
+        largest_first = Window.partitionBy(*group).orderBy(F.desc("size"), F.desc("sale_id"))
+        return F.row_number().over(largest_first)
+
+    is_deferred = f"place < {min_baskets} AND place < size"
+    return (
+        members.withColumn("place", place_among("product_id", F.hash("sale_id") % _RANKING_SALTS))
+        .where(is_deferred)
+        .withColumn("place", place_among("product_id"))
+        .where(is_deferred)
+        .groupBy("product_id")
+        .agg(F.expr("sort_array(collect_list(struct(size, sale_id))) AS deferred"))
+    )
+
+
+def _frequent(
+    candidates: DataFrame,
+    products: list[str],
+    members: DataFrame,
+    deferrals: DataFrame,
+    min_baskets: int,
+) -> DataFrame:
+    """Count the candidates, and add the baskets in which they were not formed.
+
+    The product whose deferred baskets start smallest has deferred all of those.
+    """
+    sets = candidates.groupBy(*products).agg(F.count("*").alias("n"))
+    for name in products:
+        sets = lookup(sets, deferrals.toDF(name, f"of_{name}"), [name])
+    deferred = F.least(*(f"of_{name}" for name in products))["sale_id"]
+    sets = materialize(
+        sets.select(*products, "n", F.coalesce(deferred, F.array()).alias("to_check")).where(
+            f"n + size(to_check) >= {min_baskets}"
+        )
+    )
+    held = sets.select(*products, F.explode("to_check").alias("sale_id"))
+    for name in products:
+        holders = members.selectExpr("sale_id", f"product_id AS {name}")
+        held = lookup(held, holders, ["sale_id", name], "semi")
+    return (
+        sets.select(*products, "n")
+        .union(held.select(*products, F.lit(1)))
+        .groupBy(*products)
+        .agg(F.sum("n").alias("n_baskets"))
+        .where(f"n_baskets >= {min_baskets}")
     )
