@@ -36,6 +36,22 @@ def test_a_prediction_never_sees_the_products_own_label(spark):
         assert predictions(spark, (1, "Suede Boots", own), *others)[0] == "Shoes"
 
 
+def test_thousands_of_categories_are_not_joined_to_every_product(spark):
+    products = spark.range(12_000).selectExpr(
+        "id AS product_id",
+        "'Soft Cotton kind' || id % 3000 AS product_name",
+        "'category ' || id % 3000 AS category",
+        "'red' AS color",
+        "string(id % 7) AS size",
+        "10 AS catalog_price",
+        "5 AS cost_price",
+    )
+    n_features = 7
+    most_votes = 12_000 * n_features * categories.VOTES_PER_FEATURE
+    assert categories.category_votes(products).count() <= most_votes
+    assert categories.held_out_accuracy(categories.predict_categories(products)).first()[1] == 1
+
+
 def test_only_the_sole_labelled_product_goes_without_a_prediction(spark):
     products = [(1, "Cap", "Hats"), (2, None, None), (3, "", None)]
     assert predictions(spark, *products) == [None, "Hats", "Hats"]
@@ -60,6 +76,16 @@ def test_segments_are_tight_and_do_not_depend_on_layout(spark, request, tmp_path
     assert rows_of(again, *result.columns) == rows_of(result)
 
 
+def test_an_unsettled_fit_goes_on_or_raises(spark, shop_data, monkeypatch):
+    sales = dataset.stored(spark, shop_data, SALES)
+    monkeypatch.setattr(segments, "SETTLED_SHARE", 1.0)
+    monkeypatch.setattr(segments, "EFFORTS", [(1, 0.0)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.segment_customers(sales)
+    monkeypatch.setattr(segments, "EFFORTS", [(1, 0.0), (1000, 0.0)])
+    assert segments.segment_customers(sales).count() > 0
+
+
 def test_identical_customers_share_one_segment(spark):
     sales = tables_of(spark, sales=[(1, DAY, 1), (2, DAY, 2)])["sales"]
     assert rows_of(segments.segment_customers(sales), "days_idle", "segment") == [(0, 1), (0, 1)]

@@ -1,49 +1,85 @@
 """Predicting a product's category from its name, size, color and prices.
 
-The model is naive Bayes, which is nothing but counts. Subtracting a product's own contribution from
-them gives the model trained on all the others, so every labelled product gets an honest
-leave-one-out prediction from a single pass of training.
+Each feature votes for the few categories that it is seen with most, and the more it keeps to one of
+them, the more that vote weighs. The model is nothing but counts. Subtracting a product's own
+contribution from them gives the model trained on all the others, so every labelled product gets an
+honest leave-one-out prediction from a single pass of training.
+
+A product meets one row per feature that it has, however many categories there are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import ascii_lower
-from tillbook.operators.frames import lookup
+from tillbook.operators.frames import salted_lookup
 from tillbook.scratch import materialize
 
+VOTES_PER_FEATURE = 3
 SMOOTHING = 1.0
 PRICE_BANDS_PER_DOUBLING = 2
 
-# Every product has this feature, so its counts are the sizes of the categories.
-_ANY = "*"
-
 
 def predict_categories(products: DataFrame) -> DataFrame:
-    """Add ``predicted_category``, which is null only if no other product has a category."""
+    """Add ``predicted_category``, which is null only if no other product has a category.
+
+    A product that gets no vote falls to the commonest category of the others.
+    """
+    best = (
+        category_votes(products)
+        .groupBy("product_id", "candidate")
+        .agg(F.sum("weight").alias("score"))
+        .groupBy("product_id")
+        .agg(F.expr("max(struct(score, candidate)).candidate AS voted"))
+    )
+    sizes = products.dropna(subset="category").groupBy(F.col("category").alias("candidate")).count()
+    two_largest = sizes.orderBy(F.desc("count"), F.desc("candidate")).limit(2)
+    leaders = two_largest.selectExpr("collect_list(struct(count, candidate))").scalar()
+    return (
+        products.join(best, "product_id", "left")
+        .withColumn("leaders", leaders)
+        .selectExpr(
+            *products.columns,
+            f"coalesce(voted, get({_among_others(1)}, 0).candidate) AS predicted_category",
+        )
+    )
+
+
+def category_votes(products: DataFrame) -> DataFrame:
+    """Every vote for a product: its ``candidate`` and ``weight``.
+
+    Weights are whole millionths, which makes their sum independent of row order.
+    """
     features = materialize(_with_features(products)).selectExpr(
-        "product_id", "category", "size(features) - 1 AS n_features", "explode(features) AS feature"
+        "product_id", "category", "explode(features) AS feature"
     )
     counts = materialize(
         features.where("category IS NOT NULL")
         .groupBy("feature", F.col("category").alias("candidate"))
-        .agg(F.count("*").alias("n"))
+        .count()
     )
-    # A feature that a category never showed adds nothing to the evidence, so only pairs that occur
-    # are joined. Terms are whole millionths, which makes their sum independent of row order.
-    term = f"""bigint(1e6 * IF(feature = '{_ANY}',
-                               ln(others) - n_features * ln(others + {2 * SMOOTHING}D),
-                               ln(1 + others / {SMOOTHING}D)))"""
-    best = (
-        lookup(features, counts, ["feature"], "inner")
-        .withColumn("others", F.expr("n - int(candidate <=> category)"))
-        .where("others > 0")
-        .groupBy("product_id", "candidate")
-        .agg(F.expr(f"sum({term}) AS score"))
-        .groupBy("product_id")
-        .agg(F.expr("max(struct(score, candidate)).candidate AS predicted_category"))
+    # One leader more than there are votes, since leaving a product out can demote its category.
+    commonest_first = Window.partitionBy("feature").orderBy(F.desc("count"), F.desc("candidate"))
+    model = (
+        counts.withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") <= VOTES_PER_FEATURE + 1)
+        .groupBy("feature")
+        .agg(F.expr("collect_list(struct(count, candidate)) AS leaders"))
+        .join(counts.groupBy("feature").agg(F.sum("count").alias("n_seen")), "feature")
+    )
+    share = f"n / (n_seen - int(category IS NOT NULL) + {SMOOTHING}D)"
+    return (
+        salted_lookup(features, model, ["feature"], "product_id", "inner")
+        .selectExpr("*", f"inline({_among_others(VOTES_PER_FEATURE)})")
+        .selectExpr("product_id", "candidate", f"bigint(1e6 * pow({share}, 2)) AS weight")
     )
-    return products.join(best, "product_id", "left")
+
+
+def _among_others(n_best: int) -> str:
+    """SQL: the best of the ``leaders``, with their counts ``n`` once the row itself is left out."""
+    recounted = "struct(l.count - int(l.candidate <=> category) AS n, l.candidate AS candidate)"
+    seen = f"filter(transform(leaders, l -> {recounted}), l -> l.n > 0)"
+    return f"slice(sort_array({seen}, false), 1, {n_best})"
 
 
 def held_out_accuracy(predicted: DataFrame) -> DataFrame:
@@ -70,7 +106,7 @@ def _with_features(products: DataFrame) -> DataFrame:
     """
     words = r"regexp_extract_all(coalesce(product_name, ''), r'[\p{L}\p{N}]+', 0)"
     band = f"floor({PRICE_BANDS_PER_DOUBLING} * log2(coalesce(catalog_price, cost_price)))"
-    others = f"""array('{_ANY}', 'last:' || try_element_at(words, -1), 'size:' || size,
+    others = f"""array('last:' || try_element_at(words, -1), 'size:' || size,
                        'color:' || color, 'price:' || {band})"""
     return (
         products.withColumn("product_name", ascii_lower("product_name"))

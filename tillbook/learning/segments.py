@@ -14,9 +14,10 @@ FEATURES = {
     "value": "log1p(greatest(spend, 0))",
 }
 CUSTOMERS_PER_PARTITION = 25_000
-MAX_ITERATIONS = 50
-# Centres that move less than this many standard deviations have settled.
-TOLERANCE = 0.01
+# The fits to try in turn: the most iterations, and the least move of a centre that goes on.
+EFFORTS = ((50, 0.01), (1000, 0.0))
+# A fit has settled when this share of the customers is nearest the mean of their own segment.
+SETTLED_SHARE = 0.95
 
 
 def segment_customers(sales: DataFrame, n_segments: int = 5, seed: int = 0) -> DataFrame:
@@ -24,7 +25,8 @@ def segment_customers(sales: DataFrame, n_segments: int = 5, seed: int = 0) -> D
 
     Segments are numbered from 1, highest spending first. K-means draws its starting centres per
     partition, so customers are dealt into partitions by id: the segments then depend on the sales
-    and not on how they are stored.
+    and not on how they are stored. A fit that has not settled is run for longer; if it still has
+    not, that is an error.
     """
     activity = materialize(customer_activity(sales))
     customers, n_customers = _standardized(activity)
@@ -36,9 +38,14 @@ def segment_customers(sales: DataFrame, n_segments: int = 5, seed: int = 0) -> D
         .sortWithinPartitions("customer_id")
         .select("features")
     )
-    # The block solver fails when there are fewer distinct points than segments.
-    k_means = KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
-    model = k_means.fit(dealt)
+    for iterations, tolerance in EFFORTS:
+        # The block solver fails when there are fewer distinct points than segments.
+        k_means = KMeans(k=n_segments, seed=seed, maxIter=iterations, tol=tolerance, solver="row")
+        model = k_means.fit(dealt)
+        if (share := _share_nearest_own_mean(model.transform(points))) >= SETTLED_SHARE:
+            break
+    else:
+        raise RuntimeError(f"segments did not settle: only {share:.1%} are nearest their own")
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
@@ -53,6 +60,17 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
     )
 
 
+def _share_nearest_own_mean(clustered: DataFrame) -> float:
+    means = clustered.groupBy("prediction").agg(*(F.avg(name).alias(name) for name in FEATURES))
+    distances = {
+        row.prediction: sum((F.col(name) - row[name]) ** 2 for name in FEATURES)
+        for row in means.collect()
+    }
+    to_each = F.array(*distances.values())
+    to_own = F.map_from_arrays(F.lit(list(distances)), to_each)[F.col("prediction")]
+    return clustered.agg(F.avg((to_own <= F.array_min(to_each)).cast("int"))).first()[0]
+
+
 def _standardized(activity: DataFrame) -> tuple[DataFrame, int]:
     """Add ``days_idle`` and the features with mean 0 and variance 1, or all 0 if constant.
 
