@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from tests.rows import DAY, csv_of, final_plan, line
+from tests.rows import DAY, csv_of, extract_of, final_plan, line
 from tillbook.model import CUSTOMERS, PRODUCTS, SALE_ITEMS
-from tillbook.operators import reports
-from tillbook.operators.conform import checked, on_days
+from tillbook.operators import reconcile, reports
+from tillbook.operators.conform import checked, good_rows, on_days
 from tillbook.operators.frames import lookup
 from tillbook.operators.merge import upsert
+from tillbook.operators.records import headers_of
 from tillbook.queries import deliveries, entities
 from tillbook.sources import dataset
 
@@ -30,6 +31,29 @@ def test_cleaning_does_not_stop_column_pruning(spark, configure, shop_data):
     assert re.findall(r"(\w+):", read) == ["line_no", *CUSTOMERS.columns]
 
 
+def test_sales_with_totals_scans_once_and_joins_nothing(spark, shop_data):
+    plan = final_plan(entities.sales_with_totals(spark, shop_data))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_headers_are_found_without_sorting_or_shuffling_the_lines(spark, shop_data):
+    plan = final_plan(headers_of(dataset.csv_lines(spark, shop_data)))
+    assert "Sort" not in plan and "hashpartitioning" not in plan
+
+
+def test_identical_rows_reach_the_lossless_join_as_one(spark, monkeypatch):
+    join, n_joined = reconcile.salted_lookup, []
+
+    def counting(rows, *others, **options):
+        n_joined.append(rows.count())
+        return join(rows, *others, **options)
+
+    monkeypatch.setattr(reconcile, "salted_lookup", counting)
+    rows = good_rows(extract_of(spark, *[line()] * 500, line(quantity=2)))
+    lost = reconcile.lost_values(rows).where("n_lost > 0").collect()
+    assert (lost, n_joined) == ([("quantity", 501, 500)], [2])
+
+
 def test_a_small_upsert_does_not_shuffle_the_table(spark, shop_data):
     lines = dataset.stored(spark, shop_data, SALE_ITEMS)
     plan = final_plan(upsert(lines, lines.where("quantity > 3"), ["item_id"]))

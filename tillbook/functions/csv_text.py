@@ -31,3 +31,9 @@ def count_fields_sql(name: str) -> str:
     return f"""IF(contains({line}, '"'),
                   regexp_count({line} || ',', r'{_FIELD_PATTERN}'),
                   octet_length({line}) - octet_length(replace({line}, ',', '')) + 1)"""
+
+
+def odd_quotes_sql(name: str) -> str:
+    """SQL: whether a CSV line opens a quote that it doesn't close, or closes one it didn't open."""
+    line = quoted(name)
+    return f"""(octet_length({line}) - octet_length(replace({line}, '"', ''))) % 2 = 1"""

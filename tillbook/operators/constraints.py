@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.faults import has_fault, list_faults
-from tillbook.model import FOREIGN_KEYS, SALE_CUSTOMER, TABLES, ForeignKey, Tables
+from tillbook.model import (
+    FOREIGN_KEYS,
+    SALE_CUSTOMER,
+    TABLES,
+    ForeignKey,
+    Table,
+    Tables,
+    foreign_keys_of,
+)
 from tillbook.operators.conform import null_markers, with_day
 from tillbook.operators.frames import aggregate_rows, union_all, union_labelled
 
@@ -54,21 +62,58 @@ def load_checks(tables: Tables) -> DataFrame:
 
 
 def constraint_counts(tables: Tables) -> DataFrame:
-    """For every declared constraint (``check_name``), the number ``n`` of rows that break it."""
-    checks = {f"foreign key {key.name}": orphan_count(tables, key) for key in FOREIGN_KEYS}
-    required = []
-    for table in TABLES:
-        rows = tables[table.name]
-        checks[f"primary key {table.name}.{table.key}"] = broken_keys(rows, table.key).selectExpr(
-            "coalesce(sum(n), 0) AS n"
+    """For every declared constraint (``check_name``), the number ``n`` of rows that break it.
+
+    Each table is scanned once, and all checks share one shuffle: rows that hold an id, as their
+    key or as a reference, are counted together.
+    """
+    holders = {_primary(table): table for table in TABLES}
+    holders |= {_foreign(key): key.parent for key in FOREIGN_KEYS}
+    required = [name for table in TABLES for name in _required(table)]
+    numbers = {name: number for number, name in enumerate([*holders, *required])}
+
+    def mentions(table: Table) -> DataFrame:
+        made = [(_primary(table), table.key, "true")]
+        made += [(_foreign(k), k.column, f"{k.column} IS NOT NULL") for k in foreign_keys_of(table)]
+        made += [(name, "0L", f"{column} IS NULL") for name, column in _required(table).items()]
+        rows = ", ".join(
+            f"{numbers[_primary(holders[name]) if name in holders else name]}, {value},"
+            f" {numbers[name]}, {applies}"
+            for name, value, applies in made
         )
-        nulls = {
-            f"required {table.name}.{field.name}": {"n": f"count_if({field.name} IS NULL)"}
-            for field in table.fields
-            if field.required
-        }
-        required.append(aggregate_rows(rows, nulls, label="check_name"))
-    return union_all([union_labelled(checks, "check_name"), *required])
+        stacked = f"stack({len(made)}, {rows}) AS (subject, id, check_no, applies)"
+        return tables[table.name].selectExpr(stacked).where("applies")
+
+    references = [numbers[_foreign(key)] for key in FOREIGN_KEYS]
+    per_id = (
+        union_all(map(mentions, TABLES))
+        .groupBy("subject", "id")
+        .agg(
+            F.expr("count_if(check_no = subject) AS n_own"),
+            *(F.expr(f"count_if(check_no = {number}) AS n_{number}") for number in references),
+        )
+    )
+
+    def broken(name: str, number: int) -> str:
+        if number in references:
+            return f"IF(n_own = 0, n_{number}, 0)"
+        is_broken = "true" if name in required else "(n_own > 1 OR id IS NULL)"
+        return f"IF(subject = {number} AND {is_broken}, n_own, 0)"
+
+    counts = {name: {"n": f"coalesce(sum({broken(name, n)}), 0)"} for name, n in numbers.items()}
+    return aggregate_rows(per_id, counts, label="check_name")
+
+
+def _primary(table: Table) -> str:
+    return f"primary key {table.name}.{table.key}"
+
+
+def _foreign(key: ForeignKey) -> str:
+    return f"foreign key {key.name}"
+
+
+def _required(table: Table) -> dict[str, str]:
+    return {f"required {table.name}.{f.name}": f.name for f in table.fields if f.required}
 
 
 def require_constraints(tables: Tables) -> None:

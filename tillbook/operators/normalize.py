@@ -9,13 +9,14 @@ and orders them, such as the day or the file name. A key takes its whole row fro
 holds it, which is what running them one by one would leave.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import money_sum
 from tillbook.model import (
     JOINED_COLUMNS,
     MONEY,
+    MONEY_SUM,
     PARENT_TABLES,
     SALE_ITEMS,
     SALES,
@@ -38,17 +39,22 @@ def versions(
 
 def table_updates(rows: DataFrame, table: Table, load_order: str | None = None) -> DataFrame:
     """The one row per key that loading ``rows`` leaves in the table."""
-    if table == SALES:
-        winners = _winning_sales(rows, load_order)
-    elif table == SALE_ITEMS:
+    if table == SALE_ITEMS:
         order = _with_load(["line_no"], load_order)
         winners = last_per_key(rows.selectExpr(*table.columns, *order), [table.key], order)
     else:
-        written = versions(rows, table, load_order=load_order).drop("n_rows")
-        winners = last_per_key(written, [table.key], _with_load(["first_line_no"], load_order))
+        winners = winning_versions(rows, table, load_order)
     return winners.selectExpr(*table.columns)
 
 
+def winning_versions(rows: DataFrame, table: Table, load_order: str | None = None) -> DataFrame:
+    """``table_updates`` for a parent table, with the ``first_line_no`` of each winner."""
+    if table == SALES:
+        return _winning_sales(rows, load_order)
+    written = versions(rows, table, load_order=load_order).drop("n_rows")
+    return last_per_key(written, [table.key], _with_load(["first_line_no"], load_order))
+
+
 def normalize(rows: DataFrame, load_order: str | None = None) -> Tables:
     """``table_updates`` for all four tables."""
     return {table.name: table_updates(rows, table, load_order) for table in TABLES}
@@ -67,6 +73,7 @@ def _winning_sales(rows: DataFrame, load_order: str | None) -> DataFrame:
         .groupBy(*_with_load([SALES.key], load_order))
         .agg(
             F.max_by(header, "first_line_no").alias("header"),
+            F.max("first_line_no").alias("first_line_no"),
             money_sum("subtotal").try_cast(MONEY).alias("total_amount"),
         )
         .select("*", "header.*")
@@ -104,10 +111,17 @@ def sale_totals(rows: DataFrame) -> DataFrame:
 
 
 def headers_with_totals(rows: DataFrame) -> DataFrame:
-    """Every header version with the total of its sale and day, null without a sale_id."""
-    headers = rows.select(*SALES.source_columns).distinct()
-    return lookup(headers, sale_totals(rows), ["sale_id", "sale_date"]).select(
-        *SALES.columns, "n_lines"
+    """Every header version with the total of its sale and day, null without a sale_id.
+
+    Rows are summed per version in one scan, so the window sees only a sale's distinct headers.
+    Those without a sale_id are no sale, and are spread out.
+    """
+    no_sale = F.col("sale_id").isNull()
+    sale = Window.partitionBy("sale_id", "sale_date", F.when(no_sale, F.col("first_line_no")))
+    return versions(rows, SALES, money_sum("item_total").alias("subtotal")).select(
+        *SALES.source_columns,
+        F.when(~no_sale, F.sum("subtotal").over(sale)).cast(MONEY_SUM).alias("total_amount"),
+        F.when(~no_sale, F.sum("n_rows").over(sale)).alias("n_lines"),
     )
 
 

@@ -22,7 +22,7 @@ def value_positions(
     and a width of 100, a block has at most 10,000.
     """
     counts = rows.groupBy(*groups, value).agg(F.count("*").alias("n"))
-    return _running_totals(
+    return running_totals(
         counts.withColumn("block", F.floor(F.col(value) / block_width)), groups, [value]
     )
 
@@ -46,12 +46,12 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str = "place") -> D
     """
     ranged = rows.repartitionByRange(*order)
     blocks = materialize(ranged.withColumn("block", F.spark_partition_id()))
-    return _running_totals(blocks.withColumn("n", F.lit(1)), [], order).selectExpr(
+    return running_totals(blocks.withColumn("n", F.lit(1)), [], order).selectExpr(
         *rows.columns, f"n_before + 1 AS {name}"
     )
 
 
-def _running_totals(
+def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
     """Add the sum of ``n`` over a group's earlier rows, ``n_before``, and over all, ``n_total``."""

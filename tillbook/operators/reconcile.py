@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import money_sum
 from tillbook.model import LOADED_COLUMNS, MONEY, MONEY_SUM, SALE_ITEMS, SALES, WIDE_MONEY
-from tillbook.operators.frames import aggregate_rows, lookup
+from tillbook.operators.frames import aggregate_rows, lookup, salted_lookup
 from tillbook.operators.merge import last_per_key
 from tillbook.operators.normalize import denormalize, normalize, sale_totals
 from tillbook.scratch import materialize
@@ -79,15 +79,25 @@ def reconcile_lines(rows: DataFrame, sales: DataFrame, lines: DataFrame) -> Data
 
 
 def lost_values(rows: DataFrame) -> DataFrame:
-    """Per loaded column: the good ``rows`` whose value doesn't survive normalizing and joining."""
+    """Per loaded column: the good ``rows`` whose value doesn't survive normalizing and joining.
+
+    Identical rows reach the join as one, and an item's different rows are dealt over many tasks.
+    """
     rows = materialize(rows.selectExpr("line_no", *LOADED_COLUMNS))
     packed = f"struct({', '.join(LOADED_COLUMNS)})"
     rebuilt = denormalize(normalize(rows)).selectExpr("item_id", f"{packed} AS rebuilt")
-    compared = lookup(rows.selectExpr("item_id", f"{packed} AS given"), rebuilt, ["item_id"])
+    distinct = materialize(
+        rows.groupBy(*LOADED_COLUMNS)
+        .agg(F.count("*").alias("n"), F.min("line_no").alias("line_no"))
+        .selectExpr("item_id", "line_no", "n", f"{packed} AS given")
+    )
     return aggregate_rows(
-        compared,
+        salted_lookup(distinct, rebuilt, ["item_id"], spread_by="line_no"),
         {
-            name: {"n_rows": "count(*)", "n_lost": f"count_if(NOT given.{name} <=> rebuilt.{name})"}
+            name: {
+                "n_rows": "coalesce(sum(n), 0)",
+                "n_lost": f"coalesce(sum(IF(given.{name} <=> rebuilt.{name}, 0, n)), 0)",
+            }
             for name in LOADED_COLUMNS
         },
     )

@@ -5,24 +5,28 @@ file's first line is its header and every other non-empty line is a record. A re
 fields than its header is malformed; one with fewer is short, and the fields it lacks are null.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_text import count_fields_sql, split_fields_sql
+from tillbook.functions.amounts import percent_of
+from tillbook.functions.csv_text import count_fields_sql, odd_quotes_sql, split_fields_sql
 from tillbook.functions.values import TEXT_TYPES, narrowest_type
 from tillbook.model import SOURCE_COLUMNS
 from tillbook.operators.conform import null_markers
 from tillbook.operators.frames import lookup
+from tillbook.operators.profile import cardinality_band
+from tillbook.operators.ranking import running_totals
 from tillbook.scratch import materialize
 
 _SOURCE_NAMES = "array(" + ", ".join(f"'{name}'" for name in SOURCE_COLUMNS) + ")"
+_LINES_PER_BLOCK = 100_000
 
 
 class Deliveries:
     """The lines of some delivered files, split into fields and matched with their headers."""
 
     def __init__(self, lines: DataFrame):
-        self.headers = materialize(_headers(lines))
+        self.headers = materialize(headers_of(lines))
         layouts = self.headers.selectExpr(
             "file_name",
             "header_line_no",
@@ -77,22 +81,76 @@ class Deliveries:
     def inferred_types(self) -> DataFrame:
         """Per file and header field: the narrowest type that holds all its values."""
         seen = (
-            self._split(values="IF(size(fields) <= n_columns, fields, NULL)")
-            .select("file_name", F.posexplode("values").alias("place", "value"))
+            self._cells()
             .select("file_name", "place", narrowest_type("value").alias("type_no"))
             .groupBy("file_name", "place")
             .agg(F.expr("max(type_no) AS type_no"), F.expr("count_if(type_no > 0) AS non_null"))
         )
+        return self._per_column(seen)
+
+    def column_profiles(self) -> DataFrame:
+        """Per file and header field: its inferred type, missing values and exact cardinality.
+
+        Equal values are counted together before the shuffle, and each is then typed once.
+        """
+        seen = (
+            self._cells()
+            .groupBy("file_name", "place", "value")
+            .count()
+            .withColumn("type_no", narrowest_type("value"))
+            .groupBy("file_name", "place")
+            .agg(
+                F.expr("max(type_no) AS type_no"),
+                F.expr("sum(count) AS n_cells"),
+                F.expr("sum(IF(type_no > 0, count, 0)) AS non_null"),
+                F.expr("count_if(type_no > 0) AS n_distinct"),
+            )
+        )
+        # Every record has a first field, so a file's fullest column counts its records.
+        n_rows = F.max("n_cells").over(Window.partitionBy("file_name"))
+        return (
+            self._per_column(seen)
+            .withColumn("n_rows", n_rows)
+            .withColumn("n_missing", F.expr("n_rows - non_null"))
+            .select(
+                *("file_name", "column_position", "column_name", "inferred_type"),
+                *("n_rows", "n_missing", "n_distinct"),
+                percent_of("n_missing", "n_rows").alias("missing_pct"),
+                percent_of("n_distinct", "n_rows").alias("distinct_pct"),
+                cardinality_band().alias("band"),
+                F.expr("n_distinct = 1 AS is_constant"),
+            )
+        )
+
+    def first_records(self, n: int = 5) -> DataFrame:
+        """Each file's first ``n`` records, with their ``record_no`` and ``fields``."""
+        in_order = Window.partitionBy("file_name").orderBy("line_no")
+        return (
+            self._lines.where("line_text <> ''")
+            .withColumn("record_no", F.row_number().over(in_order))
+            .where(F.col("record_no") <= n)
+            .selectExpr("file_name", "record_no", f"{split_fields_sql('line_text')} AS fields")
+        )
+
+    def _cells(self) -> DataFrame:
+        """Each ``value`` of the well-formed records, with its ``place`` from 0."""
+        is_well_formed = "line_text <> '' AND size(fields) <= n_columns"
+        records = self._split(values=f"IF({is_well_formed}, fields, NULL)")
+        return records.select("file_name", F.posexplode("values").alias("place", "value"))
+
+    def _per_column(self, seen: DataFrame) -> DataFrame:
+        """Every header field with its type and the other figures ``seen``, 0 without a value."""
+        figures = seen.drop("file_name", "place", "type_no").columns
         columns = self.headers.select("file_name", F.posexplode("names").alias("place", "name"))
         return (
             columns.join(seen, ["file_name", "place"], "left")
-            .fillna(0, ["type_no", "non_null"])
+            .fillna(0, ["type_no", *figures])
             .select(
                 "file_name",
                 F.expr("place + 1 AS column_position"),
                 F.col("name").alias("column_name"),
                 F.get(F.lit(list(TEXT_TYPES)), "type_no").alias("inferred_type"),
-                "non_null",
+                *figures,
             )
         )
 
@@ -114,9 +172,34 @@ class Deliveries:
         )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line number and the ``names`` on that line."""
-    firsts = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
+def headers_of(lines: DataFrame) -> DataFrame:
+    """Each file's first line number and the ``names`` on that line.
+
+    The numbers are found without the texts, and written out so that Spark sees how few they are.
+    """
+    firsts = materialize(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    return lines.join(firsts, ["file_name", "line_no"], "left_semi").selectExpr(
+        "file_name", "line_no AS header_line_no", f"{split_fields_sql('line_text')} AS names"
+    )
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Make one line of each record whose quoted fields span several. An open quote is an error.
+
+    A line starts a record if an even number of quotes comes before it in its file.
+    """
+    blocks = lines.withColumn("block", F.expr(f"line_no DIV {_LINES_PER_BLOCK}"))
+    odd = blocks.withColumn("n", F.expr(f"int({odd_quotes_sql('line_text')})"))
+    unclosed = "raise_error('a quote never closes in ' || file_name)"
+    starts = running_totals(odd, ["file_name"], ["line_no"]).selectExpr(
+        *lines.columns,
+        f"line_no DIV {_LINES_PER_BLOCK} AS block",
+        f"IF(n_total % 2 = 1, {unclosed}, 1 - n_before % 2) AS n",
+    )
+    text = r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')"
+    return (
+        running_totals(materialize(starts), ["file_name"], ["line_no"])
+        .groupBy("file_name", F.expr("n_before + n"))
+        .agg(F.min("line_no").alias("line_no"), F.expr(text).alias("line_text"))
+        .select(lines.columns)
     )
-    return firsts.withColumn("names", F.expr(split_fields_sql("header"))).drop("header")
