@@ -10,6 +10,14 @@ from tillbook.session import build_session
 
 # Tests run thousands of tiny plans once each, too briefly for the optimizing compiler to pay off.
 QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+NO_TABLES = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+
+
+def pytest_collection_finish(session):
+    """Stop once, before any test runs, if the chosen tests need tables that cannot be found."""
+    needs_tables = any("data_root" in item.fixturenames for item in session.items)
+    if needs_tables and not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit(NO_TABLES, returncode=pytest.ExitCode.USAGE_ERROR)
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +59,7 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.exit(NO_TABLES))
 
 
 @pytest.fixture(scope="session")

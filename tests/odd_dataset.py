@@ -9,11 +9,10 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from tests.rows import arrow_table
 from tillbook.functions.values import MISSING_MARKERS
 from tillbook.model import COUNT, DATE, FIELDS, ID, SOURCE_COLUMNS, TABLES, TEXT, table_schema
 from tillbook.sources import dataset
@@ -54,11 +53,11 @@ def table_schemas() -> dict[str, T.StructType]:
     }
 
 
-def write_dataset(folder: Path, **tables: list[dict]) -> str:
+def write_dataset(folder: Path, **tables: list[dict | tuple]) -> str:
     """Write a dataset folder with the given rows. The other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in table_schemas().items():
-        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
+        rows = arrow_table(tables.get(name, []), schema)
         pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillbook.model import FIELDS, MONEY, SOURCE_COLUMNS, TABLES, Tables, table_schema
 from tillbook.sources.dataset import EXTRACT_SCHEMA
 from tillbook.sources.flat_csv import CsvSource
+from tillbook.sources.warehouse import Warehouse
 
 DAY = date(2025, 6, 16)
 NEXT_DAY = date(2025, 6, 17)
@@ -30,6 +31,19 @@ _PLAIN_LINE = {
 }
 
 
+class FailingWarehouse(Warehouse):
+    """Fails to publish the table named first in ``failures``, then the next, and so on."""
+
+    def __init__(self, *arguments, failures: Sequence[str], **options):
+        super().__init__(*arguments, **options)
+        self.failures = list(failures)
+
+    def publish(self, name, draft):
+        if self.failures[:1] == [name]:
+            raise OSError(f"lost power at {self.failures.pop(0)}")
+        super().publish(name, draft)
+
+
 def line(**values) -> dict:
     """A good extract row, except for the given values."""
     return _PLAIN_LINE | values

@@ -4,8 +4,9 @@ import json
 
 import pytest
 
-from tests.rows import line, write_lines
+from tests.rows import frame, line, rows_of, write_lines
 from tillbook import cli
+from tillbook.sources.dataset import DELETE_REQUESTS_SCHEMA, KEY_CHANGES_SCHEMA
 
 
 @pytest.fixture
@@ -38,6 +39,52 @@ def test_load_verify_and_export(spark, run, source, tmp_path):
     assert spark.read.csv(str(tmp_path / "flat"), header=True).count() == 2
 
 
+def test_loaded_tables_can_be_queried_changed_and_reported_on(spark, run, tmp_path):
+    other = line(item_id=2, sale_id=2, customer_id=2, item_total=25)
+    source = ("--source", write_lines(tmp_path / "sales.csv", [line(), other]))
+    target = ("--warehouse", tmp_path / "tables")
+
+    def result_of(*command):
+        out = tmp_path / f"result-{len(list(tmp_path.iterdir()))}"
+        assert run(*command, "--result", out)[0] == 0
+        return spark.read.parquet(str(out))
+
+    for _ in range(2):
+        run("ingest-day", "20250616", *source, *target)
+    assert rows_of(result_of("sql", "SELECT count(*) AS n FROM customers", *target)) == [(2,)]
+
+    requests = frame(spark, [(1, 1, None, 1), (2, 2)], DELETE_REQUESTS_SCHEMA)
+    requests.write.parquet(str(tmp_path / "requests"))
+    asked = ("--requests", tmp_path / "requests", *target)
+    assert run("delete-sales", *asked) == (0, [{"deleted_sale_items": 1, "deleted_sales": 1}])
+    _, outcomes = run("delete-unused", *asked, "--refused", tmp_path / "blocked")
+    assert outcomes == [{"status": "applied", "count": 1}, {"status": "refused", "count": 1}]
+    frame(spark, [(1, 2, 1)], KEY_CHANGES_SCHEMA).write.parquet(str(tmp_path / "changes"))
+    changes = ("--changes", tmp_path / "changes", "--refused", tmp_path / "refused")
+    assert run("renumber", *changes, *target) == (0, [{"applied": 1}])
+    assert run("repair", *source, *target, "--rejected", tmp_path / "orphans") == (0, [])
+
+    joined = "SELECT sale_id, customer_id FROM sales JOIN customers USING (customer_id)"
+    assert rows_of(result_of("sql", joined, *target)) == [(2, 1)]
+    revenue = result_of("run", "channel_revenue_report", tmp_path / "tables")
+    assert rows_of(revenue.where("depth = 0"), "n_sales", "revenue") == [(1, 25)]
+    assert {"folder": f"{tmp_path}/tables/sales/revision=1"} in run("superseded", *target)[1]
+
+
+def test_any_csv_can_be_profiled(spark, run, tmp_path):
+    (tmp_path / "tills.csv").write_text("item_id,till,till\n1,2.5,NA\n2,2.5\n")
+    assert run("profile", "--source", tmp_path / "tills.csv", "--output", tmp_path / "out")[0] == 0
+    columns = spark.read.parquet(str(tmp_path / "out" / "columns"))
+    assert rows_of(columns, "column_name", "inferred_type", "n_missing", "n_distinct") == [
+        ("item_id", "integer", 0, 2),
+        ("till", "empty", 2, 0),
+        ("till", "float", 0, 1),
+    ]
+    sizes = spark.read.parquet(str(tmp_path / "out" / "files"))
+    assert rows_of(sizes, "file_name", "n_rows", "n_columns") == [("tills.csv", 2, 3)]
+    assert spark.read.parquet(str(tmp_path / "out" / "preview")).count() == 2
+
+
 def test_a_range_reports_each_day_and_fails_if_one_is_refused(run, source, tmp_path):
     status, reports = run(
         "ingest-range", "20250616", "2025-06-18", "--source", source, "--warehouse", tmp_path / "t"
@@ -53,6 +100,7 @@ def test_the_faults_of_a_refused_day_are_listed(run, source, tmp_path):
 def test_the_whole_extract_is_profiled_and_normalized(run, source, tmp_path):
     target = ("--warehouse", tmp_path / "tables")
     assert run("profile", "--source", source, "--output", tmp_path / "report")[0] == 0
+    assert (tmp_path / "report" / "extract" / "metrics").is_dir()
     assert run("normalize", "--source", source, *target, "--rejected", tmp_path / "bad")[0] == 0
     assert run("verify", *target)[1][0]["sale_items"] == 2
 

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from tests.rows import line, rows_of, write_lines
 from tillbook.model import SOURCE_COLUMNS
 from tillbook.operators.conform import null_markers
+from tillbook.operators.records import Deliveries, join_quoted_lines
 from tillbook.queries import deliveries, storage
 from tillbook.sources import dataset
 from tillbook.sources.flat_csv import CsvSource, write_csv
@@ -24,6 +25,52 @@ def test_columns_are_bound_by_name(spark, tmp_path):
     assert rows_of(rows, "item_id", "product_name", "order_note") == [("1", ' a "b", c\\', None)]
 
 
+@pytest.mark.parametrize("values", [("2", "1"), ("L2", "L1")])
+def test_an_extra_column_never_orders_the_rows(spark, tmp_path, values):
+    extras = ["line_no", "path", "place", "_metadata"]
+    lines = [line(country=c, **dict.fromkeys(extras, v)) for c, v in zip(("FR", "DE"), values)]
+    write_lines(tmp_path / "a.csv", lines, [*extras, *SOURCE_COLUMNS])
+    rows = CsvSource(str(tmp_path)).records(spark)
+    assert rows_of(rows, "record_no", "country") == [(1, "FR"), (2, "DE")]
+
+
+@pytest.mark.parametrize("column", ["product_name", "order_note"])
+def test_a_quoted_line_break_needs_the_flag(spark, tmp_path, column):
+    path = write_lines(tmp_path / "a.csv", [line(**{column: "two\nlines"})])
+    with pytest.raises(Exception, match=r"a\.csv has a quote that never closes.*--multi-line"):
+        CsvSource(path).read(spark).collect()
+    assert rows_of(CsvSource(path, multi_line=True).read(spark), column) == [("two\nlines",)]
+
+
+def test_a_quote_that_never_closes_is_an_error_naming_the_file(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", [line(order_note='"fine"\n')])
+    (tmp_path / "b.csv").write_text(",".join(SOURCE_COLUMNS) + '\n7,"open\n8,2\n')
+    with pytest.raises(ValueError, match=r"never closes in .*b\.csv"):
+        CsvSource(str(tmp_path), multi_line=True).read(spark)
+    with pytest.raises(Exception, match=r"never closes in b\.csv"):
+        join_quoted_lines(read_inbox(spark, str(tmp_path)))
+
+
+def test_quoted_lines_of_an_unknown_layout_are_joined(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note\n1,"a\n\n""b"",\nc"\n2,d\n')
+    lines = join_quoted_lines(read_inbox(spark, str(tmp_path / "a.csv")))
+    assert rows_of(Deliveries(lines).first_records()) == [
+        ("a.csv", 1, ["1", 'a\n\n"b",\nc']),
+        ("a.csv", 2, ["2", "d"]),
+    ]
+
+
+def test_a_hidden_name_is_read_if_escaped_and_refused_if_not(spark, tmp_path):
+    (tmp_path / "file_name=_late%3A1.csv").write_text("x")
+    (tmp_path / "_SUCCESS").touch()
+    assert rows_of(read_inbox(spark, str(tmp_path))) == [(1, "_late:1.csv", "x")]
+    (tmp_path / "_late.csv").write_text("y")
+    with pytest.raises(ValueError, match=r"hides: _late\.csv"):
+        read_inbox(spark, str(tmp_path))
+    with pytest.raises(ValueError, match=r"hides: _late\.csv"):
+        CsvSource(str(tmp_path)).read(spark)
+
+
 def test_a_missing_source_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         CsvSource(str(tmp_path / "absent.csv")).read(spark)
@@ -75,7 +122,7 @@ def test_line_no_follows_file_order_across_splits(spark, configure, tmp_path, si
 def test_awkward_text_survives_writing_and_reading(spark, odd_data, tmp_path):
     extract = dataset.extract(spark, odd_data)
     write_csv(extract, str(tmp_path / "out"))
-    read = CsvSource(str(tmp_path / "out"), multi_line=True).read(spark)
+    read = CsvSource(str(tmp_path / "out"), multi_line=True, order_column="line_no").read(spark)
     as_text = extract.selectExpr("line_no", *(f"string({n}) AS {n}" for n in SOURCE_COLUMNS))
     assert rows_of(null_markers(read)) == rows_of(null_markers(as_text))
 

@@ -5,8 +5,17 @@ from datetime import date, datetime
 import pytest
 
 from tests.odd_dataset import CLEAN_DAYS, DIRTY_DAYS
-from tests.rows import DAY, NEXT_DAY, contents, extract_of, frame, line, rows_of, tables_of
-from tillbook.model import SALES
+from tests.rows import (
+    DAY,
+    NEXT_DAY,
+    FailingWarehouse,
+    contents,
+    extract_of,
+    frame,
+    line,
+    rows_of,
+    tables_of,
+)
 from tillbook.operators.constraints import ConstraintError, require_constraints
 from tillbook.plans.catch_up import catch_up
 from tillbook.plans.daily_load import load_day, load_days
@@ -84,15 +93,9 @@ def test_a_range_equals_its_days_one_by_one_and_can_be_repeated(spark, odd_data,
 
 
 def test_a_stop_before_sales_leaves_no_orphan_and_a_rerun_completes(spark, tmp_path):
-    class Stopping(Warehouse):
-        def upsert(self, table, updates):
-            if table == SALES:
-                raise InterruptedError
-            super().upsert(table, updates)
-
     extract = Extract(extract_of(spark, line()))
-    with pytest.raises(InterruptedError):
-        load_day(extract, DAY, Stopping(spark, str(tmp_path)))
+    with pytest.raises(OSError, match="lost power"):
+        load_day(extract, DAY, FailingWarehouse(spark, str(tmp_path), failures=["sales"]))
     restarted = Warehouse(spark, str(tmp_path))
     assert [rows.count() for rows in restarted.read().values()] == [1, 1, 0, 0]
     load_day(extract, DAY, restarted)
@@ -110,6 +113,25 @@ def test_first_load_sets_bad_rows_aside_and_declares_its_constraints(spark, ware
     assert written["customer_id"].metadata["parent_table"] == "customers"
 
 
+def test_a_first_load_takes_empty_tables_and_refuses_filled_ones(spark, warehouse, tmp_path):
+    warehouse.create()
+    first_load(extract_of(spark, line()), warehouse, str(tmp_path / "rejected"))
+    with pytest.raises(ValueError, match="hold rows"):
+        first_load(extract_of(spark, line(item_id=2)), warehouse, str(tmp_path / "again"))
+    assert rows_of(warehouse.read()["sale_items"], "item_id") == [(1,)]
+
+
+def test_a_second_day_leaves_the_files_of_the_first_alone(spark, warehouse):
+    later = line(item_id=9_000_000, sale_id=2, sale_date=str(NEXT_DAY))
+    extract = Extract(extract_of(spark, line(), later))
+    load_day(extract, DAY, warehouse)
+    first = {name: set(rows.inputFiles()) for name, rows in warehouse.read().items()}
+    load_day(extract, NEXT_DAY, warehouse)
+    second = {name: set(rows.inputFiles()) for name, rows in warehouse.read().items()}
+    assert all(first[name] <= second[name] for name in first)
+    assert [len(second[name] - first[name]) for name in first] == [0, 0, 1, 1]
+
+
 def test_tables_that_break_a_constraint_are_not_published(spark, warehouse):
     broken = tables_of(spark, customers=[(1,), (1,)], sales=[(1, None, 7)])
     with pytest.raises(ConstraintError) as raised:

@@ -7,11 +7,13 @@ from types import SimpleNamespace
 import pytest
 
 from tests.rows import final_plan, frame, rows_of
-from tillbook.model import FOREIGN_KEYS, SALE_ITEMS, SALES, table_schema
+from tillbook.model import FOREIGN_KEYS, SALES, table_schema
+from tillbook.queries.storage import key_bucketed_layout
 from tillbook.scratch import materialize, shared_folder, temporary_steps
 from tillbook.sources import dataset, files
-from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.layouts import BucketedTable, SalesByDate
+from tillbook.sources.keyed_table import KeyedTable, by_key_range
+from tillbook.sources.layouts import BucketedTable
+from tillbook.sources.warehouse import model_table
 
 PAIRS = "id bigint, value string"
 
@@ -30,17 +32,25 @@ def scanned(rows, metric: str) -> int:
     return scan.metrics().apply(metric).value()
 
 
-def test_upserts_are_merged_in_order_and_compacted(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], max_pending=3)
-    expected = {}
-    for step in range(11):
-        updates = {step % 4: f"step {step}", 9: None if step % 2 else "set"}
+def test_an_upsert_leaves_untouched_partitions_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], by_key_range("id", 10))
+    expected = {key: "first" for key in (-15, 1, 2, 11, 21)}
+    table.upsert(frame(spark, list(expected.items()), PAIRS))
+    for updates in ({2: None, 11: "first", 35: "new"}, {1: "second", 35: ""}):
+        before = table.partitions()
         table.upsert(frame(spark, list(updates.items()), PAIRS))
         expected |= updates
         assert rows_of(table.read()) == sorted(expected.items())
-    assert len(table.revisions.current()) == 3
-    assert len(table.revisions.superseded()) == 10
-    assert table.read_folder(table.revisions.current()[-1]).count() == 2
+        rewritten = dict(table.partitions().items() - before.items())
+        assert sorted(rewritten) == ["id_by_10=0", "id_by_10=3"]
+    assert "Join" not in final_plan(table.read())
+    assert table.superseded() == [f"{tmp_path}/revision=1/id_by_10=0", f"{tmp_path}/revision=2"]
+
+    matching = table.read_matching(frame(spark, [(11,), (12,)], "id bigint"))
+    assert rows_of(matching) == [(11, "first")]
+    assert all("id_by_10=1/" in path for path in matching.inputFiles())
+    with pytest.raises(ValueError, match="not partitioned by"):
+        KeyedTable(spark, str(tmp_path), PAIRS, ["id"], by_key_range("id", 20)).read()
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -56,7 +66,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_a_range_of_dates_reads_only_its_folders(spark, tmp_path):
-    table = SalesByDate(spark, str(tmp_path))
+    table = model_table(spark, str(tmp_path), SALES)
     table.replace(sales_on(spark, {day: day for day in range(1, 11)}))
     assert scanned(table.read(), "numFiles") == 10
     two_days = table.read().where("sale_date BETWEEN '2025-06-03' AND '2025-06-04'")
@@ -64,17 +74,17 @@ def test_a_range_of_dates_reads_only_its_folders(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_dates_it_touches(spark, tmp_path):
-    table = SalesByDate(spark, str(tmp_path))
+    table = model_table(spark, str(tmp_path), SALES)
     table.replace(sales_on(spark, {1: 1, 2: 2, 3: 2, 4: 3}))
     updates = sales_on(spark, {1: 16, 2: 16, 5: 16})
-    assert rows_of(table.upsert(updates)) == [(1, june(1)), (2, june(2))]
+    table.upsert(updates)
     expected = rows_of(sales_on(spark, {1: 16, 2: 16, 3: 2, 4: 3, 5: 16}))
     assert rows_of(table.read()) == expected
     revisions = table.revisions.current()
     rewritten = sorted(path.name[-2:] for path in Path(revisions[-1]).glob("sale_date=*"))
     assert rewritten == ["01", "02", "16"]
 
-    assert table.upsert(updates).isEmpty()
+    table.upsert(updates)
     assert table.revisions.current() == revisions
 
 
@@ -96,12 +106,11 @@ def test_buckets_serve_lookups_and_joins(spark, configure, shop_data, tmp_path,
     assert "Exchange" not in final_plan(parent.read().join(child.read(), column))
 
 
-@pytest.mark.parametrize(("n_hot", "shuffles"), [(0, False), (300, True)])
-def test_a_swollen_bucket_is_not_left_to_one_task(spark, tmp_path, n_hot, shuffles):
-    lines = [(item, 7 if item < n_hot else item) for item in range(900)]
-    table = BucketedTable(spark, str(tmp_path / "lines"), SALE_ITEMS, "sale_id", n_buckets=8)
-    table.write(frame(spark, lines, table_schema(SALE_ITEMS)))
-    assert ("Exchange" in final_plan(table.read_balanced().groupBy("sale_id").count())) == shuffles
+@pytest.mark.parametrize("n_buckets", [4, 64])
+def test_bucketed_copies_join_without_an_exchange(spark, configure, data_root, tmp_path, n_buckets):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    totals = key_bucketed_layout(spark, str(data_root / "sf0.001"), str(tmp_path), n_buckets)
+    assert "Exchange" not in final_plan(totals)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

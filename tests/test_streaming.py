@@ -7,14 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.rows import arrow_table, contents, in_order, line, rows_of, write_lines
+from tests.rows import FailingWarehouse, arrow_table, contents, in_order, line, rows_of, write_lines
 from tests.sql_comparison import assert_matches_sql
-from tillbook.model import PRODUCTS, SALE_ITEMS, SOURCE_COLUMNS
+from tillbook.model import PRODUCTS, SOURCE_COLUMNS
 from tillbook.queries.plain_sql import sql_statements
 from tillbook.sources import dataset
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import monitors
+from tillbook.streaming import file_ingest, monitors
 from tillbook.streaming.file_ingest import ingest_files
 from tillbook.streaming.runner import stream_extract
 
@@ -45,7 +45,7 @@ def test_shuffled_batches_and_a_restart_give_the_whole_result(spark, odd_data, a
     for starts in ([0], [200, 400], []):
         for start in starts:
             pq.write_table(extract.slice(start, 200), arrivals / f"{start}.parquet")
-        stream = stream_extract(spark, str(arrivals), max_files=1)
+        stream = stream_extract(spark, str(arrivals), max_bytes=1)
         result = MONITORS[name](stream, *catalog, str(arrivals.parent / "job"))
     assert_matches_sql(result, odd_data, sql_statements()[name])
 
@@ -103,14 +103,8 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, arrivals,
 
 
 def test_files_load_alike_together_or_apart_and_after_a_crash(spark, tmp_path):
-    class Crashing(Warehouse):
-        def upsert(self, table, updates):
-            if table == SALE_ITEMS:
-                raise OSError("lost power")
-            super().upsert(table, updates)
-
-    def run(name, kind=Warehouse):
-        warehouse = kind(spark, str(tmp_path / name / "tables"))
+    def run(name, *failures):
+        warehouse = FailingWarehouse(spark, str(tmp_path / name / "tables"), failures=failures)
         rejected = ingest_files(spark, str(inbox), warehouse, str(tmp_path / name / "job"))
         return contents(warehouse.read()), rows_of(rejected, "file_name", "line_no", "reason")
 
@@ -121,7 +115,7 @@ def test_files_load_alike_together_or_apart_and_after_a_crash(spark, tmp_path):
     with (inbox / "2.csv").open("a") as file:
         file.write("," * len(SOURCE_COLUMNS))
     with pytest.raises(StreamingQueryException, match="lost power"):
-        run("apart", Crashing)
+        run("apart", "sale_items")
     tables, rejected = run("apart")
 
     assert rejected == [("1.csv", 3, "quantity:unreadable"), ("2.csv", 4, "malformed")]
@@ -133,3 +127,35 @@ def test_files_load_alike_together_or_apart_and_after_a_crash(spark, tmp_path):
     written = sorted((tmp_path / "apart" / "tables").rglob("*"))
     run("apart")
     assert sorted((tmp_path / "apart" / "tables").rglob("*")) == written
+
+
+def test_a_backlog_loads_in_portions_of_whole_files_and_resumes(spark, tmp_path, monkeypatch):
+    inbox, warehouse = tmp_path / "inbox", Warehouse(spark, str(tmp_path / "tables"))
+    write_lines(inbox / "2.csv", [line(item_id=3, sale_id=2, country="DE")])
+    write_lines(inbox / "1.csv" / "part-0", [line(country="FR")])
+    last_line = (inbox / "1.csv" / "part-0").read_text().splitlines()[-1]
+    (inbox / "1.csv" / "part-1").write_text(last_line)
+    read_inbox, portions = file_ingest.read_inbox, []
+
+    def read_but_fail_once(spark, folder, names):
+        portions.append(names)
+        if len(portions) == 2:
+            raise OSError("lost power")
+        return read_inbox(spark, folder, names)
+
+    monkeypatch.setattr(file_ingest, "read_inbox", read_but_fail_once)
+    with pytest.raises(StreamingQueryException, match="lost power"):
+        ingest_files(spark, str(inbox), warehouse, str(tmp_path / "job"), max_bytes=1)
+    ingest_files(spark, str(inbox), warehouse, str(tmp_path / "job"), max_bytes=1)
+    assert portions == [["1.csv"], ["2.csv"], ["2.csv"]]
+    assert rows_of(warehouse.read()["customers"], "country") == [("DE",)]
+    assert rows_of(warehouse.read()["sales"], "sale_id", "total_amount") == [(1, 20), (2, 10)]
+
+
+def test_a_batch_of_totals_leaves_other_days_alone(spark, arrivals):
+    def files_after(row):
+        arrive(arrivals, row)
+        stream = stream_extract(spark, str(arrivals))
+        return set(monitors.keep_sale_totals(stream, str(arrivals.parent / "job")).inputFiles())
+
+    assert files_after(line()) < files_after(line(sale_date="2025-06-17"))

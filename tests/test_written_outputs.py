@@ -5,12 +5,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.rows import DAY, contents, frame, rows_of, tables_of
+from tests.odd_dataset import write_dataset
+from tests.rows import DAY, contents, frame, in_order, line, rows_of, tables_of
 from tillbook.model import FOREIGN_KEYS, LINE_PRODUCT, TABLES
 from tillbook.operators import referential
 from tillbook.operators.consistency import correct_totals
 from tillbook.operators.constraints import constraint_counts
-from tillbook.queries import cleaning, integrity, loads
+from tillbook.queries import cleaning, entities, integrity, loads
 from tillbook.sources import dataset
 from tillbook.sources.warehouse import Warehouse
 
@@ -96,6 +97,11 @@ def test_renumbering_changes_nothing_but_ids(spark, odd_data, stored, written, t
     integrity.update_key_cascade(spark, odd_data, str(tmp_path))
     after = written.read()
     assert contents(after) != contents(stored)
+    refused = spark.read.parquet(str(tmp_path / "refused_changes"))
+    assessed = referential.assess_changes(
+        stored, referential.requested_changes(dataset.key_changes(spark, odd_data))
+    )
+    assert rows_of(refused) == rows_of(assessed.dropna()) != []
     assert rows_of(constraint_counts(after).where("check_name LIKE 'primary%' AND n > 0")) == []
     for name in stored:
         ids = ("customer_id", "product_id", "sale_id")
@@ -168,3 +174,67 @@ def test_the_slim_extract_lacks_only_the_constant_column(spark, odd_data, tmp_pa
     cleaning.drop_uninformative_columns(spark, odd_data, str(tmp_path))
     slim = spark.read.parquet(str(tmp_path / "extract"))
     assert rows_of(slim) == rows_of(dataset.extract(spark, odd_data).drop("brand"))
+
+
+@pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
+def test_a_merge_writes_its_table_its_actions_and_its_rejects(spark, tmp_path, table):
+    lines = in_order([line(), *(line(**{other.key: None}) for other in TABLES)])
+    data_dir = write_dataset(tmp_path / "data", sales_extract=lines)
+    getattr(entities, f"upsert_{table.name}")(spark, data_dir, str(tmp_path))
+
+    merged = Warehouse(spark, str(tmp_path / "tables")).read()[table.name]
+    in_files = spark.read.parquet(*merged.inputFiles()).schema
+    assert set(in_files.names) == set(table.columns) - {"sale_date"}
+    assert in_files[table.key].metadata["primary_key"]
+    assert rows_of(spark.read.parquet(str(tmp_path / "actions"))) == [(1, "inserted")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejected")), "line_no", "faults") == [
+        (line_no, [f"{other.key}:missing"])
+        for line_no, other in enumerate(TABLES, start=2)
+        if other.key in table.columns
+    ]
+
+
+def test_mismatches_and_a_range_of_days_are_reported(spark, tmp_path):
+    bad = line(sale_date="2025-06-18", quantity=None)
+    lines = [line(item_total="10.01"), line(item_total=11), bad]
+    data_dir = write_dataset(tmp_path / "data", sales_extract=in_order(lines))
+    cleaning.amount_mismatches(spark, data_dir, str(tmp_path / "a"))
+    assert json.loads((tmp_path / "a" / "report.json").read_text()) == {"amount_mismatches": 1}
+
+    loads.ingest_date_range(spark, data_dir, str(tmp_path / "b"), last="2025-06-18")
+    days = json.loads((tmp_path / "b" / "report.json").read_text())["days"]
+    assert [(day["day"], day["status"], day["rows_kept"], day["problems"]) for day in days] == [
+        ("2025-06-16", "success", 2, {}),
+        ("2025-06-17", "no_data", 0, {}),
+        ("2025-06-18", "failed", 1, {"bad_rows": 1}),
+    ]
+
+
+def test_each_load_is_checked_by_sql(spark, tmp_path):
+    lines = in_order([line(), line(item_id=2, sale_id=2, sale_date="2025-06-17")])
+    data_dir = write_dataset(tmp_path / "data", sales_extract=lines, stored_sales=[(9, DAY, 9)])
+    loads.query_loaded_tables(spark, data_dir, str(tmp_path))
+    checks = json.loads((tmp_path / "report.json").read_text())["loads"]
+    counts = [(check["sales"], check["sale_items"], check["orphaned_sales"]) for check in checks]
+    assert counts == [(2, 1, 1), (3, 2, 1), (3, 2, 1)]
+
+
+def test_a_repair_restores_what_it_can_and_sets_the_rest_aside(spark, tmp_path):
+    data_dir = write_dataset(
+        tmp_path / "data",
+        sales_extract=in_order([line(country="FR"), line(country="DE"), line(country="FR")]),
+        stored_sales=[(9, DAY, 9)],
+        stored_sale_items=[line(), line(item_id=2, sale_id=9, product_id=9)],
+    )
+    assert rows_of(integrity.repair_orphans(spark, data_dir, str(tmp_path))) == [
+        ("customers", 1, "restored", 2, None),
+        ("products", 1, "restored", 1, None),
+        ("sale_items", 2, "set_aside", None, 10),
+        ("sales", 1, "restored", 1, 30),
+        ("sales", 9, "set_aside", None, None),
+    ]
+    lost = spark.read.parquet(str(tmp_path / "set_aside" / "sale_items"))
+    assert rows_of(lost, "breaks") == [(["sale_items.sale_id", "sale_items.product_id"],)]
+    repaired = str(tmp_path / "tables")
+    assert {row.n for row in integrity.table_row_counts(spark, repaired).collect()} == {1}
+    assert integrity.foreign_key_violations(spark, repaired).isEmpty()

@@ -22,20 +22,22 @@ from tillbook.operators.conform import bad_rows, with_day
 from tillbook.operators.constraints import load_checks
 from tillbook.operators.load_status import FAILED
 from tillbook.operators.normalize import denormalize
-from tillbook.operators.records import Deliveries
-from tillbook.plans import nightly
+from tillbook.operators.records import Deliveries, join_quoted_lines
+from tillbook.plans import maintenance, nightly
 from tillbook.plans.daily_load import load_days
 from tillbook.plans.first_load import first_load
-from tillbook.plans.profile_report import profile_csv
+from tillbook.plans.profile_report import profile_csv, profile_files
 from tillbook.queries.catalog import all_jobs
-from tillbook.scratch import temporary_steps, write_and_read
+from tillbook.scratch import materialize, temporary_steps, write_and_read
 from tillbook.session import build_session
 from tillbook.sources.database import Database
+from tillbook.sources.dataset import DELETE_REQUESTS_SCHEMA, KEY_CHANGES_SCHEMA
 from tillbook.sources.extract import Extract
 from tillbook.sources.flat_csv import CsvSource, write_csv
 from tillbook.sources.inbox import read_inbox
-from tillbook.sources.warehouse import Target, Warehouse
+from tillbook.sources.warehouse import Target, Warehouse, run_sql
 from tillbook.streaming.file_ingest import ingest_files
+from tillbook.streaming.runner import BATCH_BYTES
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +84,8 @@ def _ingest_range(spark: SparkSession, args: Args) -> int:
 
 def _ingest_files(spark: SparkSession, args: Args) -> None:
     """Load the CSV files that have arrived in a folder since the last run."""
-    rejected = ingest_files(spark, args.inbox, _target(spark, args), args.progress, args.every)
+    target = _target(spark, args)
+    rejected = ingest_files(spark, args.inbox, target, args.progress, args.every, args.max_bytes)
     print(json.dumps({"rejected_so_far": rejected.count()}))
 
 
@@ -108,11 +111,16 @@ def _normalize(spark: SparkSession, args: Args) -> None:
 
 
 def _profile(spark: SparkSession, args: Args) -> None:
-    """Write and show the exploratory profile of the CSV extract."""
-    report = profile_csv(spark, _source(args), args.output)
-    report.preview.show()
-    report.columns.orderBy("column_position").show(ROWS_SHOWN, truncate=False)
-    report.metrics.where("subject = 'extract'").drop("subject").show(truncate=False)
+    """Write and show the profile of any CSV files. A sales extract gets its quality metrics too."""
+    lines = read_inbox(spark, args.source)
+    if args.multi_line:
+        lines = materialize(join_quoted_lines(lines))
+    report = profile_files(lines, args.output)
+    report.preview.orderBy("file_name", "record_no").show(truncate=ROWS_SHOWN)
+    report.columns.orderBy("file_name", "column_position").show(ROWS_SHOWN, truncate=False)
+    if report.shows_one_extract():
+        metrics = profile_csv(spark, _source(args), f"{args.output}/extract").metrics
+        metrics.where("subject = 'extract'").drop("subject").show(truncate=False)
 
 
 def _faults(spark: SparkSession, args: Args) -> None:
@@ -139,11 +147,53 @@ def _export(spark: SparkSession, args: Args) -> None:
     write_csv(denormalize(_existing(_target(spark, args)).read()), args.output)
 
 
+def _sql(spark: SparkSession, args: Args) -> None:
+    """Run a SQL query on customers, products, sales and sale_items."""
+    _deliver(run_sql(_existing(_target(spark, args)), args.query), args.result)
+
+
+def _delete_sales(spark: SparkSession, args: Args) -> None:
+    """Delete the requested sales together with their lines."""
+    requests = spark.read.schema(DELETE_REQUESTS_SCHEMA).parquet(args.requests)
+    print(json.dumps(maintenance.delete_sales(_loaded(spark, args), requests)))
+
+
+def _delete_unused(spark: SparkSession, args: Args) -> None:
+    """Delete the requested customers and products, unless a key of the request is in use."""
+    requests = spark.read.schema(DELETE_REQUESTS_SCHEMA).parquet(args.requests)
+    outcomes = maintenance.delete_unused(_loaded(spark, args), requests, args.refused)
+    _print_rows(outcomes.groupBy("status").count().orderBy("status"))
+
+
+def _renumber(spark: SparkSession, args: Args) -> None:
+    """Change keys of customers, products and sales, and every reference to them."""
+    changes = spark.read.schema(KEY_CHANGES_SCHEMA).parquet(args.changes)
+    applied = maintenance.renumber(_loaded(spark, args), changes, args.refused)
+    print(json.dumps({"applied": applied.count()}))
+
+
+def _repair(spark: SparkSession, args: Args) -> None:
+    """Restore absent parents from the CSV extract, and set aside rows that stay orphans."""
+    extract = materialize(_source(args).read(spark))
+    repair = maintenance.repair_references(_loaded(spark, args), extract, args.rejected)
+    _print_rows(repair.actions().groupBy("table_name", "action").count())
+
+
+def _superseded(spark: SparkSession, args: Args) -> None:
+    """List the folders that the tables no longer need, for a retention job to expire."""
+    for table in _loaded(spark, args).tables.values():
+        for folder in table.superseded():
+            print(json.dumps({"folder": folder}))
+
+
 def _run_job(spark: SparkSession, args: Args) -> None:
     options = {option.name: getattr(args, option.name) for option in _job_options(args.job)}
-    result = args.job(spark, args.data_dir, **options)
-    if args.result:
-        result.write.parquet(args.result)
+    _deliver(args.job(spark, args.data_dir, **options), args.result)
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
     else:
         result.show(ROWS_SHOWN)
 
@@ -157,7 +207,7 @@ def _load(spark: SparkSession, args: Args, days: Sequence[date]) -> int:
 
 
 def _source(args: Args) -> CsvSource:
-    return CsvSource(args.source, args.multi_line, tuple(args.date_format or ()))
+    return CsvSource(args.source, args.multi_line, tuple(args.date_format or ()), args.order_column)
 
 
 def _target(spark: SparkSession, args: Args) -> Target:
@@ -167,6 +217,10 @@ def _target(spark: SparkSession, args: Args) -> Target:
     return Database(spark, args.jdbc_url, given)
 
 
+def _loaded(spark: SparkSession, args: Args) -> Warehouse:
+    return _existing(Warehouse(spark, args.warehouse))
+
+
 def _existing(target: Target) -> Target:
     if not target.exists():
         raise FileNotFoundError("the four tables have not been created there")
@@ -196,25 +250,32 @@ _ARGUMENTS = {
     "day": {"type": _day, "help": "YYYYMMDD or YYYY-MM-DD"},
     "first": {"type": _day, "help": "the first day to load"},
     "last": {"type": _day, "help": "the last day to load"},
+    "query": {"help": "a query in Spark SQL"},
     "--source": {"required": True, "help": "the CSV extract: a file, a folder or a bucket URI"},
     "--multi-line": {"action": "store_true", "help": "quoted values may hold line breaks"},
     "--date-format": {"action": "append", "help": "a date pattern besides ISO, such as d/M/yyyy"},
+    "--order-column": {"help": "a column of integers that orders the rows, in place of file order"},
     "--warehouse": {"required": True, "help": "folder of the four Parquet tables"},
     "--stage": {"required": True, "help": "folder of the staged days"},
     "--inbox": {"required": True, "help": "folder in which CSV files arrive"},
     "--progress": {"required": True, "help": "folder for the checkpoint and the rejected records"},
     "--every": {"help": "keep running, and look for files at this interval, such as '5 minutes'"},
+    "--max-bytes": {"type": int, "default": BATCH_BYTES, "help": "how much to load at a time"},
+    "--requests": {"required": True, "help": "Parquet of request_id and the keys to delete"},
+    "--changes": {"required": True, "help": "Parquet of change_id and old and new keys"},
+    "--refused": {"required": True, "help": "new folder for what is refused, with the reasons"},
+    "--result": {"help": "new folder for the result; else its top is shown"},
     "--rejected": {"required": True, "help": "new folder for the bad rows"},
     "--output": {"required": True, "help": "new folder to write to"},
 }
 _OPTION_TYPES = {str: str, str | None: str, int: int, int | None: int, float: float}
-_SOURCE = ("--source", "--multi-line", "--date-format")
+_SOURCE = ("--source", "--multi-line", "--date-format", "--order-column")
 _TARGET = "--warehouse or --jdbc-url"
 _COMMANDS = {
     "create-tables": (_create_tables, _TARGET),
     "ingest-day": (_ingest_day, "day", *_SOURCE, _TARGET),
     "ingest-range": (_ingest_range, "first", "last", *_SOURCE, _TARGET),
-    "ingest-files": (_ingest_files, "--inbox", "--progress", "--every", _TARGET),
+    "ingest-files": (_ingest_files, "--inbox", "--progress", "--every", "--max-bytes", _TARGET),
     "stage-day": (_stage_day, "day", *_SOURCE, "--stage"),
     "load-stage": (_load_stage, "day", "--stage", _TARGET),
     "nightly": (_nightly, "day", *_SOURCE, "--stage", _TARGET),
@@ -224,6 +285,12 @@ _COMMANDS = {
     "check-files": (_check_files, "--inbox"),
     "verify": (_verify, _TARGET),
     "export": (_export, _TARGET, "--output"),
+    "sql": (_sql, "query", _TARGET, "--result"),
+    "delete-sales": (_delete_sales, "--requests", "--warehouse"),
+    "delete-unused": (_delete_unused, "--requests", "--warehouse", "--refused"),
+    "renumber": (_renumber, "--changes", "--warehouse", "--refused"),
+    "repair": (_repair, *_SOURCE, "--warehouse", "--rejected"),
+    "superseded": (_superseded, "--warehouse"),
 }
 
 
@@ -250,8 +317,8 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = jobs.add_parser(name, help=summary, description=job.__doc__)
         command.set_defaults(run=_run_job, job=job)
-        command.add_argument("data_dir", help="the dataset folder")
-        command.add_argument("--result", help="new folder for the result; else its top is shown")
+        command.add_argument("data_dir", help="the dataset folder, or that of a warehouse")
+        command.add_argument("--result", **_ARGUMENTS["--result"])
         for option in _job_options(job):
             flag = f"--{option.name.replace('_', '-')}"
             kind = _OPTION_TYPES[option.annotation]

@@ -32,17 +32,12 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return kept.unionByName(updates).selectExpr(*stored.columns)
 
 
-def upsert_with_actions(stored: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
-    """``upsert``, with each key's ``action``: inserted, changed, unchanged or kept."""
-    return (
-        side_by_side(stored, updates, table, "full")
-        .selectExpr(
-            table.key,
-            "coalesce(new, old) AS merged",
-            """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
-                    WHEN old <=> new THEN 'unchanged' ELSE 'changed' END AS action""",
-        )
-        .select(table.key, "merged.*", "action")
+def upsert_actions(stored: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
+    """The ``action`` that an upsert takes on each key it brings: inserted, changed or unchanged."""
+    return side_by_side(stored, updates, table, "right").selectExpr(
+        table.key,
+        """CASE WHEN old IS NULL THEN 'inserted' WHEN old <=> new THEN 'unchanged'
+                ELSE 'changed' END AS action""",
     )
 
 

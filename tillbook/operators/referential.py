@@ -16,6 +16,12 @@ from tillbook.operators.frames import lookup, rows_from, union_labelled
 from tillbook.operators.merge import last_per_key
 
 RESTRICTING_KEYS = tuple(key for key in FOREIGN_KEYS if key.on_delete == "restrict")
+_AMOUNTS = {"sales": "total_amount", "sale_items": "item_total"}
+
+
+def amount_of(table: Table) -> str:
+    """SQL: a sale's total or a line's as ``amount``, null for the other tables."""
+    return f"{_AMOUNTS.get(table.name, 'NULL')} AS amount"
 
 
 def assess_delete_keys(tables: Tables, requests: DataFrame) -> DataFrame:
@@ -153,22 +159,25 @@ def change_keys(tables: Tables, applied: DataFrame) -> Tables:
 
 
 def keys_with_origin(tables: Tables, applied: DataFrame) -> DataFrame:
-    """For each row of renumbered tables: its primary key before, and the parent ids it holds."""
+    """For each row of renumbered tables: its primary key before, its parent ids and amount."""
 
     def traced(table: Table) -> DataFrame:
-        ids = [parent.key for parent in PARENT_TABLES if parent.key in table.columns]
+        held = [parent.key for parent in PARENT_TABLES if parent.key in table.columns]
+        held.append(amount_of(table))
         if table not in PARENT_TABLES:
-            return tables[table.name].selectExpr(f"{table.key} AS old_key", *ids)
+            return tables[table.name].selectExpr(f"{table.key} AS old_key", *held)
         origins = applied.where(f"table_name = '{table.name}'").selectExpr(
             f"new_id AS {table.key}", "old_id"
         )
         return (
             tables[table.name]
             .join(origins, table.key, "left")
-            .selectExpr(f"coalesce(old_id, {table.key}) AS old_key", *ids)
+            .selectExpr(f"coalesce(old_id, {table.key}) AS old_key", *held)
         )
 
-    return union_labelled({table.name: traced(table) for table in TABLES})
+    return union_labelled({table.name: traced(table) for table in TABLES}).select(
+        "table_name", "old_key", *(parent.key for parent in PARENT_TABLES), "amount"
+    )
 
 
 def sample_sales(tables: Tables, fraction: float, seed: int = 0) -> Tables:

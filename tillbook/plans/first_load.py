@@ -14,12 +14,14 @@ def first_load(extract: DataFrame, warehouse: Warehouse, rejected_path: str) ->
     """Create the tables and fill them from all good rows, as one batch.
 
     Unlike a daily load, this sets bad rows aside, with their faults, and goes on. The tables are
-    published only after their keys, required columns and foreign keys have been checked.
+    published only after their keys, required columns and foreign keys have been checked. A
+    warehouse that already holds rows is refused.
     """
-    rows, *_ = concurrently(
+    if filled := [name for name, rows in warehouse.read().items() if not rows.isEmpty()]:
+        raise ValueError(f"a first load needs empty tables; these hold rows: {', '.join(filled)}")
+    rows, _ = concurrently(
         extract.sparkSession,
         lambda: materialize(good_rows(extract.selectExpr("line_no", *LOADED_COLUMNS))),
         lambda: bad_rows(extract).write.parquet(rejected_path),
-        warehouse.create,
     )
     warehouse.replace_checked(normalize(rows))

@@ -9,6 +9,7 @@ import time
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from tillbook.operators.frames import union_labelled
 from tillbook.operators.merge import side_by_side
 from tillbook.plans.daily_load import DayReport, plan_load
 from tillbook.scratch import materialize
+from tillbook.session import concurrently
 from tillbook.sources.extract import Extract
 from tillbook.sources.flat_csv import CsvSource
 from tillbook.sources.json_stage import JsonStage
@@ -43,15 +45,22 @@ def extract_step(spark: SparkSession, day: str | date, source: CsvSource, stage_
 
 
 def load_step(spark: SparkSession, day: str | date, stage_dir: str, target: Target) -> DataFrame:
-    """Validate and load the staged day. Returns the run report, one row per table."""
-    staged = JsonStage(spark, stage_dir, day).read()
+    """Validate and load the staged day. Returns the run report, one row per table.
+
+    After a failed attempt, the report is still that of an unbroken run.
+    """
+    stage = JsonStage(spark, stage_dir, day)
+    staged = stage.read()
     # The stage knows of faults that typing has hidden. It may also have been edited since.
     rows = staged.rows.withColumn("is_bad", F.col("is_bad") | has_fault(staged.rows))
     # A load reads its rows a dozen times, so the JSON is parsed once, into a columnar copy.
     plan = plan_load(replace(staged, rows=materialize(typed(rows.drop("order_note")))))
-    before = materialize(_before_load(target.read(), plan.updates))
-    plan.apply(target)
-    return _run_report(plan.reports[0], before, target.read())
+    kept = concurrently(spark, *(partial(materialize, rows) for rows in plan.updates.values()))
+    plan = replace(plan, updates=dict(zip(plan.updates, kept, strict=True)))
+    measure = partial(_effects, target, plan.updates)
+    with stage.kept_until_loaded(target.location, measure) as effects:
+        plan.apply(target)
+        return materialize(_run_report(plan.reports[0], effects, target.read()))
 
 
 def run_nightly(
@@ -81,27 +90,31 @@ def _retried(step: Callable[[], Result], wait_seconds: float) -> Result:
     return step()
 
 
-def _before_load(stored: Tables, updates: Tables) -> DataFrame:
-    """Per table: its rows, and how many of them the updates will change."""
+def _effects(target: Target, updates: Tables) -> dict[str, dict[str, int]]:
+    """How many keys the updates will insert and change, by table. Only their own rows are read."""
 
     def counts(table: Table) -> DataFrame:
-        return side_by_side(stored[table.name], updates[table.name], table, "left").selectExpr(
-            "count(*) AS rows_before", "count_if(new IS NOT NULL AND NOT old <=> new) AS n_changed"
+        new = updates[table.name]
+        return side_by_side(target.read_matching(table, new), new, table, "right").selectExpr(
+            "count_if(old IS NULL) AS n_inserted",
+            "count_if(old IS NOT NULL AND NOT old <=> new) AS n_changed",
         )
 
-    return union_labelled({table.name: counts(table) for table in TABLES})
+    rows = union_labelled({table.name: counts(table) for table in TABLES}).collect()
+    return {n: {row.table_name: row[n] for row in rows} for n in ("n_inserted", "n_changed")}
+
 
+def _run_report(report: DayReport, effects: dict[str, dict[str, int]], after: Tables) -> DataFrame:
+    def per_table(column: str, counts: dict[str, int]) -> str:
+        entries = ", ".join(f"'{name}', {n}L" for name, n in counts.items())
+        return f"map({entries})[table_name] AS {column}"
 
-def _run_report(report: DayReport, before: DataFrame, after: Tables) -> DataFrame:
-    """An upsert deletes nothing, so the growth of a table is the number of keys inserted."""
-    sent = ", ".join(f"'{name}', {n}L" for name, n in report.rows_sent.items())
-    return before.join(row_counts(after), "table_name").selectExpr(
+    return row_counts(after).selectExpr(
         "table_name",
         f"'{report.status}' AS status",
         f"{report.rows_read}L AS rows_read",
         f"{report.rows_kept}L AS rows_kept",
-        f"map({sent})[table_name] AS rows_sent",
-        "n - rows_before AS n_inserted",
-        "n_changed",
+        per_table("rows_sent", report.rows_sent),
+        *(per_table(column, counts) for column, counts in effects.items()),
         "n AS rows_after",
     )

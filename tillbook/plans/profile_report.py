@@ -1,4 +1,4 @@
-"""The exploratory analysis of a flat extract, as one written report."""
+"""The exploratory analysis of any CSV files, and of a flat extract, as written reports."""
 
 from dataclasses import dataclass
 
@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import discount_flag_mismatch, is_amount_mismatch, percent_of
 from tillbook.functions.values import parse_percent
-from tillbook.model import DATE_COLUMNS, SOURCE_COLUMNS
+from tillbook.model import LOADED_COLUMNS, SOURCE_COLUMNS
 from tillbook.operators import profile
-from tillbook.operators.conform import typed
 from tillbook.operators.constraints import row_counts
 from tillbook.operators.dependencies import dependency_violations
 from tillbook.operators.frames import literal_rows
+from tillbook.operators.records import Deliveries
 from tillbook.scratch import materialize, write_and_read
 from tillbook.session import concurrently
 from tillbook.sources.flat_csv import CsvSource
@@ -32,10 +32,42 @@ class ProfileReport:
     metrics: DataFrame
 
 
+@dataclass(frozen=True)
+class FilesReport:
+    """The three parts of the report on files of unknown layout, each in a folder of that name.
+
+    ``files`` counts each file's rows and columns, and ``preview`` has its first records.
+    ``columns`` gives each column's inferred type, gaps and cardinality.
+    """
+
+    files: DataFrame
+    preview: DataFrame
+    columns: DataFrame
+
+    def shows_one_extract(self) -> bool:
+        """Whether all files share one header, with every loaded column and no name twice."""
+        headers = self.files.select("names").distinct().take(2)
+        names = headers[0].names if len(headers) == 1 else []
+        return set(LOADED_COLUMNS) <= set(names) and len(set(names) - {""}) == len(names)
+
+
+def profile_files(lines: DataFrame, report_dir: str) -> FilesReport:
+    """Profile each CSV file alone, given their numbered lines. No column is expected or dropped."""
+    deliveries = Deliveries(lines)
+    preview, columns = concurrently(
+        lines.sparkSession,
+        lambda: write_and_read(deliveries.first_records(), f"{report_dir}/preview"),
+        lambda: write_and_read(deliveries.column_profiles(), f"{report_dir}/columns"),
+    )
+    sizes = deliveries.headers.join(columns.where("column_position = 1"), "file_name").selectExpr(
+        "file_name", "n_rows", "size(names) AS n_columns", "names"
+    )
+    return FilesReport(write_and_read(sizes, f"{report_dir}/files"), preview, columns)
+
+
 def profile_csv(spark: SparkSession, source: CsvSource, report_dir: str) -> ProfileReport:
     """Profile a CSV extract, with dates as written. It is parsed once, into a columnar copy."""
-    rows = typed(source.read(spark), [name for name in SOURCE_COLUMNS if name not in DATE_COLUMNS])
-    return write_profile(materialize(rows), report_dir)
+    return write_profile(materialize(source.read_typed(spark)), report_dir)
 
 
 def write_profile(rows: DataFrame, report_dir: str) -> ProfileReport:

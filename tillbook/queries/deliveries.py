@@ -7,6 +7,7 @@ from tillbook.model import LOADED_COLUMNS
 from tillbook.operators.conform import typed
 from tillbook.operators.constraints import domain_faults
 from tillbook.operators.records import Deliveries
+from tillbook.plans.profile_report import profile_files
 from tillbook.queries.common import output_folder
 from tillbook.sources import dataset
 
@@ -28,6 +29,14 @@ def inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return Deliveries(dataset.csv_lines(spark, data_dir)).inferred_types()
 
 
+def profile_unknown_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a profile of whatever columns each file has: their types, gaps and cardinality."""
+    lines = dataset.csv_lines(spark, data_dir)
+    return profile_files(lines, output_folder(spark, output_dir)).columns
+
+
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record in the stored types. A value that doesn't convert is null, and is counted."""
     records = Deliveries(dataset.csv_lines(spark, data_dir)).well_formed()

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tillbook.model import CUSTOMERS, PRODUCTS, SALE_ITEMS, SALES, Table
 from tillbook.operators import normalize
 from tillbook.operators.conform import bad_rows, good_rows, typed
-from tillbook.operators.merge import upsert_with_actions
+from tillbook.operators.merge import upsert, upsert_actions
 from tillbook.queries.common import output_folder
+from tillbook.scratch import materialize, write_and_read
 from tillbook.session import concurrently
 from tillbook.sources import dataset
-from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.warehouse import model_table
 
 
 def extract_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +89,24 @@ def _merge_extract(
     table: Table,
     load_order: str | None = None,
 ) -> DataFrame:
-    """Write one table merged with the extract. Rows with a fault in its columns go aside."""
+    """Write one table merged with the extract, and beside it what happened to each key sent.
+
+    Rows with a fault in the table's columns go aside.
+    """
     folder = output_folder(spark, output_dir)
     extract = dataset.extract(spark, data_dir)
     rejected = bad_rows(extract, table.source_columns)
-    updates = normalize.table_updates(good_rows(extract, table.source_columns), table, load_order)
-    merged = upsert_with_actions(dataset.stored(spark, data_dir, table), updates, table)
-    written = KeyedTable(spark, f"{folder}/tables/{table.name}", merged.schema, [table.key])
-    concurrently(
-        spark, lambda: rejected.write.parquet(f"{folder}/rejected"), lambda: written.replace(merged)
+    batch = good_rows(extract, table.source_columns)
+    updates, _ = concurrently(
+        spark,
+        lambda: materialize(normalize.table_updates(batch, table, load_order)),
+        lambda: rejected.write.parquet(f"{folder}/rejected"),
+    )
+    stored = dataset.stored(spark, data_dir, table)
+    merged = model_table(spark, f"{folder}/tables", table)
+    actions, _ = concurrently(
+        spark,
+        lambda: write_and_read(upsert_actions(stored, updates, table), f"{folder}/actions"),
+        lambda: merged.replace(upsert(stored, updates, [table.key])),
     )
-    return written.read()
+    return merged.read().join(actions, table.key, "left").fillna("kept", ["action"])

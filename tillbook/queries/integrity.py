@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.model import FOREIGN_KEYS, LINE_SALE, PARENT_TABLES, SALE_CUSTOMER, TABLES
+from tillbook.days import as_day
+from tillbook.model import FOREIGN_KEYS, PARENT_TABLES, SALE_CUSTOMER, TABLES
 from tillbook.operators import constraints, reconcile, referential
 from tillbook.operators.conform import good_rows, typed
 from tillbook.operators.frames import union_labelled
 from tillbook.operators.graph import follow_chains
 from tillbook.operators.normalize import versions
-from tillbook.queries.common import output_folder, report, warehouse_over_stored
-from tillbook.scratch import materialize, write_and_read
+from tillbook.plans import maintenance
+from tillbook.plans.daily_load import load_day
+from tillbook.queries.common import DEFAULT_DAY, output_folder, report, warehouse_over_stored
+from tillbook.scratch import write_and_read
 from tillbook.sources import dataset
+from tillbook.sources.extract import Extract
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,25 +70,17 @@ def delete_restrict(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, output_dir)
     warehouse = warehouse_over_stored(spark, data_dir, folder)
-    tables = warehouse.read()
     requests = dataset.delete_requests(spark, data_dir)
-    assessed = materialize(referential.assess_delete_keys(tables, requests))
-    warehouse.replace(referential.delete_unblocked(tables, assessed))
-    assessed.where("blocked").drop("found", "blocked").write.parquet(f"{folder}/blocking_keys")
-    return referential.request_outcomes(assessed)
+    return maintenance.delete_unused(warehouse, requests, f"{folder}/blocking_keys")
 
 
 def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete requested sales with all their lines, report how many, and return what remains."""
     folder = output_folder(spark, output_dir)
     warehouse = warehouse_over_stored(spark, data_dir, folder)
-    before = warehouse.read()
     requests = dataset.delete_requests(spark, data_dir)
-    reduced = referential.delete_with_children(before, LINE_SALE, requests)
-    warehouse.replace(reduced)
+    report(spark, folder, maintenance.delete_sales(warehouse, requests))
     after = warehouse.read()
-    deleted = {f"deleted_{name}": before[name].count() - after[name].count() for name in reduced}
-    report(spark, folder, deleted)
     sales = after["sales"].selectExpr("sale_id AS key_id", "sale_id", "total_amount AS amount")
     lines = after["sale_items"].selectExpr("item_id AS key_id", "sale_id", "item_total AS amount")
     return union_labelled({"sales": sales, "sale_items": lines})
@@ -99,15 +95,38 @@ def update_key_cascade(
     """
     folder = output_folder(spark, output_dir)
     warehouse = warehouse_over_stored(spark, data_dir, folder)
-    tables = warehouse.read()
-    changes = referential.requested_changes(dataset.key_changes(spark, data_dir))
-    assessed = materialize(referential.assess_changes(tables, changes))
-    assessed.where("reason IS NOT NULL").write.parquet(f"{folder}/refused_changes")
-    applied = assessed.where("reason IS NULL")
-    warehouse.replace(referential.change_keys(tables, applied))
+    changes = dataset.key_changes(spark, data_dir)
+    applied = maintenance.renumber(warehouse, changes, f"{folder}/refused_changes")
+    return referential.keys_with_origin(warehouse.read(), applied).drop("amount")
+
+
+def maintain_loaded_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: str = DEFAULT_DAY
+) -> DataFrame:
+    """Load a day, then delete sales, delete customers and products, and renumber, in that order.
+
+    Each step is judged against what the one before left in the same tables. Returns every remaining
+    row's old key, its ids and its amount.
+    """
+    folder = output_folder(spark, output_dir)
+    warehouse = warehouse_over_stored(spark, data_dir, folder)
+    requests = dataset.delete_requests(spark, data_dir)
+    changes = dataset.key_changes(spark, data_dir)
+    load_day(Extract.from_dataset(spark, data_dir), as_day(day), warehouse)
+    report(spark, folder, maintenance.delete_sales(warehouse, requests))
+    maintenance.delete_unused(warehouse, requests, f"{folder}/blocking_keys")
+    applied = maintenance.renumber(warehouse, changes, f"{folder}/refused_changes")
     return referential.keys_with_origin(warehouse.read(), applied)
 
 
+def repair_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restore absent parents from the extract, set aside rows that stay orphans, and list both."""
+    folder = output_folder(spark, output_dir)
+    warehouse = warehouse_over_stored(spark, data_dir, folder)
+    extract = dataset.extract(spark, data_dir)
+    return maintenance.repair_references(warehouse, extract, f"{folder}/set_aside").actions()
+
+
 def resolve_key_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow repeated renumberings to each old key's final id, and expose circles."""
     changes = referential.requested_changes(dataset.key_changes(spark, data_dir))

@@ -10,16 +10,18 @@ from tillbook.operators.conform import good_rows, on_days
 from tillbook.operators.normalize import denormalize, table_updates
 from tillbook.operators.reconcile import with_line_totals
 from tillbook.queries.common import DEFAULT_DAY, output_folder
+from tillbook.scratch import materialize
 from tillbook.sources import dataset
 from tillbook.sources.flat_csv import write_csv
-from tillbook.sources.layouts import BucketedTable, SalesByDate, buckets_for
+from tillbook.sources.layouts import BucketedTable, buckets_for
+from tillbook.sources.warehouse import model_table
 
 
 def date_partitioned_layout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the sales in one folder per date, and summarize each date from the written copy."""
-    table = SalesByDate(spark, f"{output_folder(spark, output_dir)}/sales")
+    table = model_table(spark, output_folder(spark, output_dir), SALES)
     table.replace(dataset.stored(spark, data_dir, SALES))
     return (
         table.read()
@@ -37,10 +39,16 @@ def partitioned_sales_upsert(
 ) -> DataFrame:
     """Upsert one day into sales stored by date, and return them with the date each moved from."""
     rows = good_rows(on_days(dataset.extract(spark, data_dir), [as_day(day)]), SALES.source_columns)
-    table = SalesByDate(spark, f"{output_folder(spark, output_dir)}/sales")
+    table = model_table(spark, output_folder(spark, output_dir), SALES)
     table.replace(dataset.stored(spark, data_dir, SALES))
-    moves = table.upsert(table_updates(rows, SALES))
-    return table.read().join(moves, "sale_id", "left")
+    updates = materialize(table_updates(rows, SALES))
+    before = table.read_matching(updates).selectExpr("sale_id", "sale_date AS stored_date")
+    table.upsert(updates)
+    return (
+        table.read()
+        .join(before, "sale_id", "left")
+        .selectExpr(*SALES.columns, "nullif(stored_date, sale_date) AS moved_from")
+    )
 
 
 def key_bucketed_layout(
@@ -54,7 +62,7 @@ def key_bucketed_layout(
         copy.write(dataset.stored(spark, data_dir, copy.table))
     return with_line_totals(
         sales.read().select("sale_id", "customer_id"),
-        lines.read_balanced(),
+        lines.read(),
         F.count_distinct("product_id").alias("n_products"),
         F.sum("quantity").alias("units"),
     )

@@ -1,12 +1,14 @@
 """A dataset folder: the shop's tables side by side, each as ``<name>.parquet``.
 
-Schemas are declared, so opening a table reads no data.
+Schemas are declared, so opening a table reads no data. A warehouse's folder is a dataset folder
+too: its four loaded tables then stand for the ``stored_*`` ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillbook.model import DATE_COLUMNS, ID, TABLES, Table, Tables, source_fields, table_schema
+from tillbook.sources.warehouse import model_table
 
 # Numbers are typed and dates are still the file's text. line_no orders the rows.
 EXTRACT_SCHEMA = T.StructType(
@@ -45,6 +47,8 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One of the four normalized tables, as earlier loads left it."""
+    if (loaded := model_table(spark, data_dir, table)).exists():
+        return loaded.read()
     return spark.read.schema(table_schema(table)).parquet(f"{data_dir}/stored_{table.name}.parquet")
 
 

@@ -1,12 +1,15 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import json
+import re
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+_HIDDEN_CSV = re.compile(r"(?i)[_.].*\.csv(\.(gz|bz2|zst))?")
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as a Hadoop object."""
@@ -25,6 +28,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def refuse_hidden_csv(spark: SparkSession, folder: str) -> None:
+    """Raise if the folder has CSV files that Spark would skip for their names, without a word."""
+    file_system, pattern = locate(spark, f"{folder}/[_.]*")
+    entries = () if is_file(spark, folder) else file_system.globStatus(pattern) or ()
+    names = (entry.getPath().getName() for entry in entries)
+    if hidden := sorted(filter(_HIDDEN_CSV.fullmatch, names)):
+        raise ValueError(f"rename these files in {folder}, which Spark hides: {', '.join(hidden)}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     file_system, location = locate(spark, folder)

@@ -5,16 +5,24 @@ text, and ``operators.records`` binds each line by the header of its own file.
 
 A large file may come in pieces: as a folder of the file's name whose files, in name order, make up
 its lines. Like a file, such a folder must be moved into the inbox complete.
+
+Spark cannot see names that start with ``_`` or ``.``, so a CSV file named like that is an error.
+Any name can be delivered as ``file_name=<percent-escaped name>``, the way Spark writes partitions.
 """
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import lookup
 from tillbook.scratch import materialize
-from tillbook.sources.files import file_stream, locate
+from tillbook.sources.files import file_stream, is_file, locate, refuse_hidden_csv
 
-_READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+FILES_PER_PORTION = 1000
+
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_ESCAPED = "file_name="
 _LINE_COLUMNS = (
     "_metadata.file_path AS path",
     "_metadata.file_block_start AS split_start",
@@ -22,29 +30,24 @@ _LINE_COLUMNS = (
 )
 
 
-def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """``line_no``, ``file_name`` and ``line_text`` of every line of the files in the folder."""
-    return number_lines(spark.read.text(folder, **_READ_OPTIONS).selectExpr(*_LINE_COLUMNS), folder)
-
-
-def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of files as they arrive. Give each micro-batch to ``number_lines``."""
-    return file_stream(spark).text(folder, **_READ_OPTIONS).selectExpr(*_LINE_COLUMNS)
-
-
-def number_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Number the lines of each file in ``folder`` from 1, however many tasks read the file.
+def read_inbox(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """``line_no``, ``file_name`` and ``line_text`` of one file, or of all or the named in a folder.
 
-    A task numbers the lines of a split as it reads them, and the sizes of the earlier splits give
-    the offset. The numbers are written down first, because another scan may split files otherwise.
+    Each file's lines are numbered from 1, however many tasks read it. A task numbers the lines of a
+    split as it reads them, and the sizes of the earlier splits give the offset. The numbers are
+    written down first, because another scan may split files otherwise.
     """
+    refuse_hidden_csv(spark, folder)
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    if names is not None:
+        lines = lines.where(_name_in(spark, folder, "_metadata.file_path").isin(*names))
     split = ["path", "split_start"]
-    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+    placed = materialize(lines.selectExpr(*_LINE_COLUMNS, "monotonically_increasing_id() AS place"))
     through_split = F.sum("n").over(Window.partitionBy("file_name").orderBy(split))
     splits = materialize(
         placed.groupBy(split)
         .agg(F.count("*").alias("n"), F.max("place").alias("last_place"))
-        .withColumn("file_name", _name_in(lines.sparkSession, folder))
+        .withColumn("file_name", _name_in(spark, folder, "path"))
         .select(*split, "file_name", (through_split - F.col("last_place")).alias("shift"))
     )
     return lookup(placed, splits, split, "inner").selectExpr(
@@ -52,9 +55,41 @@ def number_lines(lines: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _name_in(spark: SparkSession, folder: str) -> Column:
-    """The entry of ``folder`` that the URI in ``path`` is, or lies in."""
+def stream_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``length`` of each file or piece as it arrives. None is opened."""
+    refuse_hidden_csv(spark, folder)
+    reader = file_stream(spark).option("recursiveFileLookup", True)
+    listing = reader.load(folder, "binaryFile", _LISTING_SCHEMA)
+    name = _name_in(spark, folder, "_metadata.file_path")
+    return listing.select(name.alias("file_name"), "length")
+
+
+def in_portions(arrivals: DataFrame, max_bytes: int) -> Iterator[list[str]]:
+    """The names in order, in portions of at most ``max_bytes``. A larger file comes alone."""
+    sizes = materialize(arrivals.groupBy("file_name").agg(F.sum("length").alias("length")))
+    waiting = sizes
+    while ahead := waiting.orderBy("file_name").take(FILES_PER_PORTION):
+        names, n_bytes = [], 0
+        for name, length in ahead:
+            if (n_bytes := n_bytes + length) > max_bytes and names:
+                break
+            names.append(name)
+        yield names
+        waiting = sizes.where(F.col("file_name") > names[-1])
+
+
+def _name_in(spark: SparkSession, folder: str, uri: str) -> Column:
+    """The name of the entry of ``folder`` that the column ``uri`` is, or lies in."""
     file_system, location = locate(spark, folder)
-    depth = file_system.makeQualified(location).depth()
-    encoded = f"split_part(parse_url(path, 'PATH'), '/', {depth + 2})"
-    return F.expr(f"url_decode(replace({encoded}, '+', '%2B'))")
+    depth = file_system.makeQualified(location).depth() - is_file(spark, folder)
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    entry = decoded(F.expr(f"split_part(parse_url({uri}, 'PATH'), '/', {depth + 2})"))
+    escaped = F.substr(entry, F.lit(len(_ESCAPED) + 1))
+    return (
+        F.when(~entry.startswith(_ESCAPED), entry)
+        .when(escaped == "__HIVE_DEFAULT_PARTITION__", "")
+        .otherwise(decoded(escaped))
+    )

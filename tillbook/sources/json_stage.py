@@ -1,5 +1,8 @@
 """The hand-over between the extract step and the load step: one day as JSON Lines."""
 
+import hashlib
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +51,30 @@ class JsonStage:
 
     def read(self) -> Cut:
         """The day as last staged. A day that was never staged is an error, not an empty day."""
-        folders = self.revisions.current()
-        if not folders:
+        folder = self._folder()
+        counts = files.read_json(self.spark, f"{folder}/{_COUNTS_FILE}")
+        return Cut([self.day], self._rows_in(folder), **counts)
+
+    @contextmanager
+    def kept_until_loaded(self, location: str, measure: Callable[[], dict]) -> Iterator[dict]:
+        """Figures that are measured before the first attempt to load the day into ``location``.
+
+        They stay with the stage until the block ends without an error. So a retry gets the same
+        ones, even in another process and after a failed attempt has changed some tables.
+        """
+        digest = hashlib.sha256(location.encode()).hexdigest()[:16]
+        notes = Revisions(self.spark, f"{self._folder()}/_loads/{digest}")
+        note = notes.latest()
+        if not (note and files.exists(self.spark, f"{note}/{_COUNTS_FILE}")):
+            files.write_json(self.spark, f"{(note := notes.draft())}/{_COUNTS_FILE}", measure())
+            notes.publish(note, whole=True)
+        yield files.read_json(self.spark, f"{note}/{_COUNTS_FILE}")
+        notes.publish(notes.draft(), whole=True)
+
+    def _folder(self) -> str:
+        if not (folder := self.revisions.latest()):
             raise FileNotFoundError(f"nothing is staged in {self.revisions.root}")
-        counts = files.read_json(self.spark, f"{folders[0]}/{_COUNTS_FILE}")
-        return Cut([self.day], self._rows_in(folders[0]), **counts)
+        return folder
 
     def _rows_in(self, folder: str) -> DataFrame:
         return self.spark.read.schema(STAGE_SCHEMA).json(folder, mode="FAILFAST")

@@ -1,20 +1,63 @@
-"""A Parquet table that takes upserts at the cost of the updates, not of the table."""
+"""A partitioned Parquet table whose upserts rewrite only the partitions that they change.
 
-from collections.abc import Sequence
+Rewritten partitions go to a new folder, which is then published (see ``revisions``). Each partition
+is read from the last folder that has it, so a read is a plain scan.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.operators.merge import last_per_key, upsert
+from tillbook.operators.merge import upsert
+from tillbook.scratch import materialize
+from tillbook.session import shuffle_partitions
+from tillbook.sources import files
 from tillbook.sources.revisions import Revisions
 
-# How many upserts may pile up before the next one rewrites the table whole.
-MAX_PENDING_UPSERTS = 30
+KEYS_PER_RANGE = 4_000_000
+# Ranges and hashes wrap around after this many, so that scattered keys cannot each get a folder.
+N_FOLDERS = 4096
+
+
+class Partitioning(NamedTuple):
+    """A folder ``name=value`` per value of ``sql``, a date or integer made from ``columns``."""
+
+    name: str
+    sql: str
+    columns: tuple[str, ...]
+
+
+ONE_PARTITION = Partitioning("part", "0", ())
+
+
+def by_date(column: str) -> Partitioning:
+    """One partition per date."""
+    return Partitioning(column, column, (column,))
+
+
+def by_key_range(column: str, n_keys: int = KEYS_PER_RANGE) -> Partitioning:
+    """Partitions of consecutive ids. New ids are the highest, so they touch the last one or two."""
+    sql = f"pmod({column} DIV {n_keys}, {N_FOLDERS})"
+    return Partitioning(f"{column}_by_{n_keys}", sql, (column,))
+
+
+def by_hash(column: str) -> Partitioning:
+    """Partitions for a column of which each upsert brings only a few values."""
+    return Partitioning(f"{column}_hash", f"pmod(hash({column}), {N_FOLDERS})", (column,))
+
+
+class Draft(NamedTuple):
+    """A written folder that readers don't see yet: the whole table, or some of its partitions."""
+
+    folder: str
+    whole: bool
 
 
 class KeyedTable:
-    """A whole copy of the table, plus the upserts since then, which are merged in on reading.
+    """A table with one row per key. Its first key column leads the order within each file.
 
     Until its first write the table holds the rows of ``start``, whose files are never changed.
     """
@@ -25,64 +68,139 @@ class KeyedTable:
         root: str,
         schema: T.StructType | str,
         keys: Sequence[str],
+        partitioning: Partitioning = ONE_PARTITION,
         start: DataFrame | None = None,
-        max_pending: int = MAX_PENDING_UPSERTS,
     ):
         self.spark = spark
         self.revisions = Revisions(spark, root)
         declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = declared.toNullable()
-        self.keys = keys
+        self.keys = list(keys)
+        self.partitioning = partitioning
         self.start = start
-        self.max_pending = max_pending
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self.revisions.latest() is not None
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned DataFrame."""
-        folders = self.revisions.current()
-        if not folders:
-            return self._empty() if self.start is None else self.start
-        whole, *pending = folders
-        rows = self.read_folder(whole)
-        return upsert(rows, self._latest(pending), self.keys) if pending else rows
+        if self.start is not None and not self.exists():
+            return self.start
+        return self._scan(self.partitions().values())
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that have a key of ``wanted``, which is read several times.
+
+        Only the partitions that can hold them are opened, and in those, only their range of keys.
+        """
+        rows = self.read()
+        if self.exists():
+            lead = F.col(self.keys[0])
+            follows_key = set(self.partitioning.columns) <= set(self.keys)
+            names = F.collect_set(self._folder_name()) if follows_key else F.lit(None)
+            lowest, highest, names = wanted.agg(F.min(lead), F.max(lead), names).first()
+            rows = (self._read_only(names) if follows_key else rows).where(
+                lead.between(lowest, highest)
+            )
+        return rows.join(wanted.select(self.keys), self.keys, "left_semi").select(self.schema.names)
 
     def upsert(self, updates: DataFrame) -> None:
-        """Add or overwrite rows, one per key. Repeating an upsert changes nothing."""
-        n_current = len(self.revisions.current())
-        if n_current == 0:
-            self.replace(updates if self.start is None else upsert(self.start, updates, self.keys))
-            return
-        self.revisions.publish(self.write_draft(updates), whole=False)
-        if n_current > self.max_pending:
-            self.replace(self.read())
+        """Add or overwrite rows, one per key. Repeating an upsert writes nothing."""
+        self.publish(self.draft_upsert(updates))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self.publish(self.draft_replace(rows))
 
     def create(self) -> None:
         """Write the table as it starts out, unless it has been written already."""
-        if not self.revisions.current():
+        if not self.exists():
             self.replace(self.read())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self.revisions.publish(self.write_draft(rows), whole=True)
-
-    def write_draft(self, rows: DataFrame) -> str:
-        """Write rows to a folder that readers don't see yet."""
-        draft = self.revisions.draft()
+    def draft_upsert(self, updates: DataFrame) -> Draft | None:
+        """Rewrite the partitions that gain, change or lose a row, if there are any."""
+        updates = materialize(updates.to(self.schema))
+        if not self.exists():
+            return self.draft_replace(upsert(self.read(), updates, self.keys))
+        both = updates.union(self.read_matching(updates))
+        changed = both.groupBy(self.schema.names).agg(F.count("*").alias("_n")).where("_n = 1")
+        touched = changed.agg(F.collect_set(self._folder_name())).first()[0]
+        if not touched:
+            return None
+        merged = upsert(self._read_only(touched), updates, self.keys)
+        folder = self._write(merged.where(F.array_contains(F.lit(touched), self._folder_name())))
+        # A partition that lost all its rows needs an empty folder to hide its older one.
+        for name in touched:
+            files.make_folder(self.spark, f"{folder}/{name}")
+        return Draft(folder, whole=False)
+
+    def draft_replace(self, rows: DataFrame) -> Draft:
+        """Write ``rows`` as the whole table."""
+        return Draft(self._write(rows), whole=True)
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a draft, to check them before they are published."""
+        return self._scan(self._partitions_in([draft.folder]).values())
+
+    def publish(self, draft: Draft | None) -> None:
+        """Show a draft to readers, all its partitions at once."""
+        if draft:
+            self.revisions.publish(*draft)
+
+    def partitions(self) -> dict[str, str]:
+        """The current folder of each partition, by the folder's name."""
+        return self._partitions_in(self.revisions.current())
+
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer need. Expiring them is left to the owner."""
+        live, folders = set(self.partitions().values()), self.revisions.superseded()
+        for number, revision in enumerate(self.revisions.current()):
+            own = self._partitions_in([revision]).values()
+            is_spent = number > 0 and live.isdisjoint(own)
+            folders += [revision] if is_spent else [path for path in own if path not in live]
+        return folders
+
+    def _partitions_in(self, revisions: Iterable[str]) -> dict[str, str]:
+        found = {
+            name: f"{revision}/{name}"
+            for revision in revisions
+            for name in files.list_names(self.spark, revision)
+            if not name.startswith(("_", "."))
+        }
+        column = self.partitioning.name
+        if any(not name.startswith(f"{column}=") for name in found):
+            raise ValueError(f"{self.revisions.root} is not partitioned by {column}")
+        return found
+
+    def _folder_name(self) -> Column:
+        name, sql, _ = self.partitioning
+        return F.expr(f"'{name}=' || coalesce(string({sql}), '__HIVE_DEFAULT_PARTITION__')")
+
+    def _read_only(self, names: Iterable[str]) -> DataFrame:
+        current = self.partitions()
+        return self._scan(current[name] for name in names if name in current)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if not (folders := list(folders)):
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).select(nulls).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.revisions.root)
+        return reader.parquet(*folders).select(self.schema.names)
+
+    def _write(self, rows: DataFrame) -> str:
+        """Sorted ranges give most partitions one file, and split a large one between tasks."""
+        name, sql, _ = self.partitioning
         # Column metadata reaches the files only on an alias; the optimizer drops it elsewhere.
         described = [F.col(f.name).alias(f.name, metadata=f.metadata) for f in self.schema]
-        rows.to(self.schema).select(described).write.parquet(draft)
-        return draft
-
-    def read_folder(self, folder: str) -> DataFrame:
-        """The rows in one of the table's folders, published or not."""
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def _latest(self, folders: list[str]) -> DataFrame:
-        if len(folders) == 1:
-            return self.read_folder(folders[0])
-        schema = T.StructType([*self.schema, T.StructField("revision", T.LongType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.revisions.root)
-        return last_per_key(reader.parquet(*folders), self.keys, ["revision"]).drop("revision")
-
-    def _empty(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        folder = self.revisions.draft()
+        (
+            rows.to(self.schema)
+            .select(described)
+            .withColumn(name, F.expr(sql))
+            .repartitionByRange(shuffle_partitions(self.spark), name, *self.keys)
+            .sortWithinPartitions(name, *self.keys)
+            .write.partitionBy(name)
+            .parquet(folder)
+        )
+        return folder

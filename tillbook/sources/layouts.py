@@ -1,84 +1,14 @@
-"""Layouts that do the work of indexes: sales in a folder per date, and tables bucketed by a key."""
+"""Tables bucketed by a key, which does the work of an index on it."""
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.model import SALES, ForeignKey, Table, table_schema
-from tillbook.operators.merge import side_by_side, upsert
-from tillbook.scratch import materialize
-from tillbook.session import shuffle_partitions
-from tillbook.sources import files
-from tillbook.sources.revisions import Revisions
+from tillbook.model import ForeignKey, Table, table_schema
 
 ROWS_PER_BUCKET = 5_000_000
-# A bucket this many times the size of the mean one is too much for the one task that would read it.
-MAX_BUCKET_SKEW = 2
-
-
-class SalesByDate:
-    """The sales table with one folder per ``sale_date``. A filter on it reads only its folders.
-
-    An upsert writes the dates it touches as a new revision, and each date is read from the latest
-    revision that has it. A sale that moves therefore leaves one date and joins the other at once.
-    ``replace(read())`` folds many revisions back into one.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.revisions = Revisions(spark, root)
-
-    def read(self) -> DataFrame:
-        """The sales as they are now."""
-        revisions = self.revisions.current()
-        if not revisions:
-            raise FileNotFoundError(f"no sales have been written to {self.revisions.root}")
-        latest = {
-            name: f"{revision}/{name}"
-            for revision in revisions
-            for name in files.list_names(self.spark, revision)
-            if name.startswith("sale_date=")
-        }
-        reader = self.spark.read.schema(table_schema(SALES)).option("basePath", self.revisions.root)
-        return reader.parquet(*(latest.values() or revisions)).select(SALES.columns)
-
-    def replace(self, sales: DataFrame) -> None:
-        """Make ``sales`` the whole table."""
-        self.revisions.publish(self._write_draft(sales), whole=True)
-
-    def upsert(self, updates: DataFrame) -> DataFrame:
-        """Upsert one row per sale, rewriting only the dates that gain, change or lose one.
-
-        Returns the sales that changed date, with the date each ``moved_from``.
-        """
-        stored = self.read()
-        updates = materialize(updates)
-        matched = stored.join(updates.select("sale_id"), "sale_id", "semi")
-        changes = materialize(
-            side_by_side(matched, updates, SALES, "right")
-            .where("NOT old <=> new")
-            .selectExpr("sale_id", "old.sale_date AS moved_from", "new.sale_date AS moved_to")
-        )
-        dates = changes.selectExpr("explode(array(moved_from, moved_to)) AS day").dropna()
-        touched = [row[0] for row in dates.selectExpr("string(day)").distinct().collect()]
-        if touched:
-            merged = upsert(stored, updates, [SALES.key])
-            listed = ", ".join(f"DATE '{day}'" for day in touched)
-            draft = self._write_draft(merged.where(f"sale_date IN ({listed})"))
-            # A date that lost all its sales needs an empty folder to hide its older one.
-            for day in touched:
-                files.make_folder(self.spark, f"{draft}/sale_date={day}")
-            self.revisions.publish(draft, whole=False)
-        return changes.where("moved_from <> moved_to").drop("moved_to")
-
-    def _write_draft(self, sales: DataFrame) -> str:
-        """Ranges of date and id give most dates one file, and split a busy date between tasks."""
-        draft = self.revisions.draft()
-        order = ["sale_date", "sale_id"]
-        ranged = sales.repartitionByRange(shuffle_partitions(self.spark), *order)
-        ranged.sortWithinPartitions(*order).write.partitionBy("sale_date").parquet(draft)
-        return draft
+MIN_BUCKETS = 8
 
 
 class BucketedTable:
@@ -111,7 +41,7 @@ class BucketedTable:
     def write(self, rows: DataFrame) -> None:
         """Write the table. Most buckets get one file; Spark splits an oversized one."""
         (
-            rows.withColumn("bucket", self._bucket())
+            rows.withColumn("bucket", F.pmod(F.hash(self.column), F.lit(self.n_buckets)))
             .hint("rebalance", "bucket")
             .select(self.table.columns)
             .write.bucketBy(self.n_buckets, self.column)
@@ -133,21 +63,7 @@ class BucketedTable:
         """The rows with one value of the column."""
         return self.read().where(F.col(self.column) == value)
 
-    def read_balanced(self) -> DataFrame:
-        """The rows for a full scan: bucketed, unless a hot key has swollen one bucket.
-
-        One task reads a whole bucket. Plain files are split by size, at the price of a shuffle.
-        """
-        plain = self.spark.read.schema(table_schema(self.table)).parquet(self.path)
-        sizes = plain.groupBy(self._bucket()).count()
-        skewed = f"max(count) > {MAX_BUCKET_SKEW} * sum(count) / {self.n_buckets}"
-        return plain if sizes.selectExpr(skewed).first()[0] else self.read()
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(self.column), F.lit(self.n_buckets))
-
 
 def buckets_for(rows: DataFrame) -> int:
-    """Enough buckets to keep each a fair load for one task, and to give every core one."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, rows.count() // ROWS_PER_BUCKET)
+    """Enough buckets to keep each a fair load for one task. It depends on the data alone."""
+    return max(MIN_BUCKETS, rows.count() // ROWS_PER_BUCKET)

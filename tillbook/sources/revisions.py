@@ -30,6 +30,13 @@ class Revisions:
         """Show a finished draft to readers. A ``whole`` one supersedes all before it."""
         files.write_json(self.spark, self._marker(draft, whole), {})
 
+    def latest(self) -> str | None:
+        """The last revision that was published, if any was."""
+        for folder in map(self._folder, reversed(self._numbers())):
+            if any(files.exists(self.spark, self._marker(folder, kind)) for kind in (True, False)):
+                return folder
+        return None
+
     def current(self) -> list[str]:
         """The last whole revision and the partial ones published since, oldest first."""
         folders = []

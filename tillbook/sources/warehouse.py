@@ -1,64 +1,91 @@
-"""The four normalized tables as Parquet under one folder."""
+"""The four normalized tables as Parquet under one folder, and plain SQL over loaded tables."""
 
 import logging
+import threading
+from collections.abc import Callable
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.model import TABLES, Table, Tables, table_schema
+from tillbook.model import SALES, TABLES, Table, Tables, table_schema
 from tillbook.operators.constraints import require_constraints
 from tillbook.session import concurrently
-from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.keyed_table import Draft, KeyedTable, by_date, by_key_range
 
 log = logging.getLogger(__name__)
+_naming_tables = threading.Lock()
 
 
 class Target(Protocol):
     """Where a load delivers: a ``Warehouse`` or a ``Database``."""
 
+    spark: SparkSession
+    location: str
+
     def exists(self) -> bool:
         """Whether all four tables exist."""
 
     def create(self) -> None:
         """Create those of the four tables that don't exist yet."""
 
-    def upsert(self, table: Table, updates: DataFrame) -> None:
-        """Apply the updates to one table, all or none of them."""
+    def prepare(self, table: Table, updates: DataFrame) -> Callable[[], None]:
+        """Get an upsert ready, unseen by readers. Calling the result applies all of it or none."""
 
     def read(self) -> Tables:
         """The four tables as they are now."""
 
+    def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows of one table that have a key of ``wanted``."""
+
 
 def upsert_tables(target: Target, updates: Tables) -> None:
     """Upsert the four tables, parents first, so that a stop at any point leaves no orphan."""
-    for table in TABLES:
-        target.upsert(table, updates[table.name])
+    steps = (partial(target.prepare, table, updates[table.name]) for table in TABLES)
+    for table, apply in zip(TABLES, concurrently(target.spark, *steps), strict=True):
+        apply()
         log.info("upserted %s", table.name)
 
 
+def register_views(target: Target) -> None:
+    """Offer the four tables, as they are now, to ``spark.sql`` under their names."""
+    for name, rows in target.read().items():
+        rows.createOrReplaceTempView(name)
+
+
+def run_sql(target: Target, query: str) -> DataFrame:
+    """Run any SQL query on the four tables. It sees every load that has ended."""
+    with _naming_tables:
+        register_views(target)
+        return target.spark.sql(query)
+
+
+def model_table(
+    spark: SparkSession, root: str, table: Table, start: DataFrame | None = None
+) -> KeyedTable:
+    """One table of the model under ``root``: sales by date, the others by ranges of their key."""
+    partitioning = by_date("sale_date") if table == SALES else by_key_range(table.key)
+    path = f"{root}/{table.name}"
+    return KeyedTable(spark, path, table_schema(table), [table.key], partitioning, start)
+
+
 class Warehouse:
-    """One ``KeyedTable`` per table of the model.
+    """One ``model_table`` per table of the model.
 
     ``start`` takes over tables kept elsewhere: each is read from there until it is first written.
     """
 
     def __init__(self, spark: SparkSession, root: str, start: Tables | None = None):
         self.spark = spark
+        self.location = root.rstrip("/")
         self.tables = {
-            table.name: KeyedTable(
-                spark,
-                f"{root}/{table.name}",
-                table_schema(table),
-                [table.key],
-                start[table.name] if start else None,
-            )
+            table.name: model_table(spark, root, table, start[table.name] if start else None)
             for table in TABLES
         }
 
     def exists(self) -> bool:
         """Whether all four tables have been written."""
-        return all(table.revisions.current() for table in self.tables.values())
+        return all(table.exists() for table in self.tables.values())
 
     def create(self) -> None:
         """Write the tables that don't exist yet, with their declared types and constraints."""
@@ -68,23 +95,30 @@ class Warehouse:
         """The four tables as they are now."""
         return {name: table.read() for name, table in self.tables.items()}
 
-    def upsert(self, table: Table, updates: DataFrame) -> None:
-        """Apply the updates to one table, all or none of them."""
-        self.tables[table.name].upsert(updates)
+    def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows of one table that have a key of ``wanted``."""
+        return self.tables[table.name].read_matching(wanted)
+
+    def prepare(self, table: Table, updates: DataFrame) -> Callable[[], None]:
+        """Rewrite the partitions that the updates change. Calling the result publishes them."""
+        return partial(self.publish, table.name, self.tables[table.name].draft_upsert(updates))
+
+    def publish(self, name: str, draft: Draft | None) -> None:
+        """Show one table's draft to readers."""
+        self.tables[name].publish(draft)
 
     def replace(self, tables: Tables) -> None:
         """Replace the given tables. They are published in the given order once all are written."""
-        writes = [partial(self.tables[name].write_draft, rows) for name, rows in tables.items()]
-        self._publish(dict(zip(tables, concurrently(self.spark, *writes), strict=True)))
+        for name, draft in self._drafts(tables).items():
+            self.publish(name, draft)
 
     def replace_checked(self, tables: Tables) -> None:
         """Replace all four tables, parents first, unless what was written breaks a constraint."""
-        drafts = {name: table.write_draft(tables[name]) for name, table in self.tables.items()}
-        require_constraints(
-            {name: table.read_folder(drafts[name]) for name, table in self.tables.items()}
-        )
-        self._publish(drafts)
-
-    def _publish(self, drafts: dict[str, str]) -> None:
+        drafts = self._drafts({name: tables[name] for name in self.tables})
+        require_constraints({name: self.tables[name].read_draft(drafts[name]) for name in drafts})
         for name, draft in drafts.items():
-            self.tables[name].revisions.publish(draft, whole=True)
+            self.publish(name, draft)
+
+    def _drafts(self, tables: Tables) -> dict[str, Draft]:
+        writes = [partial(self.tables[name].draft_replace, rows) for name, rows in tables.items()]
+        return dict(zip(tables, concurrently(self.spark, *writes), strict=True))

@@ -8,32 +8,47 @@ from tillbook.model import LOADED_COLUMNS
 from tillbook.operators.conform import typed
 from tillbook.operators.normalize import normalize
 from tillbook.operators.records import Deliveries
-from tillbook.scratch import materialize
-from tillbook.sources.inbox import number_lines, stream_inbox
-from tillbook.sources.keyed_table import KeyedTable
+from tillbook.scratch import materialize, temporary_steps
+from tillbook.sources.inbox import in_portions, read_inbox, stream_arrivals
+from tillbook.sources.keyed_table import KeyedTable, by_hash
 from tillbook.sources.warehouse import Target, upsert_tables
-from tillbook.streaming.runner import run_batches
+from tillbook.streaming.runner import BATCH_BYTES, run_batches
 
 _REJECTED_SCHEMA = "file_name string, line_no bigint, reason string, line_text string"
 
 
 def ingest_files(
-    spark: SparkSession, inbox: str, target: Target, folder: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    target: Target,
+    folder: str,
+    every: str | None = None,
+    max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Load the files in ``inbox`` that earlier runs have not, as if one by one in name order.
 
     Files must appear complete and in name order, and carry whole sales. Malformed and bad records
-    are set aside, and the table of all those so far is returned. Every write is an upsert, so a
-    batch that is replayed after a stop duplicates nothing. ``folder`` keeps the progress.
+    are set aside, and the table of all those so far is returned. ``folder`` keeps the progress.
+
+    A backlog is loaded in portions of whole files, of about ``max_bytes`` each. After a stop only
+    the unfinished portion is loaded again, which duplicates nothing, as every write is an upsert.
     """
-    rejected = KeyedTable(spark, f"{folder}/rejected", _REJECTED_SCHEMA, ["file_name", "line_no"])
+    keys = ["file_name", "line_no"]
+    rejected = KeyedTable(spark, f"{folder}/rejected", _REJECTED_SCHEMA, keys, by_hash("file_name"))
+    loaded = KeyedTable(spark, f"{folder}/loaded", "file_name string", ["file_name"])
 
-    def load(batch: DataFrame) -> None:
-        records = materialize(_assessed_records(number_lines(batch, inbox)))
+    def load(names: list[str]) -> None:
+        records = materialize(_assessed_records(read_inbox(spark, inbox, names)))
         rejected.upsert(records.where("reason IS NOT NULL").select(rejected.schema.names))
         upsert_tables(target, normalize(records.where("reason IS NULL"), load_order="file_name"))
+        loaded.upsert(spark.tvf.explode(F.lit(names)).toDF("file_name"))
+
+    def load_arrivals(arrivals: DataFrame) -> None:
+        for names in in_portions(arrivals.join(loaded.read(), "file_name", "anti"), max_bytes):
+            with temporary_steps(spark):
+                load(names)
 
-    run_batches(stream_inbox(spark, inbox), load, folder, every)
+    run_batches(stream_arrivals(spark, inbox), load_arrivals, folder, every)
     return rejected.read()
 
 

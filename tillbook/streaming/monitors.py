@@ -18,7 +18,7 @@ from tillbook.operators.consistency import catalog_problems
 from tillbook.operators.frames import lookup
 from tillbook.operators.normalize import sale_totals
 from tillbook.scratch import materialize
-from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.keyed_table import KeyedTable, by_date, by_key_range
 from tillbook.streaming.runner import run_appending, run_batches
 
 # The nightly load of a day starts at 02:00 on the next.
@@ -60,11 +60,10 @@ def check_catalog(
 
 
 def keep_sale_totals(arrivals: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Keep the total of each sale and day current. A batch writes only the totals it changed."""
+    """Keep the total of each sale and day current. A batch rewrites only the days it changed."""
     totals = sale_totals(typed(arrivals))
-    table = KeyedTable(
-        arrivals.sparkSession, f"{folder}/table", totals.schema, ["sale_id", "sale_date"]
-    )
+    spark, keys = arrivals.sparkSession, ["sale_id", "sale_date"]
+    table = KeyedTable(spark, f"{folder}/table", totals.schema, keys, by_date("sale_date"))
     run_batches(totals, table.upsert, folder, every, mode="update")
     return table.read()
 
@@ -93,7 +92,7 @@ def alert_on_conflicts(arrivals: DataFrame, folder: str, every: str | None = Non
     The table keeps the two earliest distinct values of every customer and column, by ``line_no``,
     and the alerts are its rows that have both. Those two and a new batch determine the next two,
     so the table is all the state there is: a late row revises an alert, and a batch that is
-    replayed changes nothing.
+    replayed changes nothing. A batch reads only the partitions of its own customers.
     """
     spark = arrivals.sparkSession
     values = (
@@ -101,15 +100,15 @@ def alert_on_conflicts(arrivals: DataFrame, folder: str, every: str | None = Non
         .unpivot(["customer_id", "line_no"], list(WATCHED_COLUMNS), "column_name", "value")
         .dropna()
     )
-    table = KeyedTable(spark, f"{folder}/table", _SIGHTING_SCHEMA, _SIGHTING_KEYS)
+    by_customer = by_key_range("customer_id")
+    table = KeyedTable(spark, f"{folder}/table", _SIGHTING_SCHEMA, _SIGHTING_KEYS, by_customer)
 
     def revise(batch: DataFrame) -> None:
         seen = materialize(
             batch.groupBy(*_SIGHTING_KEYS, "value").agg(F.min("line_no").alias("line_no"))
         )
         earlier = (
-            table.read()
-            .join(seen.select(_SIGHTING_KEYS).distinct(), _SIGHTING_KEYS, "semi")
+            table.read_matching(seen.select(_SIGHTING_KEYS).distinct())
             .selectExpr(
                 *_SIGHTING_KEYS,
                 "stack(2, first_seen, first_line_no, conflicting, conflict_line_no)"

@@ -12,14 +12,20 @@ from tillbook.session import shuffle_partitions
 from tillbook.sources.dataset import EXTRACT_SCHEMA
 from tillbook.sources.files import file_stream
 
+# The input of one batch, which is the most work that a failure can undo.
+BATCH_BYTES = 64 << 30
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _starting = threading.Lock()
 
 
-def stream_extract(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Extract rows as their Parquet files arrive in a folder, or come to match a glob."""
+def stream_extract(spark: SparkSession, path: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Extract rows as their Parquet files arrive in a folder, or come to match a glob.
+
+    A backlog comes in batches of ``max_bytes``, or of one file if that is larger.
+    """
     reader = file_stream(spark).schema(EXTRACT_SCHEMA)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+    return reader.option("maxBytesPerTrigger", max_bytes).parquet(path)
 
 
 def run_batches(
