@@ -1,10 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset folder. All
-but the last return rows of ``docs`` with their columns unchanged. A stage's result is written to
-the shared folder before the next one starts.
+but the last return rows of ``docs`` with their columns unchanged, whatever those are called.
+
+The quality stage drops rows without an id and null or blank texts, and the exact stage leaves one
+of repeated rows. A null source is a source. Texts of any length go through whole, ties go to the
+smaller id, and an empty table gives no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm import queries
@@ -13,8 +18,10 @@ from tillbook.llm.jaccard_join import drop_near_duplicates
 from tillbook.llm.mixing import apply_mix, plan_mix
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.quality import keep_good_documents
-from tillbook.llm.tasks import saved
+from tillbook.llm.tasks import LARGE_ROWS
 from tillbook.llm.tokens import TextEncoder, vocabulary_file
+from tillbook.scratch import new_folder, temporary_steps, write_and_read
+from tillbook.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +60,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the dataset's ``documents``."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the dataset's ``documents``, and return the pieces.
+
+    Each result is written under its stage's name to the new folder ``output_dir``, by default one
+    in the shared folder. The stage's own intermediate results are then removed.
+    """
+    folder = output_dir or new_folder(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_steps(spark):
+            docs = write_and_read(stage(spark, docs, sf_dir), f"{folder}/{name}", LARGE_ROWS)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.output_dir)
