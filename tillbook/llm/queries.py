@@ -1,5 +1,7 @@
 """Each corpus operator applied to a whole table of a dataset folder, with production settings."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tillbook.llm.tokens import TextEncoder, vocabulary_file
 from tillbook.llm.vector_search import top_inner_products
 from tillbook.scratch import new_folder
 
+# What some of the queries return, stated a second time in plain SQL for the tests.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 VOCABULARY = "word_bpe_49k.json"
 FILE_END_ID = 1
 PACKING_END_ID = 2
