@@ -46,6 +46,7 @@ def unlabelled_page(n: int) -> tuple[str, str]:
         ('<form><div class="with-sidebar"><h1>T</h1><p>body</p></div></form>', "T body"),
         ("<div><section><p>first and longer</section><section><p>next", "first and longer next"),
         ("<nav><a href='/'>home</a></nav><article></article><footer>end</footer>", ""),
+        ('<h2 id="related-work">Work</h2><pre>x <i class="comment"># y</i></pre>', "Work x # y"),
         ("plain text", "plain text"),
     ],
 )

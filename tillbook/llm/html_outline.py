@@ -150,7 +150,8 @@ class _Page:
         in_link = top.in_link or name == "a" and "href" in attributes.lower()
         self._n_open[name] += 1
         if not is_block:
-            muted = top.muted or sure or hinted
+            in_code = self._n_open["pre"] or self._n_open["code"]
+            muted = top.muted or sure or hinted and not in_code
             self._stack.append(
                 _Open(name, top.key, False, in_link, top.in_article, muted, top.region)
             )
@@ -211,6 +212,8 @@ class _Page:
 def _described(name: str, attributes: str, in_article: bool) -> tuple[bytes, Kind, bool, bool]:
     """An element's role and kind, whether it surely is furniture, and whether a label hints so."""
     named = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    if name in HEADINGS:
+        named.pop("id", None)  # It repeats the heading's own words.
     labels = " ".join(named.get(key, "") for key in ("class", "id", "role"))
     words = sorted({word.lower() for word in _LABEL_WORD.findall(labels)})
     kind = Kind.TITLE if name == "h1" else Kind.PARAGRAPH if name in PARAGRAPHS else Kind.BOX
