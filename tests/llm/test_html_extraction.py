@@ -21,10 +21,11 @@ def unlabelled_page(n: int) -> tuple[str, str]:
     blocks += ["A line that many articles have."] * (n % 5 > 0)
     links = "".join(f'<li><a href="/{k}">{prose(n + k, 1)}</a>' for k in range(3 + n % 3))
     posts = "".join(f'<div class="f"><i>u{k}</i><p>{prose(n - k, 25)}</div>' for k in range(n % 7))
+    posts += f'<div class="h">{prose(n, 400)}</div>' * (n == 8)
     html = (
         f'<html><body><ul class="a">{links}</ul><div class="b">{prose(-n - 1, 12)}</div>'
         f'<div class="c" id="post-{n}"><h1>Title {n}</h1><div class="d">'
-        f'<div class="n">{prose(7, 30)}</div><p>{"<p>".join(blocks)}</div>'
+        f'<div class="n">{prose(7, 30)}</div><p>{"<p>".join(blocks)}<ul>{links}</ul></div>'
         f'<div class="e"><h3>Readers say</h3>{posts}</div></div><div class="g">{prose(8, 90)}</div>'
     )
     return html, " ".join([f"Title {n}", *blocks])
@@ -47,6 +48,7 @@ def unlabelled_page(n: int) -> tuple[str, str]:
         ("<div><section><p>first and longer</section><section><p>next", "first and longer next"),
         ("<nav><a href='/'>home</a></nav><article></article><footer>end</footer>", ""),
         ('<h2 id="related-work">Work</h2><pre>x <i class="comment"># y</i></pre>', "Work x # y"),
+        ("<main><div><p>short</p></div><div id=x>no</div></main><div>much longer</div>", "short"),
         ("plain text", "plain text"),
     ],
 )
@@ -84,7 +86,7 @@ def test_templates_tell_articles_from_unlabelled_furniture(spark):
     ]
     template = {row.key: row for row in deduce_templates(pages).collect()}
     assert {row.host for row in template.values()} == {"shop.example"}
-    assert sum(row.is_fixed_text for row in template.values()) == 3
+    assert sum(row.is_text and not row.is_slot for row in template.values()) == 3
     root_class = template[ROOT_KEY].class_id
     assert all((row.slot in template) != (row.class_id == root_class) for row in template.values())
 

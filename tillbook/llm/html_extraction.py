@@ -29,9 +29,11 @@ MIN_SUPPORT = 0.75
 MIN_AGREEMENT = 0.9
 # A host whose varying prose is under this share of its constant prose serves copies of one page.
 MIN_VARIETY = 0.2
-# How much more prose counts inside an element that calls itself the article.
+# How much more prose counts inside an element that calls itself the article or the main part.
 ARTICLE_PRIOR = 4
-# Outside such an element, a text with a smaller share outside links is navigation.
+# A slot with this share of its host's prose is the article on every page that has it.
+MAIN_SLOT_SHARE = 0.4
+# Outside an article element, a text with a smaller share outside links is navigation.
 MIN_PROSE_SHARE = 0.2
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
@@ -41,7 +43,7 @@ _OUTLINES = (
 )
 _PLACEMENTS = (
     "host string, key long, class_id long, role long, rank int, slot long, in_order boolean, "
-    "held long, varying long, constant long"
+    "held long, varying long, constant long, page_prose long"
 )
 
 
@@ -57,17 +59,17 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     templates = saved(deduce_templates(pages)) if templates is None else templates
     by_host = templates.groupBy("host").agg(
-        F.expr("collect_list(key) FILTER (WHERE is_fixed_text) AS fixed"),
-        F.expr("collect_list(struct(key, mean_prose)) FILTER (WHERE mean_prose > 0) AS slots"),
+        F.expr("collect_list(key) FILTER (WHERE NOT is_slot AND NOT is_text) AS closed"),
+        F.expr("collect_list(struct(key, prose_share)) FILTER (WHERE prose_share > 0) AS slots"),
     )
 
     def compress(page_id: int, url: str, host: str, html: bytes) -> Iterator[tuple]:
         yield page_id, url, host, zstandard.compress(html, 1)
 
-    def extract(host, page_id, url, html, fixed, slots) -> Iterator[tuple]:
+    def extract(host, page_id, url, html, closed, slots) -> Iterator[tuple]:
         tokens = outline(zstandard.decompress(html).decode(errors="replace"))
-        mean_prose = {slot["key"]: slot["mean_prose"] for slot in slots or ()}
-        yield page_id, url, (text := main_text(tokens, set(fixed or ()), mean_prose)), len(text)
+        shares = {slot["key"]: slot["prose_share"] for slot in slots or ()}
+        yield page_id, url, (text := main_text(tokens, set(closed or ()), shares)), len(text)
 
     hosted = _hosted(pages)
     packed = map_rows(hosted, compress, "page_id long, url string, host string, html binary")
@@ -79,8 +81,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     """One row per ``host`` and token ``key`` of its template.
 
     A token has its ``class_id`` and its ``rank`` there. Its class nests in the gap that follows the
-    token ``slot``. ``is_fixed_text`` marks a text whose element never holds any other, and
-    ``mean_prose`` tells how much varying prose an element holds per page.
+    token ``slot``. ``is_slot`` tells whether its element has prose of its own that varies, rather
+    than fixed text or links, and ``prose_share`` how much of the host's varying prose it holds.
     """
 
     def sketch(page_id: int, host: str, html: bytes) -> Iterator[tuple]:
@@ -96,7 +98,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     )
 
     token = ["host", "key", "class_id", "role"]
-    sums = [F.sum(name).alias(name) for name in ("n", "held", "varying", "constant")]
+    sums = [F.sum(name).alias(name) for name in ("n", "held", "varying", "constant", "page_prose")]
     host = Window.partitionBy("host")
     of_class, of_role = Window.partitionBy("host", "class_id"), Window.partitionBy("host", "role")
     agrees = F.col("usual.in_order") & (F.col("usual.n") >= MIN_AGREEMENT * F.col("n"))
@@ -111,31 +113,34 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "is_valid": F.bool_and(agrees).over(of_class) & varied,
-                "is_fixed_text": F.col("held").isNull() & (F.sum("varying").over(of_role) == 0),
-                "mean_prose": F.col("held") / F.col("n"),
+                "is_text": F.col("held").isNull(),
+                "is_slot": F.sum("varying").over(of_role) > 0,
+                "prose_share": F.try_divide("held", "page_prose"),
             }
         )
         .where("is_valid")
-        .select(*token[:3], "usual.rank", "usual.slot", "is_fixed_text", "mean_prose")
+        .select(*token[:3], "usual.rank", "usual.slot", "is_text", "is_slot", "prose_share")
     )
 
 
-def main_text(tokens: Sequence[Token], fixed: set[int], mean_prose: dict[int, float]) -> str:
-    """The article of one page, given its template's fixed texts and the prose of its slots.
+def main_text(tokens: Sequence[Token], closed: set[int], shares: dict[int, float]) -> str:
+    """The article of one page, given its template's ``closed`` elements and its slots' shares.
 
-    It starts from the element with the most prose, here and across the host, and widens to the
-    article element around it and past elements that repeat, such as sections. A title just before
-    it belongs to it, with any lead between them.
+    It starts from the host's main slot, or else from the element with the most prose, and widens to
+    the article element around it and past elements that repeat, such as sections. A title just
+    before it belongs to it, with any lead between them.
     """
     if not tokens:
         return ""
     keys, kinds, prose, texts = zip(*tokens, strict=True)
-    elements, owners = _elements(keys, kinds, [n * (k not in fixed) for k, n in zip(keys, prose)])
+    elements, owners = _elements(keys, kinds, prose, closed)
     repeats = Counter(element.key for element in elements)
+    page_prose = sum(element.own for element in elements)
 
-    def merit(element: _Element) -> float:
-        prior = ARTICLE_PRIOR if element.article else 1
-        return prior * (element.held + mean_prose.get(element.key, 0))
+    def merit(element: _Element) -> tuple[float, float]:
+        prior = ARTICLE_PRIOR if element.in_main else 1
+        on_host = prior * shares.get(element.key, 0)
+        return on_host * (on_host >= MAIN_SLOT_SHARE), prior * element.held + on_host * page_prose
 
     body = max(elements, key=merit)
     body = body.article or body
@@ -146,7 +151,7 @@ def main_text(tokens: Sequence[Token], fixed: set[int], mean_prose: dict[int, fl
 
     def belongs(place: int) -> bool:
         owner = owners[place]
-        if keys[place] in fixed and not (owner.kind == Kind.TITLE and owner.article):
+        if owner.key in closed and not (owner.kind == Kind.TITLE and owner.article):
             return False
         if place < body.first and owner.box is not title.box:
             return False
@@ -188,14 +193,14 @@ def _placements(host, keys, kinds, prose, classes) -> Iterator[tuple]:
     places, disordered = _nest(keys, class_of)
     varying = [n * (key not in class_of) for key, n in zip(keys, prose, strict=True)]
     elements, owners = _elements(keys, kinds, varying)
-    held, own = Counter(), Counter()
+    held, own, page_prose = Counter(), Counter(), sum(varying)
     for element in elements:
         held[element.key] = max(held[element.key], element.held)
         own[element.key] += element.own
     for key, (place, rank, slot) in places.items():
         where = owners[place].key, rank, slot, class_of[key] not in disordered
         enclosed = held[key] if kinds[place] <= Kind.END else None
-        yield host, key, class_of[key], *where, enclosed, own[key], prose[place]
+        yield host, key, class_of[key], *where, enclosed, own[key], prose[place], page_prose
 
 
 def _nest(keys: Sequence[int], class_of: dict[int, int]) -> tuple[dict, set[int]]:
@@ -234,12 +239,13 @@ class _Element:
     parent: "_Element | None"
     box: "_Element | None" = None
     article: "_Element | None" = None
+    in_main: bool = False
     last: int = 0
     own: int = 0
     held: int = 0
 
 
-def _elements(keys, kinds, prose) -> tuple[list[_Element], list[_Element]]:
+def _elements(keys, kinds, prose, closed=()) -> tuple[list[_Element], list[_Element]]:
     """The elements in page order, and the element that each token belongs to."""
     elements, owners, current = [], [], None
     for place, kind in enumerate(kinds):
@@ -247,11 +253,12 @@ def _elements(keys, kinds, prose) -> tuple[list[_Element], list[_Element]]:
             parent, current = current, _Element(keys[place], kind, place, current)
             current.box = parent.box if kind >= Kind.PARAGRAPH else current
             current.article = current if kind == Kind.ARTICLE else parent and parent.article
+            current.in_main = kind in (Kind.MAIN, Kind.ARTICLE) or bool(parent and parent.in_main)
             elements.append(current)
         owners.append(current)
         if kind == Kind.END:
             current.last, current = place, current.parent
-        elif prose[place]:
+        elif prose[place] and current.key not in closed:
             current.own += prose[place]
             current.box.held += prose[place]
     return elements, owners

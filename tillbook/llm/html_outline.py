@@ -55,12 +55,13 @@ class Kind(IntEnum):
     """What a token is. The kinds before ``END`` start an element."""
 
     BOX = 0
-    ARTICLE = 1
-    PARAGRAPH = 2
-    TITLE = 3
-    END = 4
-    TEXT = 5
-    FURNITURE = 6
+    MAIN = 1
+    ARTICLE = 2
+    PARAGRAPH = 3
+    TITLE = 4
+    END = 5
+    TEXT = 6
+    FURNITURE = 7
 
 
 class Token(NamedTuple):
@@ -158,9 +159,9 @@ class _Page:
             return
         self._flush()
         region = _Region(top.region, doubtful=not sure) if sure or hinted else top.region
-        region.has_landmark |= name in ("h1", "main")
+        region.has_landmark |= kind in (Kind.TITLE, Kind.MAIN)
         key = xxh3_64_intdigest(role, top.key) >> 1
-        in_article = top.in_article or kind == Kind.ARTICLE
+        in_article = top.in_article or kind in (Kind.MAIN, Kind.ARTICLE)
         self._stack.append(_Open(name, key, True, in_link, in_article, top.muted, region))
         self._blocks.append(self._stack[-1])
         self._tokens.append(Token(key, kind))
@@ -217,8 +218,10 @@ def _described(name: str, attributes: str, in_article: bool) -> tuple[bytes, Kin
     labels = " ".join(named.get(key, "") for key in ("class", "id", "role"))
     words = sorted({word.lower() for word in _LABEL_WORD.findall(labels)})
     kind = Kind.TITLE if name == "h1" else Kind.PARAGRAPH if name in PARAGRAPHS else Kind.BOX
-    if {name, named.get("role")} & {"article", "main"} or named.get("itemprop") == "articleBody":
+    if "article" in (name, named.get("role")) or named.get("itemprop") == "articleBody":
         kind = Kind.ARTICLE
+    elif "main" in (name, named.get("role")):
+        kind = Kind.MAIN
     # An article's own header holds its title.
     allowed = {"header"} if in_article else set()
     hidden = "hidden" in named or bool(_INVISIBLE.search(named.get("style", "")))
