@@ -70,6 +70,20 @@ def test_even_blurred_orders_lose_no_link(spark):
     )
 
 
+@pytest.mark.parametrize("threshold", [0.35, 0.8])
+def test_the_bounds_hold_for_crowded_sets_of_all_sizes(spark, threshold):
+    rng = random.Random(2)
+    drawn = (rng.sample(range(size + 4), size) for size in rng.choices(range(1, 30), k=400))
+    sets = list({frozenset([*own, *[100 + n] * (n % 2)]) for n, own in enumerate(drawn)})
+    docs = documents(spark, [" ".join(map(str, own)) for own in sets])
+    found, _ = similar_pairs(docs, Similarity(n_words=1, threshold=threshold, counter_bits=4))
+    assert sorted((row.a, row.b) for row in found.collect()) == [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if 100 * len(sets[a] & sets[b]) >= round(100 * threshold) * len(sets[a] | sets[b])
+    ]
+
+
 def test_large_groups_are_not_expanded_into_pairs(spark, monkeypatch):
     verified, n_pairs = jaccard_join._Join.verified, []
 

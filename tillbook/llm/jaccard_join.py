@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from hashlib import blake2b
 
 import numpy as np
@@ -27,10 +27,10 @@ from tillbook.llm.shingles import ShingleOrders, shingle_hashes, shingles
 from tillbook.llm.tasks import map_rows, map_slices, saved, values
 from tillbook.operators.frames import lookup, salted_lookup, with_group_totals
 
-_SETS = "doc_id long, size long, digest binary, prefix array<long>, others array<array<int>>"
+_SETS = "doc_id long, size long, digest binary, prefix array<long>"
+_CONTENDERS = "doc_id long, text binary, others array<array<int>>"
 _LINKS = "a long, b long, n_shared long, n_union long"
-# Whether a posting and ``other`` have enough shingles left after their common token.
-_CAN_MATCH = "size <= other.max_partner AND other.size <= max_partner"
+_POSTING = "doc_id, size, max_partner, n_open"
 
 
 @dataclass(frozen=True)
@@ -50,11 +50,15 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.n_words, self.n_orders) < 1:
             raise ValueError("need a threshold in (0, 1], and at least one word and one order")
 
-    @property
+    @cached_property
     def ratio(self) -> Fraction:
         """The threshold as an exact fraction, so that a pair right on it links."""
         return Fraction(str(self.threshold))
 
+    def prefix_length(self, size: int) -> int:
+        """One more than the number of shingles that a set of this size can fail to share."""
+        return size - math.ceil(self.ratio * size) + 1
+
 
 DEFAULT_SIMILARITY = Similarity()
 
@@ -101,8 +105,11 @@ class _Join:
 
     def __init__(self, docs: DataFrame, similarity: Similarity):
         self._similarity = similarity
-        texts = texts_of(docs)
-        sets = saved(_described(texts, similarity))
+        self._texts = texts_of(docs)
+        self._orders = ShingleOrders(
+            self._texts, similarity.n_words, similarity.n_orders, similarity.counter_bits
+        )
+        sets = saved(map_rows(self._texts, partial(_set_of, similarity, self._orders), _SETS))
         self.members = saved(
             with_group_totals(
                 sets.select("doc_id", "size", "digest"),
@@ -111,18 +118,14 @@ class _Join:
                 spread_by="doc_id",
             ).selectExpr("doc_id", "size AS n_shingles", "IF(size = 0, doc_id, first_id) AS set_id")
         )
-        distinct = sets.join(self.members.where("doc_id = set_id"), "doc_id", "left_semi")
+        distinct = _only(sets, self.members.where("doc_id = set_id"))
         self._postings = saved(_shared_postings(distinct, similarity.ratio))
-        involved = self._postings.select("doc_id").distinct()
-        self._contenders = saved(
-            sets.select("doc_id", "others").join(involved, "doc_id").join(texts, "doc_id")
-        )
 
     def hub_pairs(self) -> DataFrame:
         """Each document with the hub of each of its prefix tokens."""
         return (
             self._postings.withColumnRenamed("hub", "other")
-            .where(f"doc_id <> other.doc_id AND {_CAN_MATCH}")
+            .where(f"doc_id <> other.doc_id AND {self._can_match()}")
             .selectExpr("other.doc_id AS a", "doc_id AS b")
             .distinct()
         )
@@ -134,9 +137,9 @@ class _Join:
         are in. Only strays are joined, so that component's own pairs are never formed.
         """
         postings = saved(
-            lookup(self._postings, roots.toDF("doc_id", "root"), ["doc_id"]).selectExpr(
-                "token", "doc_id", "size", "max_partner", "coalesce(root, doc_id) AS component"
-            )
+            lookup(self._postings, roots.toDF("doc_id", "root"), ["doc_id"])
+            .withColumn("component", F.coalesce("root", "doc_id"))
+            .drop("hub", "root")
         )
         divided = (
             postings.groupBy("token", "component")
@@ -148,74 +151,100 @@ class _Join:
         )
         postings = saved(salted_lookup(postings, divided, ["token"], "doc_id", "inner"))
         strays = postings.where("component <> largest").selectExpr(
-            "token", "struct(doc_id, size, max_partner, component) AS other"
+            "token", f"struct({_POSTING}, component) AS other"
         )
         return (
             salted_lookup(postings, strays, ["token"], "doc_id", "inner")
-            .where(f"(component = largest OR component < other.component) AND {_CAN_MATCH}")
+            .where("component = largest OR component < other.component")
+            .where(self._can_match())
             .selectExpr("least(doc_id, other.doc_id) AS a", "greatest(doc_id, other.doc_id) AS b")
             .distinct()
         )
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose prefixes meet in every other order too, and whose words then agree."""
+        pairs = saved(pairs)
+        involved = pairs.selectExpr("explode(array(a, b)) AS doc_id").distinct()
+        describe = partial(_contender, self._similarity, self._orders)
+        contenders = saved(map_rows(_only(self._texts, involved), describe, _CONTENDERS))
         meet = "forall(zip_with(others_a, others_b, (x, y) -> arrays_overlap(x, y)), met -> met)"
-        agreed = self._with_both(pairs, "others").where(meet).select("a", "b")
-        texts = self._with_both(agreed, "text").select("a", "b", "text_a", "text_b")
-        return saved(map_slices(texts, partial(_links, similarity=self._similarity), _LINKS))
+        agreed = _with_both(pairs, contenders, "others").where(meet).select("a", "b")
+        texts = _with_both(agreed, contenders, "text").select("a", "b", "text_a", "text_b")
+        return saved(map_slices(texts, partial(_links, self._similarity), _LINKS))
+
+    def _can_match(self) -> str:
+        """SQL: whether a posting and ``other`` can overlap enough, if their token is the first.
+
+        Take the set whose prefix ends first. What the two share lies behind that prefix, or else in
+        both prefixes, and so among the open tokens of each.
+        """
+        share, whole = self._similarity.ratio.as_integer_ratio()
+        behind_prefix = f"({share} * greatest(size, other.size) - 1) DIV {whole}"
+        most_shared = f"least(n_open, other.n_open) + {behind_prefix}"
+        return (
+            "size <= other.max_partner AND other.size <= max_partner"
+            f" AND {share + whole} * ({most_shared}) >= {share} * (size + other.size)"
+        )
+
+
+def _set_of(similarity: Similarity, orders: ShingleOrders, doc_id: int, text: bytes) -> Iterator:
+    hashes = shingle_hashes(text, similarity.n_words)
+    prefix = orders.prefix(hashes, 0, similarity.prefix_length(len(hashes)))
+    yield doc_id, len(hashes), blake2b(hashes, digest_size=20).digest(), prefix
+
 
-    def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
-        """Hubs are joined last, when their rows are heavy enough for Spark to split them."""
-        for side in "ba":
-            own = self._contenders.selectExpr(f"doc_id AS {side}", f"{column} AS {column}_{side}")
-            pairs = lookup(pairs, own, [side], "inner")
-        return pairs
+def _contender(similarity: Similarity, orders: ShingleOrders, doc_id: int, text: bytes) -> Iterator:
+    """A text with its prefixes in the other orders. Half of each key is enough for a filter."""
+    hashes = shingle_hashes(text, similarity.n_words)
+    length = similarity.prefix_length(len(hashes))
+    others = (orders.prefix(hashes, order, length) for order in range(1, similarity.n_orders))
+    yield doc_id, text, [keys.astype(np.int32) for keys in others]
 
 
-def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's size and digest, its ``prefix`` in the first order, and the ``others``."""
-    n_words, ratio = similarity.n_words, similarity.ratio
-    orders = ShingleOrders(texts, n_words, similarity.n_orders, similarity.counter_bits)
+def _only(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ids grow with the corpus, so they are not broadcast. Hashing them spares a sort."""
+    return rows.join(chosen.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
 
-    def describe(doc_id: int, text: bytes) -> Iterator[tuple]:
-        hashes = shingle_hashes(text, n_words)
-        size = len(hashes)
-        first, *others = orders.prefixes(hashes, size - math.ceil(ratio * size) + 1)
-        digest = blake2b(hashes, digest_size=20).digest()
-        yield doc_id, size, digest, first, [keys.astype(np.int32) for keys in others]
 
-    return map_rows(texts, describe, _SETS)
+def _with_both(pairs: DataFrame, contenders: DataFrame, column: str) -> DataFrame:
+    """Hubs are joined last, when their rows are heavy enough for Spark to split them."""
+    for side in "ba":
+        own = contenders.selectExpr(f"doc_id AS {side}", f"{column} AS {column}_{side}")
+        pairs = lookup(pairs, own, [side], "inner")
+    return pairs
 
 
 def _shared_postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The prefix tokens of the first order through which a set could still meet another.
 
     If a token is the first that two sets share, only the shingles from it on can overlap. That
-    bounds the partner's size, ``max_partner``. The smaller set of a pair *leads*: its bound is at
-    least its own size. A token's ``hub`` is the leader with the fewest rarer shingles, which in a
-    group of near copies is the one nearest their common text.
+    bounds the partner's size, ``max_partner``. ``n_open`` counts the prefix tokens from it on that
+    any other prefix has too. The smaller set of a pair *leads*: its bound is at least its own size.
+    A token's ``hub`` is the leader with the fewest rarer shingles, which in a group of near copies
+    is the one nearest their common text.
     """
     above, below = ratio.numerator + ratio.denominator, ratio.numerator
     postings = sets.selectExpr("doc_id", "size", "posexplode(prefix) AS (position, token)")
     shared = with_group_totals(postings, ["token"], ["count(*) AS n"], "doc_id", having="n > 1")
-    shared = saved(shared.drop("n")).selectExpr(
+    shared = shared.drop("n").selectExpr(
         "*",
         f"(size - position) * {above} DIV {below} - size AS max_partner",
-        "max_partner >= size AS leads",
+        "row_number() OVER (PARTITION BY doc_id ORDER BY position DESC) AS n_open",
     )
+    shared = saved(shared.withColumn("leads", F.expr("max_partner >= size")))
     of_leaders = [
-        "min(struct(position, doc_id, size, max_partner)) FILTER (WHERE leads) AS hub",
+        f"min(struct(position, {_POSTING})) FILTER (WHERE leads) AS hub",
         "min(size) FILTER (WHERE leads) AS least_size",
         "max(max_partner) FILTER (WHERE leads) AS most_size",
     ]
     return (
         with_group_totals(shared, ["token"], of_leaders, "doc_id", having="hub IS NOT NULL")
         .where("max_partner >= least_size AND size <= most_size")
-        .select("token", "doc_id", "size", "max_partner", "hub")
+        .select("token", "doc_id", "size", "max_partner", "n_open", "hub")
     )
 
 
-def _links(pairs: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+def _links(similarity: Similarity, pairs: pa.RecordBatch) -> np.ndarray:
     shingles_of = lru_cache(maxsize=2)(partial(shingles, n_words=similarity.n_words))
     ratio, links = similarity.ratio, []
     for a, b, text_a, text_b in values(pairs):

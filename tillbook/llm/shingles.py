@@ -49,14 +49,13 @@ class ShingleOrders:
         levels = (excess.astype(np.float32).view(np.uint32) >> 16).astype(np.uint16)
         self._levels = texts.sparkSession.sparkContext.broadcast(levels)
 
-    def prefixes(self, hashes: np.ndarray, length: int) -> Iterator[np.ndarray]:
-        """For each order, the sort keys of the first ``length`` shingles, ascending."""
-        for order, levels in enumerate(self._levels.value):
-            mixed = mix(hashes, order)
-            level = levels[_counter(mixed, len(levels))].astype(np.int64)
-            keys = level << _HASH_BITS | (mixed >> (64 - _HASH_BITS)).view(np.int64)
-            keys.sort()
-            yield keys[:length]
+    def prefix(self, hashes: np.ndarray, order: int, length: int) -> np.ndarray:
+        """The sort keys of the first ``length`` shingles in one of the orders, ascending."""
+        levels, mixed = self._levels.value[order], mix(hashes, order)
+        level = levels[_counter(mixed, len(levels))].astype(np.int64)
+        keys = level << _HASH_BITS | (mixed >> (64 - _HASH_BITS)).view(np.int64)
+        keys.sort()
+        return keys[:length]
 
 
 def _counter(mixed: np.ndarray, n_counters: int) -> np.ndarray:
