@@ -48,12 +48,30 @@ def brute_force(texts) -> tuple[list[set], dict]:
     return sets, {pair: n for pair, n in sizes.items() if n[0] and 100 * n[0] >= 80 * n[1]}
 
 
-def test_components_equal_those_of_all_pairs(spark):
-    sets, links = brute_force(texts := corpus())
-    component = list(range(len(texts)))
+def components(n_documents: int, links) -> list[int]:
+    component = list(range(n_documents))
     for a, b in links:
         low, high = sorted((component[a], component[b]))
-        component = [low if own == high else own for own in component]
+        component = [low if own == high else own for own in component] if low < high else component
+    return component
+
+
+@pytest.fixture
+def n_pairs(monkeypatch) -> list[int]:
+    """Gets the number of candidates in each batch that is verified."""
+    verified, counts = jaccard_join._Join.verified, []
+
+    def counting(join, pairs):
+        counts.append(pairs.count())
+        return verified(join, pairs)
+
+    monkeypatch.setattr(jaccard_join._Join, "verified", counting)
+    return counts
+
+
+def test_components_equal_those_of_all_pairs(spark):
+    sets, links = brute_force(texts := corpus())
+    component = components(len(texts), links)
     found = by_id(similar_components(documents(spark, texts)))
     assert {n: tuple(row[1:]) for n, row in found.items()} == dict(
         enumerate(zip(map(len, sets), component, strict=True))
@@ -84,14 +102,19 @@ def test_the_bounds_hold_for_crowded_sets_of_all_sizes(spark, threshold):
     ]
 
 
-def test_large_groups_are_not_expanded_into_pairs(spark, monkeypatch):
-    verified, n_pairs = jaccard_join._Join.verified, []
+def test_a_large_group_without_a_hub_is_connected_by_few_of_its_pairs(spark, n_pairs):
+    texts, rng = [], random.Random(3)
+    for n in range(900):
+        words = prose(1, 170).split()
+        words[rng.randrange(5, 80)] = words[rng.randrange(90, 165)] = f"edit{n}"
+        texts.append(" ".join(words))
+    found = by_id(similar_components(documents(spark, texts)))
+    expected = components(len(texts), brute_force(texts)[1])
+    assert [found[n].component_id for n in range(len(texts))] == expected
+    assert len(n_pairs) > 2 and sum(n_pairs) < 60 * len(texts)
 
-    def counting(join, pairs):
-        n_pairs.append(pairs.count())
-        return verified(join, pairs)
 
-    monkeypatch.setattr(jaccard_join._Join, "verified", counting)
+def test_large_groups_are_not_expanded_into_pairs(spark, n_pairs):
     near = [edited(prose(1, 200), n, 1) for n in range(400)]
     quoting = [f"{prose(2, 70)} {prose(1000 + n, 30)}" for n in range(400)]
     docs = documents(spark, [*near, *quoting, *[prose(3, 50)] * 401], [*range(1200), 800])

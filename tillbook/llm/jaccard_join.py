@@ -6,7 +6,8 @@ Processing of String Similarity Join", 2013), and what is left is verified on th
 
 A large group is never expanded into all its pairs. Identical sets become one representative. The
 documents under a prefix token are then compared with one hub, which connects groups of near copies,
-and only pairs that this has left in different components are compared after that.
+and only pairs that this has left in different components are compared after that. If those are
+many, a few for each document go first, since every link found makes further pairs needless.
 """
 
 import math
@@ -30,6 +31,8 @@ from tillbook.operators.frames import lookup, salted_lookup, with_group_totals
 _SETS = "doc_id long, size long, digest binary, prefix array<long>"
 _CONTENDERS = "doc_id long, text binary, others array<array<int>>"
 _LINKS = "a long, b long, n_shared long, n_union long"
+# Beyond this many pairs per posting, trials go first: with a few partners, then ever more.
+_FEW_PAIRS, _FIRST_PARTNERS, _TRIAL_GROWTH = 16, 4, 8
 _POSTING = "doc_id, size, max_partner, n_open"
 
 
@@ -72,9 +75,13 @@ def similar_components(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILAR
     table gives no rows.
     """
     join = _Join(docs, similarity)
-    spokes = join.verified(join.hub_pairs())
-    bridges = join.verified(join.pairs_across(roots_of(spokes)))
-    roots = roots_of(spokes.unionByName(bridges)).toDF("set_id", "root")
+    links, n_partners = join.verified(join.hub_pairs()), _FIRST_PARTNERS
+    divided = join.divided_by(roots_of(links))
+    while join.trial_pays(divided, n_partners):
+        links = links.union(join.verified(join.pairs_across(divided, n_partners)))
+        divided, n_partners = join.divided_by(roots_of(links)), _TRIAL_GROWTH * n_partners
+    links = links.union(join.verified(join.pairs_across(divided)))
+    roots = roots_of(links).toDF("set_id", "root")
     return salted_lookup(join.members, roots, ["set_id"], spread_by="doc_id").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, set_id) AS component_id"
     )
@@ -91,7 +98,7 @@ def similar_pairs(
     """
     join = _Join(docs, similarity)
     unconnected = docs.sparkSession.range(0).selectExpr("id AS node", "id AS root")
-    return join.verified(join.pairs_across(unconnected)), join.members
+    return join.verified(join.pairs_across(join.divided_by(unconnected))), join.members
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
@@ -130,11 +137,10 @@ class _Join:
             .distinct()
         )
 
-    def pairs_across(self, roots: DataFrame) -> DataFrame:
-        """The pairs that share a prefix token and lie in different components.
+    def divided_by(self, roots: DataFrame) -> DataFrame:
+        """The postings of the tokens that span several components.
 
-        One of the two is a stray: it is outside the component that most of the token's documents
-        are in. Only strays are joined, so that component's own pairs are never formed.
+        Each has its ``component``, the token's ``largest`` one and the token's ``n_postings``.
         """
         postings = saved(
             lookup(self._postings, roots.toDF("doc_id", "root"), ["doc_id"])
@@ -145,16 +151,32 @@ class _Join:
             postings.groupBy("token", "component")
             .count()
             .groupBy("token")
-            .agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("n"))
-            .where("n > 1")
-            .selectExpr("token", "most.component AS largest")
+            .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("n"))
+            .where("n > most.count")
+            .selectExpr("token", "most.component AS largest", "n AS n_postings")
         )
-        postings = saved(salted_lookup(postings, divided, ["token"], "doc_id", "inner"))
-        strays = postings.where("component <> largest").selectExpr(
+        return saved(salted_lookup(postings, divided, ["token"], "doc_id", "inner"))
+
+    def trial_pays(self, divided: DataFrame, n_partners: int) -> bool:
+        """Whether all the pairs across would far outnumber the postings, and such a trial too."""
+        strays = divided.where("component <> largest")
+        n_strays, n_pairs = strays.selectExpr("count(*)", "sum(double(n_postings))").first()
+        few = _FEW_PAIRS * self._postings.count()
+        return n_strays > 0 and n_pairs > max(few, _TRIAL_GROWTH * n_partners * n_strays)
+
+    def pairs_across(self, divided: DataFrame, n_partners: int | None = None) -> DataFrame:
+        """The pairs that share a token across components: all, or a trial of about ``n_partners``.
+
+        One of the two is a stray: it is outside the token's largest component. Only strays are
+        joined, so that component's own pairs are never formed.
+        """
+        strays = divided.where("component <> largest").selectExpr(
             "token", f"struct({_POSTING}, component) AS other"
         )
+        if n_partners:
+            divided = divided.where(f"pmod(xxhash64(token, doc_id), n_postings) < {n_partners}")
         return (
-            salted_lookup(postings, strays, ["token"], "doc_id", "inner")
+            salted_lookup(divided, strays, ["token"], "doc_id", "inner")
             .where("component = largest OR component < other.component")
             .where(self._can_match())
             .selectExpr("least(doc_id, other.doc_id) AS a", "greatest(doc_id, other.doc_id) AS b")
