@@ -56,7 +56,7 @@ class Similarity:
     @cached_property
     def ratio(self) -> Fraction:
         """The threshold as an exact fraction, so that a pair right on it links."""
-        return Fraction(str(self.threshold))
+        return Fraction(self.threshold).limit_denominator()
 
     def prefix_length(self, size: int) -> int:
         """One more than the number of shingles that a set of this size can fail to share."""
