@@ -27,7 +27,7 @@ from tillbook.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tillbook.llm.tasks import map_groups, map_rows, map_slices, saved, values
 from tillbook.operators.frames import lookup, union_all, with_group_totals
 
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 512 << 10
 
 _RUNS = "doc_id long, start int, n_windows int"
 _SEGMENTS = "doc_id long, start int, anchor long, text binary"

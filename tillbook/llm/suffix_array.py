@@ -7,9 +7,11 @@ Induced-Sorting", and of Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Co
 
 import numpy as np
 
-from tillbook.llm.arrays import eight_bytes, offsets_of, ranges
+from tillbook.llm.arrays import eight_bytes, offsets_of, ranges, true_runs
 
 _EMPTY = -1
+# Fewer slots than this are read one by one, and more than that at a time don't fit the cache.
+_FEW_SLOTS, _MANY_SLOTS = 128, 16_384
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -25,14 +27,15 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     smaller = _classify(text)
     is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
     leftmost = np.flatnonzero(is_leftmost)
-    order = _induce(text, smaller, leftmost[text[leftmost].argsort(kind="stable")])
+    buckets = _Buckets(text, smaller, leftmost)
+    order = buckets.induce(leftmost[text[leftmost].argsort(kind="stable")])
     if len(leftmost) < 2:
         return order
-    order = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[order[is_leftmost[order]]]
+    order = np.cumsum(is_leftmost, dtype=np.int32).take(order[is_leftmost.take(order)]) - 1
     ranks = _rank_substrings(text, leftmost, order)
-    if ranks.max() + 1 < len(ranks):
+    if ranks.max() < len(ranks) - 1:
         order = suffix_array(ranks)
-    return _induce(text, smaller, leftmost[order])
+    return buckets.induce(leftmost.take(order))
 
 
 def permuted_common_prefixes(data: bytes, suffixes: np.ndarray) -> np.ndarray:
@@ -62,66 +65,92 @@ def permuted_common_prefixes(data: bytes, suffixes: np.ndarray) -> np.ndarray:
 
 def _classify(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next. A run of one symbol shares its last answer."""
-    run_ends = np.append(np.flatnonzero(text[:-1] != text[1:]), len(text) - 1)
-    rises = np.append(text[:-1] < text[1:], False)
-    return np.repeat(rises[run_ends], np.diff(run_ends, prepend=-1))
-
-
-def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """From the seeds, place the larger suffixes in a sweep up, then the smaller in a sweep down."""
-    n_all = np.bincount(text)
-    n_larger = np.bincount(text[~smaller], minlength=len(n_all))
-    n_seeds = np.bincount(text[seeds], minlength=len(n_all))
-    symbols = text.astype(np.int16 if len(n_all) < 2**15 else np.int32)
-
-    heads = offsets_of(n_larger + n_seeds)[:-1]
-    rising = np.full(n_larger.sum() + len(seeds), _EMPTY)
-    rising[ranges(heads + n_larger, n_seeds)] = seeds
-    free = heads.copy()
-    rising[free[text[-1]]] = len(text) - 1
-    free[text[-1]] += 1
-    _sweep(rising, free, np.where(smaller, _EMPTY, symbols))
-
-    free = len(text) - np.cumsum(n_all)
-    falling = np.full(len(text), _EMPTY)
-    falling[::-1][ranges(offsets_of(n_all)[:-1], n_larger)] = rising[ranges(heads, n_larger)]
-    _sweep(falling, free, np.where(smaller, symbols, _EMPTY))
-    return falling[::-1]
-
-
-def _sweep(slots: np.ndarray, free: np.ndarray, buckets: np.ndarray) -> None:
+    smaller = np.append(text[:-1] < text[1:], False)
+    starts, ends = true_runs(text[:-1] == text[1:])
+    smaller[ranges(starts, ends - starts)] = np.repeat(smaller[ends], ends - starts)
+    return smaller
+
+
+class _Buckets:
+    """Where the suffixes that start with each symbol go: the larger ones, then the smaller."""
+
+    def __init__(self, text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray):
+        symbols = text.astype(np.int16 if text.max() < 2**15 else np.int32)
+        kinds = np.bincount(2 * text.astype(np.intp) + smaller, minlength=2 * int(text.max()) + 2)
+        n_larger, n_seeds = kinds[::2], np.bincount(text[leftmost], minlength=len(kinds) // 2)
+        first_kind = np.arange(len(kinds)) % 2 == 0
+        self._last_symbol = text[-1]
+        self._takes_larger = np.repeat(first_kind, kinds)
+        self._takes_seed = np.repeat(~first_kind, np.column_stack([n_larger, n_seeds]).ravel())
+        self._heads = offsets_of(n_larger + n_seeds)[:-1]
+        self._tails = len(text) - np.cumsum(kinds)[1::2]
+        # All bits set is _EMPTY, so these keep the symbol before each suffix for one kind only.
+        none, if_smaller = symbols.dtype.type(_EMPTY), -smaller[:-1].astype(symbols.dtype)
+        self._larger_before = np.append(none, symbols[:-1] | if_smaller)
+        self._smaller_before = np.append(none, symbols[:-1] | ~if_smaller)
+
+    def induce(self, seeds: np.ndarray) -> np.ndarray:
+        """From the seeds, place the larger suffixes sweeping up, then the smaller sweeping down."""
+        n = len(self._takes_larger)
+        rising, heads = np.full(len(self._takes_seed), _EMPTY, np.int32), self._heads.copy()
+        rising[self._takes_seed] = seeds
+        rising[heads[self._last_symbol]] = n - 1
+        heads[self._last_symbol] += 1
+        _sweep(rising, heads, self._larger_before)
+
+        falling = np.full(n, _EMPTY, np.int32)
+        falling[::-1][self._takes_larger] = rising[~self._takes_seed]
+        _sweep(falling, self._tails.copy(), self._smaller_before)
+        return falling[::-1]
+
+
+def _sweep(slots: np.ndarray, free: np.ndarray, bucket_before: np.ndarray) -> None:
     """Read the slots in order, putting each suffix's left neighbour in its bucket's ``free`` slot.
 
-    ``buckets`` is ``_EMPTY`` for the suffixes that this sweep does not place. Everything up to the
-    next unfilled slot is final, so it is read in one step.
+    Everything up to the next unfilled slot is final, so it is read in one step.
     """
-    bucket_before = np.roll(buckets, 1)
-    bucket_before[0] = _EMPTY
-    done, reach = 0, 256
+    slot_of, free_of, bucket_of = map(memoryview, (slots, free, bucket_before))
+    counting = np.arange(_MANY_SLOTS)
+    done, reach = 0, _MANY_SLOTS
     while done < len(slots):
         ready = slots[done : done + reach]
         if ready[lowest := ready.argmin()] == _EMPTY:
             ready = ready[:lowest]
-        done, reach = done + len(ready), 2 * len(ready) + 256
-        targets = bucket_before[ready]
-        order = targets.argsort(kind="stable")[np.count_nonzero(targets == _EMPTY) :]
-        targets = targets[order].astype(np.intp)
-        turn = np.arange(len(targets))
-        turn[1:] -= np.maximum.accumulate(turn[1:] * (targets[1:] != targets[:-1]))
-        slots[free[targets] + turn] = ready[order] - 1
-        np.add.at(free, targets, 1)
+        reach = min(2 * len(ready) + 4 * _FEW_SLOTS, _MANY_SLOTS)
+        if len(ready) < _FEW_SLOTS:
+            for suffix in slot_of[done : done + _FEW_SLOTS]:
+                if (bucket := bucket_of[suffix]) >= 0:
+                    slot_of[place := free_of[bucket]] = suffix - 1
+                    free_of[bucket] = place + 1
+            done += _FEW_SLOTS
+            continue
+        buckets = bucket_before.take(ready)
+        placing = (buckets >= 0).nonzero()[0]
+        order = placing[buckets[placing].argsort(kind="stable")]
+        buckets = buckets[order].astype(np.intp)
+        turn = counting[: len(buckets)].copy()
+        turn[1:] -= np.maximum.accumulate(turn[1:] * (buckets[1:] != buckets[:-1]))
+        slots[free[buckets] + turn] = ready[order] - 1
+        np.add.at(free, buckets, 1)
+        done += len(ready)
 
 
 def _rank_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Rank the substrings from each leftmost position to the next, given their sorted order."""
-    starts = leftmost[order]
-    lengths = np.append(np.diff(leftmost) + 1, 0)[order]
-    rivals = np.flatnonzero(lengths[1:] == lengths[:-1])
+    """Rank the substrings from each leftmost position to the next, given their sorted order.
+
+    Neighbours of equal length are compared eight bytes at a time. The last substring is unique.
+    """
+    words = eight_bytes(text.tobytes())
+    starts = leftmost.take(order) * text.itemsize
+    n_bytes = np.append(np.diff(leftmost) + 1, 0).take(order) * text.itemsize
     is_new = np.ones(len(order), bool)
-    if len(rivals):
-        sizes = lengths[rivals]
-        differs = text[ranges(starts[rivals], sizes)] != text[ranges(starts[rivals + 1], sizes)]
-        is_new[rivals + 1] = np.logical_or.reduceat(differs, offsets_of(sizes)[:-1])
-    ranks = np.empty(len(order), np.int32)
+    rivals, skipped = np.flatnonzero(n_bytes[1:] == n_bytes[:-1]), 0
+    while len(rivals):
+        differing = words[starts[rivals] + skipped] ^ words[starts[rivals + 1] + skipped]
+        left = n_bytes[rivals] - skipped
+        same = differing << (8 * np.maximum(8 - left, 0)).view(np.uint64) == 0
+        is_new[rivals + 1] = ~same
+        rivals, skipped = rivals[same & (left > 8)], skipped + 8
+    ranks = np.empty(len(order), np.min_scalar_type(np.count_nonzero(is_new)))
     ranks[order] = np.cumsum(is_new) - 1
     return ranks
