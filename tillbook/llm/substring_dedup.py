@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import offsets_of, ranges, sliding_minimum, true_runs, window_hashes
 from tillbook.llm.documents import texts_of
 from tillbook.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tillbook.llm.tasks import map_groups, map_rows, map_slices, saved, values
+from tillbook.llm.tasks import map_groups, map_rows, map_slices, saved, saved_alone, values
 from tillbook.operators.frames import lookup, union_all, with_group_totals
 
 SHARD_BYTES = 512 << 10
@@ -54,7 +54,7 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 8")
     texts = texts_of(docs)
     widths = sorted({max(8, min_bytes * share // 100) for share in (32, 75, 100)})
-    suspect = saved(_per_document(_suspect_runs(texts, min_bytes, widths[0]), "suspect"))
+    suspect = saved_alone(docs.sparkSession, partial(_suspect_runs, texts, min_bytes, widths[0]))
     passages = texts.join(suspect, "doc_id").selectExpr("doc_id", "0 AS start", "text", "suspect")
 
     shardable = []
@@ -106,7 +106,7 @@ def segments_of(text: bytes, min_bytes: int, width: int) -> Iterator[tuple[np.nd
 
 
 def _suspect_runs(texts: DataFrame, min_bytes: int, width: int) -> DataFrame:
-    """The runs of windows whose anchor occurs more than once."""
+    """Per document: the ``suspect`` runs of windows, whose anchor occurs more than once."""
 
     def anchor(docs: pa.RecordBatch) -> list:
         found = [
@@ -118,7 +118,8 @@ def _suspect_runs(texts: DataFrame, min_bytes: int, width: int) -> DataFrame:
 
     anchors = saved(map_slices(texts, anchor, f"{_RUNS}, anchor long, twice boolean"))
     occurrences = "sum(IF(twice, 2, 1)) AS n"
-    return with_group_totals(anchors, ["anchor"], [occurrences], "doc_id", having="n > 1")
+    shared = with_group_totals(anchors, ["anchor"], [occurrences], "doc_id", having="n > 1")
+    return _per_document(shared, "suspect")
 
 
 def _per_document(runs: DataFrame, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextvars import copy_context
 from functools import lru_cache
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.scratch import materialize, new_folder
+from tillbook.scratch import materialize, new_folder, temporary_steps
 from tillbook.sources.files import locate
 
 SLICE_BYTES = 2 << 20
@@ -40,6 +41,13 @@ def saved(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def saved_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Save what ``compute`` returns, and remove the steps that it saved on the way."""
+    outside = copy_context()
+    with temporary_steps(spark):
+        return outside.run(saved, compute())
+
+
 @lru_cache(maxsize=1)
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, by way of the shared folder."""
