@@ -68,13 +68,16 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_slices(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Turn each slice of about ``SLICE_BYTES`` into the columns of ``schema``, in its order."""
+    """Turn each of the rows' ``slices`` into the columns of ``schema``, in its order."""
     target = _prepare(rows, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, max_bytes):
             yield pa.record_batch(list(function(part)), schema=target)
 
     return rows.mapInArrow(apply, schema)
@@ -103,12 +106,14 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, halved until each part is one row or at most ``SLICE_BYTES``."""
+def slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, halved until each part is one row or at most ``max_bytes``."""
     for batch in batches:
-        if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
+        if batch.num_rows > 1 and batch.nbytes > max_bytes:
             half = batch.num_rows // 2
-            yield from slices([batch.slice(0, half), batch.slice(half)])
+            yield from slices([batch.slice(0, half), batch.slice(half)], max_bytes)
         elif batch.num_rows:
             yield batch
 

@@ -10,8 +10,10 @@ retried task cannot leave half a file:
 """
 
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -81,21 +83,21 @@ def read_token_files(
     entries = spark.read.parquet(f"{path}/frequencies").toArrow().sort_by("token_id")
     table = spark.sparkContext.broadcast(entries["frequency"].to_numpy())
 
-    def decompress(blocks: pa.RecordBatch) -> list:
-        made, contents = [], []
-        for start, doc_ids, lengths, checksum, block in values(blocks):
-            if checksum != _index_checksum(start, doc_ids, lengths):
-                raise CorruptBlock(f"the index of the block at {start} fails its checksum")
-            bounds = offsets_of(lengths).tolist()
-            first = np.searchsorted(doc_ids, first_doc_id)
-            stop = np.searchsorted(doc_ids, last_doc_id, side="right")
-            contents.append(ids := _codec_of(table).decode(block, bounds[first], bounds[stop]))
-            for n in range(first, stop):
-                own = ids[bounds[n] - bounds[first] :][: lengths[n]]
-                made.append((doc_ids[n], start + bounds[n], len(own), zlib.crc32(own)))
-        columns = np.array(made, np.int64).reshape(-1, 4).T
-        all_ids = np.concatenate(contents).view(np.int32)
-        return [*columns, pa.ListArray.from_arrays(offsets_of(columns[2]), all_ids)]
+    def decompress(row: pa.RecordBatch) -> list:
+        ((start, doc_ids, lengths, checksum, block),) = values(row)
+        if checksum != _index_checksum(start, doc_ids, lengths):
+            raise CorruptBlock(f"the index of the block at {start} fails its checksum")
+        first, stop = bisect_left(doc_ids, first_doc_id), bisect_right(doc_ids, last_doc_id)
+        in_block = offsets_of(lengths)[first : stop + 1]
+        ids = _codec_of(table).decode(block, in_block[0], in_block[-1])
+        bounds = in_block - in_block[0]
+        return [
+            doc_ids[first:stop],
+            start + in_block[:-1],
+            lengths[first:stop],
+            [zlib.crc32(ids[a:b]) for a, b in pairwise(bounds)],
+            pa.ListArray.from_arrays(bounds, ids.view(np.int32)),
+        ]
 
     blocks = (
         spark.read.schema(BLOCKS)
@@ -103,7 +105,8 @@ def read_token_files(
         .where((F.col("last_doc_id") >= first_doc_id) & (F.col("first_doc_id") <= last_doc_id))
         .select("start", "doc_ids", "lengths", "index_crc32", "block")
     )
-    return map_slices(blocks, decompress, DOCUMENTS)
+    # One block at a time, since a small one may still hold a million ids.
+    return map_slices(blocks, decompress, DOCUMENTS, max_bytes=0)
 
 
 def _uncoded_blocks(docs: DataFrame, encode: TextEncoder, block_tokens: int) -> DataFrame:
