@@ -38,7 +38,8 @@ _NOT_ASCII = bytes(range(128, 256))
 _STEM_BYTES = (4, 6)
 # A share of the words becomes one feature for each eighth that it reaches.
 _SHARE_STEPS = 8
-_N_STEPS, _STEP_SIZE = 200, 0.25
+_N_STEPS, _STEP_SIZE, _STEPS_PER_FULL_PASS = 200, 0.25, 20
+_EXAMPLES_PER_BLOCK = 250
 
 
 @dataclass(frozen=True)
@@ -134,18 +135,19 @@ def keep_good_documents(
 def fit_ordinal(features: list[np.ndarray], ratings: np.ndarray, penalty: float) -> QualityModel:
     """Maximize the penalized likelihood by proximal steps with Adam's momentum and scaling.
 
-    Thresholds are kept in order by fitting the first one and the logarithms of their gaps.
+    Thresholds are kept in order by fitting the first one and the logarithms of their gaps. Most
+    steps see only the features that had a weight, or the pull to get one, at the last full pass.
     """
     grades, level = np.unique(ratings, return_inverse=True)
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), weights)
-    column = np.concatenate(features)
-    row = np.repeat(np.arange(len(features), dtype=np.int32), [len(own) for own in features])
+    n_holders = np.zeros(len(weights), np.int32)
+    for own in features:
+        n_holders[own] += 1
     # An example pulls on a weight with a force below 1, so rarer features cannot beat the penalty.
-    is_used = np.bincount(column, minlength=len(weights)) > penalty
-    row, column = row[is_used[column]], (np.cumsum(is_used) - 1)[column[is_used[column]]]
-    n_holders = np.bincount(column)
+    is_used = n_holders > penalty
+    n_holders, all_entries = n_holders[is_used], list(_entries(features, is_used))
     share = n_holders / len(features)
 
     n_cuts = len(grades) - 1
@@ -156,9 +158,17 @@ def fit_ordinal(features: list[np.ndarray], ratings: np.ndarray, penalty: float)
     momentum, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _N_STEPS + 1):
         own = values[n_cuts:]
-        scores = np.bincount(row, own[column], len(features)) - share @ own
-        by_score, by_cut = _loss_slopes(scores, level, values[:n_cuts])
-        by_weight = np.bincount(column, by_score[row], len(own)) - share * by_score.sum()
+        if is_full_pass := step % _STEPS_PER_FULL_PASS == 1:
+            entries = all_entries
+        scores = sum(np.bincount(row, own[column], len(level)) for row, column in entries)
+        by_score, by_cut = _loss_slopes(scores - share @ own, level, values[:n_cuts])
+        by_weight = -share * by_score.sum()
+        for row, column in entries:
+            np.add.at(by_weight, column, by_score[row])
+        if is_full_pass:
+            in_play = (own != 0) | (np.abs(by_weight) > lasso[n_cuts:])
+            entries = [(row[in_play[column]], column[in_play[column]]) for row, column in entries]
+        by_weight *= in_play
         slope = np.append(by_cut, by_weight)
         momentum += 0.2 * (slope - momentum)
         energy += (slope**2 - energy) / min(step, 50)
@@ -169,6 +179,15 @@ def fit_ordinal(features: list[np.ndarray], ratings: np.ndarray, penalty: float)
     return QualityModel(grades, _thresholds(values[:n_cuts]) + share @ values[n_cuts:], weights)
 
 
+def _entries(features: list[np.ndarray], is_used: np.ndarray) -> Iterator[tuple]:
+    """The example and the number of each used feature, in blocks that keep working arrays small."""
+    number = np.cumsum(is_used, dtype=np.int32) - 1
+    for first in range(0, len(features), _EXAMPLES_PER_BLOCK):
+        used = [own[is_used[own]] for own in features[first : first + _EXAMPLES_PER_BLOCK]]
+        rows = first + np.repeat(np.arange(len(used)), [len(own) for own in used])
+        yield rows.astype(np.min_scalar_type(len(features))), number[np.concatenate(used)]
+
+
 def _loss_slopes(scores: np.ndarray, level: np.ndarray, cuts: np.ndarray) -> tuple:
     """The slopes of the negative log-likelihood, by each score and by each of the ``cuts``."""
     edges = np.concatenate([[-np.inf], _thresholds(cuts), [np.inf]])
