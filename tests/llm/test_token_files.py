@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,15 +17,16 @@ PARTS = st.sampled_from(TRICKY) | st.characters(max_codepoint=255) | st.text(max
 
 
 @settings(max_examples=1500, deadline=None)
-@given(text=st.lists(PARTS, max_size=12).map("".join))
-def test_remembering_words_changes_no_id(encoder, plain_ids, text):
-    assert encoder(text.encode()).tolist() == plain_ids(text)
+@given(texts=st.lists(st.lists(PARTS, max_size=12).map("".join), min_size=1, max_size=3))
+def test_remembering_words_changes_no_id(encoder, plain_ids, texts):
+    encoded = encoder(pa.array(["cut off", *texts], pa.binary())[1:])
+    assert [ids.tolist() for ids in encoded] == list(map(plain_ids, texts))
 
 
 def test_a_vocabulary_that_keeps_white_space_sees_whole_texts(spark):
     path, text = vocabulary_file("byte_bpe_50k.json"), "two  spaces\n and a line"
     expected = Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
-    assert TextEncoder(spark, path, 7)(text.encode()).tolist() == [*expected, 7]
+    assert TextEncoder(spark, path, 7)(pa.array([text.encode()]))[0].tolist() == [*expected, 7]
 
 
 @pytest.mark.parametrize("n_ids", [1, 255, 257, 70_001, 600_000])

@@ -99,7 +99,7 @@ def pack_documents(
         first_id = rows["pool"][0].as_py() << _POOL_SHIFT
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         doc_ids = rows["doc_id"].to_pylist()
-        encoded = [encode(text.as_py()) for text in rows["text"]]
+        encoded = encode(rows["text"].combine_chunks())
         made, contents = [], []
         windows = plan_pool([len(ids) for ids in encoded], layout)
         for sequence_id, (step, device, tier, window) in enumerate(windows, first_id):

@@ -25,7 +25,7 @@ from tillbook.llm.arrays import offsets_of
 from tillbook.llm.documents import texts_of
 from tillbook.llm.rans import Codec, CorruptBlock, scaled_frequencies
 from tillbook.llm.tasks import LARGE_ROWS, map_rows, map_slices, saved, ship_package, slices, values
-from tillbook.llm.tokens import ID_TYPE, TextEncoder
+from tillbook.llm.tokens import BATCH_BYTES, ID_TYPE, TextEncoder
 
 BLOCK_TOKENS = 1_000_000
 BLOCKS = (
@@ -114,12 +114,13 @@ def _uncoded_blocks(docs: DataFrame, encode: TextEncoder, block_tokens: int) ->
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, n_tokens, members = 0, 0, []
-        for doc_id, text, shard in (row for part in slices(batches) for row in values(part)):
-            members.append((doc_id, encode(text)))
-            n_tokens += len(members[-1][1])
-            if n_tokens >= block_tokens:
-                yield _uncoded_block(shard, before, members)
-                before, n_tokens, members = before + n_tokens, 0, []
+        for part in slices(batches, BATCH_BYTES):
+            shard = part["shard"][0].as_py()
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(part["text"]), strict=True):
+                members.append((doc_id, ids))
+                if (n_tokens := n_tokens + len(ids)) >= block_tokens:
+                    yield _uncoded_block(shard, before, members)
+                    before, n_tokens, members = before + n_tokens, 0, []
         if members:
             yield _uncoded_block(shard, before, members)
 

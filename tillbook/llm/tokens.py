@@ -9,13 +9,17 @@ from pathlib import Path
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-# About 100 MB in each Python worker.
-MAX_REMEMBERED_WORDS = 690_000
+# The most text to encode at a time. Each of its distinct words is looked up once.
+BATCH_BYTES = 12 << 20
+# About 130 MB in each Python worker.
+MAX_REMEMBERED_WORDS = 680_000
 
 # The preprocessing of word-level BPE vocabularies. It drops white space and never looks across it.
 _WORD_NORMALIZERS = [
@@ -29,7 +33,11 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([!-/:-@]*)")
+_LETTER_RUN = re.compile(f"[{_LATIN_LETTERS}]+")
+# In UTF-8: Latin letters, then any ASCII punctuation that cannot start a special token.
+_STEM_AND_MARKS = (
+    r"^(?P<stem>(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+)(?P<marks>[!-/:;?]*)$"
+)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -51,20 +59,21 @@ class TextEncoder:
         self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
         self._end = _packed([end_id])
 
-    def __call__(self, text: bytes) -> np.ndarray:
-        return np.frombuffer(_encoder_of(self._definition)(text) + self._end, ID_TYPE)
+    def __call__(self, texts: pa.BinaryArray) -> list[np.ndarray]:
+        """The ids of each of the texts, which must not be null."""
+        encoded = _encoder_of(self._definition)(texts)
+        return [np.frombuffer(ids + self._end, ID_TYPE) for ids in encoded]
 
 
 @lru_cache(maxsize=1)
-def _encoder_of(definition: Broadcast) -> Callable[[bytes], bytes]:
+def _encoder_of(definition: Broadcast) -> Callable[[pa.BinaryArray], list[bytes]]:
     """One encoder per worker and job. It remembers words if the vocabulary allows that."""
     tokenizer = Tokenizer.from_str(definition.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _encodes_words_alone(json.loads(definition.value)):
-        words = _WordIds(tokenizer)
-        return lambda text: b"".join(map(words.__getitem__, text.split()))
-    return lambda text: _encode(tokenizer, text.decode(errors="replace"))
+        return _WordIds(tokenizer).of_texts
+    return lambda texts: [_encode(tokenizer, text) for text in texts.to_pylist()]
 
 
 def _encodes_words_alone(settings: dict) -> bool:
@@ -91,22 +100,35 @@ class _WordIds(dict):
             for letter in _LATIN_LETTERS
         }
 
+    def of_texts(self, texts: pa.BinaryArray) -> list[bytes]:
+        """The packed ids of each text. Forms with capitals or closing marks share their stem's."""
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        coded = words.flatten().view(pa.binary()).dictionary_encode()
+        stems, marks = pc.extract_regex(coded.dictionary, _STEM_AND_MARKS).flatten()
+        stems = pc.utf8_lower(stems.view(pa.string())).view(pa.binary())
+        parts = pc.coalesce(stems, coded.dictionary), marks.fill_null(b"")
+        ids = pc.binary_join_element_wise(*map(self._of_words, parts), b"").take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _of_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        coded = words.dictionary_encode()
+        found = map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array(list(found), pa.binary()).take(coded.indices)
+
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
-            ids = _encode(self._tokenizer, text)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            ids = _packed([token.id for token in self._merge(text.translate(self._spelling))])
         if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
-
-
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+            # Common words came first, so the newest ones make room.
+            for _ in range(MAX_REMEMBERED_WORDS // 4):
+                self.popitem()
+        letters = word.decode(errors="replace")
+        if word.isalpha() or _LETTER_RUN.fullmatch(letters):
+            spelled = letters.lower() if word.isascii() else letters.translate(self._spelling)
+            return self.setdefault(word, _packed([token.id for token in self._merge(spelled)]))
+        return self.setdefault(word, _encode(self._tokenizer, word))
+
+
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
 
 def _packed(ids: list[int]) -> bytes:
