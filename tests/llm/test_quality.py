@@ -7,6 +7,7 @@ from tillbook.llm.quality import (
     fit_quality_model,
     keep_good_documents,
     score_quality,
+    text_features,
 )
 
 RATINGS = "doc_id long, grade int"
@@ -33,6 +34,20 @@ def test_the_fit_recovers_a_known_model():
     assert model.thresholds == pytest.approx(thresholds, abs=0.15)
 
 
+def test_one_rare_word_of_the_lowest_grade_is_enough_to_reject():
+    # The insults and the junk are made up for the test.
+    insults = [f"{letter}grumph" for letter in "bcdfghjklm"]
+    good = [prose(n, 80) for n in range(300)]
+    junk = [prose(300 + n, 80).replace(" ", " | ") for n in range(40)]
+    rude = [" ".join([prose(400 + n, 80), *insults[n % 10 :][: 1 + n % 3]]) for n in range(40)]
+    features = [text_features(text.encode()) for text in (*rude, *junk, *good)]
+    model = fit_ordinal(features, np.repeat([0, 1, 2], [40, 40, 300]), penalty=1.0)
+    for n, insult in enumerate(insults):
+        unseen = prose(1000 + n, 80)
+        assert model.judge(unseen.encode(), min_grade=2)[1] > 0.5
+        assert model.judge(f"{unseen} {insult}".encode(), min_grade=2)[1] < 0.5
+
+
 def test_held_out_grades_and_odd_rows(spark):
     texts = [*map(graded_text, range(800)), *ODD_TEXTS, graded_text(0)]
     docs = documents(spark, texts, [*range(len(texts) - 1), 0])

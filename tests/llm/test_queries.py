@@ -98,7 +98,7 @@ def test_quality_on_held_out_labels(spark, data_root, tmp_path):
 
     assert share_kept(quality=1, toxic=0) > 0.98
     assert share_kept(quality=0) < 0.05
-    assert share_kept(quality=1, toxic=1) < 0.4
+    assert share_kept(quality=1, toxic=1) < 0.05
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, shop_data, plain_ids):

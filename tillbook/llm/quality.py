@@ -36,8 +36,8 @@ _TO_SHAPES = bytes.maketrans(
 )
 _NOT_ASCII = bytes(range(128, 256))
 _STEM_BYTES = (4, 6)
-# A share of the words becomes one feature for each eighth that it reaches.
-_SHARE_STEPS = 8
+# A share of the words becomes one feature for each sixteenth that it reaches.
+_SHARE_STEPS = 16
 _N_STEPS, _STEP_SIZE, _STEPS_PER_FULL_PASS = 200, 0.25, 20
 _EXAMPLES_PER_BLOCK = 250
 
@@ -135,6 +135,9 @@ def keep_good_documents(
 def fit_ordinal(features: list[np.ndarray], ratings: np.ndarray, penalty: float) -> QualityModel:
     """Maximize the penalized likelihood by proximal steps with Adam's momentum and scaling.
 
+    The lasso is adaptive: the more clearly a feature parts the grades by itself, the less it pays.
+    So a rare abusive word gets a decisive weight, while the words that merely stood near it don't.
+
     Thresholds are kept in order by fitting the first one and the logarithms of their gaps. Most
     steps see only the features that had a weight, or the pull to get one, at the last full pass.
     """
@@ -145,8 +148,8 @@ def fit_ordinal(features: list[np.ndarray], ratings: np.ndarray, penalty: float)
     n_holders = np.zeros(len(weights), np.int32)
     for own in features:
         n_holders[own] += 1
-    # An example pulls on a weight with a force below 1, so rarer features cannot beat the penalty.
-    is_used = n_holders > penalty
+    # A feature of a single example could only memorize it.
+    is_used = n_holders > 1
     n_holders, all_entries = n_holders[is_used], list(_entries(features, is_used))
     share = n_holders / len(features)
 
@@ -154,7 +157,8 @@ def fit_ordinal(features: list[np.ndarray], ratings: np.ndarray, penalty: float)
     below = np.cumsum(np.bincount(level))[:-1] / len(level)
     first_cuts = np.log(below / (1 - below))
     values = np.concatenate([first_cuts[:1], np.log(np.diff(first_cuts)), np.zeros(len(share))])
-    lasso = np.append(np.zeros(n_cuts), penalty * np.maximum(1, np.sqrt(n_holders) / 5))
+    price = np.maximum(1, np.sqrt(n_holders) / 5) / (1 + _evidence(all_entries, n_holders, level))
+    lasso = np.append(np.zeros(n_cuts), penalty * price)
     momentum, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _N_STEPS + 1):
         own = values[n_cuts:]
@@ -188,6 +192,19 @@ def _entries(features: list[np.ndarray], is_used: np.ndarray) -> Iterator[tuple]
         yield rows.astype(np.min_scalar_type(len(features))), number[np.concatenate(used)]
 
 
+def _evidence(entries: list[tuple], n_holders: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio of each feature against chance, at the threshold it tells best."""
+    best = np.zeros(len(n_holders))
+    for cut in range(level.max()):
+        is_low, n_low = level <= cut, np.zeros(len(n_holders))
+        for row, column in entries:
+            np.add.at(n_low, column[is_low[row]], 1.0)
+        sides = (n_low, is_low.mean()), (n_holders - n_low, 1 - is_low.mean())
+        ratio = sum(n * np.log(np.maximum(n, 1) / (n_holders * chance)) for n, chance in sides)
+        best = np.maximum(best, ratio)
+    return best
+
+
 def _loss_slopes(scores: np.ndarray, level: np.ndarray, cuts: np.ndarray) -> tuple:
     """The slopes of the negative log-likelihood, by each score and by each of the ``cuts``."""
     edges = np.concatenate([[-np.inf], _thresholds(cuts), [np.inf]])

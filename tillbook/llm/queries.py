@@ -25,7 +25,7 @@ VOCABULARY = "word_bpe_49k.json"
 FILE_END_ID = 1
 PACKING_END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
-JUNK, TOXIC, GOOD = 0, 1, 2
+TOXIC, JUNK, GOOD = 0, 1, 2
 MIN_PROBABILITY = 0.5
 
 
@@ -107,10 +107,13 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """Learn three grades from ``labels``: junk, well written but toxic, and good."""
+    """Learn three grades from ``labels``: toxic, harmless junk, and good.
+
+    Toxic is the lowest, because only an outer grade lets each further abusive word count in full.
+    """
     grade = (
-        F.when(F.col("quality") == 0, JUNK)
-        .when(F.col("toxic") == 1, TOXIC)
+        F.when(F.col("toxic") == 1, TOXIC)
+        .when(F.col("quality") == 0, JUNK)
         .when(F.col("quality") == 1, GOOD)
     )
     ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
