@@ -29,7 +29,7 @@ def test_the_fit_recovers_a_known_model():
     holds = rng.random((8000, 6)) < 0.4
     weights, thresholds = np.array([2, -1.5, 1, 0, 0, -0.5]), np.array([-1, 0.5, 2])
     ratings = thresholds.searchsorted(holds @ weights + rng.logistic(size=len(holds)))
-    model = fit_ordinal([np.flatnonzero(row) for row in holds], ratings, penalty=0.1)
+    model = fit_ordinal([np.flatnonzero(row) for row in holds], ratings, penalty=0.001)
     assert model.weights[:6] == pytest.approx(weights, abs=0.15)
     assert model.thresholds == pytest.approx(thresholds, abs=0.15)
 
@@ -41,7 +41,7 @@ def test_one_rare_word_of_the_lowest_grade_is_enough_to_reject():
     junk = [prose(300 + n, 80).replace(" ", " | ") for n in range(40)]
     rude = [" ".join([prose(400 + n, 80), *insults[n % 10 :][: 1 + n % 3]]) for n in range(40)]
     features = [text_features(text.encode()) for text in (*rude, *junk, *good)]
-    model = fit_ordinal(features, np.repeat([0, 1, 2], [40, 40, 300]), penalty=1.0)
+    model = fit_ordinal(features, np.repeat([0, 1, 2], [40, 40, 300]), penalty=0.05)
     for n, insult in enumerate(insults):
         unseen = prose(1000 + n, 80)
         assert model.judge(unseen.encode(), min_grade=2)[1] > 0.5

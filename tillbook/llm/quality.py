@@ -89,7 +89,7 @@ def text_features(text: bytes) -> np.ndarray:
 
 
 def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXAMPLES, penalty: float = 1.0
+    docs: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXAMPLES, penalty: float = 0.05
 ) -> QualityModel:
     """Learn from ``ratings``, rows of ``doc_id`` and a numeric ``grade`` on a scale of a few steps.
 
@@ -137,6 +137,7 @@ def fit_ordinal(features: list[np.ndarray], ratings: np.ndarray, penalty: float)
 
     The lasso is adaptive: the more clearly a feature parts the grades by itself, the less it pays.
     So a rare abusive word gets a decisive weight, while the words that merely stood near it don't.
+    The lasso also grows with the square root of the examples, as the pull of mere chance does.
 
     Thresholds are kept in order by fitting the first one and the logarithms of their gaps. Most
     steps see only the features that had a weight, or the pull to get one, at the last full pass.
@@ -158,7 +159,7 @@ def fit_ordinal(features: list[np.ndarray], ratings: np.ndarray, penalty: float)
     first_cuts = np.log(below / (1 - below))
     values = np.concatenate([first_cuts[:1], np.log(np.diff(first_cuts)), np.zeros(len(share))])
     price = np.maximum(1, np.sqrt(n_holders) / 5) / (1 + _evidence(all_entries, n_holders, level))
-    lasso = np.append(np.zeros(n_cuts), penalty * price)
+    lasso = np.append(np.zeros(n_cuts), penalty * np.sqrt(len(level)) * price)
     momentum, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _N_STEPS + 1):
         own = values[n_cuts:]
