@@ -47,7 +47,7 @@ def test_secret_digests(spark, shop_data, texts):
     assert any(row.n_assign for row in found.values())
     for doc_id, text in texts.items():
         spans = sorted(
-            (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, (pattern, least)) in enumerate(patterns.items())
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least
