@@ -3,9 +3,11 @@
 Missing values must be null already. A value beside nulls is no conflict.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ from tillbook.functions.values import fingerprint_sql, quoted
 from tillbook.operators.frames import aggregate_rows, literal_rows, rows_from, union_all
 from tillbook.scratch import materialize
 
+# A task summarizes this much of its input at a time, however large its share of the table is.
+CHUNK_BYTES = 64 << 20
+# The summary of differing values. It is odd, as they lie on several rows, and below all others.
+_MIXED = -(2**63) + 1
+
 
 def dependency_violations(
     rows: DataFrame, key: str, counted: Mapping[str, str], tested: Sequence[str] | None = None
@@ -38,21 +45,22 @@ def dependency_counts(
     """Test every determinant against every other column, in one scan and one large shuffle.
 
     ``n_groups`` counts the determinant's values, and ``n_violating`` those that occur with two
-    values of the dependent, which shows in their least and greatest hash. On request, ``n_tested``
-    counts those that could have: the ones with the dependent on two rows or more.
+    values of the dependent, which shows in their hashes. On request, ``n_tested`` counts those that
+    could have: the ones with the dependent on two rows or more.
     """
-    tests = {"n_violating": "min({0}) < max({0})"}
+    tests = {"n_violating": f"min({{0}}) = {_MIXED} OR (min({{0}}) | 1) < (max({{0}}) | 1)"}
     if count_tested:
-        tests["n_tested"] = "count({0}) > 1"
+        tests["n_tested"] = "count({0}) > 1 OR (max({0}) & 1) = 1"
     hashes = {name: f"_h{i}" for i, name in enumerate(rows.columns)}
-    values = ", ".join(f"string({quoted(name)})" for name in determinants)
     outcomes = [
         f"{sql.format(h)} AS {test}{h}" for h in hashes.values() for test, sql in tests.items()
     ]
+    # The aggregate's state is several times its input, so it is built only after the shuffle, and
+    # naming the number of partitions keeps them from being merged by their small shuffled size.
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = (
-        rows.selectExpr("*", *(f"{fingerprint_sql(name)} AS {h}" for name, h in hashes.items()))
-        .selectExpr(f"posexplode(array({values})) AS (place, value)", *hashes.values())
-        .where("value IS NOT NULL")
+        _chunk_summaries(rows, determinants, hashes)
+        .repartition(n_partitions, "place", "value")
         .groupBy("place", "value")
         .agg(*map(F.expr, outcomes))
     )
@@ -74,6 +82,54 @@ def dependency_counts(
     )
 
 
+def _chunk_summaries(
+    rows: DataFrame, determinants: Sequence[str], hashes: Mapping[str, str]
+) -> DataFrame:
+    """Per chunk of rows, determinant's ``place`` and ``value``: one number for each other column.
+
+    It is null without values and ``_MIXED`` for differing ones. Otherwise it is the value's hash,
+    with the last bit telling whether several rows hold it. A hot key leaves a chunk as one row.
+    """
+    keys = [f"_v{place}" for place in range(len(determinants))]
+
+    def summary(groups: pa.Table, h: str) -> pa.ChunkedArray:
+        least, most = groups[f"{h}_min_max"].flatten()
+        several = pc.greater(groups[f"{h}_count"], 1).cast(pa.int64())
+        marked = pc.bit_wise_or(pc.bit_wise_and(least, -2), several)
+        return pc.if_else(pc.equal(least, most), marked, _MIXED)
+
+    def of_chunk(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
+        for place, (determinant, key) in enumerate(zip(determinants, keys, strict=True)):
+            others = [h for name, h in hashes.items() if name != determinant]
+            measures = [(h, measure) for h in others for measure in ("min_max", "count")]
+            groups = chunk.group_by(key, use_threads=False).aggregate(measures)
+            unused = pa.nulls(len(groups), pa.int64())
+            columns = {
+                "place": pa.repeat(pa.scalar(place, pa.int32()), len(groups)),
+                "value": groups[key],
+                **{h: summary(groups, h) if h in others else unused for h in hashes.values()},
+            }
+            yield from pa.table(columns).to_batches(max_chunksize=10_000)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_bytes = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_bytes += batch.nbytes
+            if n_bytes >= CHUNK_BYTES:
+                yield from of_chunk(pa.Table.from_batches(held))
+                held, n_bytes = [], 0
+        if held:
+            yield from of_chunk(pa.Table.from_batches(held))
+
+    cells = rows.selectExpr(
+        *(f"string({quoted(name)}) AS {key}" for name, key in zip(determinants, keys, strict=True)),
+        *(f"{fingerprint_sql(name)} AS {h}" for name, h in hashes.items()),
+    )
+    schema = ", ".join(["place int", "value string", *(f"{h} long" for h in hashes.values())])
+    return cells.mapInArrow(summarize, schema).where("value IS NOT NULL")
+
+
 def minimal_keys(rows: DataFrame, min_pct: float = 90) -> DataFrame:
     """The smallest sets of columns whose combinations number more than ``min_pct`` of the rows.
 
