@@ -1,13 +1,24 @@
 """Comparing the normalized tables with each other and with the extract they came from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import money_sum
-from tillbook.model import LOADED_COLUMNS, MONEY, MONEY_SUM, SALE_ITEMS, SALES, WIDE_MONEY
-from tillbook.operators.frames import aggregate_rows, lookup, salted_lookup
+from tillbook.model import (
+    CUSTOMERS,
+    LOADED_COLUMNS,
+    MONEY,
+    MONEY_SUM,
+    PRODUCTS,
+    SALE_ITEMS,
+    SALES,
+    WIDE_MONEY,
+)
+from tillbook.operators.frames import aggregate_rows, lookup, row_count, salted_lookup, union_all
 from tillbook.operators.merge import last_per_key
-from tillbook.operators.normalize import denormalize, normalize, sale_totals
+from tillbook.operators.normalize import normalize, sale_totals
 from tillbook.scratch import materialize
 
 
@@ -81,25 +92,60 @@ def reconcile_lines(rows: DataFrame, sales: DataFrame, lines: DataFrame) -> Data
 def lost_values(rows: DataFrame) -> DataFrame:
     """Per loaded column: the good ``rows`` whose value doesn't survive normalizing and joining.
 
-    Identical rows reach the join as one, and an item's different rows are dealt over many tasks.
+    An item's row is rebuilt from its stored line, that line's sale and product, and that sale's
+    customer. Each part is compared where it is joined, so no shuffle carries whole flat rows.
+    Identical parts reach a join as one, and an item's different lines are dealt over many tasks.
     """
     rows = materialize(rows.selectExpr("line_no", *LOADED_COLUMNS))
-    packed = f"struct({', '.join(LOADED_COLUMNS)})"
-    rebuilt = denormalize(normalize(rows)).selectExpr("item_id", f"{packed} AS rebuilt")
-    distinct = materialize(
-        rows.groupBy(*LOADED_COLUMNS)
+    tables = normalize(rows)
+    lines = salted_lookup(
+        materialize(_given_parts(rows, "item_id", SALE_ITEMS.columns)),
+        _rebuilt_parts(tables["sale_items"], "item_id", SALE_ITEMS.columns),
+        ["item_id"],
+        spread_by="line_no",
+    )
+    overwritten = materialize(lines.where("NOT given <=> rebuilt"))
+    losses = [_losses(overwritten, SALE_ITEMS.columns)]
+
+    relinked = _with_stored_references(rows, overwritten)
+    sales = lookup(tables["sales"], tables["customers"], ["customer_id"])
+    for parents, key, columns in (
+        (sales, "sale_id", [*SALES.source_columns[1:], *CUSTOMERS.attributes]),
+        (tables["products"], "product_id", PRODUCTS.attributes),
+    ):
+        given, rebuilt = _given_parts(relinked, key, columns), _rebuilt_parts(parents, key, columns)
+        losses.append(_losses(lookup(given, rebuilt, [key]), columns))
+    return union_all(losses).select("column_name", row_count(rows).alias("n_rows"), "n_lost")
+
+
+def _given_parts(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each key's distinct values of the columns as ``given``, each held by ``n`` rows."""
+    return (
+        rows.groupBy(*dict.fromkeys([key, *columns]))
         .agg(F.count("*").alias("n"), F.min("line_no").alias("line_no"))
-        .selectExpr("item_id", "line_no", "n", f"{packed} AS given")
+        .select(key, "line_no", "n", F.struct(*columns).alias("given"))
+    )
+
+
+def _rebuilt_parts(stored: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    return stored.select(key, F.struct(*columns).alias("rebuilt"))
+
+
+def _losses(parts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    lost = "coalesce(sum(IF(given.{0} <=> rebuilt.{0}, 0, n)), 0)"
+    return aggregate_rows(parts, {name: {"n_lost": lost.format(name)} for name in columns})
+
+
+def _with_stored_references(rows: DataFrame, overwritten: DataFrame) -> DataFrame:
+    """The rows with the sale and product of their item's stored line in place of their own."""
+    keys = ("sale_id", "product_id")
+    moved = materialize(
+        overwritten.where(" OR ".join(f"NOT given.{key} <=> rebuilt.{key}" for key in keys))
+        .select("item_id", F.struct(*(f"rebuilt.{key}" for key in keys)).alias("stored"))
+        .distinct()
     )
-    return aggregate_rows(
-        salted_lookup(distinct, rebuilt, ["item_id"], spread_by="line_no"),
-        {
-            name: {
-                "n_rows": "coalesce(sum(n), 0)",
-                "n_lost": f"coalesce(sum(IF(given.{name} <=> rebuilt.{name}, 0, n)), 0)",
-            }
-            for name in LOADED_COLUMNS
-        },
+    return lookup(rows, moved, ["item_id"]).withColumns(
+        {key: F.expr(f"IF(stored IS NULL, {key}, stored.{key})") for key in keys}
     )
 
 
