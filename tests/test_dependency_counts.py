@@ -8,6 +8,7 @@ import pytest
 
 from tests.rows import final_plan, frame, rows_of
 from tillbook.operators import dependencies
+from tillbook.queries import profiling
 
 
 @pytest.mark.parametrize("rows_per_chunk", [1, 7, 1000])
@@ -43,3 +44,9 @@ def test_no_aggregate_state_is_built_before_the_large_shuffle(spark):
     plan = final_plan(dependencies.dependency_counts(rows, ["id"]))
     _, before_shuffle = re.split(r"Exchange hashpartitioning\(place#\d+, value", plan)
     assert "Aggregate" not in before_shuffle
+
+
+def test_discovery_scans_once_and_shuffles_only_summaries(spark, odd_data):
+    plan = final_plan(profiling.dependency_discovery(spark, odd_data))
+    _, before_shuffle = re.split(r"Exchange hashpartitioning\(place#\d+, value", plan)
+    assert plan.count("FileScan") == 1 and "Aggregate" not in before_shuffle
