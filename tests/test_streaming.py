@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 from tests.rows import FailingWarehouse, arrow_table, contents, in_order, line, rows_of, write_lines
 from tests.sql_comparison import assert_matches_sql
 from tillbook.model import PRODUCTS, SOURCE_COLUMNS
+from tillbook.queries import streams
 from tillbook.queries.plain_sql import sql_statements
 from tillbook.sources import dataset
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import file_ingest, monitors
+from tillbook.streaming import file_ingest, monitors, runner
 from tillbook.streaming.file_ingest import ingest_files
 from tillbook.streaming.runner import stream_extract
 
@@ -58,6 +59,28 @@ def test_state_is_kept_in_rocksdb_and_the_session_is_left_as_it_was(spark, arriv
     assert spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize(
+    ("n_files", "files_per_partition", "n_batches", "n_partitions"),
+    [(4, 1 / 4, 2, 8), (1, 1 / 11.5, 1, 12)],
+)
+def test_a_backlog_is_cut_to_what_the_partitions_can_take(
+    spark, tmp_path, monkeypatch, n_files, files_per_partition, n_batches, n_partitions
+):
+    settings, extract = spark.conf.getAll, tmp_path / "sales_extract.parquet"
+    extract.mkdir()
+    for _ in range(n_files):
+        arrive(extract, line(), line(quantity=2), line())
+    file_bytes = (extract / "0.parquet").stat().st_size
+    monkeypatch.setattr(runner, "PARTITION_BYTES", int(file_bytes * files_per_partition) + 1)
+    fresh = streams.stream_dedup_lines(spark, str(tmp_path), str(tmp_path / "job"))
+    assert rows_of(fresh, "quantity") == [(1,), (2,)]
+    progress = tmp_path / "job" / "progress"
+    assert len(list((progress / "commits").glob("[0-9]*"))) == n_batches
+    stores = spark.read.format("state-metadata").load(str(progress))
+    assert set(rows_of(stores, "numPartitions")) == {(n_partitions,)}
+    assert spark.conf.getAll == settings
+
+
 def test_a_file_with_an_old_date_is_not_skipped(spark, arrivals):
     def count_rows():
         stream = stream_extract(spark, str(arrivals))

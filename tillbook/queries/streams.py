@@ -3,53 +3,67 @@
 Running one again with the same ``output_dir`` reads only the files added since.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import PRODUCTS
 from tillbook.queries.common import output_folder
 from tillbook.sources import dataset
 from tillbook.streaming import monitors
-from tillbook.streaming.runner import stream_extract
+from tillbook.streaming.runner import batch_shape, stream_extract
+
+# About the share of its input that a monitor shuffles if it keeps only a few columns or their sums.
+_FEW_COLUMNS = 1 / 16
 
 
-def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    monitor: Callable[..., DataFrame],
+    share_shuffled: float = 1,
+) -> DataFrame:
     """A stream needs a folder or a glob. As a glob, the extract may be one file or a folder."""
     folder, name = dataset.extract_path(data_dir).rsplit("/", 1)
-    return stream_extract(spark, f"{folder}/{{{name}}}")
+    path = f"{folder}/{{{name}}}"
+    partitions, max_bytes = batch_shape(spark, path, share_shuffled)
+    arrivals = stream_extract(spark, path, max_bytes)
+    return monitor(arrivals, folder=output_folder(spark, output_dir), partitions=partitions)
 
 
 def stream_dedup_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The arriving rows without their resends. Corrections are let through."""
-    return monitors.drop_resends(_arrivals(spark, data_dir), output_folder(spark, output_dir))
+    return _catch_up(spark, data_dir, output_dir, monitors.drop_resends)
 
 
 def stream_sale_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The total of each sale and day, kept current as its lines arrive."""
-    return monitors.keep_sale_totals(_arrivals(spark, data_dir), output_folder(spark, output_dir))
+    return _catch_up(spark, data_dir, output_dir, monitors.keep_sale_totals, _FEW_COLUMNS)
 
 
 def stream_daily_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each day's counts of late, bad and inconsistent rows, kept current as rows arrive."""
-    return monitors.keep_daily_quality(_arrivals(spark, data_dir), output_folder(spark, output_dir))
+    return _catch_up(spark, data_dir, output_dir, monitors.keep_daily_quality, _FEW_COLUMNS)
 
 
 def stream_dependency_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """An alert for each customer who shows a second email or country in the arriving rows."""
-    return monitors.alert_on_conflicts(_arrivals(spark, data_dir), output_folder(spark, output_dir))
+    return _catch_up(spark, data_dir, output_dir, monitors.alert_on_conflicts, _FEW_COLUMNS)
 
 
 def stream_catalog_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The arriving lines whose product is unknown to the catalog, or priced differently there."""
-    products = dataset.stored(spark, data_dir, PRODUCTS)
-    folder = output_folder(spark, output_dir)
-    return monitors.check_catalog(_arrivals(spark, data_dir), products, folder)
+    check = partial(monitors.check_catalog, products=dataset.stored(spark, data_dir, PRODUCTS))
+    return _catch_up(spark, data_dir, output_dir, check, _FEW_COLUMNS)

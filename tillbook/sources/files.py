@@ -34,6 +34,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the largest data file in a folder or glob; 0 if there is none. None is opened."""
+    file_system, pattern = locate(spark, path)
+    if not file_system.globStatus(pattern):
+        return 0
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.selectExpr("max(length)").first()[0] or 0
+
+
 def refuse_hidden_csv(spark: SparkSession, folder: str) -> None:
     """Raise if the folder has CSV files that Spark would skip for their names, without a word."""
     file_system, pattern = locate(spark, f"{folder}/[_.]*")

@@ -4,7 +4,8 @@ None has a watermark: late rows are what the nightly load misses, so here they c
 they come. State therefore grows with the keys seen.
 
 Every job takes the stream of arriving rows, the folder for its progress and table, and optionally
-an interval to keep running at (see ``runner.run_batches``). It returns its table.
+an interval to keep running at and a number of partitions (see ``runner.run_batches``). It returns
+its table.
 """
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,9 @@ _SIGHTING_SCHEMA = (
 )
 
 
-def drop_resends(arrivals: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def drop_resends(
+    arrivals: DataFrame, folder: str, every: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Pass each distinct row once. A correction differs in some field, so it passes too.
 
     The state holds a SHA-256 digest per row, not the row with its notes. A stream drops duplicates
@@ -49,26 +52,34 @@ def drop_resends(arrivals: DataFrame, folder: str, every: str | None = None) ->
         .dropDuplicates(["digest"])
         .selectExpr(*SOURCE_COLUMNS)
     )
-    return run_appending(fresh, folder, every)
+    return run_appending(fresh, folder, every, partitions)
 
 
 def check_catalog(
-    arrivals: DataFrame, products: DataFrame, folder: str, every: str | None = None
+    arrivals: DataFrame,
+    products: DataFrame,
+    folder: str,
+    every: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Flag the rows with an unknown product, or a price other than the catalog's."""
-    return run_appending(catalog_problems(arrivals, products), folder, every)
+    return run_appending(catalog_problems(arrivals, products), folder, every, partitions)
 
 
-def keep_sale_totals(arrivals: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def keep_sale_totals(
+    arrivals: DataFrame, folder: str, every: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Keep the total of each sale and day current. A batch rewrites only the days it changed."""
     totals = sale_totals(typed(arrivals))
     spark, keys = arrivals.sparkSession, ["sale_id", "sale_date"]
     table = KeyedTable(spark, f"{folder}/table", totals.schema, keys, by_date("sale_date"))
-    run_batches(totals, table.upsert, folder, every, mode="update")
+    run_batches(totals, table.upsert, folder, every, mode="update", partitions=partitions)
     return table.read()
 
 
-def keep_daily_quality(arrivals: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def keep_daily_quality(
+    arrivals: DataFrame, folder: str, every: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Count each day's rows, and those that are bad, came after its load, or don't add up."""
     load_start = f"CAST(sale_day AS TIMESTAMP_NTZ) + INTERVAL {LOAD_DELAY_HOURS} HOURS"
     counts = (
@@ -82,11 +93,13 @@ def keep_daily_quality(arrivals: DataFrame, folder: str, every: str | None = Non
         )
     )
     table = KeyedTable(arrivals.sparkSession, f"{folder}/table", counts.schema, ["sale_day"])
-    run_batches(counts, table.replace, folder, every, mode="complete")
+    run_batches(counts, table.replace, folder, every, mode="complete", partitions=partitions)
     return table.read()
 
 
-def alert_on_conflicts(arrivals: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def alert_on_conflicts(
+    arrivals: DataFrame, folder: str, every: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Alert on each customer who shows a second email or country.
 
     The table keeps the two earliest distinct values of every customer and column, by ``line_no``,
@@ -118,7 +131,7 @@ def alert_on_conflicts(arrivals: DataFrame, folder: str, every: str | None = Non
         )
         table.upsert(_first_two_values(earlier.unionByName(seen)))
 
-    run_batches(values, revise, folder, every)
+    run_batches(values, revise, folder, every, partitions=partitions)
     return table.read().where("conflicting IS NOT NULL")
 
 

@@ -1,5 +1,6 @@
 """Starting the streams. Each keeps its progress and its output under one folder of its own."""
 
+import math
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,20 +11,37 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook.scratch import temporary_steps
 from tillbook.session import shuffle_partitions
 from tillbook.sources.dataset import EXTRACT_SCHEMA
-from tillbook.sources.files import file_stream
+from tillbook.sources.files import file_stream, largest_file_bytes
 
 # The input of one batch, which is the most work that a failure can undo.
 BATCH_BYTES = 64 << 30
+# The Parquet input of one batch per shuffle partition. Whole rows swell severalfold in a shuffle.
+PARTITION_BYTES = 16 << 20
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _starting = threading.Lock()
 
 
-def stream_extract(spark: SparkSession, path: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+def batch_shape(spark: SparkSession, path: str, share_shuffled: float = 1) -> tuple[int, int]:
+    """The partitions and the bytes of a batch that bound what one task of a stream reads.
+
+    Spark never splits a stream's partitions, so a batch is only as large as they can take. Nor does
+    it split a file over batches, so a file larger than that gets more partitions. A job that
+    shuffles only a share of its input can take larger batches.
+    """
+    each = int(PARTITION_BYTES / share_shuffled)
+    partitions = max(shuffle_partitions(spark), math.ceil(largest_file_bytes(spark, path) / each))
+    return partitions, min(partitions * each, BATCH_BYTES)
+
+
+def stream_extract(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
     """Extract rows as their Parquet files arrive in a folder, or come to match a glob.
 
-    A backlog comes in batches of ``max_bytes``, or of one file if that is larger.
+    A backlog comes in batches of ``max_bytes``, or of one file if that is larger. The default is
+    ``PARTITION_BYTES`` for each shuffle partition.
     """
+    if max_bytes is None:
+        max_bytes = min(shuffle_partitions(spark) * PARTITION_BYTES, BATCH_BYTES)
     reader = file_stream(spark).schema(EXTRACT_SCHEMA)
     return reader.option("maxBytesPerTrigger", max_bytes).parquet(path)
 
@@ -34,11 +52,13 @@ def run_batches(
     folder: str,
     every: str | None = None,
     mode: str = "append",
+    partitions: int | None = None,
 ) -> None:
     """Give each micro-batch to ``handle``, which must not mind getting one twice.
 
     Without ``every`` this returns once everything that has arrived is done. With an interval, such
-    as '1 minute', it runs until the query is stopped.
+    as '1 minute', it runs until the query is stopped. ``partitions`` stands in for the session's
+    number of shuffle partitions. A stream keeps the number that it first started with.
     """
 
     def handle_and_tidy(batch: DataFrame, _batch_id: int) -> None:
@@ -46,40 +66,55 @@ def run_batches(
             handle(batch)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
-    _run(rows.sparkSession, writer, folder, every)
+    _run(rows.sparkSession, writer, folder, every, partitions)
 
 
-def run_appending(rows: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def run_appending(
+    rows: DataFrame, folder: str, every: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Append the rows to a Parquet table exactly once, and return it. See ``run_batches``."""
     path = f"{folder}/table"
-    _run(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), folder, every)
+    writer = rows.writeStream.format("parquet").option("path", path)
+    _run(rows.sparkSession, writer, folder, every, partitions)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:
+def _run(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    folder: str,
+    every: str | None,
+    partitions: int | None,
+) -> None:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    with _state_defaults(spark, partitions or shuffle_partitions(spark)):
         query = writer.option("checkpointLocation", f"{folder}/progress").start()
     query.awaitTermination()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves unset, for as long as a starting query takes to copy it.
+def _state_defaults(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Set the partitions and what the session leaves unset, while a starting query copies them.
 
-    State never expires here, so it is kept off the heap. Each partition has one store.
+    State never expires here, so it is kept off the heap. Each partition has one store. A store that
+    only logs its changes keeps them in memory too, so with extra partitions all flush each batch.
     """
     with _starting:
+        log_changes = str(partitions <= shuffle_partitions(spark)).lower()
         defaults = {
-            "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": log_changes,
         }
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
