@@ -50,3 +50,28 @@ def test_discovery_scans_once_and_shuffles_only_summaries(spark, odd_data):
     plan = final_plan(profiling.dependency_discovery(spark, odd_data))
     _, before_shuffle = re.split(r"Exchange hashpartitioning\(place#\d+, value", plan)
     assert plan.count("FileScan") == 1 and "Aggregate" not in before_shuffle
+
+
+def _planned_partitions(spark, n_rows: int, n_keys: int) -> int:
+    others = [f"id + {i} AS c{i}" for i in range(28)]
+    rows = spark.range(n_rows).selectExpr(f"id % {n_keys} AS key", *others)
+    plan = dependencies.dependency_counts(rows, ["key"])._jdf.queryExecution().executedPlan()
+    return int(re.search(r"hashpartitioning\(place#\d+, value#\d+, (\d+)\)", plan.toString())[1])
+
+
+@pytest.mark.parametrize("n_keys", [1_000_000, 4_000_000])
+def test_a_task_holds_a_bounded_number_of_groups(spark, configure, n_keys):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    assert n_keys / _planned_partitions(spark, n_keys, n_keys) < 300_000
+
+
+def test_repeated_keys_add_no_partitions(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    assert _planned_partitions(spark, 1_000_000, 10) == 2
+
+
+def test_the_shuffle_is_sorted_only_when_tasks_would_hold_too_much(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "STATE_BYTES", 1_000)
+    monkeypatch.setattr(dependencies, "MAX_STATE_BYTES", 4_000)
+    assert _planned_partitions(spark, 1_000, 1_000) == 200
+    assert _planned_partitions(spark, 10_000, 10_000) > 1_000

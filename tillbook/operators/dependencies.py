@@ -5,6 +5,7 @@ Missing values must be null already. A value beside nulls is no conflict.
 
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
+from math import ceil
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +19,11 @@ from tillbook.scratch import materialize
 
 # A task summarizes this much of its input at a time, however large its share of the table is.
 CHUNK_BYTES = 64 << 20
+# After the shuffle, a task should hold this much of the groups' state, and may hold this much.
+STATE_BYTES = 128 << 20
+MAX_STATE_BYTES = 512 << 20
+# What a group takes beside its aggregates: a short key and its entry in the hash table.
+_KEY_BYTES = 80
 # The summary of differing values. It is odd, as they lie on several rows, and below all others.
 _MIXED = -(2**63) + 1
 
@@ -46,7 +52,8 @@ def dependency_counts(
 
     ``n_groups`` counts the determinant's values, and ``n_violating`` those that occur with two
     values of the dependent, which shows in their hashes. On request, ``n_tested`` counts those that
-    could have: the ones with the dependent on two rows or more.
+    could have: the ones with the dependent on two rows or more. The call itself first reads the
+    determinants alone, to size the shuffle.
     """
     tests = {"n_violating": f"min({{0}}) = {_MIXED} OR (min({{0}}) | 1) < (max({{0}}) | 1)"}
     if count_tested:
@@ -57,7 +64,8 @@ def dependency_counts(
     ]
     # The aggregate's state is several times its input, so it is built only after the shuffle, and
     # naming the number of partitions keeps them from being merged by their small shuffled size.
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_aggregates = len(hashes) * (3 if count_tested else 2)
+    n_partitions = _partitions_for_groups(rows, determinants, _KEY_BYTES + 8 * n_aggregates)
     groups = (
         _chunk_summaries(rows, determinants, hashes)
         .repartition(n_partitions, "place", "value")
@@ -82,6 +90,23 @@ def dependency_counts(
     )
 
 
+def _partitions_for_groups(rows: DataFrame, determinants: Sequence[str], group_bytes: int) -> int:
+    """Enough partitions for each to hold its share of the determinants' values without spilling.
+
+    Beyond Spark's bypass threshold, the tasks that write a shuffle sort their output and spill in
+    their turn. So partitions grow from ``STATE_BYTES`` to ``MAX_STATE_BYTES`` before it is passed.
+    """
+    spark = rows.sparkSession
+    estimates = [f"approx_count_distinct({fingerprint_sql(name)})" for name in determinants]
+    n_bytes = group_bytes * sum(rows.selectExpr(*estimates).first())
+    threshold = spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200")
+    return max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        min(ceil(n_bytes / STATE_BYTES), int(threshold)),
+        ceil(n_bytes / MAX_STATE_BYTES),
+    )
+
+
 def _chunk_summaries(
     rows: DataFrame, determinants: Sequence[str], hashes: Mapping[str, str]
 ) -> DataFrame:
