@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.rows import line, rows_of, write_lines
+from tests.work import counting_work
 from tillbook.model import SOURCE_COLUMNS
 from tillbook.operators.conform import null_markers
 from tillbook.operators.records import Deliveries, join_quoted_lines
@@ -119,6 +120,44 @@ def test_line_no_follows_file_order_across_splits(spark, configure, tmp_path, si
     assert list(in_line_order.values()) == [str(i) for i in range(sum(sizes.values()))]
 
 
+def test_records_are_parsed_once_and_numbered_without_a_shuffle(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        write_lines(tmp_path / name, [line(order_note="two\nlines")] * 500)
+    with counting_work(spark) as work:
+        records = CsvSource(str(tmp_path), multi_line=True).records(spark).collect()
+    assert sorted(record.record_no for record in records) == list(range(1, 1001))
+    # The check of the quotes reads 2000 lines. One parse and two scans of its copy follow.
+    assert 1000 <= work.rows_read < 5100
+    assert work.rows_shuffled < 100
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_odd_records_keep_their_places(spark, configure, tmp_path, multi_line, broadcast_limit):
+    configure(SMALL_SPLITS | {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    expected = []
+    for name, size in {"a.csv": 3, "b.csv": 0, "c.csv": 900, "d.csv": 1, "e.csv": 40}.items():
+        # Made up for the test: null and repeated ids, short records and blank lines.
+        ids = [(len(expected) + place) // 2 if place % 7 else None for place in range(size)]
+        records = [",\n" if key is None else f"{key},1" for key in ids]
+        (tmp_path / name).write_text("\n".join([",".join(SOURCE_COLUMNS), *records]))
+        expected += ids
+    rows = CsvSource(str(tmp_path), multi_line).records(spark)
+    assert rows.columns == ["record_no", *SOURCE_COLUMNS]
+    assert rows_of(rows, "record_no", "item_id") == list(enumerate(expected, start=1))
+
+
+def test_a_header_alone_has_no_records(spark, tmp_path):
+    assert CsvSource(write_lines(tmp_path / "a.csv", [])).records(spark).collect() == []
+
+
+def test_records_follow_an_order_column_with_gaps(spark, tmp_path):
+    lines = [line(item_id=key, position=key * 10) for key in (7, 2, 5)]
+    path = write_lines(tmp_path / "a.csv", lines, ["position", *SOURCE_COLUMNS])
+    rows = CsvSource(path, order_column="position").records(spark)
+    assert rows_of(rows, "record_no", "item_id") == [(1, 2), (2, 5), (3, 7)]
+
+
 def test_awkward_text_survives_writing_and_reading(spark, odd_data, tmp_path):
     extract = dataset.extract(spark, odd_data)
     write_csv(extract, str(tmp_path / "out"))

Number CSV records without sorting them

Symptom: csv_quoted_line_breaks parsed every CSV file twice and shuffled whole records twice, only to give each its record_no.
Evidence: On 1,279,802 records, sampling for range bounds was a full parse (20 CPU s beside 23 for the real one), and the range and window shuffles moved 196 and 200 MB.
Fix: Line numbers have no gaps within a file split, so numbered() now takes the splits as its blocks and adds one offset per split to records that are parsed once.
Effect: at 1 GB of input CPU 1566 -> 1163 s, shuffle 5.91 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 11.23 -> 8.11 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 436 -> 218 MB; at 6 GB of input CPU 7132 -> 5043 s, shuffle 35.41 -> 11.79 GB, spill 0.00 -> 0.00 GB, read 68.44 -> 49.40 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 638 -> 218 MB; with hot keys, at 1 GB of input CPU 1537 -> 1164 s, shuffle 6.00 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 11.19 -> 8.08 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 436 -> 218 MB.

@@ -38,12 +38,23 @@ def lower_medians(
     )
 
 
-def numbered(rows: DataFrame, order: Sequence[Column], name: str = "place") -> DataFrame:
+def numbered(
+    rows: DataFrame, order: Sequence[Column], name: str = "place", run: str | None = None
+) -> DataFrame:
     """Number any amount of rows from 1 in an order without ties.
 
     The blocks are range partitions. Their bounds come from a sample, so they are written down
     once and every later step sees the same ones.
+
+    If the order is one integer that comes in runs without gaps, ``run`` may name a column that
+    tells the runs apart and rises with them. They then serve as the blocks, and the rows are
+    computed once and need no sorting.
     """
+    if run:
+        (counter,) = order
+        written = materialize(rows)
+        shifted = lookup(written, materialize(_shifts(written, run, counter)), [run], "inner")
+        return shifted.select(*rows.columns, (counter + F.col("_shift")).alias(name))
     ranged = rows.repartitionByRange(*order)
     blocks = materialize(ranged.withColumn("block", F.spark_partition_id()))
     return running_totals(blocks.withColumn("n", F.lit(1)), [], order).selectExpr(
@@ -51,6 +62,15 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str = "place") -> D
     )
 
 
+def _shifts(rows: DataFrame, run: str, counter: Column) -> DataFrame:
+    """Per ``run``: the ``_shift`` that turns its ``counter`` into places among all the rows."""
+    first, size = F.min(counter).alias("first"), F.count("*").alias("n")
+    sizes = materialize(rows.groupBy(run).agg(first, size))
+    return running_totals(sizes.withColumn("block", F.col(run)), [], ["first"]).select(
+        run, F.expr("n_before + 1 - first AS _shift")
+    )
+
+
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
