@@ -16,10 +16,12 @@ from tests.rows import (
     rows_of,
     tables_of,
 )
+from tests.work import counting_work
 from tillbook.operators.constraints import ConstraintError, require_constraints
 from tillbook.plans.catch_up import catch_up
 from tillbook.plans.daily_load import load_day, load_days
 from tillbook.plans.first_load import first_load
+from tillbook.scratch import materialize
 from tillbook.sources.dataset import LOAD_RUNS_SCHEMA
 from tillbook.sources.extract import Extract
 from tillbook.sources.keyed_table import KeyedTable
@@ -31,6 +33,11 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "tables"))
 
 
+def run_log_of(spark, folder, *runs: tuple) -> KeyedTable:
+    start = frame(spark, runs, LOAD_RUNS_SCHEMA)
+    return KeyedTable(spark, str(folder / "runs"), start.schema, ["run_id"], start=start)
+
+
 def test_of_a_b_a_a_customer_keeps_b_and_a_line_keeps_a(spark, warehouse):
     a, b = line(country="FR", quantity=1), line(country="DE", quantity=2, item_total=20)
     report = load_day(Extract(extract_of(spark, a, b, a)), DAY, warehouse)
@@ -168,3 +175,48 @@ def test_catch_up_loads_due_days_once_and_logs_them(spark, warehouse, tmp_path):
         (17, DAY, now, 1, "manual", "failed"),
     ]
     assert [report.day for report in catch_up(extract, run_log, warehouse, now)] == [DAY]
+
+
+@pytest.mark.parametrize("days", [[DAY], [DAY, NEXT_DAY]])
+def test_catch_up_makes_no_pass_only_to_count(spark, warehouse, tmp_path, days):
+    lines = [line(sale_date=str(days[place % len(days)])) for place in range(1000)]
+    extract = Extract(materialize(extract_of(spark, *lines)))
+    with counting_work(spark) as work:
+        reports = catch_up(extract, run_log_of(spark, tmp_path), warehouse)
+    assert [report.day for report in reports if report.status == "success"] == days
+    # One pass each to choose the days, cut them out and validate them, and one for each table.
+    assert 1000 <= work.rows_read < 7100
+
+
+def test_catch_up_counts_odd_rows_on_their_own_days(spark, warehouse, tmp_path):
+    a, b = line(country="FR"), line(country=None, sale_date=f"{DAY} 23:59:59", arrived_at=None)
+    extract = extract_of(
+        spark,
+        *(a, b, a, line(country="N/A", product_id=2, arrived_at=datetime(2025, 6, 18))),
+        *[line(sale_date=str(NEXT_DAY), line_no=None, arrived_at=None)] * 2,
+        line(sale_date="2025-06-18", customer_id=None),
+        line(sale_date="2025-06-15", arrived_at=None),
+        *(line(sale_date=text) for text in (None, "", "NA")),
+    )
+    past = [
+        (day, date(2025, 6, day), datetime(2025, 6, 17), 1, "manual", "success") for day in (15, 16)
+    ]
+    reports = catch_up(Extract(extract), run_log_of(spark, tmp_path, *past), warehouse)
+    assert [(r.day.day, r.status, r.rows_read, *r.rows_sent.values()) for r in reports] == [
+        (16, "success", 11, 2, 2, 1, 4),
+        (17, "success", 11, 1, 1, 1, 2),
+        (18, "failed", 11, 0, 0, 0, 0),
+    ]
+
+
+def test_an_unreadable_date_refuses_every_due_day(spark, warehouse, tmp_path):
+    # The corrupted dates are made up for the test.
+    dates = (str(DAY), str(NEXT_DAY), "16 June", "2025-02-30")
+    extract = Extract(extract_of(spark, *(line(sale_date=text) for text in dates)))
+    reports = catch_up(extract, run_log_of(spark, tmp_path), warehouse)
+    assert [report.problems for report in reports] == [{"unreadable_dates": 2}] * 2
+    assert not warehouse.exists()
+
+
+def test_an_empty_extract_has_no_due_days(spark, warehouse, tmp_path):
+    assert catch_up(Extract(extract_of(spark)), run_log_of(spark, tmp_path), warehouse) == []

@@ -1,8 +1,10 @@
 """Catching up after the schedule stopped: load the days that were missed or have late rows."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.operators.frames import rows_from
 from tillbook.operators.run_log import days_due
@@ -22,8 +24,11 @@ def catch_up(
     """
     started_at = started_at or datetime.now()
     runs = run_log.read()
-    due = [row.load_day for row in days_due(extract.rows, runs).select("load_day").collect()]
-    reports = load_days(extract, due, target)
+    # Whether a day is due depends on its last arrival alone, and on no amount.
+    arrivals, counts = extract.last_arrivals()
+    unseen = days_due(arrivals.withColumn("item_total", F.lit(0)), runs)
+    due = [row.load_day for row in unseen.select("load_day").collect()]
+    reports = load_days(replace(extract, counts=counts), due, target)
     run_log.upsert(_log_entries(runs, reports, started_at))
     return reports
 
