@@ -3,6 +3,7 @@
 import pytest
 
 from tests.rows import csv_of, extract_of, frame, line, rows_of
+from tests.work import counting_work
 from tillbook.model import SOURCE_COLUMNS, TABLES
 from tillbook.operators import consistency, dependencies, normal_form, profile
 from tillbook.operators.conform import null_markers
@@ -84,6 +85,39 @@ def test_the_report_previews_describes_and_counts(spark, tmp_path):
     assert rows_of(metrics.where("metric = 'amount_mismatches'"), "n", "pct") == [(10, 50.0)]
 
 
+def test_the_report_groups_its_rows_once_and_counts_odd_ones(spark, tmp_path):
+    lines = [
+        line(product_id=None, product_name="Hat", customer_id=None, country="FR", quantity=None),
+        line(product_id=None, product_name="Cap", customer_id=None, country="DE", item_total=11),
+        line(category="Tops", country="FR", channel="App", discount_percent="5%", discounted=0),
+        line(category="NA", country="DE", channel="N/A", catalog_price=5, original_price=5),
+        {},
+    ]
+    with counting_work(spark) as work:
+        report = profile_csv(spark, csv_of(tmp_path, *lines * 200), str(tmp_path / "report"))
+    assert dict(rows_of(report.metrics.where("subject = 'extract'"), "metric", "n")) == {
+        "rows": 1000,
+        "columns": 29,
+        "constant_columns": 13,
+        "unstable_products": 0,
+        "unstable_customers": 1,
+        "channel_pairs": 2,
+        "equal_prices": 200,
+        "amount_mismatches": 200,
+        "flag_mismatches": 200,
+    }
+    assert set(rows_of(report.columns, "column_name", "n_rows", "non_null", "n_distinct")) >= {
+        ("product_id", 1000, 400, 1),
+        ("product_name", 1000, 400, 2),
+        ("email", 1000, 0, 0),
+        ("country", 1000, 800, 2),
+        ("channel", 1000, 200, 1),
+        ("item_total", 1000, 800, 2),
+    }
+    # One parse, two scans for the preview, one for the combinations and one for the other columns.
+    assert 1000 <= work.rows_read < 5500
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_the_proposed_normal_form_is_the_sales_model(spark, data_root, scale):
     proposal = profiling.propose_normal_form(spark, str(data_root / scale)).collect()

@@ -50,18 +50,22 @@ def column_info(rows: DataFrame) -> DataFrame:
     )
 
 
-def distinct_counts(rows: DataFrame) -> DataFrame:
+def distinct_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Per column: ``n_rows``, ``non_null``, ``n_distinct`` and ``match_chance``, in one scan.
 
     ``match_chance`` is the chance that two of the column's values, drawn at random, are equal.
     Cells are shuffled as narrow (column, value) pairs. Many ``count_distinct`` calls would shuffle
     one copy of the whole row per column.
+
+    For rows that are grouped already, the column ``weight`` says how many each one stands for.
     """
-    cells = ", ".join(f"string({quoted(name)})" for name in rows.columns)
+    names = [name for name in rows.columns if name != weight]
+    cells = ", ".join(f"string({quoted(name)})" for name in names)
+    weights = [f"{quoted(weight)} AS n"] if weight else []
     counts = (
-        rows.selectExpr(f"posexplode(array({cells})) AS (place, value)")
+        rows.selectExpr(*weights, f"posexplode(array({cells})) AS (place, value)")
         .groupBy("place", "value")
-        .agg(F.count("*").alias("n"))
+        .agg((F.sum("n") if weight else F.count("*")).alias("n"))
         .withColumn("n_values", F.expr("IF(value IS NULL, NULL, n)"))
         .groupBy("place")
         .agg(
@@ -71,7 +75,7 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
             F.expr("sum(pow(n_values, 2)) / pow(sum(n_values), 2) AS match_chance"),
         )
     )
-    places = {name: {"place": str(place)} for place, name in enumerate(rows.columns)}
+    places = {name: {"place": str(place)} for place, name in enumerate(names)}
     return (
         literal_rows(rows.sparkSession, places)
         .join(counts, "place", "left")

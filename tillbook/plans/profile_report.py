@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import discount_flag_mismatch, is_amount_mismatch, percent_of
@@ -17,6 +17,14 @@ from tillbook.scratch import materialize, write_and_read
 from tillbook.session import concurrently
 from tillbook.sources.flat_csv import CsvSource
 
+# The columns that are looked at together.
+_GROUPS = (
+    ["product_id", "product_name", "category"],
+    ["customer_id", "email", "country"],
+    ["channel", "channel_campaigns"],
+)
+_GROUPED = [name for group in _GROUPS for name in group]
+
 
 @dataclass(frozen=True)
 class ProfileReport:
@@ -73,45 +81,73 @@ def profile_csv(spark: SparkSession, source: CsvSource, report_dir: str) -> Prof
 def write_profile(rows: DataFrame, report_dir: str) -> ProfileReport:
     """Profile extract rows whose numbers are typed and whose markers are null."""
     fields = rows.selectExpr(*SOURCE_COLUMNS)
+    combinations = materialize(_combinations(fields))
     preview, columns, findings = concurrently(
         rows.sparkSession,
         lambda: write_and_read(profile.first_rows(rows), f"{report_dir}/preview"),
-        lambda: write_and_read(_describe_columns(fields), f"{report_dir}/columns"),
-        lambda: materialize(_findings(fields)),
+        lambda: write_and_read(_describe_columns(fields, combinations), f"{report_dir}/columns"),
+        lambda: materialize(_findings(combinations)),
     )
     metrics = write_and_read(_metrics(columns, findings), f"{report_dir}/metrics")
     return ProfileReport(preview, columns, metrics)
 
 
-def _describe_columns(fields: DataFrame) -> DataFrame:
+def _row_checks() -> dict[str, Column]:
+    return {
+        "equal_prices": F.expr("original_price = catalog_price"),
+        "amount_mismatches": is_amount_mismatch(),
+        "flag_mismatches": discount_flag_mismatch(parse_percent("discount_percent")).isNotNull(),
+    }
+
+
+def _combinations(fields: DataFrame) -> DataFrame:
+    """Each group's combinations of values, with their rows ``n`` and row checks, in one scan.
+
+    Every row counts once in each group, where the other groups' columns are null.
+    """
+    checks = _row_checks()
+    return (
+        fields.withColumns(checks)
+        .groupingSets(_GROUPS, *_GROUPED)
+        .agg(
+            (F.grouping("channel") == 0).alias("is_channel_pair"),
+            F.count("*").alias("n"),
+            *(F.count_if(name).alias(name) for name in checks),
+        )
+    )
+
+
+def _describe_columns(fields: DataFrame, combinations: DataFrame) -> DataFrame:
     declared = {
         name: {"column_position": str(position), "column_type": f"'{data_type}'"}
         for position, (name, data_type) in enumerate(fields.dtypes, start=1)
     }
+    grouped = profile.distinct_counts(combinations.select(*_GROUPED, "n"), weight="n")
+    counts = profile.distinct_counts(fields.drop(*_GROUPED)).unionByName(
+        grouped.withColumn("n_rows", F.expr(f"n_rows DIV {len(_GROUPS)}"))
+    )
     return (
         literal_rows(fields.sparkSession, declared)
-        .join(profile.distinct_counts(fields).drop("match_chance"), "column_name")
+        .join(counts.drop("match_chance"), "column_name")
         .withColumns({"is_constant": F.expr("n_distinct = 1"), "band": profile.cardinality_band()})
     )
 
 
-def _findings(fields: DataFrame) -> DataFrame:
+def _findings(combinations: DataFrame) -> DataFrame:
     """``metric`` and ``n`` for what only shows when columns are looked at together."""
-    row_checks = fields.agg(
-        F.expr("count_if(original_price = catalog_price) AS equal_prices"),
-        F.count_if(is_amount_mismatch()).alias("amount_mismatches"),
-        F.count(discount_flag_mismatch(parse_percent("discount_percent"))).alias("flag_mismatches"),
+    totals = combinations.where("is_channel_pair").selectExpr(
+        "count(*) AS channel_pairs",
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in _row_checks()),
     )
     groups = {
         "unstable_products": dependency_violations(
-            fields, "product_id", {"product_name": "n_names", "category": "n_categories"}
+            combinations, "product_id", {"product_name": "n_names", "category": "n_categories"}
         ),
         "unstable_customers": dependency_violations(
-            fields, "customer_id", {"email": "n_emails", "country": "n_countries"}
+            combinations, "customer_id", {"email": "n_emails", "country": "n_countries"}
         ),
-        "channel_pairs": fields.select("channel", "channel_campaigns").distinct(),
     }
-    return row_checks.unpivot([], None, "metric", "n").union(row_counts(groups))
+    return totals.unpivot([], None, "metric", "n").union(row_counts(groups))
 
 
 def _metrics(columns: DataFrame, findings: DataFrame) -> DataFrame:
